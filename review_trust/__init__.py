@@ -1 +1,4 @@
-"""Trust scores for products and companies from the stars and the text of their reviews."""
+"""Trust scores for products and companies from the stars and the text of their reviews.
+
+The package imports nothing here, so that Python workers load only the modules their tasks use.
+"""

@@ -1,0 +1,125 @@
+"""The command line: `run` for the whole job and `query` for a single query."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from review_trust import queries
+from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
+from review_trust.models.pretrained import MULTILINGUAL_MODEL, OnnxModel, TransformersModel
+from review_trust.operators.sentiment import (
+    DEFAULT_BATCH_SIZE,
+    ModelScorer,
+    Scorer,
+    token_weight_scorer,
+)
+from review_trust.plans.publish import MASTER_TABLE
+from review_trust.plans.trust_job import run_trust_job
+from review_trust.runtime.scratch import temporary_spills
+from review_trust.runtime.session import build_session
+from review_trust.sources.stores import CatalogStore, FolderStore, TableStore
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own."""
+    options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("review_trust").setLevel(logging.INFO)
+    with build_session(options.local_cores) as spark:
+        options.command(spark, options)
+
+
+def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """The options of a command line, with the function to call as `command`."""
+    parser = argparse.ArgumentParser(prog="review_trust", description=__doc__)
+    parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", help="turn a folder of review files into tables and reports")
+    run.set_defaults(command=_run_job)
+    run.add_argument("input_folder", help="holds the *.tsv review files")
+    run.add_argument("--reports", required=True, help="folder for the data of the five reports")
+    target = run.add_mutually_exclusive_group(required=True)
+    target.add_argument("--folder", help="write the tables below this folder")
+    target.add_argument("--schema", help="write the tables to this [catalog.]schema")
+    run.add_argument("--format", default="parquet", help="table format, such as parquet or delta")
+    run.add_argument("--master-table", default=MASTER_TABLE)
+    model = run.add_mutually_exclusive_group()
+    model.add_argument("--model", default=MULTILINGUAL_MODEL, help="a transformers model")
+    model.add_argument("--onnx", help="a folder with model.onnx and tokenizer.json")
+    model.add_argument("--token-weights", help="a Parquet table of token and w1 to w5")
+    run.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    run.add_argument("--rating-weight", type=float, default=STANDARD_WEIGHTS.rating)
+    run.add_argument("--sentiment-weight", type=float, default=STANDARD_WEIGHTS.sentiment)
+
+    available = available_queries()
+    summaries = (f"{name}: {query.__doc__.splitlines()[0]}" for name, query in available.items())
+    query = commands.add_parser(
+        "query",
+        help="run one query on a data folder",
+        epilog="\n".join(summaries),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(command=_run_query)
+    query.add_argument("name", choices=available, metavar="name", help="one of those listed below")
+    query.add_argument("data_dir", help="holds raw_reviews.parquet and the other input tables")
+    query.add_argument("--output", help="write the result to this new folder instead of showing it")
+    return parser.parse_args(arguments)
+
+
+def available_queries() -> dict[str, Query]:
+    """The ready-made queries by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if entry.ispkg or entry.name.endswith(".common"):
+            continue
+        functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+        found |= {
+            name: function
+            for name, function in functions
+            if function.__module__ == entry.name and not name.startswith("_")
+        }
+    return found
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_trust_job(
+        spark,
+        options.input_folder,
+        _store(spark, options),
+        options.reports,
+        _scorer(spark, options),
+        options.master_table,
+        Weights(options.rating_weight, options.sentiment_weight),
+    )
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    with temporary_spills(spark):
+        result = available_queries()[options.name](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> TableStore:
+    if options.schema:
+        return CatalogStore(spark, options.schema, options.format).create()
+    return FolderStore(spark, options.folder, options.format)
+
+
+def _scorer(spark: SparkSession, options: argparse.Namespace) -> Scorer:
+    if options.token_weights:
+        weights = spark.read.parquet(options.token_weights)
+        return token_weight_scorer(weights, batch_size=options.batch_size)
+    if options.onnx:
+        return ModelScorer(OnnxModel.distribute(spark, options.onnx), options.batch_size)
+    return ModelScorer(TransformersModel(options.model), options.batch_size)

@@ -17,10 +17,11 @@ def double(value: float | None) -> str:
 
 
 def fingerprint(columns: Sequence[str]) -> str:
-    """A SHA-256 digest that stands in for the exact values of text columns.
+    """A SHA-256 digest that stands in for the exact values of some columns.
 
     Each value is preceded by its length, so no two combinations share an encoding and null
     differs from the empty string.
     """
-    parts = ", ".join(f"string(coalesce(octet_length({name}), -1)), {name}" for name in columns)
-    return f"sha2(concat_ws(':', {parts}), 256)"
+    texts = [f"string({name})" for name in columns]
+    parts = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    return f"unhex(sha2(concat_ws(':', {parts}), 256))"

@@ -91,8 +91,14 @@ class OnnxModel:
         providers: list = ["CPUExecutionProvider"]
         if "CUDAExecutionProvider" in onnxruntime.get_available_providers():
             providers.insert(0, ("CUDAExecutionProvider", {"device_id": _task_gpu()}))
-        network = onnxruntime.InferenceSession(os.path.join(folder, "model.onnx"), options, providers)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        network = onnxruntime.InferenceSession(
+            os.path.join(folder, "model.onnx"), options, providers
+        )
+        fields = {
+            "input_ids": "ids",
+            "attention_mask": "attention_mask",
+            "token_type_ids": "type_ids",
+        }
         needed = {port.name: fields[port.name] for port in network.get_inputs()}
 
         def predict(texts: Sequence[str]) -> np.ndarray:

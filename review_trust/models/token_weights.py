@@ -1,52 +1,19 @@
 """A linear model: each occurrence of a known token adds its five weights to the logits."""
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
-from review_trust.functions.text import MAX_TOKENS
 from review_trust.models.base import Predictor
+from review_trust.models.tokenizer import TOKEN_ENCODING, tokenize
 from review_trust.schema import STARS
 
 WEIGHT_COLUMNS = tuple(f"w{stars}" for stars in STARS)
 NO_BIAS = (0.0,) * len(STARS)
 
-_SPACE, _WORD, _SYMBOL = 0, 1, 2
-_ENCODING, _BYTES_PER_CHARACTER = "utf-32-le", 4
-
-
-@cache
-def _character_kinds() -> np.ndarray:
-    """The kind of every code point."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
-    kinds = np.where(np.char.isalnum(characters), _WORD, _SYMBOL).astype(np.uint8)
-    kinds[np.char.isspace(characters)] = _SPACE
-    # Python takes the four ASCII separator controls for white space; Unicode does not.
-    kinds[0x1C:0x20] = _SYMBOL
-    return kinds
-
-
-def tokenize(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-    """Split a batch by the rule of `model_tokens`, without a Python object per token.
-
-    Returns all tokens as UTF-32 bytes, and offsets such that those of text i are
-    `tokens[offsets[i]:offsets[i + 1]]`.
-    """
-    lowered = [text.lower() for text in texts]
-    joined = " ".join(["", *lowered, ""]).encode(_ENCODING)
-    kinds = _character_kinds().take(np.frombuffer(joined, "<u4"))
-    cuts = np.flatnonzero((kinds[:-1] & kinds[1:]) != _WORD) + 1
-    buffers = [None, pa.py_buffer(cuts * _BYTES_PER_CHARACTER), pa.py_buffer(joined)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    visible = np.flatnonzero(kinds.take(cuts[:-1]) != _SPACE)
-    text_starts = np.cumsum([0, *(len(text) + 1 for text in lowered)])
-    return pieces.take(visible), np.searchsorted(cuts.take(visible), text_starts)
-
 
 @dataclass(frozen=True, eq=False)
 class TokenWeights:
@@ -63,21 +30,17 @@ class TokenWeights:
         return cls(table["token"].to_pylist(), weights, bias)
 
     def load(self) -> Predictor:
-        row_of = {token.encode(_ENCODING): row for row, token in enumerate(self.vocabulary)}
-        ignored = len(self.vocabulary)
+        row_of = {token.encode(TOKEN_ENCODING): row for row, token in enumerate(self.vocabulary)}
+        unknown = len(self.vocabulary)
         weights = np.vstack([self.weights, np.zeros(len(STARS))])
 
         def predict(texts: Sequence[str]) -> np.ndarray:
-            tokens, offsets = tokenize(texts)
-            encoded = tokens.dictionary_encode()
-            distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-            rows = np.fromiter(map(row_of.get, distinct, repeat(ignored)), np.intp)
-            rows = rows.take(encoded.indices.to_numpy())
-            counts = np.diff(offsets)
-            for text in np.flatnonzero(counts > MAX_TOKENS):
-                rows[offsets[text] + MAX_TOKENS : offsets[text + 1]] = ignored
+            tokens = tokenize(texts)
+            rows = np.fromiter(map(row_of.get, tokens.distinct, repeat(unknown)), np.intp)
+            filled = tokens.per_text > 0
+            firsts = (np.cumsum(tokens.per_text) - tokens.per_text)[filled]
             sums = np.zeros((len(texts), len(STARS)))
-            sums[counts > 0] = np.add.reduceat(weights.take(rows, axis=0), offsets[:-1][counts > 0])
+            sums[filled] = np.add.reduceat(weights[rows].take(tokens.codes, axis=0), firsts)
             return sums + self.bias
 
         return predict

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import double, named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights, on_scale
+from review_trust.operators.trust import review_totals
 from review_trust.runtime.scratch import checkpoint
 
 
@@ -62,7 +63,33 @@ def by_voice(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFram
     )
 
 
-def by_source(first: DataFrame, second: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+def by_recency(
+    scored: DataFrame, weights: Weights = STANDARD_WEIGHTS, half_life_days: float = 365
+) -> DataFrame:
+    """Per product its score when a review's weight halves with each half-life of age.
+
+    Age is counted from the product's own latest review, so a stray date affects no other product.
+    """
+    age = "datediff(max(review_date) OVER (PARTITION BY product_id), review_date)"
+    return (
+        review_totals(scored, ["product_id", "review_date"])
+        .select("*", *named(weight=f"pow(0.5D, {age} / {double(half_life_days)})"))
+        .groupBy("product_id")
+        .agg(
+            *named(
+                review_count="sum(review_count)",
+                recent_weight="sum(weight * review_count)",
+                final_product_score=weights.of_totals(),
+                recent_score=f"""sum(weight * {weights.blend("rating_sum", "sentiment_sum")})
+                    / sum(weight * review_count)""",
+            )
+        )
+    )
+
+
+def by_source(
+    first: DataFrame, second: DataFrame, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
     """Per product its score from each of two sets of scored reviews and from both together."""
     columns = ["product_id", "star_rating", "bert_sentiment_score"]
     return (

@@ -23,7 +23,8 @@ def with_category(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Add each review's `product_category` from the catalog."""
     categories = latest_listings(listings, listed_category="trim(main_category)")
     return lookup(reviews, categories, ["product_parent"]).select(
-        *reviews.columns, *named(product_category=f"coalesce(listed_category, '{UNKNOWN_CATEGORY}')")
+        *reviews.columns,
+        *named(product_category=f"coalesce(listed_category, '{UNKNOWN_CATEGORY}')"),
     )
 
 
@@ -55,13 +56,16 @@ def category_tree_scores(
 
     Reviews are totalled per whole path before they are counted toward its ancestors.
     """
-    length = "array_position(transform(categories, entry -> entry IS NULL) || array(true), true) - 1"
-    paths = latest_listings(listings, path=f"slice(categories, 1, CAST({length} AS INT))")
+    stops = "transform(categories, entry -> entry IS NULL) || array(true)"
+    length = f"int(array_position({stops}, true)) - 1"
+    paths = latest_listings(listings, path=f"slice(categories, 1, {length})")
     totals = checkpoint(review_totals(scored, ["product_parent"]))
     placed = lookup(totals, paths.where("size(path) > 0"), ["product_parent"], "inner")
     return (
         merge_totals(placed, ["path"])
         .select("*", *named(path_depth="explode(sequence(1, size(path)))"))
-        .groupBy(*named(category_path="array_join(slice(path, 1, path_depth), ' > ')"), "path_depth")
+        .groupBy(
+            *named(category_path="array_join(slice(path, 1, path_depth), ' > ')"), "path_depth"
+        )
         .agg(*named(review_count="sum(review_count)", trust_score=weights.of_totals()))
     )

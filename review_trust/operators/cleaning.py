@@ -66,7 +66,7 @@ def home_reviews(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataF
 
 
 def usable_reviews(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """The clean reviews with their votes uncapped. Needs no pass of its own, so it suits streams."""
+    """The clean reviews with their votes uncapped. Needs no extra pass, so it suits streams."""
     return home_reviews(raw, rules).where("review_date IS NOT NULL AND star_rating IS NOT NULL")
 
 
@@ -99,7 +99,9 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Data
     return with_rejection_reason(raw, rules).where("reason IS NOT NULL")
 
 
-def survivor_counts(raw: DataFrame, rules: CleaningRules = STANDARD_RULES, **keys: str) -> DataFrame:
+def survivor_counts(
+    raw: DataFrame, rules: CleaningRules = STANDARD_RULES, **keys: str
+) -> DataFrame:
     """Count in one scan the rows that reach each stage, grouped by the named expressions."""
     home = f"marketplace = '{rules.marketplace}'"
     return (

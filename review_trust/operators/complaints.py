@@ -27,7 +27,9 @@ def category_terms(reviews: DataFrame) -> DataFrame:
     """
     counts = term_counts(reviews.where(IS_COMPLAINT), ["product_category"])
     held = counts.where("term IS NOT NULL").withColumnRenamed("count", "complaint_count")
-    categories = counts.where("term IS NULL").selectExpr("product_category", "count AS category_count")
+    categories = counts.where("term IS NULL").selectExpr(
+        "product_category", "count AS category_count"
+    )
     terms = held.groupBy("term").agg(*named(term_count="sum(complaint_count)"))
     return (
         HotKeys.find(held, ["product_category"])

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import fingerprint, named
-from review_trust.functions.text import MAX_CHARACTERS, model_input_pieces, model_tokens
+from review_trust.functions.text import MAX_CHARACTERS, model_input_pieces
 from review_trust.operators.sentiment import Scorer
+from review_trust.operators.token_counts import token_tallies
 
 
 def whole_text_scores(reviews: DataFrame, scorer: Scorer) -> DataFrame:
@@ -42,22 +43,20 @@ def whole_text_scores(reviews: DataFrame, scorer: Scorer) -> DataFrame:
 def unknown_tokens(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The tokens that reach the model but are not in `vocabulary`, with their use and ratings.
 
-    Tokens are counted before they meet the vocabulary, so the join has no hot keys.
+    Tokens are summed before they meet the vocabulary, so the join has no hot keys. An anti join
+    would be moved ahead of the sum by the optimizer.
     """
-    # A review's tokens are listed twice: once each to count the review, then all to count uses.
     return (
-        reviews.select("star_rating", *named(tokens=model_tokens()))
-        .select("*", *named(once_each="array_distinct(tokens)"))
-        .select("star_rating", *named(listed="once_each || tokens", kinds="size(once_each)"))
-        .selectExpr("star_rating", "kinds", "posexplode_outer(listed) AS (position, token)")
-        .where("token IS NOT NULL")
+        token_tallies(reviews)
         .groupBy("token")
         .agg(
             *named(
-                occurrence_count="count_if(position >= kinds)",
-                review_count="count_if(position < kinds)",
-                avg_rating="avg(star_rating) FILTER (WHERE position < kinds)",
+                occurrence_count="sum(uses)",
+                review_count="sum(reviews)",
+                avg_rating="sum(reviews * star_rating) / sum(reviews)",
             )
         )
-        .join(vocabulary.select("token"), "token", "left_anti")
+        .join(vocabulary.select("token", *named(known="true")), "token", "left")
+        .where("known IS NULL")
+        .drop("known")
     )

@@ -33,7 +33,9 @@ def distinct_estimates(reviews: DataFrame) -> DataFrame:
     return (
         reviews.select("*", *named(review_year="year(review_date)", lane=_LANE))
         .groupBy("product_category", "review_year", "lane")
-        .agg(*named(size="count(*)", customers=sketch("customer_id"), products=sketch("product_id")))
+        .agg(
+            *named(size="count(*)", customers=sketch("customer_id"), products=sketch("product_id"))
+        )
         .rollup("product_category", "review_year")
         .agg(
             *named(
@@ -58,7 +60,9 @@ def trust_quantiles(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> D
     )
 
 
-def dominant_products(reviews: DataFrame, min_share: float = 0.02, error: float = 0.002) -> DataFrame:
+def dominant_products(
+    reviews: DataFrame, min_share: float = 0.02, error: float = 0.002
+) -> DataFrame:
     """The products with at least `min_share` of a category's reviews, from a frequent-items sketch.
 
     Counts are off by at most `error` of the category's size. No product at `min_share` is
@@ -72,7 +76,9 @@ def dominant_products(reviews: DataFrame, min_share: float = 0.02, error: float
         .groupBy("product_category", "lane")
         .agg(*named(size="count(*)", sketch=f"approx_top_k_accumulate(product_id, {tracked})"))
         .groupBy("product_category")
-        .agg(*named(category_reviews="sum(size)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
+        .agg(
+            *named(category_reviews="sum(size)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+        )
         .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most}))")
         .where(f"count >= {double(cutoff)} * category_reviews")
         .selectExpr(

@@ -12,7 +12,9 @@ from review_trust.runtime.scratch import checkpoint
 
 def family_scores(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Per parent its family, named after its first member, and the family's size and score."""
-    totals = checkpoint(review_totals(scored, PRODUCT_AND_PARENT).where("product_parent IS NOT NULL"))
+    totals = checkpoint(
+        review_totals(scored, PRODUCT_AND_PARENT).where("product_parent IS NOT NULL")
+    )
     # Linking a product's parents to the first of them connects them without listing their pairs.
     firsts = totals.groupBy("product_id").agg(*named(root="min(product_parent)"))
     links = (

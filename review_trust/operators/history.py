@@ -4,6 +4,7 @@ Reviews are totalled per period first, so a window holds at most one row per cal
 however many reviews a product or company has.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,27 @@ from review_trust.functions.scores import STANDARD_WEIGHTS, Weights, comparable
 from review_trust.operators.trust import TrustScores, review_totals
 
 
+@dataclass(frozen=True)
+class BurstRule:
+    """A burst is a day with `min_reviews` reviews, and more than the `lookback_days` before had."""
+
+    min_reviews: int = 5
+    lookback_days: int = 30
+
+    def mark(self, days: DataFrame) -> DataFrame:
+        """Add `prior_count` and `is_burst` to review counts per product and day."""
+        earlier = f"""PARTITION BY product_id ORDER BY unix_date(review_date)
+            RANGE BETWEEN {self.lookback_days:d} PRECEDING AND 1 PRECEDING"""
+        is_burst = f"review_count >= {self.min_reviews:d} AND review_count > prior_count"
+        counted = days.select(
+            "*", *named(prior_count=f"ifnull(sum(review_count) OVER ({earlier}), 0)")
+        )
+        return counted.select("*", *named(is_burst=is_burst))
+
+
+STANDARD_BURSTS = BurstRule()
+
+
 def monthly_product_trust(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
     """Per product and month with reviews, its score so far and over the last twelve months."""
     months = f"PARTITION BY product_id ORDER BY {month_number('month_start')}"
@@ -76,28 +98,38 @@ def score_changes_since(
     )
 
 
-def burst_days(reviews: DataFrame, min_reviews: int = 5, lookback_days: int = 30) -> DataFrame:
-    """The days on which a product got more reviews than in all of the preceding days looked at."""
-    earlier = f"""PARTITION BY product_id ORDER BY unix_date(review_date)
-        RANGE BETWEEN {lookback_days:d} PRECEDING AND 1 PRECEDING"""
+def burst_days(reviews: DataFrame, rule: BurstRule = STANDARD_BURSTS) -> DataFrame:
+    """The days on which a product got a burst of reviews, with their mean rating."""
+    days = reviews.groupBy("product_id", "review_date").agg(
+        *named(
+            review_count="count(*)",
+            avg_rating="avg(star_rating)",
+            verified_count="count_if(verified_purchase = 'Y')",
+        )
+    )
+    columns = ["review_count", "prior_count", "avg_rating", "verified_count"]
+    return rule.mark(days).where("is_burst").select("product_id", "review_date", *columns)
+
+
+def scores_without_bursts(
+    scored: DataFrame, weights: Weights = STANDARD_WEIGHTS, rule: BurstRule = STANDARD_BURSTS
+) -> DataFrame:
+    """Per product with bursts, its score with them and without; null if nothing else is left."""
+    points = weights.blend("rating_sum", "sentiment_sum")
+    calm = "FILTER (WHERE NOT is_burst)"
     return (
-        reviews.groupBy("product_id", "review_date")
+        rule.mark(review_totals(scored, ["product_id", "review_date"]))
+        .groupBy("product_id")
         .agg(
             *named(
-                review_count="count(*)",
-                avg_rating="avg(star_rating)",
-                verified_count="count_if(verified_purchase = 'Y')",
+                burst_days="count_if(is_burst)",
+                burst_reviews="sum(review_count) FILTER (WHERE is_burst)",
+                review_count="sum(review_count)",
+                final_product_score=weights.of_totals(),
+                calm_score=f"sum({points}) {calm} / sum(review_count) {calm}",
             )
         )
-        .select(
-            "product_id",
-            "review_date",
-            "review_count",
-            *named(prior_count=f"coalesce(sum(review_count) OVER ({earlier}), 0)"),
-            "avg_rating",
-            "verified_count",
-        )
-        .where(f"review_count >= {min_reviews:d} AND review_count > prior_count")
+        .where("burst_days > 0")
     )
 
 

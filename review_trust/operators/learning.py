@@ -1,9 +1,10 @@
 """Fits to the reviews themselves: a text model, a calibration curve and the blend weight.
 
-Each is solved exactly from counts and sums, so it takes one pass over the reviews.
+Each is solved exactly from counts and sums, without iterating over the reviews.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import double, named
 from review_trust.functions.dates import before
 from review_trust.functions.scores import STANDARD_WEIGHTS, comparable
-from review_trust.functions.text import has_text, model_tokens
+from review_trust.functions.text import has_text
 from review_trust.models.token_weights import WEIGHT_COLUMNS
 from review_trust.operators.sentiment import Scorer
+from review_trust.operators.token_counts import token_tallies
 from review_trust.runtime.scratch import checkpoint
 from review_trust.schema import STARS
 
@@ -31,39 +33,42 @@ class TrainedModel:
 
 
 def train_text_model(
-    reviews: DataFrame, smoothing: float = 10, min_count: int = 2, min_share: float = 1e-7
+    reviews: DataFrame,
+    smoothing: float = 1,
+    temperature: float = 2,
+    min_count: int = 2,
+    min_share: float = 1e-7,
 ) -> TrainedModel:
     """Fit multinomial naive Bayes from the tokens of the reviews with text to their stars.
 
     Every token gets `smoothing` imagined occurrences spread like all tokens, so rare ones stay
-    near neutral. Tokens below `min_count`, or `min_share` of all occurrences, get no weights.
+    near neutral. The weights are divided by `temperature`, because the words of a review are not
+    independent evidence. Tokens below `min_count`, or `min_share` of all uses, get no weights.
     """
-    # The null token occurs once per review, so that the same pass counts the classes.
+    per_star = {f"n{k}": f"sum(IF(star_rating = {k}, uses, 0))" for k in STARS}
     counts = checkpoint(
-        reviews.where(has_text())
-        .select("star_rating", *named(token=f"explode(array_append({model_tokens()}, string(NULL)))"))
-        .groupBy("token")
-        .agg(*named(uses="count(*)", **{f"n{k}": f"count_if(star_rating = {k})" for k in STARS}))
+        token_tallies(reviews).groupBy("token").agg(*named(**per_star, uses="sum(uses)"))
     )
-    by_class = f"array({', '.join(f'sum(n{k})' for k in STARS)})"
-    sums = counts.groupBy(*named(is_token="token IS NOT NULL")).agg(*named(by_class=by_class))
-    found = dict(sums.collect())
-    token_shares, review_shares = _class_shares(found.get(True)), _class_shares(found.get(False))
-    floor = max(min_count, min_share * sum(found.get(True, [])))
+    token_totals = counts.selectExpr(*(f"coalesce(sum({name}), 0)" for name in per_star)).first()
+    labelled = reviews.where(has_text()).selectExpr(
+        *(f"count_if(star_rating = {k})" for k in STARS)
+    )
+    token_shares, review_shares = _class_shares(token_totals), _class_shares(labelled.first())
+    floor = max(min_count, min_share * sum(token_totals))
     prior = double(smoothing)
     log_lifts = {
-        name: f"ln((n{k} / {double(share)} + {prior}) / (uses + {prior}))"
+        name: f"ln((n{k} / {double(share)} + {prior}) / (uses + {prior})) / {double(temperature)}"
         for name, k, share in zip(WEIGHT_COLUMNS, STARS, token_shares)
     }
-    vocabulary = counts.where(f"token IS NOT NULL AND uses >= {double(floor)}")
+    vocabulary = counts.where(f"uses >= {double(floor)}")
     return TrainedModel(
         vocabulary.select("token", *named(**log_lifts)), tuple(map(math.log, review_shares))
     )
 
 
-def _class_shares(counts: list[int] | None) -> list[float]:
+def _class_shares(counts: Sequence[int]) -> list[float]:
     """Counts per star as shares, with one added to each so that none is zero."""
-    padded = [count + 1 for count in counts or [0] * len(STARS)]
+    padded = [count + 1 for count in counts]
     return [count / sum(padded) for count in padded]
 
 

@@ -45,7 +45,7 @@ def with_running_total(
         )
     )
     inside = f"sum({weight}) OVER ({_partition(band_keys)} ORDER BY {value})"
-    return banded.join(offsets, band_keys).select(
+    return banded.join(offsets, band_keys, "left").select(
         *histogram.columns, "total", *named(at_or_below=f"_below + {inside}")
     )
 

@@ -72,17 +72,23 @@ def product_cards(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> Dat
             **star_counts,
         )
     )
-    labels = prevailing_values(totals, "review_count", title="product_title", parent="product_parent")
+    labels = prevailing_values(
+        totals, "review_count", title="product_title", parent="product_parent"
+    )
     products = product_scores(
         totals,
         weights,
         star_counts=f"array({', '.join(f'sum({name})' for name in star_counts)})",
         top_review_id="min(top_review).review_id",
     ).join(
-        labels.select("product_id", *named(product_title="main_title", product_parent="main_parent")),
+        labels.select(
+            "product_id", *named(product_title="main_title", product_parent="main_parent")
+        ),
         "product_id",
     )
-    companies = TrustScores(totals, weights).companies.select("product_parent", "final_company_score")
+    companies = TrustScores(totals, weights).companies.select(
+        "product_parent", "final_company_score"
+    )
     return (
         HotKeys.find(totals, ["product_parent"])
         .lookup(products, companies)

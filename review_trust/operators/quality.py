@@ -8,6 +8,8 @@ from review_trust.functions.columns import fingerprint, named
 from review_trust.functions.dates import LATE_AFTER_DAYS, arrived_late, month_start
 from review_trust.functions.parsing import strict_date
 from review_trust.operators.cleaning import STANDARD_RULES, CleaningRules, with_rejection_reason
+from review_trust.operators.skew import lookup
+from review_trust.runtime.scratch import spill
 from review_trust.schema import REVIEW_COLUMNS
 
 # For each rule that a single row can break, the condition under which it does.
@@ -69,21 +71,26 @@ def rule_violations(standardized: DataFrame) -> DataFrame:
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """The review ids on several rows, with how many versions and deliveries those rows make.
 
+    Ids are counted first, so that only the few repeated ones go through the distinct counts.
     Versions are told apart by fingerprint, so no review text is shuffled.
     """
+    identified = raw.where("review_id IS NOT NULL")
+    repeated = spill(identified.groupBy("review_id").count().where("count > 1").drop("count"))
+    versions = identified.select(
+        "review_id", "arrived_at", *named(version=fingerprint(REVIEW_COLUMNS))
+    )
     return (
-        raw.where("review_id IS NOT NULL")
+        lookup(versions, repeated, ["review_id"], "left_semi")
         .groupBy("review_id")
         .agg(
             *named(
                 row_count="count(*)",
-                version_count=f"count(DISTINCT {fingerprint(REVIEW_COLUMNS)})",
+                version_count="count(DISTINCT version)",
                 delivery_count="count(DISTINCT arrived_at)",
                 first_arrival="CAST(min(arrived_at) AS DATE)",
                 last_arrival="CAST(max(arrived_at) AS DATE)",
             )
         )
-        .where("row_count > 1")
     )
 
 

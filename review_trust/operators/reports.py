@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import double, named
 from review_trust.functions.scores import comparable
 from review_trust.operators.ordering import top_rows
-from review_trust.operators.trust import review_totals
+from review_trust.operators.trust import TOTALS, merge_totals, review_totals
 from review_trust.schema import STARS
 
 TOP_BY_VOLUME = 10
@@ -59,7 +59,9 @@ def score_histograms(
         .select(
             "score_kind",
             "bin",
-            *named(lower_edge=f"{start} + (bin - 1) * {width}", upper_edge=f"{start} + bin * {width}"),
+            *named(
+                lower_edge=f"{start} + (bin - 1) * {width}", upper_edge=f"{start} + bin * {width}"
+            ),
             "review_count",
         )
     )
@@ -102,20 +104,30 @@ def sentiment_by(scored: DataFrame, **keys: str) -> DataFrame:
 def dashboard_cube(scored: DataFrame) -> DataFrame:
     """Volume, customers and means for every filter on category, year and verified purchase.
 
-    A null dimension means "all". Reviews are totalled per customer before the cube multiplies
-    them by eight.
+    A null dimension means "all". A plain cube with a distinct count would shuffle eight copies
+    of every customer's totals. Here the totals, of which a customer has at most one per cell,
+    are partitioned by customer first, and the copies are made and merged in place.
     """
     dimensions = ["product_category", "review_year", "verified"]
     described = scored.select(
         "*", *named(review_year="year(review_date)", verified="verified_purchase <=> 'Y'")
     )
-    return (
+    shown = {
+        name: f"IF(getbit(subset, {at}) = 1, {name}, NULL)" for at, name in enumerate(dimensions)
+    }
+    copies = (
         review_totals(described, [*dimensions, "customer_id"])
-        .cube(*dimensions)
+        .repartition("customer_id")
+        .select("*", *named(subset=f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        .select(*named(**shown), "customer_id", *TOTALS)
+    )
+    return (
+        merge_totals(copies, [*dimensions, "customer_id"])
+        .groupBy(*dimensions)
         .agg(
             *named(
                 review_count="sum(review_count)",
-                customer_count="count(DISTINCT customer_id)",
+                customer_count="count(customer_id)",
                 avg_rating="sum(rating_sum) / sum(review_count)",
                 avg_sentiment="sum(sentiment_sum) / sum(review_count)",
             )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from review_trust.functions.columns import double, named
+from review_trust.functions.columns import double, fingerprint, named
 from review_trust.functions.scores import NEUTRAL_SCORE, on_scale
 from review_trust.functions.text import has_text, model_input, model_tokens
 from review_trust.models.base import Predictor, SentimentModel
@@ -85,7 +85,7 @@ class ModelScorer:
             "score_error": "_outcome.error",
         }
         return (
-            reviews.withColumn("_outcome", run_model(F.expr(f"nullif({model_input()}, '')")))
+            reviews.withColumn("_outcome", run_model(F.expr(model_input())))
             .withColumns({name: F.expr(sql) for name, sql in results.items()})
             .drop("_outcome")
         )
@@ -98,12 +98,13 @@ class ModelScorer:
         return _loaded[self._identity]
 
     def _outcomes(self, predict: Predictor, texts: pa.Array) -> pa.StructArray:
-        """Score each distinct text once, batching texts of similar length to limit padding."""
+        """Score each distinct non-empty text once, batched by length to limit padding."""
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         scores = np.full(len(distinct), np.nan)
         errors = np.full(len(distinct), None)
-        order = np.argsort(pc.binary_length(encoded.dictionary).to_numpy())
+        lengths = pc.binary_length(encoded.dictionary).to_numpy()
+        order = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
         pending = [order[at : at + self.batch_size] for at in range(0, len(order), self.batch_size)]
         while pending:
             batch = pending.pop()
@@ -117,8 +118,8 @@ class ModelScorer:
                     pending += np.array_split(batch, 2)
                 else:
                     errors[batch] = f"{type(error).__name__}: {error}"
-        if failed := np.isnan(scores).sum():
-            _log.warning("The model failed on %d texts: %s", failed, next(filter(None, errors)))
+        if failures := list(filter(None, errors)):
+            _log.warning("The model failed on %d texts: %s", len(failures), failures[0])
         columns = pa.array(scores, from_pandas=True), pa.array(errors, pa.string())
         return pa.StructArray.from_arrays(
             [column.take(encoded.indices) for column in columns], _OUTCOME.names
@@ -135,7 +136,7 @@ class JoinScorer:
     def score(self, reviews: DataFrame) -> DataFrame:
         if reviews.isStreaming:
             raise ValueError("This vocabulary is too large for a stream; score it batch by batch")
-        keyed = reviews.select("*", *named(_text_key=f"unhex(sha2({model_input()}, 256))"))
+        keyed = reviews.select("*", *named(_text_key=fingerprint([model_input()])))
         texts = keyed.where(has_text()).select("_text_key", *named(text=model_input())).distinct()
         tokens = spill(texts).select(
             "_text_key", *named(token=f"explode_outer({model_tokens('text')})")
@@ -178,7 +179,9 @@ def expected_stars(logits: np.ndarray, text_count: int) -> np.ndarray:
     """The mean of one to five stars under the softmax of each row, however large the logits."""
     logits = np.asarray(logits, np.float64)
     if logits.shape != (text_count, len(STARS)) or np.isnan(logits).any():
-        raise ValueError(f"The model must return five numbers per text; its shape is {logits.shape}")
+        raise ValueError(
+            f"The model must return five numbers per text; its shape is {logits.shape}"
+        )
     finite = np.finfo(np.float64).max / 2
     logits = logits.clip(-finite, finite)
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))

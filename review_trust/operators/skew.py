@@ -29,7 +29,10 @@ class HotKeys:
 
     @classmethod
     def find(cls, facts: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate key sizes now, from a sample. `facts` should be cheap to scan."""
+        """Estimate key sizes now, from a sample. `facts` should be a scan, without shuffles."""
+        if facts.rdd.getNumPartitions() <= 1:
+            # What fits in one partition cannot overload a task.
+            return cls(tuple(keys), None)
         sizes = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*_hashed(keys)).count()
         salts = f"least(count DIV {round(ROWS_PER_SALT * SAMPLE_FRACTION)}, {MAX_SALTS})"
         hot = sizes.where(f"{salts} > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)

@@ -70,7 +70,8 @@ def complaint_themes(
     categories = reviews.groupBy("product_category").agg(
         *named(all_reviews="count(*)", all_stars="sum(star_rating)")
     )
-    relief = "try_divide(all_stars - stars, all_reviews - complaint_count) - all_stars / all_reviews"
+    rating_without = "try_divide(all_stars - stars, all_reviews - complaint_count)"
+    relief = f"{rating_without} - all_stars / all_reviews"
     category = "PARTITION BY product_category"
     return (
         complaints.join(themes, "lead", "left")

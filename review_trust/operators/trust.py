@@ -54,7 +54,9 @@ def product_scores(
     )
 
 
-def score_products(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS, **more: str) -> DataFrame:
+def score_products(
+    scored: DataFrame, weights: Weights = STANDARD_WEIGHTS, **more: str
+) -> DataFrame:
     """`product_scores` straight from scored reviews, as one aggregate that streams can run too."""
     return scored.groupBy("product_id").agg(
         *named(

@@ -23,7 +23,9 @@ Fences = Mapping[str, float | None]
 _SKETCH_ACCURACY = 20_000
 
 
-def fit_fences(reviews: DataFrame, multiplier: float = IQR_MULTIPLIER, exact: bool = True) -> Fences:
+def fit_fences(
+    reviews: DataFrame, multiplier: float = IQR_MULTIPLIER, exact: bool = True
+) -> Fences:
     """Fit the fences of both vote columns in one scan."""
     if exact:
         fitted = _exact_fences(_histogram(reviews), multiplier)

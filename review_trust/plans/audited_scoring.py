@@ -10,7 +10,9 @@ SCORE_TABLE = "review_scores"
 FAILURE_TABLE = "failed_texts"
 
 
-def score_and_report_failures(reviews: DataFrame, scorer: ModelScorer, store: TableStore) -> DataFrame:
+def score_and_report_failures(
+    reviews: DataFrame, scorer: ModelScorer, store: TableStore
+) -> DataFrame:
     """Store each review's score and status, and beside them the failed texts with their errors.
 
     The model runs once, and only the text of failed reviews is written.

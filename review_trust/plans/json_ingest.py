@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from review_trust.operators.catalog import with_category
 from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.schema import REVIEW_COLUMNS
-from review_trust.sources.json_lines import REVIEW_FIELDS, parse_lines
+from review_trust.sources.json_lines import parse_lines
 from review_trust.sources.stores import TableStore
 
 ACCEPTED_TABLE = "json_review_master"
@@ -20,6 +20,6 @@ def ingest_json_reviews(lines: DataFrame, listings: DataFrame, store: TableStore
         parsed = spill(parse_lines(lines).withColumn("line_text", rejected_text))
         rejected = parsed.where("reason IS NOT NULL").select("line_text", "reason")
         store.replace(QUARANTINE_TABLE, rejected)
-        reviews = with_category(parsed.where("reason IS NULL").select(*REVIEW_FIELDS), listings)
+        reviews = with_category(parsed.where("reason IS NULL").drop(*rejected.columns), listings)
         columns = sorted(reviews.columns, key=REVIEW_COLUMNS.index)
         return store.replace(ACCEPTED_TABLE, reviews.select(*columns))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from review_trust.functions.columns import named
+from review_trust.functions.columns import fingerprint, named
+from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.sources.appends import AppendTable, checked_load_id
 from review_trust.sources.upserts import DEFAULT_BUCKETS, KeyedTable
 
@@ -30,24 +31,54 @@ class LatestReviews:
         self.without_id = AppendTable(spark, f"{folder}/without_id")
 
     def merge(self, load_id: str, standardized: DataFrame) -> None:
-        """Insert the load's new reviews, update those it has newer, set aside those without an id."""
+        """Insert the load's new reviews, update those it has newer, set aside those without an id.
+
+        Versions are matched on arrival time and fingerprint, so stored text is not read for it
+        unless two different versions arrived at the same instant.
+        """
         self.without_id.add(load_id, standardized.where("review_id IS NULL"))
         # The remaining columns settle full ties, so that the winner never depends on the order.
-        others = sorted(set(standardized.columns) - {"review_id", *VERSION_ORDER})
-        version = f"struct({', '.join([*VERSION_ORDER, *others])})"
-        changes = (
+        order = [*VERSION_ORDER, *sorted(set(standardized.columns) - {"review_id", *VERSION_ORDER})]
+        version = f"struct({', '.join(order)})"
+        newest = (
             standardized.where("review_id IS NOT NULL")
             .groupBy("review_id")
             .agg(*named(newest=f"max({version})"))
+            .select("review_id", "newest.*")
+            .select("*", *named(version_key=fingerprint(order)))
         )
-        first_load = f"'{checked_load_id(load_id)}'"
+        this_load = f"'{checked_load_id(load_id)}'"
         stored = self.table.read_for_update()
-        if stored is not None:
-            known = stored.select("review_id", "first_load", *named(known=version))
-            changes = changes.join(known, "review_id", "left").where("known IS NULL OR newest > known")
-            first_load = f"coalesce(first_load, {first_load})"
-        self.table.upsert(changes.select("review_id", "newest.*", *named(first_load=first_load)))
+        if stored is None:
+            self.table.upsert(newest.select("*", *named(first_load=this_load)))
+            return
+        known = named(known_at="arrived_at", known_key="version_key", known_load="first_load")
+        with temporary_spills(self.table.spark):
+            candidates = spill(
+                newest.join(stored.select("review_id", *known), "review_id", "left")
+                .where("known_key IS NULL OR known_key <> version_key AND known_at <= arrived_at")
+                .select(
+                    *newest.columns,
+                    *named(
+                        first_load=f"coalesce(known_load, {this_load})",
+                        tied="known_at = arrived_at",
+                    ),
+                )
+            )
+            winners = _without_lost_ties(candidates, stored, version)
+            self.table.upsert(winners.drop("tied"), is_stored=True)
 
     def read(self) -> DataFrame:
         """One row per review id."""
-        return self.table.read().drop("first_load")
+        return self.table.read().drop("version_key", "first_load")
+
+
+def _without_lost_ties(candidates: DataFrame, stored: DataFrame, version: str) -> DataFrame:
+    """Drop the candidates that arrived together with the stored version but rank below it."""
+    tied = candidates.where("tied").select("review_id", *named(offered=version))
+    if tied.isEmpty():
+        return candidates
+    rivals = tied.join(stored.select("review_id", *named(held=version)), "review_id")
+    return candidates.join(
+        spill(rivals.where("offered < held").select("review_id")), "review_id", "anti"
+    )

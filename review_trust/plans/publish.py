@@ -12,7 +12,7 @@ from review_trust.operators.sentiment import Scorer
 from review_trust.operators.trust import TrustScores, keep_scored, master_rows, score_products
 from review_trust.runtime.scratch import temporary_spills
 from review_trust.schema import REVIEW_COLUMNS
-from review_trust.sources.stores import TableStore
+from review_trust.sources.stores import TableStore, replace_together
 
 REVIEW_TABLE = "review_master"
 PRODUCT_TABLE = "product_scores"
@@ -39,7 +39,9 @@ class Publication:
     cells: DataFrame
 
 
-def publish_reviews(clean: DataFrame, store: TableStore, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_reviews(
+    clean: DataFrame, store: TableStore, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the table of clean reviews."""
     return store.replace(REVIEW_TABLE, clean.select(*REVIEW_COLUMNS), partition_by)
 
@@ -84,10 +86,12 @@ def publish_all(
     with temporary_spills(clean.sparkSession):
         kept = keep_scored(scorer.score(reviews))
         trust = TrustScores.of(kept, weights, detail=["product_category"])
-        store.replace(PRODUCT_TABLE, trust.products.select(*_PRODUCT_COLUMNS))
-        store.replace(COMPANY_TABLE, trust.companies.select(*_COMPANY_COLUMNS))
-        master = store.replace(master_table, master_rows(kept, trust.cells))
-    return Publication(reviews, master, trust.cells)
+        tables = {
+            PRODUCT_TABLE: trust.products.select(*_PRODUCT_COLUMNS),
+            COMPANY_TABLE: trust.companies.select(*_COMPANY_COLUMNS),
+            master_table: master_rows(kept, trust.cells),
+        }
+        return Publication(reviews, replace_together(store, tables)[master_table], trust.cells)
 
 
 def describe_published(store: TableStore) -> DataFrame:
@@ -97,7 +101,10 @@ def describe_published(store: TableStore) -> DataFrame:
         table = store.read(name)
         ids = {
             label: f"count(DISTINCT {column})" if column in table.columns else "bigint(NULL)"
-            for label, column in [("product_count", "product_id"), ("parent_count", "product_parent")]
+            for label, column in [
+                ("product_count", "product_id"),
+                ("parent_count", "product_parent"),
+            ]
         }
         return table.agg(
             *named(table_name=f"'{name}'", row_count="count(*)", **ids, mean_score=f"avg({score})")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from review_trust.operators import reports
-from review_trust.sources.stores import TableStore
+from review_trust.sources.stores import TableStore, replace_together
 
 # For each report, the column that labels its items and a map from its series to their figures.
 _LAYOUTS = {
@@ -38,7 +38,7 @@ def export_reports(
         "top_trusted_categories": reports.most_trusted_categories(cells),
         "stage_row_counts": stage_counts,
     }
-    return {name: store.replace(name, rows) for name, rows in contents.items()}
+    return replace_together(store, contents)
 
 
 def report_figures(exported: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,7 +47,10 @@ def report_figures(exported: Mapping[str, DataFrame]) -> DataFrame:
     def flatten(name: str, rows: DataFrame) -> DataFrame:
         item, figures = _LAYOUTS[name]
         return rows.selectExpr(item, f"explode({figures})").selectExpr(
-            f"'{name}' AS report", "key AS series", f"string({item}) AS item", "double(value) AS figure"
+            f"'{name}' AS report",
+            "key AS series",
+            f"string({item}) AS item",
+            "double(value) AS figure",
         )
 
     return reduce(DataFrame.unionByName, (flatten(*entry) for entry in exported.items()))

@@ -51,7 +51,9 @@ class ResumableScoring:
         deal = f"pmod(xxhash64(review_body), {_CHUNKS_PER_TASK})"
         chunk = f"(spark_partition_id() * {_CHUNKS_PER_TASK} + {deal}) % {chunks:d}"
         writer = reviews.select("*", *named(chunk=chunk)).write.options(**MARK_SUCCESS)
-        writer.option("partitionOverwriteMode", "static").parquet(self._worklist, "overwrite", "chunk")
+        writer.option("partitionOverwriteMode", "static").parquet(
+            self._worklist, "overwrite", "chunk"
+        )
 
 
 def _chunk_id(folder: str) -> str:

@@ -77,7 +77,9 @@ class ScoreRefresh:
     def _scores_affected_by(self, load_id: str) -> DataFrame:
         """The load's products, and every company under which one of them has any review."""
         totals = self._totals.read()
-        products = product_scores(totals, self._weights, changed=f"bool_or(last_load = '{load_id}')")
+        products = product_scores(
+            totals, self._weights, changed=f"bool_or(last_load = '{load_id}')"
+        )
         means = products.select("product_id", "average_product_rating", "changed")
         rated = lookup(totals, means, ["product_id"])
         companies = company_scores(rated, self._weights, changed="bool_or(changed)")

@@ -30,7 +30,7 @@ def run_trust_job(
     weights: Weights = STANDARD_WEIGHTS,
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Clean and score the review files, replace the tables and reports, and return the master table.
+    """Clean and score the review files, replace tables and reports, and return the master table.
 
     The files are read twice: once for the stage counts and vote fences, which need all rows
     before any can be cleaned, and once to store the clean reviews. Running the job again

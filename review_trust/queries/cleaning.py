@@ -23,7 +23,9 @@ def review_master_build(
     return publish_reviews(clean, store_or_new(spark, store))
 
 
-def rejected_reviews(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def rejected_reviews(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Quarantine the rows that cleaning drops, and show the raw values that decided it."""
     rejected = cleaning.rejected_rows(raw_reviews(spark, data_dir))
     return (

@@ -26,7 +26,9 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_reviews(inputs.raw_reviews(spark, data_dir))
 
 
-def load_scorer(spark: SparkSession, data_dir: str, batch_size: int = TOKEN_MODEL_BATCH_SIZE) -> Scorer:
+def load_scorer(
+    spark: SparkSession, data_dir: str, batch_size: int = TOKEN_MODEL_BATCH_SIZE
+) -> Scorer:
     """A scorer for the token model in the data folder."""
     return token_weight_scorer(inputs.token_weights(spark, data_dir), batch_size=batch_size)
 
@@ -46,7 +48,9 @@ def store_or_new(spark: SparkSession, store: TableStore | None) -> TableStore:
     return store or FolderStore(spark, new_folder(spark, "tables"))
 
 
-def split_by_arrival(rows: DataFrame, cutoffs: tuple[date, ...] = LOAD_CUTOFFS) -> dict[str, DataFrame]:
+def split_by_arrival(
+    rows: DataFrame, cutoffs: tuple[date, ...] = LOAD_CUTOFFS
+) -> dict[str, DataFrame]:
     """Divide rows into consecutive loads at the given days of arrival, keyed by load id."""
     loads = {}
     for cutoff in sorted(cutoffs):

@@ -28,3 +28,8 @@ def published_score_changes(
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a product got a flood of reviews that may distort its score."""
     return history.burst_days(load_reviews(spark, data_dir))
+
+
+def burst_free_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far floods of reviews have moved the scores of the products that had them."""
+    return history.scores_without_bursts(load_scored(spark, data_dir))

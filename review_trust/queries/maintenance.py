@@ -26,7 +26,9 @@ def incremental_trust_refresh(
     cutoffs: tuple[date, ...] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Product and company scores after taking in the reviews load by load."""
-    refresh = ScoreRefresh(spark, folder or new_folder(spark, "refresh"), load_scorer(spark, data_dir))
+    refresh = ScoreRefresh(
+        spark, folder or new_folder(spark, "refresh"), load_scorer(spark, data_dir)
+    )
     for load_id, reviews in split_by_arrival(load_reviews(spark, data_dir), cutoffs).items():
         refresh.add(load_id, reviews)
     return refresh.read()
@@ -41,7 +43,9 @@ def resumable_sentiment_scoring(
 ) -> DataFrame:
     """Every clean review's sentiment, from runs that each stop after `chunks_per_run` chunks."""
     folder = folder or new_folder(spark, "scoring")
-    reviews = load_reviews(spark, data_dir).select("review_id", "product_id", "review_date", "review_body")
+    reviews = load_reviews(spark, data_dir).select(
+        "review_id", "product_id", "review_date", "review_body"
+    )
     scorer = load_scorer(spark, data_dir)
     while True:
         scoring = ResumableScoring(spark, folder)

@@ -25,7 +25,9 @@ def product_trust_scores(
     weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
     """Replace `product_scores`: each product's mean rating blended with its mean sentiment."""
-    return publish.publish_products(load_scored(spark, data_dir), store_or_new(spark, store), weights)
+    return publish.publish_products(
+        load_scored(spark, data_dir), store_or_new(spark, store), weights
+    )
 
 
 def company_trust_scores(
@@ -35,7 +37,9 @@ def company_trust_scores(
     weights: Weights = STANDARD_WEIGHTS,
 ) -> DataFrame:
     """Replace `parent_scores`: each company's product ratings blended with its mean sentiment."""
-    return publish.publish_companies(load_scored(spark, data_dir), store_or_new(spark, store), weights)
+    return publish.publish_companies(
+        load_scored(spark, data_dir), store_or_new(spark, store), weights
+    )
 
 
 def master_trust_table(

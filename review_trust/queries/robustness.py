@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from review_trust.operators import alternatives, customers
 from review_trust.operators.cleaning import clean_reviews
 from review_trust.operators.families import family_scores
+from review_trust.operators.stated_ratings import with_product_rating
 from review_trust.queries.common import load_reviews, load_scored, load_scorer
 from review_trust.sources.inputs import raw_reviews
 
@@ -25,6 +26,17 @@ def one_voice_per_customer_trust(spark: SparkSession, data_dir: str) -> DataFram
     return alternatives.by_voice(load_scored(spark, data_dir))
 
 
+def recency_weighted_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores in which a review counts half as much for each year of its age."""
+    return alternatives.by_recency(load_scored(spark, data_dir))
+
+
+def review_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean review's stars beside the mean rating of its product."""
+    reviews = load_reviews(spark, data_dir).select("review_id", "product_id", "star_rating")
+    return with_product_rating(reviews)
+
+
 def trust_score_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each product score, and a score that distrusts small samples."""
     return alternatives.with_confidence(load_scored(spark, data_dir))

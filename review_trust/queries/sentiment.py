@@ -37,9 +37,13 @@ def pretrained_model_sentiment(
 
     Such a model is slow enough that an input with few splits is first spread over all cores.
     """
-    reviews = load_reviews(spark, data_dir).select("review_id", "product_id", "star_rating", "review_body")
+    reviews = load_reviews(spark, data_dir).select(
+        "review_id", "product_id", "star_rating", "review_body"
+    )
     cores = spark.sparkContext.defaultParallelism
-    scorer = ModelScorer(model, partitions=cores if reviews.rdd.getNumPartitions() < cores else None)
+    scorer = ModelScorer(
+        model, partitions=cores if reviews.rdd.getNumPartitions() < cores else None
+    )
     return scorer.score_with_status(reviews).drop("review_body", "score_error")
 
 

@@ -13,7 +13,7 @@ FROM (
         count(*) AS row_count,
         count(reason) AS rejected_count,
         count(*) FILTER (reason IS NULL AND arrived_at::DATE - written_on > 7) AS late_count
-    FROM judged
+    FROM sorted_out
     GROUP BY ALL
 )
 WINDOW earlier AS (

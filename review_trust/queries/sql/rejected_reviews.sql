@@ -1,3 +1,3 @@
 SELECT review_id, product_id, marketplace, review_date, star_rating, reason
-FROM judged
+FROM sorted_out
 WHERE reason IS NOT NULL

@@ -1,36 +1,39 @@
 """Marker files and listings on any file system that the session can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds `path`, and the path as a Hadoop object."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    """`path` as Hadoop's file systems take it."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop file system that holds `path`."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    system, location = locate(spark, path)
-    return system.exists(location)
+    return file_system(spark, path).exists(hadoop_path(spark, path))
 
 
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether a file that is not empty is at `path`."""
-    system, location = locate(spark, path)
+    system, location = file_system(spark, path), hadoop_path(spark, path)
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    found = file_system(spark, pattern).globStatus(hadoop_path(spark, pattern))
+    return sorted(status.getPath().toString() for status in found or [])
 
 
 def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small file, creating its folder if needed."""
-    system, location = locate(spark, path)
-    stream = system.create(location, True)
+    stream = file_system(spark, path).create(hadoop_path(spark, path), True)
     try:
         stream.write(bytearray(content))
     finally:

@@ -60,5 +60,4 @@ def temporary_spills(spark: SparkSession) -> Iterator[None]:
     finally:
         _spills.reset(outer)
         for folder in spills:
-            system, location = files.locate(spark, folder)
-            system.delete(location, True)
+            files.file_system(spark, folder).delete(files.hadoop_path(spark, folder), True)

@@ -25,6 +25,7 @@ class AppendTable:
 
     spark: SparkSession
     folder: str
+    schema: str | None = None
 
     def has(self, load_id: str | int) -> bool:
         """Whether a load is completely stored."""
@@ -36,13 +37,15 @@ class AppendTable:
         return [marker.split("/")[-2].removeprefix("load=") for marker in markers]
 
     def add(self, load_id: str | int, rows: DataFrame) -> None:
-        """Store a load, replacing what an interrupted attempt left. A complete one stays as it is."""
+        """Store a load unless it is complete, replacing what an interrupted attempt left."""
         if not self.has(load_id):
             rows.write.options(**MARK_SUCCESS).parquet(self._path(load_id), mode="overwrite")
 
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given loads, or of all complete ones."""
+        """The rows of the given loads, or of all complete ones. Without any, it needs `schema`."""
         paths = [self._path(load_id) for load_id in load_ids or self.loads()]
+        if self.schema:
+            return self.spark.read.schema(self.schema).parquet(*paths)
         if not paths:
             raise FileNotFoundError(f"{self.folder} holds no complete load yet")
         return self.spark.read.parquet(*paths)

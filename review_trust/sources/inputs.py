@@ -16,7 +16,7 @@ _SCHEMAS = {
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untyped export with its `arrived_at` times. Fails if a column of the export is missing."""
+    """The untyped export with its `arrived_at` times. Fails if one of its columns is missing."""
     return require_columns(spark.read.parquet(f"{data_dir}/raw_reviews.parquet"), REVIEW_COLUMNS)
 
 

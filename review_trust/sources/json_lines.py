@@ -11,18 +11,6 @@ LINE_SCHEMA = """
     verified_purchase VARIANT, title VARIANT, text VARIANT, timestamp VARIANT
 """
 
-REVIEW_FIELDS = (
-    "customer_id",
-    "product_id",
-    "product_parent",
-    "star_rating",
-    "helpful_votes",
-    "verified_purchase",
-    "review_headline",
-    "review_body",
-    "review_date",
-)
-
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _MILLISECONDS_PER_DAY = 86_400_000
 
@@ -56,39 +44,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN star_rating IS NULL THEN 'bad_rating'
         WHEN review_date IS NULL THEN 'bad_date'
     END"""
+    deciding = f"""struct(
+        {is_object} AS is_object,
+        {_field("asin", "STRING")} AS product_id,
+        {_field("rating", "DOUBLE", "BIGINT", "DECIMAL")} AS rating,
+        {_field("timestamp", "BIGINT")} AS millis
+    )"""
+    verified = _field("verified_purchase", "BOOLEAN")
     return (
-        # Filters are not pushed through a generator, so each line is parsed only once.
+        # Filters are not pushed through a generator, so these two steps run once per line.
         lines.select("line_text", *named(parsed=f"explode(array({parsed}))"))
+        .selectExpr("*", f"inline(array({deciding}))")
         .select(
             "line_text",
             *named(
-                is_object=is_object,
                 customer_id=_field("user_id", "STRING"),
-                product_id=_field("asin", "STRING"),
+                product_id="product_id",
                 product_parent=_field("parent_asin", "STRING"),
-                rating=_field("rating", "DOUBLE", "BIGINT", "DECIMAL"),
+                star_rating=f"CAST({on_scale('rating')} AS INT)",
                 helpful_votes=f"coalesce({_field('helpful_vote', 'BIGINT')}, 0)",
-                verified=_field("verified_purchase", "BOOLEAN"),
+                verified_purchase=f"map(true, 'Y', false, 'N')[{verified}]",
                 review_headline=_field("title", "STRING"),
                 review_body=_field("text", "STRING"),
-                millis=_field("timestamp", "BIGINT"),
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                star_rating=f"CAST({on_scale('rating')} AS INT)",
-                verified_purchase="CASE verified WHEN true THEN 'Y' WHEN false THEN 'N' END",
                 review_date=f"IF({in_calendar}, date_from_unix_date(int({day})), NULL)",
+                reason=reason,
             ),
         )
-        .select("line_text", *REVIEW_FIELDS, *named(reason=reason))
     )
 
 
 def json_reviews(lines: DataFrame) -> DataFrame:
     """The reviews on the usable lines."""
-    return parse_lines(lines).where("reason IS NULL").select(*REVIEW_FIELDS)
+    return parse_lines(lines).where("reason IS NULL").drop("line_text", "reason")
 
 
 def _field(name: str, *types: str) -> str:

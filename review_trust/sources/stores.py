@@ -1,9 +1,11 @@
 """Where a job publishes its tables: a folder or a catalog schema, in any format Spark can write."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,7 +30,11 @@ class FolderStore:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self._path(name)
         rows.write.save(
-            path, self.format, "overwrite", list(partition_by) or None, partitionOverwriteMode="static"
+            path,
+            self.format,
+            "overwrite",
+            list(partition_by) or None,
+            partitionOverwriteMode="static",
         )
         reader = self.spark.read
         # Parquet needs no second look at its files, and an empty partitioned table has none.
@@ -66,3 +72,15 @@ class CatalogStore:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")
+
+
+def replace_together(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace independent tables side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {
+            name: pool.submit(
+                inheritable_thread_target(rows.sparkSession)(store.replace), name, rows
+            )
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in writes.items()}

@@ -2,30 +2,28 @@
 
 Tabs separate fields. A field enclosed in double quotes, with none inside, loses them and may
 hold tabs. An opening quote with no later quote takes the rest of the line. Other quotes are
-plain text. As everywhere in Spark, files whose names start with `_` or `.` are not seen.
+plain text. Spark's CSV reader is not used, because it would also interpret backslashes and
+doubled quotes, and drop lines of control characters.
 """
 
-import codecs
 import logging
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.functions.columns import named
 from review_trust.runtime.scratch import spill
-from review_trust.runtime.shipping import ship_package
 from review_trust.schema import REVIEW_COLUMNS
+from review_trust.sources.text_files import file_table, files_with_header, list_files, read_lines
 
 SUFFIX = ".tsv"
 HEADER = "\t".join(REVIEW_COLUMNS)
 LINE_CLASSES = ("blank", "open_quote", "short", "long", "good")
 
-# One field with the tab before it; the group is its text.
+# One field with the tab before it. An opening quote is skipped only if the field is enclosed or
+# never closed; the group is then the text up to the next quote, and otherwise up to the next tab.
 _FIELD = r'\t(?:"(?=[^"]*+(?:"\t|"?\z)))?+((?<=")[^"]*+|[^\t]*+)"?'
 _HAS_QUOTED_FIELD = r"""(startswith(line, '"') OR contains(line, '\t"'))"""
 _FIELDS = rf"""IF(
@@ -33,28 +31,18 @@ _FIELDS = rf"""IF(
 )"""
 _HAS_OPEN_QUOTE = rf"""{_HAS_QUOTED_FIELD}
     AND element_at(regexp_extract_all('\t' || line, r'{_FIELD}', 0), -1) RLIKE r'\A\t"[^"]*\z'"""
-_IS_BLANK = r"line RLIKE r'\A[ \t]*\z'"
+_IS_BLANK = r"(ascii(line) <= ascii(' ') AND line RLIKE r'\A[ \t]*\z')"
 
 _log = logging.getLogger(__name__)
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The URIs of the files in a folder, or in the folders that match a glob pattern."""
-    return sorted(spark.read.format("binaryFile").load(folder).inputFiles())
-
-
 def accepted_files(spark: SparkSession, uris: Sequence[str]) -> list[str]:
-    """The `*.tsv` files with the expected header, checked on the executors. Others are logged."""
+    """The `*.tsv` files with the expected header. Those with another one are logged."""
     candidates = [uri for uri in uris if uri.endswith(SUFFIX)]
-    ship_package(spark)
-    peeked = _uri_table(spark, candidates).mapInArrow(_peek_at_headers, "uri string, fits boolean")
-    fits = dict(peeked.collect())
-    if unreachable := [uri for uri in candidates if fits[uri] is None]:
-        fits |= _scan_for_headers(spark, unreachable)
-    for uri in candidates:
-        if not fits[uri]:
-            _log.warning("Refused %s: its header is not the expected 15 columns", unquote(uri))
-    return [uri for uri in candidates if fits[uri]]
+    accepted = files_with_header(spark, candidates, HEADER)
+    for uri in sorted(set(candidates) - set(accepted)):
+        _log.warning("Refused %s: its header is not the expected 15 columns", unquote(uri))
+    return accepted
 
 
 def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,19 +51,16 @@ def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_review_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Load accepted files as `file_name` and 15 text columns. Large files are read in splits.
+    """Load accepted files as `file_name` and 15 text columns.
 
     Blank lines are skipped, empty and missing fields are null, and surplus fields are dropped.
     """
-    # The CSV reader only skips each file's first line here; its own quoting rules differ.
-    lines = spark.read.csv(
-        _literal_paths(uris), "line string", header=True, sep="\n", lineSep="\n", quote=""
-    )
     columns = {name: f"nullif(get(fields, {at}), '')" for at, name in enumerate(REVIEW_COLUMNS)}
     return (
-        lines.where(f"NOT {_IS_BLANK}")
+        read_lines(spark, uris)
+        .where(f"NOT is_header AND NOT {_IS_BLANK}")
         # Filters are not pushed through a generator, so each line is split only once.
-        .select(*named(file_name=_file_name(), fields=f"explode(array({_FIELDS}))"))
+        .select("file_name", *named(fields=f"explode(array({_FIELDS}))"))
         .select("file_name", *named(**columns))
     )
 
@@ -92,91 +77,40 @@ def audit_folder(spark: SparkSession, folder: str) -> FolderAudit:
     """Classify every file of a folder and every line of the accepted ones, in one scan."""
     uris = list_files(spark, folder)
     accepted = accepted_files(spark, uris)
-    refused = sorted(set(uris) - set(accepted))
+    unread = sorted(set(uris) - set(accepted))
+    unread_lines = read_lines(spark, unread).where("NOT is_header").select("file_name")
+    lines = spill(_classify(spark, accepted).unionByName(unread_lines, allowMissingColumns=True))
+
+    why_unread = f"IF(endswith(file_name, '{SUFFIX}'), 'bad_header', 'ignored')"
+    statuses = (
+        file_table(spark, accepted)
+        .selectExpr("file_name", "'accepted' AS file_status")
+        .union(file_table(spark, unread).selectExpr("file_name", why_unread))
+        .distinct()
+    )
+    class_total = "IF(file_status = 'accepted', sum(IF(line_class = '{}', count, 0)), NULL)"
+    per_class = {f"{name}_lines": class_total.format(name) for name in LINE_CLASSES}
+    files = (
+        statuses.join(lines.groupBy("file_name", "line_class").count(), "file_name", "left")
+        .groupBy("file_name", "file_status")
+        .agg(*named(line_count="coalesce(sum(count), 0)", **per_class))
+    )
+    return FolderAudit(files, lines.where("line_text IS NOT NULL"))
+
+
+def _classify(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Per line below a header its `file_name`, `line_class` and, if malformed, `line_text`."""
     line_class = f"""CASE
         WHEN {_IS_BLANK} THEN 'blank'
         WHEN {_HAS_OPEN_QUOTE} THEN 'open_quote'
-        ELSE array('short', 'good', 'long')[int(sign(size({_FIELDS}) - {len(REVIEW_COLUMNS)})) + 1]
+        ELSE CASE sign(size({_FIELDS}) - {len(REVIEW_COLUMNS)})
+            WHEN 0 THEN 'good' WHEN 1 THEN 'long' ELSE 'short'
+        END
     END"""
-    classified = _all_lines(spark, accepted).select(
-        "line", *named(file_name=_file_name(), line_class=line_class)
-    )
-    unread = _all_lines(spark, refused).select(*named(file_name=_file_name()))
-    lines = spill(
-        classified.unionByName(unread, allowMissingColumns=True).select(
-            "file_name",
-            *named(line_text="IF(line_class NOT IN ('blank', 'good'), line, NULL)"),
-            "line_class",
-        )
-    )
-    counts = lines.groupBy("file_name").agg(
-        *named(lines="count(*)", **{name: f"count_if(line_class = '{name}')" for name in LINE_CLASSES})
-    )
-    status = f"""CASE WHEN bool_or(is_accepted) THEN 'accepted'
-        WHEN endswith(file_name, '{SUFFIX}') THEN 'bad_header' ELSE 'ignored' END"""
-    listed = (
-        _uri_table(spark, accepted)
-        .select(*named(file_name=_file_name("uri"), is_accepted="true"))
-        .union(_uri_table(spark, refused).selectExpr(_file_name("uri"), "false"))
-        .groupBy("file_name")
-        .agg(*named(file_status=status, headers="count(*)"))
-    )
-    # The scan saw the headers as well, and an accepted header looks like a good line.
-    per_class = {name: name for name in LINE_CLASSES} | {"good": "good - headers"}
-    summary = listed.join(counts, "file_name", "left").select(
-        "file_name",
-        "file_status",
-        *named(line_count="greatest(lines - headers, 0)"),
-        *named(**{f"{k}_lines": f"IF(file_status = 'accepted', {v}, NULL)" for k, v in per_class.items()}),
-    )
-    return FolderAudit(summary, lines.where("line_text IS NOT NULL"))
-
-
-def _peek_at_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fits = pa.array(map(_starts_with_header, batch["uri"].to_pylist()), pa.bool_())
-        yield batch.append_column("fits", fits)
-
-
-def _starts_with_header(uri: str) -> bool | None:
-    """Judge a file by its first bytes; None if Python cannot reach its file system."""
-    expected = HEADER.encode()
-    try:
-        system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-        with system.open_input_stream(path) as stream:
-            start = stream.read(len(codecs.BOM_UTF8) + len(expected) + 1)
-    except (OSError, pa.ArrowException):
-        return None
-    return start.removeprefix(codecs.BOM_UTF8).partition(b"\n")[0] == expected
-
-
-def _scan_for_headers(spark: SparkSession, uris: Sequence[str]) -> dict[str, bool]:
-    """Judge files by a full scan, which works on every file system that Spark can read."""
-    first_lines = (
-        _all_lines(spark, uris)
-        .where("_metadata.file_block_start = 0")
-        .select("line", *named(uri="_metadata.file_path", position="monotonically_increasing_id()"))
-        .groupBy("uri")
-        .agg(*named(fits=f"min_by(line = '{HEADER}', position)"))
+    malformed_text = "IF(line_class IN ('blank', 'good'), NULL, line)"
+    return (
+        read_lines(spark, uris)
+        .where("NOT is_header")
+        .select("file_name", "line", *named(line_class=line_class))
+        .select("file_name", *named(line_text=malformed_text), "line_class")
     )
-    fitting = {urlsplit(row.uri) for row in first_lines.where("fits").collect()}
-    return {uri: urlsplit(uri) in fitting for uri in uris}
-
-
-def _all_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return spark.read.schema("line string").text(_literal_paths(uris), lineSep="\n")
-
-
-def _uri_table(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-
-
-def _literal_paths(uris: Sequence[str]) -> list[str]:
-    """Paths for Spark's readers, with the characters that they would take for globs escaped."""
-    return [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(uri)) for uri in uris]
-
-
-def _file_name(uri: str = "_metadata.file_name") -> str:
-    """The plain file name at the end of a URI, in which a plus sign stands for itself."""
-    name = f"substring_index({uri}, '/', -1)"
-    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"

@@ -23,9 +23,9 @@ class KeyedTable:
     """A table whose upserts rewrite only the partitions that hold changed keys.
 
     The partition, `shard`, is a hash bucket of the key within the `grouped_by` columns, which
-    must never change for a key. New partition contents are staged beside the table first. If a
-    job stops while they are being swapped in, the next writer finishes the swap from the staged
-    copy. There must be one writer at a time.
+    must never change for a key. Partitions are copied to a backup beside the table before they
+    are overwritten. If a job stops in between, the next writer restores them from there, and
+    the upsert can be repeated. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -35,63 +35,61 @@ class KeyedTable:
     grouped_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The current rows. Fails rather than show a table in the middle of a swap."""
-        if files.has_content(self.spark, self._swap_flag):
+        """The current rows. Fails rather than show partitions that are half overwritten."""
+        if files.has_content(self.spark, self._beside("overwriting")):
             raise RuntimeError(f"{self.folder} is being updated, or its writer must be restarted")
         stored = self._stored()
         if stored is None:
-            raise FileNotFoundError(f"{self.folder} holds no table yet")
+            return self.spark.read.parquet(self._beside("columns"))
         return stored.drop("shard")
 
     def read_for_update(self) -> DataFrame | None:
-        """The current rows once any interrupted swap is finished; None before the first upsert."""
-        if files.has_content(self.spark, self._swap_flag):
-            self._swap_in(self.spark.read.parquet(self._staging))
+        """Undo any interrupted upsert; return the rows with their `shard`, or None if empty."""
+        if files.has_content(self.spark, self._beside("overwriting")):
+            self._overwrite_shards(self.spark.read.parquet(self._beside("backup")))
         return self._stored()
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace the rows of `changes`, which has one row per key. Null keys match."""
-        bucket = f"pmod(xxhash64({', '.join(self.keys)}), {self.buckets:d})"
-        parts = ", ".join([*self.grouped_by, f"string({bucket})", f"'of-{self.buckets:d}'"])
+    def upsert(self, changes: DataFrame, is_stored: bool = False) -> None:
+        """Insert or replace the rows of `changes`, which has one row per key. Null keys match.
+
+        `changes` is needed several times, so it is stored first unless it `is_stored` already.
+        """
+        bucket = f"string(pmod(xxhash64({', '.join(self.keys)}), {self.buckets:d}))"
+        parts = ", ".join([*self.grouped_by, bucket, f"'of-{self.buckets:d}'"])
         rows = changes.select("*", *named(shard=f"concat_ws('-', {parts})"))
         stored = self.read_for_update()
-        with temporary_spills(self.spark):
-            if stored is not None:
-                rows = spill(rows)
-                touched = [row.shard for row in rows.select("shard").distinct().collect()]
-                if not touched:
-                    return
-                neighbours = stored.where(stored.shard.isin(touched)).alias("old")
-                kept = neighbours.join(rows.alias("new"), same_key(self.keys), "left_anti")
-                rows = rows.unionByName(kept)
-            rows.write.parquet(self._staging, mode="overwrite")
-        files.write_file(self.spark, self._swap_flag, b"swapping")
-        self._swap_in(self.spark.read.schema(rows.schema).parquet(self._staging))
-
-    def _swap_in(self, staged: DataFrame) -> None:
-        writer = staged.hint("rebalance", "shard").write.option("partitionOverwriteMode", "dynamic")
+        if stored is not None:
+            with temporary_spills(self.spark):
+                self._merge(stored, rows if is_stored else spill(rows))
+            return
+        self._overwrite_shards(rows)
+        if not self._shards():
+            # A partitioned table without rows has no files to tell its columns.
+            changes.limit(0).write.parquet(self._beside("columns"), mode="overwrite")
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> None:
+        touched = [row.shard for row in changes.select("shard").distinct().collect()]
+        if not touched:
+            return
+        stored.where(stored.shard.isin(touched)).write.parquet(self._beside("backup"), "overwrite")
+        files.write_file(self.spark, self._beside("overwriting"), b"yes")
+        backup = self.spark.read.schema(stored.schema).parquet(self._beside("backup"))
+        kept = backup.alias("old").join(changes.alias("new"), same_key(self.keys), "left_anti")
+        self._overwrite_shards(changes.unionByName(kept))
+
+    def _overwrite_shards(self, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", "shard").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy="shard")
-        files.write_file(self.spark, self._swap_flag)
+        files.write_file(self.spark, self._beside("overwriting"))
 
     def _stored(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.folder) if self._shards() else None
+
+    def _shards(self) -> list[str]:
         shards = files.matching(self.spark, f"{self.folder}/shard=*")
         if not all(shard.endswith(f"-of-{self.buckets}") for shard in shards):
             raise ValueError(f"{self.folder} was not created with {self.buckets} buckets")
-        if shards:
-            return self.spark.read.parquet(self.folder)
-        # A table without rows has no files; the staged copy of its first upsert has the columns.
-        if files.exists(self.spark, self._swap_flag) and files.matching(self.spark, self._staged_files):
-            return self.spark.read.parquet(self._staging).limit(0)
-        return None
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.folder.rstrip('/')}_staging/rows"
-
-    @property
-    def _staged_files(self) -> str:
-        return f"{self._staging}/*.parquet"
-
-    @property
-    def _swap_flag(self) -> str:
-        return f"{self.folder.rstrip('/')}_staging/swap_in_progress"
+        return shards
+
+    def _beside(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}_upsert/{name}"

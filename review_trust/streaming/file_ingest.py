@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from review_trust.functions.columns import named
+from review_trust.schema import REVIEW_COLUMNS
 from review_trust.sources import tsv
 from review_trust.sources.appends import AppendTable
 from review_trust.streaming.deliveries import ANY_FILE_AGE, Schedule
 
+RAW_TABLE_SCHEMA = ", ".join(
+    ["file_name string", *(f"{name} string" for name in REVIEW_COLUMNS), "run_number int"]
+)
+
 
 def ingest_new_files(
     spark: SparkSession,

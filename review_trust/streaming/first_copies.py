@@ -13,13 +13,15 @@ from review_trust.schema import REVIEW_COLUMNS
 from review_trust.streaming.deliveries import Schedule
 
 
-def pass_first_copies(deliveries: DataFrame, output_folder: str, schedule: Schedule) -> StreamingQuery:
+def pass_first_copies(
+    deliveries: DataFrame, output_folder: str, schedule: Schedule
+) -> StreamingQuery:
     """Append each distinct combination of the 15 review columns when it is first seen.
 
     The state holds a 32-byte fingerprint per distinct review rather than its text.
     """
     ship_package(deliveries.sparkSession)
-    marked = deliveries.select(*REVIEW_COLUMNS, *named(copy_key=f"unhex({fingerprint(REVIEW_COLUMNS)})"))
+    marked = deliveries.select(*REVIEW_COLUMNS, *named(copy_key=fingerprint(REVIEW_COLUMNS)))
     firsts = marked.mapInArrow(_drop_nearby_copies, marked.schema).dropDuplicates(["copy_key"])
     writer = firsts.drop("copy_key").writeStream.format("parquet").option("path", output_folder)
     return schedule.start("first_copies", writer)

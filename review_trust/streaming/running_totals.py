@@ -54,7 +54,9 @@ def track_category_months(
     """
     late = arrived_late(late_after_days)
     reviews = usable_reviews(deliveries, rules)
-    months = reviews.groupBy("product_category", *named(month_start=month_start("review_date"))).agg(
+    months = reviews.groupBy(
+        "product_category", *named(month_start=month_start("review_date"))
+    ).agg(
         *named(
             on_time_count=f"count_if(NOT {late})",
             late_count=f"count_if({late})",
@@ -69,7 +71,10 @@ def track_category_months(
 
 
 def track_stage_counts(
-    deliveries: DataFrame, table: KeyedTable, schedule: Schedule, rules: CleaningRules = STANDARD_RULES
+    deliveries: DataFrame,
+    table: KeyedTable,
+    schedule: Schedule,
+    rules: CleaningRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep per day of arrival the number of rows that reach each cleaning stage."""
     counts = survivor_counts(deliveries, rules, arrival_date="CAST(arrived_at AS DATE)")
