@@ -56,3 +56,8 @@ def _same(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)
     return value == other
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
