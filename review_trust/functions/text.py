@@ -13,10 +13,10 @@ def has_text(column: str = "review_body") -> str:
     return f"({column} IS NOT NULL AND {column} <> '')"
 
 
-def model_input(column: str = "review_body") -> str:
+def model_input(column: str = "review_body", size: int = MAX_CHARACTERS) -> str:
     """What fits in one model input. Texts that are short in bytes skip the code point count."""
     text = f"CAST({column} AS STRING)"
-    return f"IF(octet_length({text}) > {MAX_CHARACTERS}, left({text}, {MAX_CHARACTERS}), {text})"
+    return f"IF(octet_length({text}) > {size:d}, left({text}, {size:d}), {text})"
 
 
 def model_input_pieces(column: str = "review_body") -> str:

@@ -34,6 +34,7 @@ class TransformersModel:
 
     name: str = MULTILINGUAL_MODEL
     device: str | None = None
+    max_tokens: int = MAX_TOKENS
 
     def load(self) -> Predictor:
         import torch
@@ -51,7 +52,7 @@ class TransformersModel:
                 top_k=None,
                 function_to_apply="none",
                 truncation=True,
-                max_length=MAX_TOKENS,
+                max_length=self.max_tokens,
             )
             logits = [{entry["label"]: entry["score"] for entry in result} for result in results]
             return np.array([[logit[label] for label in labels] for logit in logits])
@@ -68,6 +69,7 @@ class OnnxModel:
     """
 
     folder: str
+    max_tokens: int = MAX_TOKENS
 
     @classmethod
     def distribute(cls, spark: SparkSession, folder: str) -> "OnnxModel":
@@ -82,7 +84,7 @@ class OnnxModel:
 
         folder = self.folder if os.path.isabs(self.folder) else SparkFiles.get(self.folder)
         tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
-        tokenizer.enable_truncation(MAX_TOKENS)
+        tokenizer.enable_truncation(self.max_tokens)
         if tokenizer.padding is None:
             tokenizer.enable_padding()
 
@@ -102,7 +104,7 @@ class OnnxModel:
         needed = {port.name: fields[port.name] for port in network.get_inputs()}
 
         def predict(texts: Sequence[str]) -> np.ndarray:
-            encodings = tokenizer.encode_batch(list(texts))
+            encodings = tokenizer.encode_batch_fast(list(texts))
             inputs = {
                 name: np.array([getattr(encoding, field) for encoding in encodings], np.int64)
                 for name, field in needed.items()

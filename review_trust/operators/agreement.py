@@ -60,7 +60,6 @@ def inflated_products(scored: DataFrame, min_reviews: int = 5, min_gap: float =
                 rating_gap="avg(star_rating) - avg(bert_sentiment_score)",
             )
         )
-        .where(
-            f"review_count >= {min_reviews:d} AND {comparable('rating_gap')} > {double(min_gap)}"
-        )
+        .where(f"review_count >= {min_reviews:d}")
+        .where(f"{comparable('rating_gap')} > {double(min_gap)}")
     )

@@ -54,6 +54,7 @@ def trust_quantiles(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> D
     return weighted_quantiles(
         lookup(totals, scores, ["product_id"]),
         keys=["product_category"],
+        item="product_id",
         value="final_product_score",
         weight="review_count",
         shares={"p10": 0.1, "p50": 0.5, "p90": 0.9},

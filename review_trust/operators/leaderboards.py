@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights, comparable
 from review_trust.operators.ordering import top_rows, with_standing
-from review_trust.operators.skew import HotKeys, lookup
+from review_trust.operators.skew import lookup
 from review_trust.operators.trust import (
     TrustScores,
     company_scores,
@@ -63,8 +63,8 @@ def weakest_products(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) ->
 
     Leaving a product out is a subtraction from the company's sums, so products are never paired.
     """
-    trust = TrustScores.of(scored, weights)
-    shares = trust.rated.where("product_parent IS NOT NULL").select(
+    rated = TrustScores.of(scored, weights).rated
+    shares = rated.where("product_parent IS NOT NULL").select(
         "product_parent",
         "product_id",
         *named(
@@ -80,8 +80,7 @@ def weakest_products(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) ->
     score_without = "try_divide(all_points - points, all_reviews - product_reviews)"
     order = f"struct(-{comparable('score_without')}, product_id, product_reviews, score_without)"
     return (
-        HotKeys.find(trust.totals, ["product_parent"])
-        .lookup(shares, companies, "inner")
+        lookup(shares, companies, ["product_parent"], "inner")
         .select("*", *named(score_without=score_without))
         .groupBy("product_parent")
         .agg(*named(final_company_score="max(all_points / all_reviews)", weakest=f"min({order})"))

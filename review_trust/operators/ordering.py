@@ -17,7 +17,8 @@ def top_rows(rows: DataFrame, count: int, order: str, within: Sequence[str] = ()
     """The first `count` rows in `order`, overall or per `within` group, with their `place`.
 
     Spark plans the filter on the row number as a limit inside every task, ahead of the shuffle,
-    as long as `count` is below `spark.sql.optimizer.windowGroupLimitThreshold`.
+    as long as `count` is below `spark.sql.optimizer.windowGroupLimitThreshold`. The window
+    itself sees only the `count` winners.
     """
     place = f"row_number() OVER ({_partition(within)} ORDER BY {order})"
     return rows.select(*named(place=place), "*").where(f"place <= {count:d}")
@@ -67,20 +68,23 @@ def with_standing(rows: DataFrame, score: str, within: Sequence[str] = ()) -> Da
 
 
 def weighted_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str, shares: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    value: str,
+    weight: str,
+    shares: Mapping[str, float],
 ) -> DataFrame:
     """Per group its summed `weight` and one column per named share, within 1/2,000 in rank.
 
-    Each group is cut into shards, and each shard is condensed to slots of equal weight that are
-    represented by their lowest value. A shard misplaces less than one slot, so the merged
-    slots, of which a group has a bounded number, keep the same relative error.
+    A group has one row per `item`. It is cut into shards, and each shard is condensed to slots
+    of equal weight that are represented by their lowest value. A shard misplaces less than one
+    slot, so the merged slots, of which a group has a bounded number, keep that relative error.
     """
     shard = _partition([*keys, "_shard"])
     share = f"sum({weight}) OVER ({shard} ORDER BY {value}) / sum({weight}) OVER ({shard})"
     slots = (
-        rows.groupBy(*keys, value)
-        .agg(*named(**{weight: f"sum({weight})"}))
-        .select("*", *named(_shard=f"pmod(xxhash64({value}), {_SKETCH_SHARDS})"))
+        rows.select("*", *named(_shard=f"pmod(xxhash64({item}), {_SKETCH_SHARDS})"))
         .select("*", *named(_slot=f"ceil({share} * {_SKETCH_SLOTS})"))
         .groupBy(*keys, "_shard", "_slot")
         .agg(*named(_value=f"min({value})", _weight=f"sum({weight})"))

@@ -8,6 +8,7 @@ from review_trust.operators.cleaning import UNKNOWN_CATEGORY
 from review_trust.operators.skew import HotKeys
 from review_trust.operators.trust import (
     PRODUCT_AND_PARENT,
+    TOTALS,
     TrustScores,
     product_scores,
     review_totals,
@@ -74,21 +75,15 @@ def product_cards(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> Dat
     )
     labels = prevailing_values(
         totals, "review_count", title="product_title", parent="product_parent"
-    )
+    ).selectExpr("product_id", "main_title AS product_title", "main_parent AS product_parent")
     products = product_scores(
         totals,
         weights,
         star_counts=f"array({', '.join(f'sum({name})' for name in star_counts)})",
         top_review_id="min(top_review).review_id",
-    ).join(
-        labels.select(
-            "product_id", *named(product_title="main_title", product_parent="main_parent")
-        ),
-        "product_id",
-    )
-    companies = TrustScores(totals, weights).companies.select(
-        "product_parent", "final_company_score"
-    )
+    ).join(labels, "product_id")
+    trust = TrustScores(totals.select(*PRODUCT_AND_PARENT, *TOTALS), weights)
+    companies = trust.companies.select("product_parent", "final_company_score")
     return (
         HotKeys.find(totals, ["product_parent"])
         .lookup(products, companies)

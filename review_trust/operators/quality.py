@@ -80,7 +80,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         "review_id", "arrived_at", *named(version=fingerprint(REVIEW_COLUMNS))
     )
     return (
-        lookup(versions, repeated, ["review_id"], "left_semi")
+        lookup(versions, repeated, ["review_id"], "inner")
         .groupBy("review_id")
         .agg(
             *named(

@@ -2,32 +2,31 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from review_trust.functions.columns import double, fingerprint, named
-from review_trust.functions.scores import NEUTRAL_SCORE, on_scale
-from review_trust.functions.text import has_text, model_input, model_tokens
+from review_trust.functions.columns import double
+from review_trust.functions.scores import NEUTRAL_SCORE
+from review_trust.functions.text import MAX_CHARACTERS, model_input
 from review_trust.models.base import Predictor, SentimentModel
-from review_trust.models.token_weights import NO_BIAS, WEIGHT_COLUMNS, TokenWeights
-from review_trust.operators.skew import lookup
-from review_trust.runtime.scratch import spill
+from review_trust.models.inference import Inference
 from review_trust.runtime.shipping import ship_package
-from review_trust.schema import STARS, require_columns
+from review_trust.schema import require_columns
 
 DEFAULT_BATCH_SIZE = 50
-# About 30 MB of tokens and weights, which every Python worker can hold.
-MAX_IN_TASK_VOCABULARY = 500_000
 
 _OUTCOME = StructType([StructField("score", DoubleType()), StructField("error", StringType())])
+_STATUS = """CASE
+    WHEN _outcome.score IS NOT NULL THEN 'scored'
+    WHEN _outcome.error IS NOT NULL THEN 'failed'
+    ELSE 'missing'
+END"""
 
 _log = logging.getLogger(__name__)
 _loaded: dict[str, Predictor] = {}
@@ -37,31 +36,41 @@ class Scorer(Protocol):
     """Anything that gives reviews a sentiment."""
 
     def score(self, reviews: DataFrame) -> DataFrame:
-        """Add `bert_sentiment_score`, in 1..5, from `review_body`; 3.0 where there is no text."""
+        """Add `bert_sentiment_score`, in 1..5, from `review_body`; neutral without text."""
 
 
 @dataclass(frozen=True)
 class ModelScorer:
     """Runs any model inside the tasks that read the reviews, without a shuffle.
 
-    A model that cannot be loaded fails the job. A text on which it fails scores 3.0, or fails
-    the job if `on_error` is "raise". Set `partitions` to spread a small input over more tasks
-    when the model is slow enough to be worth shuffling the text.
+    Attributes:
+        model: Loaded once per Python worker. If that fails, so does the job.
+        batch_size: The most texts in one call of the model. It changes no score.
+        on_error: Whether a text on which the model fails gets `neutral_score` or ends the job.
+        neutral_score: The score of a review without text.
+        max_characters: The most that the model is given as one input.
+        whole_text: Whether a longer text is scored piece by piece, not by its first piece.
+        partitions: Spreads a small input over this many tasks, for a model slow enough to be
+            worth shuffling the text.
     """
 
     model: SentimentModel
     batch_size: int = DEFAULT_BATCH_SIZE
     on_error: Literal["neutral", "raise"] = "neutral"
+    neutral_score: float = NEUTRAL_SCORE
+    max_characters: int = MAX_CHARACTERS
+    whole_text: bool = False
     partitions: int | None = None
     _identity: str = field(default_factory=lambda: uuid.uuid4().hex, init=False, repr=False)
 
     def __post_init__(self) -> None:
-        if self.batch_size < 1:
-            raise ValueError(f"batch_size must be at least 1, not {self.batch_size}")
+        if min(self.batch_size, self.max_characters) < 1:
+            raise ValueError("batch_size and max_characters must be at least 1")
         if self.on_error not in ("neutral", "raise"):
             raise ValueError(f"on_error must be 'neutral' or 'raise', not {self.on_error!r}")
 
     def score(self, reviews: DataFrame) -> DataFrame:
+        """Add `bert_sentiment_score`."""
         return self.score_with_status(reviews).drop("score_status", "score_error")
 
     def score_with_status(self, reviews: DataFrame) -> DataFrame:
@@ -72,20 +81,20 @@ class ModelScorer:
             reviews = reviews.repartition(self.partitions)
 
         def sentiment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            predict = self._load_once()
+            inference = Inference(self._load_once(), self.batch_size, self.on_error == "raise")
             for texts in batches:
-                yield self._outcomes(predict, texts)
+                yield self._outcomes(inference, texts)
 
         # Marked nondeterministic so that the optimizer never copies the call into a later filter.
         run_model = F.arrow_udf(sentiment, _OUTCOME).asNondeterministic()
+        text = "string(review_body)" if self.whole_text else model_input(size=self.max_characters)
         results = {
-            "bert_sentiment_score": f"coalesce(_outcome.score, {double(NEUTRAL_SCORE)})",
-            "score_status": """CASE WHEN _outcome.score IS NOT NULL THEN 'scored'
-                WHEN _outcome.error IS NOT NULL THEN 'failed' ELSE 'missing' END""",
+            "bert_sentiment_score": f"coalesce(_outcome.score, {double(self.neutral_score)})",
+            "score_status": _STATUS,
             "score_error": "_outcome.error",
         }
         return (
-            reviews.withColumn("_outcome", run_model(F.expr(model_input())))
+            reviews.withColumn("_outcome", run_model(F.expr(text)))
             .withColumns({name: F.expr(sql) for name, sql in results.items()})
             .drop("_outcome")
         )
@@ -97,92 +106,16 @@ class ModelScorer:
             _loaded[self._identity] = self.model.load()
         return _loaded[self._identity]
 
-    def _outcomes(self, predict: Predictor, texts: pa.Array) -> pa.StructArray:
-        """Score each distinct non-empty text once, batched by length to limit padding."""
+    def _outcomes(self, inference: Inference, texts: pa.Array) -> pa.StructArray:
+        """Score each distinct text of a batch once."""
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        scores = np.full(len(distinct), np.nan)
-        errors = np.full(len(distinct), None)
-        lengths = pc.binary_length(encoded.dictionary).to_numpy()
-        order = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
-        pending = [order[at : at + self.batch_size] for at in range(0, len(order), self.batch_size)]
-        while pending:
-            batch = pending.pop()
-            try:
-                scores[batch] = expected_stars(predict(distinct[batch].tolist()), len(batch))
-            except Exception as error:
-                if self.on_error == "raise":
-                    raise
-                if len(batch) > 1:
-                    # Halving narrows the failure down to its text and spares the neighbours.
-                    pending += np.array_split(batch, 2)
-                else:
-                    errors[batch] = f"{type(error).__name__}: {error}"
+        if self.whole_text:
+            scores, errors = inference.score_in_pieces(distinct, self.max_characters)
+        else:
+            scores, errors = inference.score(distinct)
         if failures := list(filter(None, errors)):
             _log.warning("The model failed on %d texts: %s", len(failures), failures[0])
         columns = pa.array(scores, from_pandas=True), pa.array(errors, pa.string())
-        return pa.StructArray.from_arrays(
-            [column.take(encoded.indices) for column in columns], _OUTCOME.names
-        )
-
-
-@dataclass(frozen=True)
-class JoinScorer:
-    """Scores with a token-weight table of any size by joining it to the tokens of the texts."""
-
-    weights: DataFrame
-    bias: Sequence[float] = NO_BIAS
-
-    def score(self, reviews: DataFrame) -> DataFrame:
-        if reviews.isStreaming:
-            raise ValueError("This vocabulary is too large for a stream; score it batch by batch")
-        keyed = reviews.select("*", *named(_text_key=fingerprint([model_input()])))
-        texts = keyed.where(has_text()).select("_text_key", *named(text=model_input())).distinct()
-        tokens = spill(texts).select(
-            "_text_key", *named(token=f"explode_outer({model_tokens('text')})")
-        )
-        logits = {
-            name: f"coalesce(sum({name}), 0) + {double(bias)}"
-            for name, bias in zip(WEIGHT_COLUMNS, self.bias)
-        }
-        odds = {name: f"exp({name} - greatest({', '.join(logits)}))" for name in logits}
-        weighted = " + ".join(f"{stars} * {name}" for stars, name in zip(STARS, odds))
-        scores = (
-            lookup(tokens, self.weights, ["token"])
-            .groupBy("_text_key")
-            .agg(*named(**logits))
-            .select("_text_key", *named(**odds))
-            .select("_text_key", *named(_score=on_scale(f"({weighted}) / ({' + '.join(odds)})")))
-        )
-        return (
-            lookup(keyed, scores, ["_text_key"])
-            .withColumn("bert_sentiment_score", F.coalesce("_score", F.lit(NEUTRAL_SCORE)))
-            .drop("_text_key", "_score")
-        )
-
-
-def fetch_token_weights(weights: DataFrame, bias: Sequence[float] = NO_BIAS) -> TokenWeights | None:
-    """A table of `token` and `w1` to `w5` as an in-task model, or None if it is too large."""
-    table = weights.select("token", *WEIGHT_COLUMNS).limit(MAX_IN_TASK_VOCABULARY + 1).toArrow()
-    return TokenWeights.from_arrow(table, bias) if len(table) <= MAX_IN_TASK_VOCABULARY else None
-
-
-def token_weight_scorer(
-    weights: DataFrame, bias: Sequence[float] = NO_BIAS, batch_size: int = DEFAULT_BATCH_SIZE
-) -> Scorer:
-    """Score with a token-weight table: inside the tasks if it fits there, otherwise by a join."""
-    model = fetch_token_weights(weights, bias)
-    return ModelScorer(model, batch_size) if model else JoinScorer(weights, bias)
-
-
-def expected_stars(logits: np.ndarray, text_count: int) -> np.ndarray:
-    """The mean of one to five stars under the softmax of each row, however large the logits."""
-    logits = np.asarray(logits, np.float64)
-    if logits.shape != (text_count, len(STARS)) or np.isnan(logits).any():
-        raise ValueError(
-            f"The model must return five numbers per text; its shape is {logits.shape}"
-        )
-    finite = np.finfo(np.float64).max / 2
-    logits = logits.clip(-finite, finite)
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return ((odds * STARS).sum(axis=1) / odds.sum(axis=1)).clip(STARS[0], STARS[-1])
+        per_row = [column.take(encoded.indices) for column in columns]
+        return pa.StructArray.from_arrays(per_row, _OUTCOME.names)

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
 
-SAMPLE_FRACTION = 0.001
-ROWS_PER_SALT = 20_000
+# A key is hot once a sample suggests that it has rows for two salts.
+SAMPLE_FRACTION = 0.002
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
 # Bounds the broadcast. A key that misses the list holds under 1/10,000 of the rows and is
 # joined without salt.
@@ -34,7 +35,7 @@ class HotKeys:
             # What fits in one partition cannot overload a task.
             return cls(tuple(keys), None)
         sizes = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*_hashed(keys)).count()
-        salts = f"least(count DIV {round(ROWS_PER_SALT * SAMPLE_FRACTION)}, {MAX_SALTS})"
+        salts = f"least(count DIV {int(ROWS_PER_SALT * SAMPLE_FRACTION)}, {MAX_SALTS})"
         hot = sizes.where(f"{salts} > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
         found = [row.asDict() for row in hot.select("_key_hash", *named(_salts=salts)).collect()]
         table = facts.sparkSession.createDataFrame(pa.Table.from_pylist(found)) if found else None
@@ -49,10 +50,11 @@ class HotKeys:
         """Deal the rows of each hot key over its salts.
 
         The salt depends on a row's content and partition, not its position, so exact copies
-        spread out too and a retried task deals the same way again.
+        spread out too and a retried task deals the same way again. Floating-point columns are
+        left out, because a recomputed sum can differ in its last digit.
         """
-        content = ", ".join(f"`{name}`" for name in facts.columns)
-        salt = f"pmod(xxhash64(spark_partition_id(), {content}), _salts)"
+        exact = [f"`{name}`" for name, kind in facts.dtypes if kind not in ("float", "double")]
+        salt = f"pmod(xxhash64({', '.join(['spark_partition_id()', *exact])}), _salts)"
         return self._with_salt(facts, f"IF(_salts IS NULL, 0, {salt})")
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
@@ -93,5 +95,5 @@ def lookup(
     return HotKeys.find(facts, keys).lookup(facts, dimension, how, match_nulls)
 
 
-def _hashed(keys: Sequence[str]) -> list:
+def _hashed(keys: Sequence[str]) -> list[Column]:
     return named(_key_hash=f"xxhash64({', '.join(keys)})")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
-from review_trust.operators.skew import HotKeys, lookup
+from review_trust.operators.skew import lookup
 from review_trust.runtime.scratch import checkpoint, spill
 from review_trust.schema import MASTER_COLUMNS
 
@@ -119,10 +119,10 @@ class TrustScores:
 
     @cached_property
     def rated(self) -> DataFrame:
-        """The totals, each with its product's mean rating and score."""
+        """The totals, each with its product's mean rating and score. Computed on first use."""
         keys = [*self.within, "product_id"]
         products = self.products.select(*keys, "average_product_rating", "final_product_score")
-        return lookup(self.totals, products, keys)
+        return checkpoint(lookup(self.totals, products, keys))
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -137,7 +137,7 @@ class TrustScores:
         """
         keys = [*self.within, "product_parent"]
         companies = self.companies.select(*keys, "final_company_score")
-        return HotKeys.find(self.totals, keys).lookup(self.rated, companies)
+        return lookup(self.rated, companies, keys)
 
 
 def keep_scored(scored: DataFrame) -> DataFrame:

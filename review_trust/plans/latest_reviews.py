@@ -78,7 +78,7 @@ def _without_lost_ties(candidates: DataFrame, stored: DataFrame, version: str) -
     tied = candidates.where("tied").select("review_id", *named(offered=version))
     if tied.isEmpty():
         return candidates
-    rivals = tied.join(stored.select("review_id", *named(held=version)), "review_id")
-    return candidates.join(
-        spill(rivals.where("offered < held").select("review_id")), "review_id", "anti"
-    )
+    # Stored on their own, the few ties measure small enough to be broadcast to the table.
+    rivals = spill(tied).join(stored.select("review_id", *named(held=version)), "review_id")
+    losers = spill(rivals.where("offered < held").select("review_id"))
+    return candidates.join(losers, "review_id", "left_anti")

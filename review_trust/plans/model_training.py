@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import double, named
 from review_trust.models.token_weights import WEIGHT_COLUMNS
 from review_trust.operators.learning import train_text_model
-from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, Scorer, token_weight_scorer
+from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, Scorer
+from review_trust.operators.token_scoring import token_weight_scorer
 from review_trust.sources.stores import TableStore
 
 WEIGHT_TABLE = "trained_token_weights"

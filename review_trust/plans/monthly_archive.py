@@ -22,15 +22,14 @@ class MonthlyArchive:
 
     def add(self, load_id: str, reviews: DataFrame) -> None:
         """File clean reviews under the month of their `review_date`."""
-        placed = reviews.select(
-            "*",
-            *named(month_start=month_start("review_date"), load_id=f"'{checked_load_id(load_id)}'"),
+        load = f"'{checked_load_id(load_id)}'"
+        (
+            reviews.select("*", *named(month_start=month_start("review_date"), load_id=load))
+            # Rebalancing gathers a small month into one file and splits a large one over tasks.
+            .hint("rebalance", "month_start")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.folder, mode="overwrite", partitionBy=["month_start", "load_id"])
         )
-        # Rebalancing gathers a small month into one file and splits a large one over tasks.
-        writer = placed.hint("rebalance", "month_start").write.option(
-            "partitionOverwriteMode", "dynamic"
-        )
-        writer.parquet(self.folder, "overwrite", ["month_start", "load_id"])
 
     def read(self) -> DataFrame:
         """All reviews, with their `month_start` and `load_id`."""

@@ -99,15 +99,18 @@ def describe_published(store: TableStore) -> DataFrame:
 
     def describe(name: str, score: str) -> DataFrame:
         table = store.read(name)
-        ids = {
-            label: f"count(DISTINCT {column})" if column in table.columns else "bigint(NULL)"
-            for label, column in [
-                ("product_count", "product_id"),
-                ("parent_count", "product_parent"),
-            ]
-        }
+
+        def distinct(column: str) -> str:
+            return f"count(DISTINCT {column})" if column in table.columns else "bigint(NULL)"
+
         return table.agg(
-            *named(table_name=f"'{name}'", row_count="count(*)", **ids, mean_score=f"avg({score})")
+            *named(
+                table_name=f"'{name}'",
+                row_count="count(*)",
+                product_count=distinct("product_id"),
+                parent_count=distinct("product_parent"),
+                mean_score=f"avg({score})",
+            )
         )
 
     return reduce(DataFrame.unionByName, (describe(*entry) for entry in _HEADLINE_SCORES.items()))

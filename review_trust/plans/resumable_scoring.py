@@ -1,5 +1,7 @@
 """Scores a large set of reviews in saved chunks, so that a stopped run can be continued."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.functions.columns import named
@@ -10,6 +12,8 @@ from review_trust.sources.appends import MARK_SUCCESS, AppendTable
 # Each task deals its rows over this many chunks, which keeps the number of files in check.
 _CHUNKS_PER_TASK = 4
 
+_log = logging.getLogger(__name__)
+
 
 class ResumableScoring:
     """The first run freezes the input as chunks; every run scores the chunks not yet saved.
@@ -30,6 +34,8 @@ class ResumableScoring:
 
         `reviews` and `chunks` matter only until the input is frozen.
         """
+        if chunks < 1 or (max_chunks is not None and max_chunks < 1):
+            raise ValueError("chunks and max_chunks must be at least 1")
         if not files.exists(self._spark, f"{self._worklist}/_SUCCESS"):
             self._freeze(reviews, chunks)
         folders = files.matching(self._spark, f"{self._worklist}/chunk=*")
@@ -41,6 +47,7 @@ class ResumableScoring:
         for folder in due:
             scored = scorer.score(self._spark.read.parquet(folder))
             self._scores.add(_chunk_id(folder), scored.drop("review_body"))
+        _log.info("Saved %d chunks; %d remain", len(due), len(pending) - len(due))
         return len(pending) - len(due)
 
     def read(self) -> DataFrame:
@@ -50,9 +57,10 @@ class ResumableScoring:
     def _freeze(self, reviews: DataFrame, chunks: int) -> None:
         deal = f"pmod(xxhash64(review_body), {_CHUNKS_PER_TASK})"
         chunk = f"(spark_partition_id() * {_CHUNKS_PER_TASK} + {deal}) % {chunks:d}"
-        writer = reviews.select("*", *named(chunk=chunk)).write.options(**MARK_SUCCESS)
-        writer.option("partitionOverwriteMode", "static").parquet(
-            self._worklist, "overwrite", "chunk"
+        (
+            reviews.select("*", *named(chunk=chunk))
+            .write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
+            .parquet(self._worklist, mode="overwrite", partitionBy="chunk")
         )
 
 

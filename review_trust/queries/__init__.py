@@ -3,3 +3,26 @@
 Those that publish a table take a `store` as well; without one they write to a new folder in the
 cluster's shared folder. The `sql` folder restates the queries for DuckDB, as a check on them.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        if entry.name not in ("common", "sql"):
+            module = importlib.import_module(f"{__name__}.{entry.name}")
+            found |= {
+                name: function
+                for name, function in inspect.getmembers(module, inspect.isfunction)
+                if function.__module__ == module.__name__ and not name.startswith("_")
+            }
+    return found

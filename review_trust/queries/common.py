@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from review_trust.functions.dates import before
 from review_trust.functions.text import has_text
 from review_trust.operators.cleaning import usable_reviews
-from review_trust.operators.sentiment import Scorer, token_weight_scorer
+from review_trust.operators.sentiment import Scorer
+from review_trust.operators.token_scoring import token_weight_scorer
 from review_trust.runtime.scratch import new_folder
 from review_trust.sources import inputs
 from review_trust.sources.stores import FolderStore, TableStore

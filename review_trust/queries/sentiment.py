@@ -1,13 +1,16 @@
-"""Scoring review text, and judging the model that does it."""
+"""Scoring review text, and checking the model that does it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.models.base import SentimentModel, StrictDecoding
 from review_trust.models.pretrained import TransformersModel
 from review_trust.operators import agreement, coverage
-from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, ModelScorer, fetch_token_weights
+from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, ModelScorer
+from review_trust.operators.token_scoring import fetch_token_weights
+from review_trust.operators.trust import score_products
 from review_trust.plans.audited_scoring import score_and_report_failures
 from review_trust.queries.common import (
+    TOKEN_MODEL_BATCH_SIZE,
     load_reviews,
     load_scored_texts,
     load_scorer,
@@ -37,13 +40,11 @@ def pretrained_model_sentiment(
 
     Such a model is slow enough that an input with few splits is first spread over all cores.
     """
-    reviews = load_reviews(spark, data_dir).select(
-        "review_id", "product_id", "star_rating", "review_body"
-    )
+    columns = ["review_id", "product_id", "star_rating", "review_body"]
+    reviews = load_reviews(spark, data_dir).select(*columns)
     cores = spark.sparkContext.defaultParallelism
-    scorer = ModelScorer(
-        model, partitions=cores if reviews.rdd.getNumPartitions() < cores else None
-    )
+    has_few_splits = reviews.rdd.getNumPartitions() < cores
+    scorer = ModelScorer(model, partitions=cores if has_few_splits else None)
     return scorer.score_with_status(reviews).drop("review_body", "score_error")
 
 
@@ -52,8 +53,6 @@ def sentiment_fallback_status(
 ) -> DataFrame:
     """Score with a model that fails on wrongly decoded text, telling scores from fallbacks."""
     model = fetch_token_weights(token_weights(spark, data_dir))
-    if model is None:
-        raise ValueError("The token model is too large to run inside the tasks")
     reviews = load_reviews(spark, data_dir).select("review_id", "product_id", "review_body")
     scorer = ModelScorer(StrictDecoding(model))
     return score_and_report_failures(reviews, scorer, store_or_new(spark, store)).select(
@@ -89,6 +88,13 @@ def truncation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.whole_text_scores(load_reviews(spark, data_dir), load_scorer(spark, data_dir))
 
 
+def whole_text_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores for which the model reads every review to its end."""
+    model = fetch_token_weights(token_weights(spark, data_dir))
+    scorer = ModelScorer(model, TOKEN_MODEL_BATCH_SIZE, whole_text=True)
+    return score_products(scorer.score(load_reviews(spark, data_dir)))
+
+
 def model_vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the model does not know, with their frequency and the stars they go with."""
     return coverage.unknown_tokens(load_reviews(spark, data_dir), token_weights(spark, data_dir))

@@ -1,11 +1,3 @@
-SELECT review_id, product_id, length(whole)::INT AS body_length, pieces.* EXCLUDE (whole)
-FROM clean
-JOIN (
-    SELECT
-        whole,
-        count(*)::INT AS piece_count,
-        first(coalesce(score, 3) ORDER BY start) AS truncated_score,
-        sum(coalesce(score, 3) * length(review_body)) / length(whole) AS full_score
-    FROM body_pieces LEFT JOIN text_scores USING (review_body)
-    GROUP BY whole
-) AS pieces ON whole = review_body
+SELECT review_id, product_id, length(whole)::INT AS body_length, whole_scores.* EXCLUDE (whole)
+FROM clean JOIN whole_scores ON whole = review_body
+WHERE length(whole) > 1000

@@ -40,9 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later scans of large results can skip columns."""
-    spark = rows.sparkSession
+def spill(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that later scans of large results can skip columns.
+
+    The result belongs to the session `into`, by default that of `rows`.
+    """
+    spark = into or rows.sparkSession
     folder = new_folder(spark, "spill")
     if (spills := _spills.get()) is not None:
         spills.append(folder)

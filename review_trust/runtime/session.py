@@ -6,10 +6,20 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins whose partitions of scores measure this small need not sort the reviews.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CLUSTER_SETTINGS = {
+    # Streams hold state per product or per review, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,9 +32,8 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session on the cluster that `spark-submit` names, or on `local_cores` local cores."""
-    options = dict(_SETTINGS)
+    options = _SETTINGS | (_LOCAL_SETTINGS if local_cores else _CLUSTER_SETTINGS)
     if local_cores:
-        options |= _LOCAL_SETTINGS
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
     options |= settings or {}

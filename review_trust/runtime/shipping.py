@@ -1,30 +1,28 @@
 """Makes this package importable by Python workers on machines where it is not installed."""
 
-import io
+import threading
 import zipfile
 from pathlib import Path
-from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from review_trust.runtime import files
-from review_trust.runtime.scratch import new_folder
-
 _PACKAGE = Path(__file__).resolve().parents[1]
-_served: WeakSet[SparkContext] = WeakSet()
+_lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the sources to the executors once, unless they already run from a submitted archive."""
-    context = spark.sparkContext
-    if context in _served or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, _PACKAGE.name)}.zip"
-    files.write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _served.add(context)
+    """Send the sources to the executors once, unless they already run from a submitted archive.
+
+    The archive is built among the application's own files, which Spark serves to executors,
+    also to those that join later, and removes at the end.
+    """
+    path = Path(SparkFiles.get(f"{_PACKAGE.name}_sources.zip"))
+    with _lock:
+        if path.exists() or not _PACKAGE.is_dir():
+            return
+        with zipfile.ZipFile(path, "w") as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                name = source.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, source.read_bytes())
+        spark.sparkContext.addPyFile(str(path))

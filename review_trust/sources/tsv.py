@@ -26,8 +26,9 @@ LINE_CLASSES = ("blank", "open_quote", "short", "long", "good")
 # never closed; the group is then the text up to the next quote, and otherwise up to the next tab.
 _FIELD = r'\t(?:"(?=[^"]*+(?:"\t|"?\z)))?+((?<=")[^"]*+|[^\t]*+)"?'
 _HAS_QUOTED_FIELD = r"""(startswith(line, '"') OR contains(line, '\t"'))"""
+_PLAIN_FIELDS = r"split(line, '\t')"
 _FIELDS = rf"""IF(
-    {_HAS_QUOTED_FIELD}, regexp_extract_all('\t' || line, r'{_FIELD}', 1), split(line, '\t')
+    {_HAS_QUOTED_FIELD}, regexp_extract_all('\t' || line, r'{_FIELD}', 1), {_PLAIN_FIELDS}
 )"""
 _HAS_OPEN_QUOTE = rf"""{_HAS_QUOTED_FIELD}
     AND element_at(regexp_extract_all('\t' || line, r'{_FIELD}', 0), -1) RLIKE r'\A\t"[^"]*\z'"""
@@ -45,22 +46,24 @@ def accepted_files(spark: SparkSession, uris: Sequence[str]) -> list[str]:
     return accepted
 
 
-def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_review_folder(spark: SparkSession, folder: str, quoting: bool = True) -> DataFrame:
     """Load the `*.tsv` files of a folder, refusing and logging those with another header."""
-    return read_review_files(spark, accepted_files(spark, list_files(spark, folder)))
+    return read_review_files(spark, accepted_files(spark, list_files(spark, folder)), quoting)
 
 
-def read_review_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+def read_review_files(spark: SparkSession, uris: Sequence[str], quoting: bool = True) -> DataFrame:
     """Load accepted files as `file_name` and 15 text columns.
 
     Blank lines are skipped, empty and missing fields are null, and surplus fields are dropped.
+    Without `quoting`, every double quote is plain text.
     """
+    fields = _FIELDS if quoting else _PLAIN_FIELDS
     columns = {name: f"nullif(get(fields, {at}), '')" for at, name in enumerate(REVIEW_COLUMNS)}
     return (
         read_lines(spark, uris)
         .where(f"NOT is_header AND NOT {_IS_BLANK}")
         # Filters are not pushed through a generator, so each line is split only once.
-        .select("file_name", *named(fields=f"explode(array({_FIELDS}))"))
+        .select("file_name", *named(fields=f"explode(array({fields}))"))
         .select("file_name", *named(**columns))
     )
 

@@ -25,7 +25,8 @@ class Schedule:
     """Where a job keeps its progress, and how it is triggered.
 
     With an `interval`, such as "1 minute", it keeps running. Without one it works off what has
-    landed and stops.
+    landed and stops. The folder belongs to one output: batches are numbered in it, so a new
+    folder needs a new output too.
     """
 
     checkpoint_folder: str

@@ -18,6 +18,7 @@ from review_trust.operators.cleaning import (
 )
 from review_trust.operators.sentiment import Scorer
 from review_trust.operators.trust import score_products
+from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.sources.upserts import KeyedTable
 from review_trust.streaming.deliveries import Schedule
 
@@ -50,13 +51,12 @@ def track_category_months(
 ) -> list[StreamingQuery]:
     """Keep volume and on-time rating per category and month, and append late reviews to a folder.
 
-    Lateness is judged from a review's own two dates, so no stray date makes another review late.
+    Lateness follows from a review's own two dates, so no stray date makes another review late.
     """
     late = arrived_late(late_after_days)
     reviews = usable_reviews(deliveries, rules)
-    months = reviews.groupBy(
-        "product_category", *named(month_start=month_start("review_date"))
-    ).agg(
+    month = named(month_start=month_start("review_date"))
+    months = reviews.groupBy("product_category", *month).agg(
         *named(
             on_time_count=f"count_if(NOT {late})",
             late_count=f"count_if({late})",
@@ -86,5 +86,10 @@ def _keep_current(
 ) -> StreamingQuery:
     if tuple(table.keys) != keys:
         raise ValueError(f"The table for {name} must be keyed by {keys}, not {table.keys}")
-    writer = figures.writeStream.outputMode("update")
-    return schedule.start(name, writer.foreachBatch(lambda changed, _: table.upsert(changed)))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off, which the upsert relies on.
+        with temporary_spills(table.spark):
+            table.upsert(spill(changed, into=table.spark), is_stored=True)
+
+    return schedule.start(name, figures.writeStream.outputMode("update").foreachBatch(store))

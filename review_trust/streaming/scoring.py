@@ -32,9 +32,8 @@ def score_deliveries(
     """Append the clean reviews, capped at `fences` fitted beforehand, with their sentiment."""
     scored = scorer.score(clean_reviews(deliveries, rules, fences))
     rows = scored.select(*_IDENTITY, "star_rating", *VOTE_COLUMNS, "bert_sentiment_score")
-    return schedule.start(
-        "scoring", rows.writeStream.format("parquet").option("path", output_folder)
-    )
+    writer = rows.writeStream.format("parquet").option("path", output_folder)
+    return schedule.start("scoring", writer)
 
 
 def raise_trust_alerts(

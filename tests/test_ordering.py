@@ -38,7 +38,7 @@ def test_weighted_quantiles_keep_their_rank_error_when_shards_are_condensed(spar
         "0 AS key", "id AS value", f"IF(id = {heavy}, {size}, 1 + id % 3) AS n"
     )
     shares = {"low": 0.1, "inside_heavy": 0.5, "high": 0.9}
-    found = weighted_quantiles(rows, ["key"], "value", "n", shares).first()
+    found = weighted_quantiles(rows, ["key"], "value", "value", "n", shares).first()
     reached = list(accumulate(size if value == heavy else 1 + value % 3 for value in range(size)))
     assert (found.n, found.inside_heavy) == (reached[-1], heavy)
     for name, share in shares.items():

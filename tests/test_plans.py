@@ -5,11 +5,10 @@ import re
 import pytest
 from pyspark import TaskContext
 
-from review_trust.cli import available_queries
 from review_trust.operators.cleaning import clean_reviews
 from review_trust.operators.sentiment import ModelScorer
 from review_trust.plans.publish import publish_master
-from review_trust.queries import sql
+from review_trust.queries import available_queries, sql
 from review_trust.queries.common import load_reviews
 from review_trust.sources.inputs import raw_reviews
 from review_trust.sources.stores import FolderStore

@@ -2,8 +2,7 @@
 
 import pytest
 
-from review_trust.cli import available_queries
-from review_trust.queries import sql
+from review_trust.queries import available_queries, sql
 from tests.support.background import run_selected
 from tests.support.compare import assert_matches_sql
 
@@ -23,3 +22,29 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
+
+
+# The queries that SQL cannot state exactly. Their rows are checked in the tests of their topics.
+OTHER_COLUMNS = {
+    "vote_fences_approx": "vote_column string, value_count bigint, q1 int, q3 int, fence double",
+    "distinct_reviewers_approx": """product_category string, review_year int, review_count bigint,
+        customer_estimate bigint, product_estimate bigint""",
+    "trust_quantiles_approx": """product_category string, review_count bigint,
+        p10 double, p50 double, p90 double""",
+    "dominant_products_approx": """product_category string, product_id string,
+        category_reviews bigint, review_estimate bigint""",
+    "sampled_category_sentiment": """product_category string, review_count bigint,
+        sample_size bigint, sentiment_estimate double""",
+    "reviewer_adjusted_trust": """product_id string, review_count bigint,
+        adjusted_rating double, adjusted_score double""",
+    "sentiment_model_training": """review_id string, product_id string, star_rating int,
+        has_text boolean, predicted_score double""",
+    "complaint_topics": """product_category string, place int, topic string, topic_terms string,
+        complaint_count bigint, complaint_share double, trust_drag double""",
+}
+
+
+@pytest.mark.parametrize("name", OTHER_COLUMNS)
+def test_the_other_queries_keep_their_columns(spark, empty_dir, name):
+    expected = [tuple(column.split()) for column in OTHER_COLUMNS[name].split(",")]
+    assert QUERIES[name](spark, empty_dir).dtypes == expected

@@ -8,10 +8,12 @@ from pyspark.errors import PythonException
 
 from review_trust.functions.text import MAX_CHARACTERS
 from review_trust.models.base import StrictDecoding
-from review_trust.operators import sentiment
+from review_trust.models.inference import expected_stars
+from review_trust.operators import token_scoring
 from review_trust.operators.agreement import contradicting_reviews
 from review_trust.operators.cleaning import clean_reviews
-from review_trust.operators.sentiment import JoinScorer, ModelScorer, expected_stars
+from review_trust.operators.sentiment import ModelScorer
+from review_trust.operators.token_scoring import JoinScorer, token_weight_scorer
 from review_trust.plans.audited_scoring import FAILURE_TABLE, score_and_report_failures
 from review_trust.plans.publish import publish_all
 from review_trust.sources.stores import FolderStore
@@ -85,6 +87,26 @@ def test_an_unusable_answer_counts_as_a_failure(spark, logits):
     assert (row.bert_sentiment_score, row.score_status) == (3.0, "failed")
 
 
+def test_whole_texts_are_scored_in_pieces_weighted_by_length(spark):
+    scorer = ModelScorer(LiteralModel(), neutral_score=2.5, max_characters=3, whole_text=True)
+    scored = scorer.score_with_status(bodies(spark, ["1.05", "4", "1.0bad", "", None]))
+    expected = [
+        ("1.05", 2.0, "scored"),
+        ("4", 4.0, "scored"),
+        ("1.0bad", 2.5, "failed"),
+        ("", 2.5, "missing"),
+        (None, 2.5, "missing"),
+    ]
+    assert_rows(scored.drop("score_error"), expected)
+
+
+@pytest.mark.parametrize("whole_text", [False, True])
+@pytest.mark.parametrize("missing", [None, ""])
+def test_a_batch_without_any_text(spark, whole_text, missing):
+    scorer = ModelScorer(token_model(), whole_text=whole_text)
+    assert_rows(scorer.score(bodies(spark, [missing])), [(missing, 3.0)])
+
+
 def test_failures_can_end_the_job(spark):
     with pytest.raises(PythonException, match="oops"):
         ModelScorer(LiteralModel(), on_error="raise").score(bodies(spark, ["oops"])).collect()
@@ -116,9 +138,9 @@ def test_a_vocabulary_too_large_for_the_tasks_gives_the_same_scores_by_a_join(sp
     weights, texts, bias = spark.createDataFrame(weight_table()), bodies(
         spark, ODD_BODIES * 2
     ), range(5)
-    in_task = sentiment.token_weight_scorer(weights, bias)
-    monkeypatch.setattr(sentiment, "MAX_IN_TASK_VOCABULARY", 3)
-    by_join = sentiment.token_weight_scorer(weights, bias)
+    in_task = token_weight_scorer(weights, bias)
+    monkeypatch.setattr(token_scoring, "MAX_IN_TASK_VOCABULARY", 3)
+    by_join = token_weight_scorer(weights, bias)
     assert isinstance(in_task, ModelScorer) and isinstance(by_join, JoinScorer)
     assert_rows(by_join.score(texts), in_task.score(texts))
 

@@ -2,10 +2,9 @@
 
 import pytest
 
-from review_trust.cli import available_queries
 from review_trust.operators import skew
 from review_trust.operators.skew import HotKeys, lookup
-from review_trust.queries import sql
+from review_trust.queries import available_queries, sql
 from tests.support.compare import assert_matches_sql, assert_rows
 
 ROWS = 1_200_000

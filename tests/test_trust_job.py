@@ -1,4 +1,4 @@
-"""The whole job and the command line."""
+"""The whole job, from review files to tables and reports."""
 
 import logging
 
@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from review_trust import cli
 from review_trust.plans.trust_job import run_trust_job
 from review_trust.sources.stores import FolderStore
+from tests.support.commands import run_command
 from tests.support.compare import assert_rows
 from tests.support.models import token_scorer
 from tests.support.tables import tsv_line, weight_table, write_tsv
@@ -22,11 +22,6 @@ REPORTS = {
 }
 
 
-def run_command(spark, *arguments) -> None:
-    options = cli.parse_arguments([str(argument) for argument in arguments])
-    options.command(spark, options)
-
-
 def test_running_the_job_twice_leaves_one_set_of_tables_and_reports(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "review_trust")
     lines = [tsv_line(review_body=None), tsv_line(marketplace="UK"), tsv_line(product_id=None)]
@@ -36,16 +31,9 @@ def test_running_the_job_twice_leaves_one_set_of_tables_and_reports(spark, tmp_p
     for _ in range(2):
         run_command(
             spark,
-            *(
-                "run",
-                tmp_path / "in",
-                "--folder",
-                tmp_path / "out",
-                "--reports",
-                tmp_path / "reports",
-            ),
-            *("--token-weights", tmp_path / "weights.parquet", "--master-table", "master"),
-            *("--rating-weight", 0.5, "--sentiment-weight", 0.5),
+            tmp_path,
+            """run ./in --folder ./out --reports ./reports --token-weights ./weights.parquet
+            --master-table master --rating-weight 0.5 --sentiment-weight 0.5""",
         )
 
     tables = {path.name for path in (tmp_path / "out").iterdir()}
@@ -61,8 +49,3 @@ def test_an_error_is_reported_and_fails_the_run(spark, tmp_path, caplog):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_trust_job(spark, str(tmp_path / "absent"), store, str(tmp_path), token_scorer())
     assert "absent failed" in caplog.text
-
-
-def test_a_query_can_be_run_by_name(spark, odd_dir, tmp_path):
-    run_command(spark, "query", "top_categories", odd_dir, "--output", tmp_path / "top")
-    assert pq.read_table(tmp_path / "top")["place"].to_pylist() == list(range(1, 11))

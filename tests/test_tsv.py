@@ -72,6 +72,18 @@ def test_fields_follow_the_quoting_rules(spark, tmp_path):
     )
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tmp_path):
+    (tmp_path / "a.tsv").write_bytes(tsv.HEADER.encode() + b"\ncaf\xe9\n")
+    rows = tsv.read_review_folder(spark, str(tmp_path))
+    assert rows.toArrow()["marketplace"].to_pylist() == ["caf\N{REPLACEMENT CHARACTER}"]
+
+
+def test_quoting_can_be_turned_off(spark, tmp_path):
+    write_tsv(tmp_path / "a.tsv", [tsv_line(review_headline='"never closed')])
+    row = tsv.read_review_folder(spark, str(tmp_path), quoting=False).first()
+    assert (row.review_headline, row.review_body) == ('"never closed', "good")
+
+
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.sql.files.openCostInBytes", 0)
