@@ -34,7 +34,7 @@ def store_options(parser: ArgumentParser) -> None:
     """The options that `chosen_store` reads."""
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--folder", help="write the tables below this folder")
-    target.add_argument("--schema", help="write the tables to this [catalog.]schema")
+    target.add_argument("--schema", help="or to this [catalog.]schema of a lasting catalog")
     parser.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
 
 

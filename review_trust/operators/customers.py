@@ -10,6 +10,7 @@ from review_trust.runtime.scratch import checkpoint
 from review_trust.schema import STARS
 
 _PASSES_PER_CHECKPOINT = 2
+_PARTITION_HEADROOM = 8
 
 
 def customer_profiles(reviews: DataFrame) -> DataFrame:
@@ -123,7 +124,11 @@ class _PairsByKey:
     def __init__(self, pairs: DataFrame, key: str):
         self._hot = HotKeys.find(pairs, [key])
         columns = self._hot.join_columns
-        self._rows = self._hot.salt(pairs).repartition(*columns).sortWithinPartitions(*columns)
+        # Adaptive execution does not merge cached partitions, so a small input asks for fewer.
+        configured = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(configured, _PARTITION_HEADROOM * max(pairs.rdd.getNumPartitions(), 1))
+        salted = self._hot.salt(pairs)
+        self._rows = salted.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
     def __enter__(self) -> "_PairsByKey":
         self._rows.persist()

@@ -30,6 +30,11 @@ def distinct_estimates(reviews: DataFrame) -> DataFrame:
         value = f"IF({column} IS NULL, NULL, xxhash64({column}))"
         return f"hll_sketch_agg({value}, {_DISTINCT_SKETCH_BITS})"
 
+    def estimate(sketches: str) -> str:
+        # A union with itself makes a sketch forget the order in which it saw its values.
+        merged = f"hll_union_agg({sketches})"
+        return f"hll_sketch_estimate(hll_union({merged}, {merged}))"
+
     return (
         reviews.select("*", *named(review_year="year(review_date)", lane=_LANE))
         .groupBy("product_category", "review_year", "lane")
@@ -40,8 +45,8 @@ def distinct_estimates(reviews: DataFrame) -> DataFrame:
         .agg(
             *named(
                 review_count="sum(size)",
-                customer_estimate="hll_sketch_estimate(hll_union_agg(customers))",
-                product_estimate="hll_sketch_estimate(hll_union_agg(products))",
+                customer_estimate=estimate("customers"),
+                product_estimate=estimate("products"),
             )
         )
     )

@@ -62,28 +62,28 @@ def weakest_products(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) ->
     """Per company with several products, the one without which its score would be highest.
 
     Leaving a product out is a subtraction from the company's sums, so products are never paired.
+    The sums are decimals, which keeps the rest exact when one product has nearly all reviews.
     """
     rated = TrustScores.of(scored, weights).rated
+    points = weights.blend("review_count * average_product_rating", "sentiment_sum")
     shares = rated.where("product_parent IS NOT NULL").select(
         "product_parent",
         "product_id",
-        *named(
-            product_reviews="review_count",
-            points=weights.blend("review_count * average_product_rating", "sentiment_sum"),
-        ),
+        *named(product_reviews="review_count", points=f"CAST({points} AS DECIMAL(27, 13))"),
     )
     companies = (
         shares.groupBy("product_parent")
         .agg(*named(all_reviews="sum(product_reviews)", all_points="sum(points)", size="count(*)"))
         .where("size > 1")
     )
-    score_without = "try_divide(all_points - points, all_reviews - product_reviews)"
+    score_without = "try_divide(double(all_points - points), all_reviews - product_reviews)"
+    company_score = "max(double(all_points) / all_reviews)"
     order = f"struct(-{comparable('score_without')}, product_id, product_reviews, score_without)"
     return (
         lookup(shares, companies, ["product_parent"], "inner")
         .select("*", *named(score_without=score_without))
         .groupBy("product_parent")
-        .agg(*named(final_company_score="max(all_points / all_reviews)", weakest=f"min({order})"))
+        .agg(*named(final_company_score=company_score, weakest=f"min({order})"))
         .select(
             "product_parent",
             "final_company_score",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_trust.operators.sentiment import ModelScorer
-from review_trust.sources.stores import TableStore
+from review_trust.sources.stores import TableStore, compacted
 
 SCORE_TABLE = "review_scores"
 FAILURE_TABLE = "failed_texts"
@@ -21,5 +21,5 @@ def score_and_report_failures(
     scored = scorer.score_with_status(reviews).withColumn("review_body", failed_text)
     stored = store.replace(SCORE_TABLE, scored)
     failures = stored.where("score_status = 'failed'").drop("score_status", "bert_sentiment_score")
-    store.replace(FAILURE_TABLE, failures)
+    store.replace(FAILURE_TABLE, compacted(failures))
     return stored.drop("review_body")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.runtime.scratch import temporary_spills
-from review_trust.sources.stores import TableStore
+from review_trust.sources.stores import TableStore, compacted
 from review_trust.sources.tsv import audit_folder
 
 AUDIT_TABLE = "file_audit"
@@ -14,5 +14,5 @@ def audit_and_quarantine(spark: SparkSession, folder: str, store: TableStore) ->
     """Replace the tables of malformed lines and of counts per file, and return the latter."""
     with temporary_spills(spark):
         audit = audit_folder(spark, folder)
-        store.replace(QUARANTINE_TABLE, audit.malformed)
+        store.replace(QUARANTINE_TABLE, compacted(audit.malformed))
         return store.replace(AUDIT_TABLE, audit.files)

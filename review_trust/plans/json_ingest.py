@@ -7,7 +7,7 @@ from review_trust.operators.catalog import with_category
 from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.schema import REVIEW_COLUMNS
 from review_trust.sources.json_lines import parse_lines
-from review_trust.sources.stores import TableStore
+from review_trust.sources.stores import TableStore, compacted
 
 ACCEPTED_TABLE = "json_review_master"
 QUARANTINE_TABLE = "json_quarantine"
@@ -19,7 +19,7 @@ def ingest_json_reviews(lines: DataFrame, listings: DataFrame, store: TableStore
         rejected_text = F.expr("IF(reason IS NULL, NULL, line_text)")
         parsed = spill(parse_lines(lines).withColumn("line_text", rejected_text))
         rejected = parsed.where("reason IS NOT NULL").select("line_text", "reason")
-        store.replace(QUARANTINE_TABLE, rejected)
+        store.replace(QUARANTINE_TABLE, compacted(rejected))
         reviews = with_category(parsed.where("reason IS NULL").drop(*rejected.columns), listings)
         columns = sorted(reviews.columns, key=REVIEW_COLUMNS.index)
         return store.replace(ACCEPTED_TABLE, reviews.select(*columns))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from review_trust.functions.columns import fingerprint, named
 from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.sources.appends import AppendTable, checked_load_id
+from review_trust.sources.stores import compacted
 from review_trust.sources.upserts import DEFAULT_BUCKETS, KeyedTable
 
 # Versions of a review are compared on these columns in turn; null is lowest.
@@ -36,7 +37,7 @@ class LatestReviews:
         Versions are matched on arrival time and fingerprint, so stored text is not read for it
         unless two different versions arrived at the same instant.
         """
-        self.without_id.add(load_id, standardized.where("review_id IS NULL"))
+        self.without_id.add(load_id, compacted(standardized.where("review_id IS NULL")))
         # The remaining columns settle full ties, so that the winner never depends on the order.
         order = [*VERSION_ORDER, *sorted(set(standardized.columns) - {"review_id", *VERSION_ORDER})]
         version = f"struct({', '.join(order)})"

@@ -37,6 +37,7 @@ def run_trust_job(
     gives the same tables. A failure is logged and raised.
     """
     try:
+        _try_model(spark, scorer)
         with temporary_spills(spark):
             raw = read_review_folder(spark, input_folder)
             outline = spill(raw.withColumns(dict.fromkeys(_BULKY_COLUMNS, F.lit(""))))
@@ -53,3 +54,8 @@ def run_trust_job(
     except Exception:
         _log.exception("The trust job on %s failed", input_folder)
         raise
+
+
+def _try_model(spark: SparkSession, scorer: Scorer) -> None:
+    """Load the model on an executor, so that a broken one fails before any table is replaced."""
+    scorer.score(spark.sql("SELECT '' AS review_body")).collect()

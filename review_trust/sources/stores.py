@@ -74,6 +74,11 @@ class CatalogStore:
         return self.spark.table(f"{self.namespace}.{name}")
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves, which would otherwise make a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def replace_together(store: TableStore, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace independent tables side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(tables)) as pool:

@@ -3,7 +3,6 @@
 As everywhere in Spark, files whose names start with `_` or `.` are not seen.
 """
 
-import codecs
 import re
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote, unquote, urlsplit
@@ -78,10 +77,10 @@ def _starts_with(uri: str, header: str) -> bool | None:
     try:
         system, path = pyarrow.fs.FileSystem.from_uri(address)
         with system.open_input_stream(path) as stream:
-            start = stream.read(len(codecs.BOM_UTF8) + len(expected) + 1)
+            start = stream.read(len(expected) + 1)
     except (OSError, pa.ArrowException):
         return None
-    return start.removeprefix(codecs.BOM_UTF8).partition(b"\n")[0] == expected
+    return start.partition(b"\n")[0] == expected
 
 
 def _scan_for_header(spark: SparkSession, uris: Sequence[str], header: str) -> dict[str, bool]:

@@ -34,6 +34,13 @@ class LiteralModel:
         return predict
 
 
+class Unloadable:
+    """A model whose weights are missing."""
+
+    def load(self):
+        raise FileNotFoundError("no weights here")
+
+
 @dataclass
 class WatchedModel:
     """The token model, noting in `folder` every batch of texts that reaches it in any process."""

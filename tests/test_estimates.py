@@ -14,6 +14,7 @@ from review_trust.queries import estimates as queries
 from review_trust.queries.cleaning import vote_fences_approx
 from review_trust.queries.common import load_scored
 from review_trust.sources.inputs import raw_reviews
+from tests.support.compare import assert_rows
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
@@ -130,3 +131,15 @@ def test_only_an_evenly_spread_sample_reaches_the_model(spark, model):
     assert len(set(model.texts)) == len(model.texts) == 500
     fifths = Counter(int(text) // 10_000 for text in model.texts)
     assert [fifths[fifth] for fifth in range(5)] == pytest.approx([100] * 5, abs=35)
+
+
+def test_repeating_and_reordering_rows_changes_no_distinct_estimate(spark):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "string(int(log2(id + 1))) AS product_category",
+        "DATE '2015-01-01' AS review_date",
+        "string(id) AS customer_id",
+        "string(id DIV 3) AS product_id",
+    )
+    repeated = rows.union(rows).repartition(13)
+    once, twice = (estimates.distinct_estimates(table) for table in (rows, repeated))
+    assert_rows(twice.drop("review_count"), once.drop("review_count"))

@@ -18,7 +18,7 @@ from review_trust.plans.audited_scoring import FAILURE_TABLE, score_and_report_f
 from review_trust.plans.publish import publish_all
 from review_trust.sources.stores import FolderStore
 from tests.support.compare import assert_rows
-from tests.support.models import LiteralModel, token_model, token_scorer
+from tests.support.models import LiteralModel, Unloadable, token_model, token_scorer
 from tests.support.tables import ODD_BODIES, clean_frame, raw_frame, review, weight_table
 
 
@@ -30,11 +30,6 @@ class FixedAnswer:
         return lambda texts: [self.logits] * len(texts)
 
 
-class Unloadable:
-    def load(self):
-        raise FileNotFoundError("no weights here")
-
-
 def bodies(spark, texts):
     return spark.createDataFrame([(text,) for text in texts], "review_body string").coalesce(1)
 

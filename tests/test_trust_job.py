@@ -4,13 +4,14 @@ import logging
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
+from review_trust.operators.sentiment import ModelScorer
 from review_trust.plans.trust_job import run_trust_job
 from review_trust.sources.stores import FolderStore
 from tests.support.commands import run_command
 from tests.support.compare import assert_rows
-from tests.support.models import token_scorer
+from tests.support.models import Unloadable, token_scorer
 from tests.support.tables import tsv_line, weight_table, write_tsv
 
 REPORTS = {
@@ -49,3 +50,12 @@ def test_an_error_is_reported_and_fails_the_run(spark, tmp_path, caplog):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_trust_job(spark, str(tmp_path / "absent"), store, str(tmp_path), token_scorer())
     assert "absent failed" in caplog.text
+
+
+def test_a_model_that_cannot_be_loaded_fails_before_any_table_is_replaced(spark, tmp_path):
+    write_tsv(tmp_path / "in" / "a.tsv", [tsv_line()])
+    output = tmp_path / "out"
+    store, scorer = FolderStore(spark, str(output)), ModelScorer(Unloadable())
+    with pytest.raises(PythonException, match="no weights here"):
+        run_trust_job(spark, str(tmp_path / "in"), store, str(output), scorer)
+    assert not output.exists()
