@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import named
 from review_trust.operators.skew import lookup
-from review_trust.runtime.scratch import spill
+from review_trust.runtime.scratch import checkpoint, spill, temporary_spills
 from review_trust.runtime.shipping import ship_package
 
 # How many nodes a task links up in memory before it emits them and starts afresh.
@@ -26,11 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ship_package(links.sparkSession)
     links = links.select("node", "root")
-    while True:
-        links = spill(links.mapInArrow(_shortcut, "node string, root string").distinct())
-        if _are_stars(links):
-            return links
-        links = _small_star(spill(_large_star(links)))
+    with temporary_spills(links.sparkSession):
+        while True:
+            links = spill(links.mapInArrow(_shortcut, "node string, root string").distinct())
+            if _are_stars(links):
+                return checkpoint(links)
+            links = _small_star(spill(_large_star(links)))
 
 
 def _are_stars(links: DataFrame) -> bool:

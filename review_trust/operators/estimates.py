@@ -17,6 +17,7 @@ _DISTINCT_SKETCH_BITS = 14
 # The sketches of a group meet in this many tasks first, so that no task merges them all.
 _MERGE_LANES = 256
 _LANE = f"spark_partition_id() % {_MERGE_LANES}"
+_OVERSAMPLING = 2
 
 
 def distinct_estimates(reviews: DataFrame) -> DataFrame:
@@ -96,18 +97,28 @@ def dominant_products(
 def sampled_sentiment(
     reviews: DataFrame, scorer: Scorer, sample_size: int = 500, seed: int = 0
 ) -> DataFrame:
-    """Per category the mean sentiment of a uniform sample. Only the sample reaches the model.
-
-    The sample is the rows with the lowest random draws. Draws far too high to be among those
-    are discarded before the shuffle; the chance that too few remain is below 1e-40.
-    """
-    sizes = spill(reviews.groupBy("product_category").agg(*named(review_count="count(*)")))
-    drawn = reviews.select("product_category", "review_body", *named(draw=f"rand({seed:d})"))
-    shortlist = lookup(drawn, sizes, ["product_category"]).where(
-        f"draw * review_count < {2 * sample_size + 100:d}"
-    )
+    """Per category the mean sentiment of a uniform sample. Only the sample reaches the model."""
     return (
-        scorer.score(top_rows(shortlist, sample_size, "draw", within=["product_category"]))
+        scorer.score(_sample_texts(reviews, sample_size, seed))
         .groupBy("product_category", "review_count")
         .agg(*named(sample_size="count(*)", sentiment_estimate="avg(bert_sentiment_score)"))
     )
+
+
+def _sample_texts(reviews: DataFrame, size: int, seed: int) -> DataFrame:
+    """The `size` texts with the lowest random draws in each category, with its `review_count`.
+
+    Only draws low enough to be likely among them are kept for sorting. In the rare case that
+    this leaves a category short, more are let through.
+    """
+    sizes = spill(reviews.groupBy("product_category").agg(*named(review_count="count(*)")))
+    wanted = sizes.selectExpr(f"coalesce(sum(least(review_count, {size:d})), 0)").first()[0]
+    texts = reviews.select("product_category", "review_body", *named(draw=f"rand({seed:d})"))
+    drawn = lookup(texts, sizes, ["product_category"], match_nulls=True)
+    admitted = _OVERSAMPLING * (size + 50)
+    while True:
+        shortlist = drawn.where(f"draw * review_count < {double(admitted)}")
+        sample = checkpoint(top_rows(shortlist, size, "draw", within=["product_category"]))
+        if sample.count() == wanted:
+            return sample
+        admitted *= 4

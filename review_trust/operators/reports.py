@@ -13,9 +13,14 @@ TOP_BY_TRUST = 15
 HISTOGRAM_BINS = 16
 
 
-def busiest_categories(reviews: DataFrame, count: int = TOP_BY_VOLUME) -> DataFrame:
-    """The categories with the most reviews; ties go to the first name."""
-    volumes = reviews.groupBy("product_category").agg(*named(review_count="count(*)"))
+def busiest_categories(
+    reviews: DataFrame, count: int = TOP_BY_VOLUME, weight: str = "1"
+) -> DataFrame:
+    """The categories with the most reviews; ties go to the first name.
+
+    Pass `weight="review_count"` to read totals instead of single reviews.
+    """
+    volumes = reviews.groupBy("product_category").agg(*named(review_count=f"sum({weight})"))
     return top_rows(volumes, count, "review_count DESC, product_category")
 
 

@@ -32,7 +32,7 @@ def export_reports(
     `cells` are the `TrustScores.cells` of the clean `reviews`, with the category as a detail.
     """
     contents = {
-        "top_categories": reports.busiest_categories(reviews),
+        "top_categories": reports.busiest_categories(cells, weight="review_count"),
         "rating_distribution": reports.rating_shares(reviews),
         "trust_score_histograms": reports.score_histograms(cells),
         "top_trusted_categories": reports.most_trusted_categories(cells),

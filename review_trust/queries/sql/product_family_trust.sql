@@ -1,5 +1,7 @@
 WITH RECURSIVE
-    owned AS (SELECT DISTINCT product_id, product_parent FROM clean WHERE product_parent IS NOT NULL),
+    owned AS (
+        SELECT DISTINCT product_id, product_parent FROM clean WHERE product_parent IS NOT NULL
+    ),
     reach (product_parent, relative) AS (
         SELECT product_parent, product_parent FROM owned
         UNION

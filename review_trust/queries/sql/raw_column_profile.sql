@@ -9,7 +9,8 @@ SELECT
 FROM (SELECT column_name FROM (DESCRIBE raw_reviews) WHERE column_name <> 'arrived_at')
 LEFT JOIN (
     SELECT column_name, value, count(*) AS uses
-    FROM raw_reviews UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE arrived_at)))
+    FROM raw_reviews
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE arrived_at)))
     GROUP BY ALL
 ) USING (column_name)
 GROUP BY column_name

@@ -2,7 +2,9 @@ SELECT
     *,
     max(place) FILTER (rating_percent = 70) OVER (PARTITION BY product_id) - place AS places_gained
 FROM (
-    SELECT *, rank() OVER (PARTITION BY rating_percent ORDER BY round(product_score, 6) DESC) AS place
+    SELECT
+        *,
+        rank() OVER (PARTITION BY rating_percent ORDER BY round(product_score, 6) DESC) AS place
     FROM (
         SELECT
             product_id,

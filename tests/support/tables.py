@@ -50,15 +50,15 @@ ODD_BODIES = [
     None,
     "",
     " ",
-    "\t  ",
+    "\t\u00a0\u2003",
     "GOOD, good_bad!",
-    "Größe fine\nbad",
+    "Größe\u00a0fine\nbad",
     "最高。👍👍",
-    "café 3½ x² \x1f",
-    "bad � bad",
+    "cafe\u0301 3½ x² \x1f",
+    "bad \ufffd bad",
     "superb " * 5,
     "?" * 512 + " bad",
-    "👍" + " " * 997 + "badly �",
+    "👍" + " " * 997 + "badly \ufffd",
     "good " * 200 + "bad\n" * 300 + "fine",
     "bad " * 500,
 ]
@@ -184,7 +184,7 @@ def _odd_review(chance: random.Random) -> dict:
         product_parent=_mostly(
             chance, f"A{sum(map(ord, product or '')) % 25}", None, None, "", "A1"
         ),
-        product_title=_mostly(chance, f"Title {product}", None, " Lamp ", "Lamp", "\tLamp "),
+        product_title=_mostly(chance, f"Title {product}", None, " Lamp ", "Lamp", "\tLamp\u00a0"),
         product_category=_mostly(
             chance, f"Cat{chance.randrange(14)}", None, "  ", " Cat1", "cat1", "unknown"
         ),

@@ -125,7 +125,9 @@ def test_sampled_sentiment(spark, folder, categories):
         assert estimate == pytest.approx(fmean(scores), abs=0.3 if count > 500 else 1e-9)
 
 
-def test_only_an_evenly_spread_sample_reaches_the_model(spark, model):
+@pytest.mark.parametrize("oversampling", [2, 0.2], ids=["usual", "too few at first"])
+def test_only_an_evenly_spread_sample_reaches_the_model(spark, model, monkeypatch, oversampling):
+    monkeypatch.setattr(estimates, "_OVERSAMPLING", oversampling)
     rows = spark.range(50_000).selectExpr("'Home' AS product_category", "string(id) AS review_body")
     estimates.sampled_sentiment(rows, ModelScorer(model)).collect()
     assert len(set(model.texts)) == len(model.texts) == 500

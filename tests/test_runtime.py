@@ -1,11 +1,24 @@
-"""The shared folder and what is kept in it."""
+"""The shared folder, what is kept in it, and getting the package to the workers."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 
 from review_trust.runtime import files, scratch
 
+PLAIN_APPLICATION = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from review_trust.queries.sentiment import review_sentiment
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", False).getOrCreate()
+assert review_sentiment(spark, sys.argv[2]).collect()
+"""
+
 
 def session_on(master: str, setting: str | None) -> MagicMock:
     session = MagicMock()
@@ -37,3 +50,9 @@ def test_only_spills_made_inside_the_block_are_removed(spark):
         [inside, *_] = scratch.spill(spark.range(3)).inputFiles()
     assert not files.exists(spark, inside)
     assert outside.count() == 3
+
+
+def test_workers_that_cannot_see_the_package_are_sent_it(odd_dir, tmp_path):
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", PLAIN_APPLICATION, Path(__file__).parents[1], odd_dir]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)

@@ -121,12 +121,12 @@ def test_bad_options_are_refused(options):
 def test_failed_texts_are_reported_with_their_error(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     # The damaged text is made up for the test.
-    texts = bodies(spark, ["good", "caf�"])
+    texts = bodies(spark, ["good", "caf\ufffd"])
     assert score_and_report_failures(
         texts, ModelScorer(StrictDecoding(token_model())), store
     ).count() == 2
     [failure] = store.read(FAILURE_TABLE).collect()
-    assert failure.review_body == "caf�" and "U+FFFD" in failure.score_error
+    assert failure.review_body == "caf\ufffd" and "U+FFFD" in failure.score_error
 
 
 def test_a_vocabulary_too_large_for_the_tasks_gives_the_same_scores_by_a_join(spark, monkeypatch):

@@ -19,7 +19,7 @@ from review_trust.streaming.first_copies import pass_first_copies
 from tests.support.compare import assert_rows
 from tests.support.faults import stopping
 from tests.support.models import token_scorer
-from tests.support.tables import tsv_line, write_tsv
+from tests.support.tables import raw_table, review, tsv_line, write_tsv
 
 
 @pytest.fixture
@@ -107,6 +107,23 @@ def test_category_months_and_late_reviews(spark, raw, run_with_restart, output,
     assert_rows(table.read(), expected)
 
 
+def test_a_job_with_an_interval_keeps_running_and_picks_up_new_files(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    schedule = Schedule(str(tmp_path / "progress"), interval="100 milliseconds")
+    job = pass_first_copies(read_deliveries(spark, str(landing)), output, schedule)
+    try:
+        job.processAllAvailable()
+        pq.write_table(raw_table([review()] * 2), tmp_path / "late.parquet")
+        (tmp_path / "late.parquet").rename(landing / "late.parquet")
+        # The first wait can end on a trigger that listed the folder just before the file landed.
+        job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert spark.read.parquet(output).count() == 1
+
+
 def test_a_table_with_other_keys_is_refused(spark, tmp_path, output):
     with pytest.raises(ValueError, match="keyed by"):
         running_totals.track_stage_counts(

@@ -22,7 +22,7 @@ ODD_LINES = [
     "carriage\rreturn\r",
     "\r",
     "\0",
-    "﻿marked",
+    "\ufeffmarked",
     tsv_line(review_body="é👍" * 20_000),
     tsv_line(review_headline='"tab\tinside"'),
     tsv_line(review_headline='"never closed'),
