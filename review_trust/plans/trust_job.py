@@ -15,6 +15,7 @@ from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.sources.stores import FolderStore, TableStore
 from review_trust.sources.tsv import read_review_folder
 
+# Neither the stage counts nor the fences depend on these, so the first pass blanks them.
 _BULKY_COLUMNS = ("customer_id", "review_id", "product_title", "review_headline", "review_body")
 
 _log = logging.getLogger(__name__)

@@ -13,11 +13,14 @@ from tests.support.tables import empty_tables, odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # This variable would override the session's own `spark.local.dir`.
+    os.environ.pop("SPARK_LOCAL_DIRS", None)
     settings = {
         # A task gets a second attempt, as it would on a cluster.
         "spark.master": "local[8,2]",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -18,7 +18,7 @@ def run_selected(
         for test in request.session.items
         if request.fixturename in test.fixturenames and test.module is request.module
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {
             case: pool.submit(check, case[0], request.getfixturevalue(case[1])) for case in cases
         }
