@@ -15,8 +15,9 @@ from review_trust.operators.skew import lookup
 from review_trust.runtime.scratch import spill
 from review_trust.schema import STARS
 
-# About 30 MB of tokens and weights, which every Python worker can hold.
+# What every Python worker may have to hold: about 30 MB with ordinary words, 280 MB at worst.
 MAX_IN_TASK_VOCABULARY = 500_000
+MAX_IN_TASK_TOKEN_BYTES = 512
 
 
 class VocabularyTooLargeError(ValueError):
@@ -34,10 +35,13 @@ def token_weight_scorer(
 
 
 def fetch_token_weights(weights: DataFrame, bias: Sequence[float] = NO_BIAS) -> TokenWeights:
-    """The whole table as a model for the tasks. It is never fetched beyond the bound."""
-    table = weights.select("token", *WEIGHT_COLUMNS).limit(MAX_IN_TASK_VOCABULARY + 1).toArrow()
-    if len(table) > MAX_IN_TASK_VOCABULARY:
-        raise VocabularyTooLargeError(f"The model has over {MAX_IN_TASK_VOCABULARY} tokens")
+    """The whole table as a model for the tasks. It is never fetched beyond the bounds."""
+    token = named(token=f"IF(octet_length(token) <= {MAX_IN_TASK_TOKEN_BYTES}, token, NULL)")
+    table = weights.select(*token, *WEIGHT_COLUMNS).limit(MAX_IN_TASK_VOCABULARY + 1).toArrow()
+    if len(table) > MAX_IN_TASK_VOCABULARY or table["token"].null_count:
+        raise VocabularyTooLargeError(
+            f"A task holds {MAX_IN_TASK_VOCABULARY} tokens of up to {MAX_IN_TASK_TOKEN_BYTES} bytes"
+        )
     return TokenWeights.from_arrow(table, bias)
 
 

@@ -1,11 +1,12 @@
 """Results stay the same when tasks fail or an executor's disk is lost."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 from pyspark import TaskContext
 
 from review_trust.operators.sentiment import ModelScorer
-from review_trust.operators.trust import TrustScores, keep_scored, master_rows
 from review_trust.plans.publish import publish_master
 from review_trust.queries import sql
 from review_trust.queries.common import load_reviews
@@ -27,24 +28,7 @@ def test_retried_tasks_give_the_same_master_table(spark, odd_dir, tmp_path):
     assert_matches_sql(master, sql.statements()["master_trust_table"], odd_dir)
 
 
-def shuffle_files(spark) -> dict[Path, str]:
-    """The shuffle files in the test session's own folder, each with the id of its shuffle."""
-    paths = Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*")
-    return {path: path.name.split("_")[1] for path in paths}
-
-
-def test_lost_shuffle_files_are_rebuilt_without_scoring_again(
-    spark, odd_dir, everything_is_hot, model
-):
-    kept = keep_scored(ModelScorer(model, partitions=3).score(load_reviews(spark, odd_dir)))
-    master = master_rows(kept, TrustScores.of(kept).cells)
-    master.collect()
-    scored_texts = model.texts
-    lost = shuffle_files(spark)
-    for path in lost:
-        path.unlink(missing_ok=True)
-
-    assert_matches_sql(master, sql.statements()["master_trust_table"], odd_dir)
-    rebuilt = set(shuffle_files(spark).values())
-    assert rebuilt and rebuilt <= set(lost.values())
-    assert model.texts == scored_texts
+def test_a_lost_disk_costs_no_rows_and_no_second_scoring(tmp_path):
+    scenario = Path(__file__).with_name("lost_disk_scenario.py")
+    command = [sys.executable, "-m", "pytest", "-q", scenario, f"--basetemp={tmp_path / 'run'}"]
+    subprocess.run(command, cwd=scenario.parents[1], check=True, timeout=300)

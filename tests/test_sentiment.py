@@ -129,12 +129,13 @@ def test_failed_texts_are_reported_with_their_error(spark, tmp_path):
     assert failure.review_body == "caf\ufffd" and "U+FFFD" in failure.score_error
 
 
-def test_a_vocabulary_too_large_for_the_tasks_gives_the_same_scores_by_a_join(spark, monkeypatch):
+@pytest.mark.parametrize("bound", ["MAX_IN_TASK_VOCABULARY", "MAX_IN_TASK_TOKEN_BYTES"])
+def test_a_model_too_large_for_the_tasks_gives_the_same_scores_by_a_join(spark, monkeypatch, bound):
     weights, texts, bias = spark.createDataFrame(weight_table()), bodies(
         spark, ODD_BODIES * 2
     ), range(5)
     in_task = token_weight_scorer(weights, bias)
-    monkeypatch.setattr(token_scoring, "MAX_IN_TASK_VOCABULARY", 3)
+    monkeypatch.setattr(token_scoring, bound, 3)
     by_join = token_weight_scorer(weights, bias)
     assert isinstance(in_task, ModelScorer) and isinstance(by_join, JoinScorer)
     assert_rows(by_join.score(texts), in_task.score(texts))
