@@ -22,13 +22,14 @@ NODES_IN_MEMORY = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked `node` the `root` of its component, which is its smallest node.
 
-    `links` has the string columns `node` and `root`, with `root < node`. Roots get no row.
+    `links` has the columns `node` and `root`, both strings or both integers, with `root < node`.
+    Roots get no row.
     """
     ship_package(links.sparkSession)
     links = links.select("node", "root")
     with temporary_spills(links.sparkSession):
         while True:
-            links = spill(links.mapInArrow(_shortcut, "node string, root string").distinct())
+            links = spill(links.mapInArrow(_shortcut, links.schema.simpleString()).distinct())
             if _are_stars(links):
                 return checkpoint(links)
             links = _small_star(spill(_large_star(links)))
@@ -70,11 +71,11 @@ def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = above[node]
         return node
 
-    def drain() -> pa.RecordBatch:
+    def drain(kind: pa.DataType) -> pa.RecordBatch:
         nodes = list(above)
         columns = {"node": nodes, "root": [top(node) for node in nodes]}
         above.clear()
-        return pa.record_batch({name: pa.array(ids, pa.string()) for name, ids in columns.items()})
+        return pa.record_batch({name: pa.array(ids, kind) for name, ids in columns.items()})
 
     for batch in batches:
         for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
@@ -82,5 +83,6 @@ def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if low != high:
                 above[high] = low
         if len(above) >= NODES_IN_MEMORY:
-            yield drain()
-    yield drain()
+            yield drain(batch["node"].type)
+    if above:
+        yield drain(batch["node"].type)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
+from review_trust.runtime.scratch import checkpoint
 
 # A key is hot once a sample suggests that it has rows for two salts.
 SAMPLE_FRACTION = 0.002
@@ -41,6 +42,14 @@ class HotKeys:
         table = facts.sparkSession.createDataFrame(pa.Table.from_pylist(found)) if found else None
         return cls(tuple(keys), table)
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], count: str) -> "HotKeys":
+        """Take key sizes from a table with one row per key, whose column `count` holds them."""
+        salts = f"int(least({count} DIV {ROWS_PER_SALT}, {MAX_SALTS}))"
+        hot = counts.where(f"{count} >= {2 * ROWS_PER_SALT}").orderBy(F.desc(count))
+        table = checkpoint(hot.limit(MAX_HOT_KEYS).select(*_hashed(keys), *named(_salts=salts)))
+        return cls(tuple(keys), None if table.isEmpty() else table)
+
     @property
     def join_columns(self) -> list[str]:
         """The columns by which salted rows are partitioned and joined."""

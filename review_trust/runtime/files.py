@@ -38,3 +38,19 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    stream = file_system(spark, path).open(hadoop_path(spark, path))
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if needed and give its full URI, which means the same on every machine."""
+    system, location = file_system(spark, path), hadoop_path(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
