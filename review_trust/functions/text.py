@@ -4,7 +4,6 @@
 MAX_CHARACTERS = 1000
 MAX_TOKENS = 512
 
-_TOKEN = r"[\p{L}\p{N}]++|\P{IsWhite_Space}"
 _TERM = r"\p{L}++"
 
 
@@ -24,15 +23,6 @@ def model_input_pieces(column: str = "review_body") -> str:
     return f"regexp_extract_all({column}, '(?s).{{1,{MAX_CHARACTERS}}}', 0)"
 
 
-def model_tokens(column: str = "review_body") -> str:
-    """The lower-cased tokens that a token-weight model reads, in order.
-
-    A token is a run of letters and numbers, or one other character that is not white space.
-    """
-    tokens = f"regexp_extract_all(lower({model_input(column)}), r'{_TOKEN}', 0)"
-    return f"slice({tokens}, 1, {MAX_TOKENS})"
-
-
 def distinct_terms(column: str = "review_body") -> str:
     """The distinct lower-cased runs of letters in a whole text; empty for a null text."""
     return f"array_distinct(regexp_extract_all(lower(coalesce({column}, '')), r'{_TERM}', 0))"

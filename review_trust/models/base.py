@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -16,6 +17,22 @@ class SentimentModel(Protocol):
         """Return a function from n non-empty texts to n rows of logits for one to five stars."""
 
 
+@dataclass(frozen=True)
+class LimitedPredictor:
+    """A predictor that reads only the start of a text unless the text `fits` its input."""
+
+    predict: Predictor
+    fits: Callable[[str], bool]
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        return self.predict(texts)
+
+
+def reads_whole(predict: Predictor, text: str) -> bool:
+    """Whether a predictor would read `text` to its end."""
+    return not isinstance(predict, LimitedPredictor) or predict.fits(text)
+
+
 @dataclass(frozen=True)
 class StrictDecoding:
     """Wraps a model so that it fails on texts with U+FFFD, the mark of bytes lost in decoding."""
@@ -30,4 +47,4 @@ class StrictDecoding:
                 raise UnicodeError("The text holds U+FFFD, so it was decoded wrongly")
             return predict(texts)
 
-        return predict_intact
+        return LimitedPredictor(predict_intact, partial(reads_whole, predict))

@@ -1,10 +1,11 @@
 """What happens to one Arrow batch of texts inside a task."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from review_trust.models.base import Predictor
+from review_trust.models.base import Predictor, reads_whole
 from review_trust.schema import STARS
 
 # Per text its score, or NaN if it has none, and the model's error message, or None.
@@ -41,7 +42,7 @@ class Inference:
 
     def score_in_pieces(self, texts: np.ndarray, size: int) -> Outcomes:
         """Score each text as the length-weighted mean of its pieces. It fails if any piece does."""
-        cut = [[text[at : at + size] for at in range(0, len(text), size)] for text in texts]
+        cut = [list(self._pieces(text, size)) for text in texts]
         pieces = np.array([piece for parts in cut for piece in parts], object)
         owners = np.repeat(np.arange(len(texts)), np.fromiter(map(len, cut), int))
         shares = [len(piece) / len(texts[owner]) for piece, owner in zip(pieces, owners)]
@@ -51,6 +52,15 @@ class Inference:
         errors[owners[failed]] = piece_errors[failed]
         return np.where(texts == "", np.nan, means), errors
 
+    def _pieces(self, text: str, size: int) -> Iterator[str]:
+        """A piece with more tokens than the model takes ends early, and the next has the rest."""
+        start = 0
+        while piece := text[start : start + size]:
+            while len(piece) > 1 and not reads_whole(self.predict, piece):
+                piece = piece[: len(piece) * 3 // 4]
+            yield piece
+            start += len(piece)
+
 
 def expected_stars(logits: np.ndarray, text_count: int) -> np.ndarray:
     """The mean of one to five stars under the softmax of each row, however large the logits."""

@@ -9,7 +9,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import SparkSession
 
 from review_trust.functions.text import MAX_TOKENS
-from review_trust.models.base import Predictor
+from review_trust.models.base import LimitedPredictor, Predictor
 
 # The public multilingual model that rates a product review from one to five stars.
 MULTILINGUAL_MODEL = "nlptown/bert-base-multilingual-uncased-sentiment"
@@ -57,7 +57,10 @@ class TransformersModel:
             logits = [{entry["label"]: entry["score"] for entry in result} for result in results]
             return np.array([[logit[label] for label in labels] for logit in logits])
 
-        return predict
+        def fits(text: str) -> bool:
+            return len(classify.tokenizer(text)["input_ids"]) <= self.max_tokens
+
+        return LimitedPredictor(predict, fits)
 
 
 @dataclass(frozen=True)
@@ -65,10 +68,12 @@ class OnnxModel:
     """An exported classifier: a folder with `model.onnx` and `tokenizer.json`.
 
     An absolute `folder` must exist on every executor. A relative one is looked up among the
-    files that were shipped with the application.
+    files that were shipped with the application. It runs on the task's GPU where there is one,
+    unless `device` is "cpu".
     """
 
     folder: str
+    device: str | None = None
     max_tokens: int = MAX_TOKENS
 
     @classmethod
@@ -91,7 +96,8 @@ class OnnxModel:
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = _task_cores()
         providers: list = ["CPUExecutionProvider"]
-        if "CUDAExecutionProvider" in onnxruntime.get_available_providers():
+        has_gpu = "CUDAExecutionProvider" in onnxruntime.get_available_providers()
+        if has_gpu and self.device != "cpu":
             providers.insert(0, ("CUDAExecutionProvider", {"device_id": _task_gpu()}))
         network = onnxruntime.InferenceSession(
             os.path.join(folder, "model.onnx"), options, providers
@@ -111,4 +117,4 @@ class OnnxModel:
             }
             return network.run(None, inputs)[0]
 
-        return predict
+        return LimitedPredictor(predict, lambda text: not tokenizer.encode(text).overflowing)

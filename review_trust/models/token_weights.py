@@ -7,7 +7,8 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 
-from review_trust.models.base import Predictor
+from review_trust.functions.text import MAX_TOKENS
+from review_trust.models.base import LimitedPredictor, Predictor
 from review_trust.models.tokenizer import TOKEN_ENCODING, tokenize
 from review_trust.schema import STARS
 
@@ -17,17 +18,23 @@ NO_BIAS = (0.0,) * len(STARS)
 
 @dataclass(frozen=True, eq=False)
 class TokenWeights:
-    """A vocabulary with one row of five `weights` per token, and the logits of an empty text."""
+    """A vocabulary with one row of five `weights` per token, and the logits of an empty text.
+
+    It reads the first `max_tokens` tokens of a text, or all of them.
+    """
 
     vocabulary: Sequence[str]
     weights: np.ndarray
     bias: Sequence[float] = NO_BIAS
+    max_tokens: int | None = MAX_TOKENS
 
     @classmethod
-    def from_arrow(cls, table: pa.Table, bias: Sequence[float] = NO_BIAS) -> "TokenWeights":
+    def from_arrow(
+        cls, table: pa.Table, bias: Sequence[float] = NO_BIAS, max_tokens: int | None = MAX_TOKENS
+    ) -> "TokenWeights":
         """Build the model from a table with the columns `token` and `w1` to `w5`."""
         weights = np.column_stack([table[name].to_numpy() for name in WEIGHT_COLUMNS])
-        return cls(table["token"].to_pylist(), weights, bias)
+        return cls(table["token"].to_pylist(), weights, bias, max_tokens)
 
     def load(self) -> Predictor:
         row_of = {token.encode(TOKEN_ENCODING): row for row, token in enumerate(self.vocabulary)}
@@ -35,7 +42,7 @@ class TokenWeights:
         weights = np.vstack([self.weights, np.zeros(len(STARS))])
 
         def predict(texts: Sequence[str]) -> np.ndarray:
-            tokens = tokenize(texts)
+            tokens = tokenize(texts, self.max_tokens)
             rows = np.fromiter(map(row_of.get, tokens.distinct, repeat(unknown)), np.intp)
             filled = tokens.per_text > 0
             firsts = (np.cumsum(tokens.per_text) - tokens.per_text)[filled]
@@ -43,4 +50,7 @@ class TokenWeights:
             sums[filled] = np.add.reduceat(weights[rows].take(tokens.codes, axis=0), firsts)
             return sums + self.bias
 
-        return predict
+        def fits(text: str) -> bool:
+            return tokenize([text], None).per_text[0] <= self.max_tokens
+
+        return LimitedPredictor(predict, fits) if self.max_tokens else predict

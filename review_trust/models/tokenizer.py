@@ -1,5 +1,6 @@
-"""Splits batches of text by the rule of `model_tokens`, without a Python object per token.
+"""Splits batches of text into tokens, without a Python object per token.
 
+A token is a run of letters and numbers, or one other character that is not white space.
 On short reviews this is several times faster than a regular expression in Python or the JVM.
 """
 
@@ -28,8 +29,8 @@ class Tokens:
     per_text: np.ndarray
 
 
-def tokenize(texts: Sequence[str]) -> Tokens:
-    """The first `MAX_TOKENS` lower-cased tokens of each text."""
+def tokenize(texts: Sequence[str], max_tokens: int | None = MAX_TOKENS) -> Tokens:
+    """The first `max_tokens` lower-cased tokens of each text, or all of them."""
     lowered = [text.lower() for text in texts]
     points = np.frombuffer(" ".join(["", *lowered, " "]).encode(TOKEN_ENCODING), "<u4")
     kinds = _character_kinds().take(points)
@@ -42,13 +43,14 @@ def tokenize(texts: Sequence[str]) -> Tokens:
         cuts.take(visible), np.cumsum([0, *(len(text) + 1 for text in lowered)])
     )
     per_text = np.diff(firsts)
-    if (per_text > MAX_TOKENS).any():
-        visible = visible[np.arange(len(visible)) - np.repeat(firsts[:-1], per_text) < MAX_TOKENS]
+    if max_tokens and (per_text > max_tokens).any():
+        visible = visible[np.arange(len(visible)) - np.repeat(firsts[:-1], per_text) < max_tokens]
+        per_text = np.minimum(per_text, max_tokens)
     encoded = pieces.take(visible).dictionary_encode()
     return Tokens(
         distinct=encoded.dictionary.to_numpy(zero_copy_only=False),
         codes=encoded.indices.to_numpy(),
-        per_text=np.minimum(per_text, MAX_TOKENS),
+        per_text=per_text,
     )
 
 

@@ -33,34 +33,29 @@ class TrainedModel:
 
 
 def train_text_model(
-    reviews: DataFrame,
-    smoothing: float = 1,
-    temperature: float = 2,
-    min_count: int = 2,
-    min_share: float = 1e-7,
+    reviews: DataFrame, smoothing: float = 1, temperature: float = 2, min_count: int = 2
 ) -> TrainedModel:
     """Fit multinomial naive Bayes from the tokens of the reviews with text to their stars.
 
     Every token gets `smoothing` imagined occurrences spread like all tokens, so rare ones stay
     near neutral. The weights are divided by `temperature`, because the words of a review are not
-    independent evidence. Tokens below `min_count`, or `min_share` of all uses, get no weights.
+    independent evidence. Every token in a body's first 1,000 code points counts, and each that
+    occurs `min_count` times gets weights, however large the corpus is.
     """
     per_star = {f"n{k}": f"sum(IF(star_rating = {k}, uses, 0))" for k in STARS}
-    counts = checkpoint(
-        token_tallies(reviews).groupBy("token").agg(*named(**per_star, uses="sum(uses)"))
-    )
+    tallies = token_tallies(reviews, max_tokens=None)
+    counts = checkpoint(tallies.groupBy("token").agg(*named(**per_star, uses="sum(uses)")))
     token_totals = counts.selectExpr(*(f"coalesce(sum({name}), 0)" for name in per_star)).first()
     labelled = reviews.where(has_text()).selectExpr(
         *(f"count_if(star_rating = {k})" for k in STARS)
     )
     token_shares, review_shares = _class_shares(token_totals), _class_shares(labelled.first())
-    floor = max(min_count, min_share * sum(token_totals))
     prior = double(smoothing)
     log_lifts = {
         name: f"ln((n{k} / {double(share)} + {prior}) / (uses + {prior})) / {double(temperature)}"
         for name, k, share in zip(WEIGHT_COLUMNS, STARS, token_shares)
     }
-    vocabulary = counts.where(f"uses >= {double(floor)}")
+    vocabulary = counts.where(f"uses >= {min_count:d}")
     return TrainedModel(
         vocabulary.select("token", *named(**log_lifts)), tuple(map(math.log, review_shares))
     )

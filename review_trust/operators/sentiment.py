@@ -2,12 +2,13 @@
 
 import logging
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -21,7 +22,7 @@ from review_trust.schema import require_columns
 
 DEFAULT_BATCH_SIZE = 50
 
-_OUTCOME = StructType([StructField("score", DoubleType()), StructField("error", StringType())])
+OUTCOME = StructType([StructField("score", DoubleType()), StructField("error", StringType())])
 _STATUS = """CASE
     WHEN _outcome.score IS NOT NULL THEN 'scored'
     WHEN _outcome.error IS NOT NULL THEN 'failed'
@@ -32,15 +33,20 @@ _log = logging.getLogger(__name__)
 _loaded: dict[str, Predictor] = {}
 
 
-class Scorer(Protocol):
-    """Anything that gives reviews a sentiment."""
+class Scorer(ABC):
+    """Anything that gives reviews a sentiment from their `review_body`."""
 
     def score(self, reviews: DataFrame) -> DataFrame:
-        """Add `bert_sentiment_score`, in 1..5, from `review_body`; neutral without text."""
+        """Add `bert_sentiment_score`, in 1..5; neutral without text."""
+        return self.score_with_status(reviews).drop("score_status", "score_error")
+
+    @abstractmethod
+    def score_with_status(self, reviews: DataFrame) -> DataFrame:
+        """Also add `score_status` (scored, missing or failed) and a failure's `score_error`."""
 
 
 @dataclass(frozen=True)
-class ModelScorer:
+class ModelScorer(Scorer):
     """Runs any model inside the tasks that read the reviews, without a shuffle.
 
     Attributes:
@@ -69,45 +75,41 @@ class ModelScorer:
         if self.on_error not in ("neutral", "raise"):
             raise ValueError(f"on_error must be 'neutral' or 'raise', not {self.on_error!r}")
 
-    def score(self, reviews: DataFrame) -> DataFrame:
-        """Add `bert_sentiment_score`."""
-        return self.score_with_status(reviews).drop("score_status", "score_error")
-
     def score_with_status(self, reviews: DataFrame) -> DataFrame:
-        """Also add `score_status` (scored, missing or failed) and a failure's `score_error`."""
         require_columns(reviews, ["review_body"])
         ship_package(reviews.sparkSession)
         if self.partitions:
             reviews = reviews.repartition(self.partitions)
 
         def sentiment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            inference = Inference(self._load_once(), self.batch_size, self.on_error == "raise")
+            predict = self._load_once()
             for texts in batches:
-                yield self._outcomes(inference, texts)
+                yield self.outcomes(predict, texts)
 
         # Marked nondeterministic so that the optimizer never copies the call into a later filter.
-        run_model = F.arrow_udf(sentiment, _OUTCOME).asNondeterministic()
-        text = "string(review_body)" if self.whole_text else model_input(size=self.max_characters)
+        run_model = F.arrow_udf(sentiment, OUTCOME).asNondeterministic()
+        return self.with_results(reviews.withColumn("_outcome", run_model(self.text)))
+
+    @property
+    def text(self) -> Column:
+        """What is scored of a review's body."""
+        return F.expr(
+            "string(review_body)" if self.whole_text else model_input(size=self.max_characters)
+        )
+
+    def with_results(self, reviews: DataFrame) -> DataFrame:
+        """Turn the column `_outcome`, as `outcomes` gives it, into score, status and error."""
         results = {
             "bert_sentiment_score": f"coalesce(_outcome.score, {double(self.neutral_score)})",
             "score_status": _STATUS,
             "score_error": "_outcome.error",
         }
-        return (
-            reviews.withColumn("_outcome", run_model(F.expr(text)))
-            .withColumns({name: F.expr(sql) for name, sql in results.items()})
-            .drop("_outcome")
-        )
+        columns = {name: F.expr(sql) for name, sql in results.items()}
+        return reviews.withColumns(columns).drop("_outcome")
 
-    def _load_once(self) -> Predictor:
-        """Keep the latest model in the Python worker, which Spark reuses from task to task."""
-        if self._identity not in _loaded:
-            _loaded.clear()
-            _loaded[self._identity] = self.model.load()
-        return _loaded[self._identity]
-
-    def _outcomes(self, inference: Inference, texts: pa.Array) -> pa.StructArray:
-        """Score each distinct text of a batch once."""
+    def outcomes(self, predict: Predictor, texts: pa.Array) -> pa.StructArray:
+        """Score each distinct text of an Arrow batch once."""
+        inference = Inference(predict, self.batch_size, self.on_error == "raise")
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         if self.whole_text:
@@ -118,4 +120,11 @@ class ModelScorer:
             _log.warning("The model failed on %d texts: %s", len(failures), failures[0])
         columns = pa.array(scores, from_pandas=True), pa.array(errors, pa.string())
         per_row = [column.take(encoded.indices) for column in columns]
-        return pa.StructArray.from_arrays(per_row, _OUTCOME.names)
+        return pa.StructArray.from_arrays(per_row, OUTCOME.names)
+
+    def _load_once(self) -> Predictor:
+        """Keep the latest model in the Python worker, which Spark reuses from task to task."""
+        if self._identity not in _loaded:
+            _loaded.clear()
+            _loaded[self._identity] = self.model.load()
+        return _loaded[self._identity]

@@ -1,33 +1,35 @@
 """How often each token that a token-weight model reads occurs with each star rating."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import named
-from review_trust.functions.text import has_text, model_input
+from review_trust.functions.text import MAX_TOKENS, has_text, model_input
 from review_trust.models.tokenizer import TOKEN_ENCODING, tokenize
 from review_trust.runtime.shipping import ship_package
 
 
-def token_tallies(reviews: DataFrame) -> DataFrame:
+def token_tallies(reviews: DataFrame, max_tokens: int | None = MAX_TOKENS) -> DataFrame:
     """Partial counts to be summed: per `token` and `star_rating`, its `uses` and its `reviews`.
 
     Each Arrow batch is tallied where it is read, so there is never a row per occurrence.
     """
     ship_package(reviews.sparkSession)
     texts = reviews.where(has_text()).select("star_rating", *named(text=model_input()))
-    return texts.mapInArrow(_tally, "token string, star_rating int, uses bigint, reviews bigint")
+    tally = partial(_tally, max_tokens)
+    return texts.mapInArrow(tally, "token string, star_rating int, uses bigint, reviews bigint")
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(max_tokens: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ratings = batch["star_rating"].to_numpy()
         texts = batch["text"].to_numpy(zero_copy_only=False)
         for rating in np.unique(ratings):
-            tokens = tokenize(texts[ratings == rating])
+            tokens = tokenize(texts[ratings == rating], max_tokens)
             size = len(tokens.distinct)
             owners = np.repeat(np.arange(len(tokens.per_text)), tokens.per_text)
             holdings = np.sort(owners * size + tokens.codes)

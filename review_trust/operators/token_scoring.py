@@ -1,81 +1,97 @@
 """Scoring with a table of `token` and `w1` to `w5`, whatever its size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_trust.functions.columns import double, fingerprint, named
-from review_trust.functions.scores import NEUTRAL_SCORE, on_scale
-from review_trust.functions.text import has_text, model_input, model_tokens
+from review_trust.functions.text import MAX_TOKENS
+from review_trust.models.base import SentimentModel
 from review_trust.models.token_weights import NO_BIAS, WEIGHT_COLUMNS, TokenWeights
-from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, ModelScorer, Scorer
+from review_trust.models.tokenizer import TOKEN_ENCODING, tokenize
+from review_trust.operators.sentiment import OUTCOME, ModelScorer, Scorer
 from review_trust.operators.skew import lookup
 from review_trust.runtime.scratch import spill
-from review_trust.schema import STARS
+from review_trust.runtime.shipping import ship_package
+from review_trust.schema import require_columns
 
 # What every Python worker may have to hold: about 30 MB with ordinary words, 280 MB at worst.
 MAX_IN_TASK_VOCABULARY = 500_000
 MAX_IN_TASK_TOKEN_BYTES = 512
 
 
-class VocabularyTooLargeError(ValueError):
-    """A weight table would have to be held inside the tasks, and does not fit."""
-
-
 def token_weight_scorer(
-    weights: DataFrame, bias: Sequence[float] = NO_BIAS, batch_size: int = DEFAULT_BATCH_SIZE
+    weights: DataFrame,
+    bias: Sequence[float] = NO_BIAS,
+    max_tokens: int | None = MAX_TOKENS,
+    wrap: Callable[[SentimentModel], SentimentModel] | None = None,
+    **options,
 ) -> Scorer:
-    """A scorer that runs inside the tasks if the table fits there, and otherwise as a join."""
-    try:
-        return ModelScorer(fetch_token_weights(weights, bias), batch_size)
-    except VocabularyTooLargeError:
-        return JoinScorer(weights, bias)
-
-
-def fetch_token_weights(weights: DataFrame, bias: Sequence[float] = NO_BIAS) -> TokenWeights:
-    """The whole table as a model for the tasks. It is never fetched beyond the bounds."""
-    token = named(token=f"IF(octet_length(token) <= {MAX_IN_TASK_TOKEN_BYTES}, token, NULL)")
-    table = weights.select(*token, *WEIGHT_COLUMNS).limit(MAX_IN_TASK_VOCABULARY + 1).toArrow()
-    if len(table) > MAX_IN_TASK_VOCABULARY or table["token"].null_count:
-        raise VocabularyTooLargeError(
-            f"A task holds {MAX_IN_TASK_VOCABULARY} tokens of up to {MAX_IN_TASK_TOKEN_BYTES} bytes"
-        )
-    return TokenWeights.from_arrow(table, bias)
+    """A scorer with the `options` of `ModelScorer`, for the model or what `wrap` makes of it.
+
+    A table that fits is sent to the tasks, and any other is joined to the texts. Only the plan
+    differs. With `whole_text`, all tokens count whatever `max_tokens` is.
+    """
+    limit = None if options.get("whole_text") else max_tokens
+
+    def model_of(table: pa.Table) -> SentimentModel:
+        model = TokenWeights.from_arrow(table, bias, limit)
+        return wrap(model) if wrap else model
+
+    short = F.when(F.octet_length("token") <= MAX_IN_TASK_TOKEN_BYTES, F.col("token"))
+    bounded = weights.select(short.alias("token"), *WEIGHT_COLUMNS)
+    table = bounded.limit(MAX_IN_TASK_VOCABULARY + 1).toArrow()
+    if len(table) <= MAX_IN_TASK_VOCABULARY and not table["token"].null_count:
+        return ModelScorer(model_of(table), **options)
+    return JoinScorer(weights, model_of, ModelScorer(model_of(table[:0]), **options))
 
 
 @dataclass(frozen=True)
-class JoinScorer:
-    """Joins the weights to the tokens of the distinct texts, and the scores back to the reviews."""
+class JoinScorer(Scorer):
+    """Joins to each distinct text the weights of its own tokens, and scores it with just those.
+
+    Every Arrow batch gets a small model from `model_of`, which runs under the options of `like`.
+    """
 
     weights: DataFrame
-    bias: Sequence[float] = NO_BIAS
-
-    def score(self, reviews: DataFrame) -> DataFrame:
-        """Add `bert_sentiment_score`."""
-        if reviews.isStreaming:
-            raise VocabularyTooLargeError("A model of this size must score a stream batch by batch")
-        keyed = reviews.select("*", *named(_text_key=fingerprint([model_input()])))
-        texts = keyed.where(has_text()).select("_text_key", *named(text=model_input())).distinct()
-        return (
-            lookup(keyed, self._text_scores(spill(texts)), ["_text_key"])
-            .withColumn("bert_sentiment_score", F.coalesce("_score", F.lit(NEUTRAL_SCORE)))
-            .drop("_text_key", "_score")
-        )
+    model_of: Callable[[pa.Table], SentimentModel]
+    like: ModelScorer
+
+    def score_with_status(self, reviews: DataFrame) -> DataFrame:
+        ship_package(reviews.sparkSession)
+        key = F.unhex(F.sha2(self.like.text, 256))
+        keyed = require_columns(reviews, ["review_body"]).withColumn("_text_key", key)
+        texts = spill(keyed.select("_text_key", self.like.text.alias("text")).dropna().distinct())
+        scored = lookup(keyed, spill(self._outcomes(texts)), ["_text_key"])
+        return self.like.with_results(scored.select(*reviews.columns, "_outcome"))
+
+    def _outcomes(self, texts: DataFrame) -> DataFrame:
+        like, model_of = self.like, self.model_of
+
+        def vocabulary(batch: pa.Array) -> pa.Array:
+            lists = [_distinct_tokens(text, like.max_characters) for text in batch.to_pylist()]
+            return pa.array(lists, pa.list_(pa.string()))
 
-    def _text_scores(self, texts: DataFrame) -> DataFrame:
-        tokens = texts.select("_text_key", *named(token=f"explode_outer({model_tokens('text')})"))
-        logits = {
-            name: f"coalesce(sum({name}), 0) + {double(bias)}"
-            for name, bias in zip(WEIGHT_COLUMNS, self.bias)
-        }
-        odds = {name: f"exp({name} - greatest({', '.join(logits)}))" for name in logits}
-        weighted = " + ".join(f"{stars} * {name}" for stars, name in zip(STARS, odds))
-        return (
-            lookup(tokens, self.weights, ["token"])
+        def sentiment(batch: pa.Array, known: pa.Array) -> pa.Array:
+            rows = known.flatten()
+            codes = rows.field("token").dictionary_encode().indices.to_numpy()
+            distinct = rows.take(np.unique(codes, return_index=True)[1])
+            return like.outcomes(model_of(pa.Table.from_struct_array(distinct)).load(), batch)
+
+        listed = texts.withColumn("tokens", F.arrow_udf(vocabulary, "array<string>")("text"))
+        tokens = spill(listed.select("_text_key", F.explode_outer("tokens").alias("token")))
+        known = (
+            lookup(tokens, self.weights, ["token"], "inner")
             .groupBy("_text_key")
-            .agg(*named(**logits))
-            .select("_text_key", *named(**odds))
-            .select("_text_key", *named(_score=on_scale(f"({weighted}) / ({' + '.join(odds)})")))
+            .agg(F.collect_list(F.struct("token", *WEIGHT_COLUMNS)).alias("known"))
         )
+        outcome = F.arrow_udf(sentiment, OUTCOME)("text", "known").alias("_outcome")
+        return texts.join(known, "_text_key", "left").select("_text_key", outcome)
+
+
+def _distinct_tokens(text: str, piece_size: int) -> list[str]:
+    pieces = [text[at : at + piece_size] for at in range(0, len(text), piece_size)]
+    return [token.decode(TOKEN_ENCODING) for token in tokenize(pieces, None).distinct]

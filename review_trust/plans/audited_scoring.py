@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_trust.operators.sentiment import ModelScorer
+from review_trust.operators.sentiment import Scorer
 from review_trust.sources.stores import TableStore, compacted
 
 SCORE_TABLE = "review_scores"
 FAILURE_TABLE = "failed_texts"
 
 
-def score_and_report_failures(
-    reviews: DataFrame, scorer: ModelScorer, store: TableStore
-) -> DataFrame:
+def score_and_report_failures(reviews: DataFrame, scorer: Scorer, store: TableStore) -> DataFrame:
     """Store each review's score and status, and beside them the failed texts with their errors.
 
     The model runs once, and only the text of failed reviews is written.

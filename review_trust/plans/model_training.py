@@ -24,4 +24,5 @@ def train_and_save(reviews: DataFrame, store: TableStore) -> None:
 def load_trained_scorer(store: TableStore, batch_size: int = DEFAULT_BATCH_SIZE) -> Scorer:
     """A scorer for the stored model, usable wherever the pretrained one is."""
     bias = tuple(store.read(BIAS_TABLE).select(*WEIGHT_COLUMNS).first())
-    return token_weight_scorer(store.read(WEIGHT_TABLE), bias, batch_size)
+    weights = store.read(WEIGHT_TABLE)
+    return token_weight_scorer(weights, bias, max_tokens=None, batch_size=batch_size)

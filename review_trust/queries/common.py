@@ -28,10 +28,11 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_scorer(
-    spark: SparkSession, data_dir: str, batch_size: int = TOKEN_MODEL_BATCH_SIZE
+    spark: SparkSession, data_dir: str, batch_size: int = TOKEN_MODEL_BATCH_SIZE, **options
 ) -> Scorer:
-    """A scorer for the token model in the data folder."""
-    return token_weight_scorer(inputs.token_weights(spark, data_dir), batch_size=batch_size)
+    """A scorer for the token model in the data folder, with `token_weight_scorer`'s options."""
+    weights = inputs.token_weights(spark, data_dir)
+    return token_weight_scorer(weights, batch_size=batch_size, **options)
 
 
 def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:

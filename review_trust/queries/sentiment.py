@@ -6,16 +6,9 @@ from review_trust.models.base import SentimentModel, StrictDecoding
 from review_trust.models.pretrained import TransformersModel
 from review_trust.operators import agreement, coverage
 from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, ModelScorer
-from review_trust.operators.token_scoring import fetch_token_weights
 from review_trust.operators.trust import score_products
 from review_trust.plans.audited_scoring import score_and_report_failures
-from review_trust.queries.common import (
-    TOKEN_MODEL_BATCH_SIZE,
-    load_reviews,
-    load_scored_texts,
-    load_scorer,
-    store_or_new,
-)
+from review_trust.queries.common import load_reviews, load_scored_texts, load_scorer, store_or_new
 from review_trust.sources.inputs import token_weights
 from review_trust.sources.stores import TableStore
 
@@ -52,9 +45,8 @@ def sentiment_fallback_status(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
     """Score with a model that fails on wrongly decoded text, telling scores from fallbacks."""
-    model = fetch_token_weights(token_weights(spark, data_dir))
     reviews = load_reviews(spark, data_dir).select("review_id", "product_id", "review_body")
-    scorer = ModelScorer(StrictDecoding(model))
+    scorer = load_scorer(spark, data_dir, DEFAULT_BATCH_SIZE, wrap=StrictDecoding)
     return score_and_report_failures(reviews, scorer, store_or_new(spark, store)).select(
         "review_id", "product_id", "score_status", "bert_sentiment_score"
     )
@@ -90,8 +82,7 @@ def truncation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_text_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product scores for which the model reads every review to its end."""
-    model = fetch_token_weights(token_weights(spark, data_dir))
-    scorer = ModelScorer(model, TOKEN_MODEL_BATCH_SIZE, whole_text=True)
+    scorer = load_scorer(spark, data_dir, whole_text=True)
     return score_products(scorer.score(load_reviews(spark, data_dir)))
 
 

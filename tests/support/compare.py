@@ -39,7 +39,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of the data folder as a view."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(str(path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 

@@ -34,6 +34,16 @@ class LiteralModel:
         return predict
 
 
+@dataclass
+class FixedAnswer:
+    """Gives every text the same logits."""
+
+    logits: list
+
+    def load(self):
+        return lambda texts: [self.logits] * len(texts)
+
+
 class Unloadable:
     """A model whose weights are missing."""
 

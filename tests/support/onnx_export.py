@@ -1,49 +1,26 @@
-"""Runs the pretrained-model path without the real weights, which are not on this machine.
+"""Exports a token model as a tiny ONNX network, so that tests can run the real ONNX backend."""
 
-The table sentiment_model is exported as an ONNX network with a word-piece tokenizer, and that
-export goes through the same loader, 512-piece truncation, padding and batching as a real one.
-The scores are therefore those of the stand-in, and the result says so in `model_name`.
-"""
-
-from urllib.parse import urlsplit
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from review_trust.models.pretrained import OnnxModel
 from review_trust.models.token_weights import TokenWeights
-from review_trust.operators.token_scoring import fetch_token_weights
-from review_trust.queries import sentiment
-from review_trust.runtime import files
-from review_trust.runtime.scratch import new_folder
-from review_trust.sources.inputs import token_weights
 
-MODEL_NAME = "stand-in: sentiment_model exported to ONNX"
 _SPECIAL_PIECES = ["[PAD]", "[UNK]"]
 _FLOAT, _INT64 = 1, 7
 
 
-def pretrained_model_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every clean review scored through the ONNX backend with the stand-in weights."""
-    folder = new_folder(spark, "model")
-    export(spark, fetch_token_weights(token_weights(spark, sf_dir)), folder)
-    is_mounted = folder.startswith("file:")
-    model = OnnxModel(urlsplit(folder).path) if is_mounted else OnnxModel.distribute(spark, folder)
-    scored = sentiment.pretrained_model_sentiment(spark, sf_dir, model)
-    return scored.withColumn("model_name", F.lit(MODEL_NAME))
-
-
-def export(spark: SparkSession, model: TokenWeights, folder: str) -> None:
+def export(model: TokenWeights, folder: Path) -> None:
     """Write `tokenizer.json` and `model.onnx`."""
     pieces = {piece: number for number, piece in enumerate([*_SPECIAL_PIECES, *model.vocabulary])}
     tokenizer = Tokenizer(models.WordPiece(pieces, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     weights = np.vstack([np.zeros((len(_SPECIAL_PIECES), 5)), model.weights])
-    files.write_file(spark, f"{folder}/tokenizer.json", tokenizer.to_str().encode())
-    files.write_file(spark, f"{folder}/model.onnx", _summing_network(weights))
+    folder.mkdir(exist_ok=True)
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "model.onnx").write_bytes(_summing_network(weights))
 
 
 def _summing_network(weights: np.ndarray) -> bytes:

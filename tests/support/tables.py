@@ -102,10 +102,9 @@ def clean_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return usable_reviews(raw_frame(spark, rows))
 
 
-def weight_table() -> pa.Table:
-    rows = [
-        {"token": token, **dict(zip(WEIGHT_COLUMNS, row))} for token, row in TOKEN_WEIGHTS.items()
-    ]
+def weight_table(*more_tokens: str) -> pa.Table:
+    weights = TOKEN_WEIGHTS | dict.fromkeys(more_tokens, TOKEN_WEIGHTS["good"])
+    rows = [{"token": token, **dict(zip(WEIGHT_COLUMNS, row))} for token, row in weights.items()]
     return pa.Table.from_pylist(rows, SCHEMAS["sentiment_model"])
 
 

@@ -86,3 +86,13 @@ def test_the_blend_weight_is_the_best_within_its_range(
     scorer = ModelScorer(LiteralModel(), on_error="raise")
     fit = learning.fit_blend(clean_frame(spark, rows), scorer, date(2015, 1, 1)).first()
     assert (fit.case_count, fit.rating_weight) == (1, pytest.approx(weight))
+
+
+def test_a_rare_and_late_token_is_learnt_however_large_the_corpus(spark, monkeypatch):
+    tallies = learning.token_tallies
+    # Stands for a huge number of other reviews.
+    flood = spark.sql("SELECT 'the', 5, 10000000000000L, 1000000000L")
+    monkeypatch.setattr(learning, "token_tallies", lambda *a, **k: tallies(*a, **k).union(flood))
+    reviews = clean_frame(spark, [review(review_body="?" * 600 + " leaks", star_rating=1)] * 2)
+    tokens = learning.train_text_model(reviews).weights.select("token")
+    assert_rows(tokens, zip(["?", "leaks", "the"]))

@@ -1,7 +1,5 @@
 """Running a model over review text."""
 
-from dataclasses import dataclass
-
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -16,18 +14,19 @@ from review_trust.operators.sentiment import ModelScorer
 from review_trust.operators.token_scoring import JoinScorer, token_weight_scorer
 from review_trust.plans.audited_scoring import FAILURE_TABLE, score_and_report_failures
 from review_trust.plans.publish import publish_all
+from review_trust.queries.sentiment import sentiment_fallback_status, whole_text_trust
 from review_trust.sources.stores import FolderStore
 from tests.support.compare import assert_rows
-from tests.support.models import LiteralModel, Unloadable, token_model, token_scorer
-from tests.support.tables import ODD_BODIES, clean_frame, raw_frame, review, weight_table
-
-
-@dataclass
-class FixedAnswer:
-    logits: list
-
-    def load(self):
-        return lambda texts: [self.logits] * len(texts)
+from tests.support.models import FixedAnswer, LiteralModel, Unloadable, token_model, token_scorer
+from tests.support.tables import (
+    ODD_BODIES,
+    clean_frame,
+    odd_tables,
+    raw_frame,
+    review,
+    weight_table,
+    write_tables,
+)
 
 
 def bodies(spark, texts):
@@ -129,16 +128,36 @@ def test_failed_texts_are_reported_with_their_error(spark, tmp_path):
     assert failure.review_body == "caf\ufffd" and "U+FFFD" in failure.score_error
 
 
-@pytest.mark.parametrize("bound", ["MAX_IN_TASK_VOCABULARY", "MAX_IN_TASK_TOKEN_BYTES"])
-def test_a_model_too_large_for_the_tasks_gives_the_same_scores_by_a_join(spark, monkeypatch, bound):
-    weights, texts, bias = spark.createDataFrame(weight_table()), bodies(
-        spark, ODD_BODIES * 2
-    ), range(5)
-    in_task = token_weight_scorer(weights, bias)
+@pytest.mark.parametrize(
+    ("bound", "options"),
+    [
+        ("MAX_IN_TASK_VOCABULARY", {"bias": range(5)}),
+        ("MAX_IN_TASK_TOKEN_BYTES", {"wrap": StrictDecoding, "batch_size": 2}),
+        ("MAX_IN_TASK_TOKEN_BYTES", {"whole_text": True, "max_characters": 600}),
+    ],
+)
+def test_a_model_too_large_for_tasks_gives_the_same_by_a_join(spark, monkeypatch, bound, options):
+    weights, texts = spark.createDataFrame(weight_table()), bodies(spark, ODD_BODIES * 2)
+    in_task = token_weight_scorer(weights, **options)
     monkeypatch.setattr(token_scoring, bound, 3)
-    by_join = token_weight_scorer(weights, bias)
+    by_join = token_weight_scorer(weights, **options)
     assert isinstance(in_task, ModelScorer) and isinstance(by_join, JoinScorer)
-    assert_rows(by_join.score(texts), in_task.score(texts))
+    assert_rows(by_join.score_with_status(texts), in_task.score_with_status(texts))
+
+
+@pytest.mark.parametrize("query", [sentiment_fallback_status, whole_text_trust])
+def test_one_very_long_token_in_the_model_changes_no_result(spark, odd_dir, tmp_path, query):
+    folder = write_tables(tmp_path, odd_tables() | {"sentiment_model": weight_table("q" * 600)})
+    assert_rows(query(spark, folder), query(spark, odd_dir))
+
+
+def test_a_verdict_after_the_token_limit_counts_in_a_whole_text(spark):
+    texts = bodies(spark, ["?" * 600 + " bad" * 50])
+    weights = spark.createDataFrame(weight_table())
+    limited = ModelScorer(StrictDecoding(token_model()), whole_text=True)
+    assert token_weight_scorer(weights).score(texts).first()[1] == 3
+    assert token_weight_scorer(weights, whole_text=True).score(texts).first()[1] == pytest.approx(1)
+    assert limited.score(texts).first()[1] == pytest.approx((450 * 3 + 350 * 1) / 800)
 
 
 def test_scoring_again_replaces_the_score(spark):
