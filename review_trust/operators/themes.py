@@ -6,16 +6,15 @@
 3. A cue that mostly turns up in complaints led by one other cue joins that cue's theme.
 """
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from review_trust.functions.columns import double, named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights, comparable
 from review_trust.functions.text import distinct_terms
 from review_trust.operators.complaints import IS_COMPLAINT, category_terms, term_counts
+from review_trust.operators.components import connected_components
+from review_trust.operators.ordering import top_rows
+from review_trust.operators.skew import lookup
 from review_trust.runtime.scratch import spill
 
 NO_THEME = "(none)"
@@ -29,8 +28,8 @@ _MIN_GAIN = 4
 _MERGE_SHARE = 0.5
 
 
-def cue_terms(reviews: DataFrame, count: int) -> list[str]:
-    """The `count` best cue terms, best first."""
+def cue_terms(reviews: DataFrame) -> DataFrame:
+    """Every cue `term`, with a `rank` that sorts the best first."""
     elsewhere = term_counts(reviews.where(f"NOT ({IS_COMPLAINT})"))
     other_reviews = elsewhere.where("term IS NULL").selectExpr("coalesce(max(count), 0)").scalar()
     # Leaving each complaint out of its own evidence keeps rare terms from looking telling by luck.
@@ -38,7 +37,7 @@ def cue_terms(reviews: DataFrame, count: int) -> list[str]:
         ((complaint_count - 1) * (term_count / expected) + {_PRIOR_COMPLAINTS})
         / (term_count - 1 + {_PRIOR_COMPLAINTS})
     )"""
-    cues = (
+    return (
         category_terms(reviews)
         .where(f"term_count >= {_MIN_COMPLAINTS}")
         .groupBy("term", "term_count", "all_count")
@@ -46,27 +45,22 @@ def cue_terms(reviews: DataFrame, count: int) -> list[str]:
         .join(elsewhere, "term", "left")
         .withColumn("other_reviews", other_reviews)
         .where(f"term_count / all_count >= {_MIN_LIFT} * coalesce(count / other_reviews, 0)")
-        .orderBy(F.desc("gain"), F.desc("term_count"), "term")
-        .limit(count)
+        .select("term", *named(rank="struct(-gain AS gain, -term_count AS uses, term)"))
     )
-    return [row.term for row in cues.collect()]
 
 
 def complaint_themes(
-    reviews: DataFrame, cue_count: int = 200, weights: Weights = STANDARD_WEIGHTS
+    reviews: DataFrame, label_terms: int = 20, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:
     """Per category and theme, its complaints and how far their stars pull trust down.
 
     Every complaint counts under exactly one theme, `NO_THEME` if it holds no cue. `trust_drag`
-    is what the rating part of the category's score would gain without those complaints.
+    is what the rating part of the category's score would gain without those complaints. A theme
+    can have any number of cues; `topic_terms` labels it with the best `label_terms` of them.
     """
-    cues = cue_terms(reviews, cue_count)
-    held = F.array_intersect(F.split(F.lit(" ".join(cues)), " "), F.expr(distinct_terms()))
-    complaints = spill(
-        reviews.where(IS_COMPLAINT).select("product_category", "star_rating", held.alias("cues"))
-    ).select("*", *named(lead="get(cues, 0)"))
-    # One row per cue, so the broadcast is bounded by `cue_count`.
-    themes = F.broadcast(reviews.sparkSession.createDataFrame(_group_cues(cues, complaints)))
+    cues = spill(cue_terms(reviews))
+    complaints = _with_cues(reviews.where(IS_COMPLAINT), cues)
+    themes = _group_cues(cues, complaints, label_terms)
     categories = reviews.groupBy("product_category").agg(
         *named(all_reviews="count(*)", all_stars="sum(star_rating)")
     )
@@ -74,7 +68,7 @@ def complaint_themes(
     relief = f"{rating_without} - all_stars / all_reviews"
     category = "PARTITION BY product_category"
     return (
-        complaints.join(themes, "lead", "left")
+        lookup(complaints, themes, ["lead"])
         .groupBy("product_category", *named(topic=f"coalesce(topic, '{NO_THEME}')"), "topic_terms")
         .agg(*named(complaint_count="count(*)", stars="sum(star_rating)"))
         .join(categories, "product_category")
@@ -91,26 +85,42 @@ def complaint_themes(
     )
 
 
-def _group_cues(cues: list[str], complaints: DataFrame) -> pa.Table:
-    """Per cue, as `lead`, the `topic` that it belongs to and all the terms of that topic."""
-    companions = (
+def _with_cues(complaints: DataFrame, cues: DataFrame) -> DataFrame:
+    """Each complaint's category and stars, its `cues` from the best on, and that one as `lead`."""
+    labels = ["product_category", "star_rating"]
+    # Once stored, a complaint's number stays the same however often a later task is retried.
+    numbered = complaints.select(
+        *labels, *named(number="monotonically_increasing_id()", terms=distinct_terms())
+    )
+    terms = spill(numbered.select(*labels, "number", *named(term="explode_outer(terms)")))
+    held = (
+        lookup(terms, cues, ["term"])
+        .groupBy("number", *labels)
+        .agg(*named(cues="sort_array(collect_list(rank)).term"))
+    )
+    return spill(held.select(*labels, "cues", *named(lead="get(cues, 0)")))
+
+
+def _group_cues(cues: DataFrame, complaints: DataFrame, label_terms: int) -> DataFrame:
+    """Per cue, as `lead`, the `topic` that it belongs to and that topic's best terms."""
+    links = (
         complaints.selectExpr("lead", "explode(cues) AS cue")
         .groupBy("cue", "lead")
         .count()
         .groupBy("cue")
         .agg(*named(uses="sum(count)", best="max(struct(count, lead)) FILTER (WHERE lead <> cue)"))
         .where(f"best.count >= {double(_MERGE_SHARE)} * uses")
-        .select("cue", "best.lead")
+        .select(*named(node="greatest(cue, best.lead)", root="least(cue, best.lead)"))
+    )
+    roots = connected_components(links).withColumnRenamed("node", "term")
+    members = spill(
+        cues.join(roots, "term", "left").select("rank", *named(theme="coalesce(root, term)"))
+    )
+    best = "sort_array(collect_list(rank)).term"
+    labels = (
+        top_rows(members, label_terms, "rank", within=["theme"])
+        .groupBy("theme")
+        .agg(*named(topic="min(rank).term", topic_terms=f"array_join({best}, ', ')"))
     )
-    joins = dict(companions.collect())
-    topic_of: dict[str, str] = {}
-    members = defaultdict(list)
-    for cue in cues:
-        topic_of[cue] = topic_of[joins[cue]] if cue in joins else cue
-        members[topic_of[cue]].append(cue)
-    columns = {
-        "lead": cues,
-        "topic": [topic_of[cue] for cue in cues],
-        "topic_terms": [", ".join(members[topic_of[cue]]) for cue in cues],
-    }
-    return pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
+    labelled = lookup(members, labels, ["theme"])
+    return labelled.select(*named(lead="rank.term"), "topic", "topic_terms")

@@ -1,5 +1,6 @@
 """Complaint themes are found where they were planted. The reviews are made up for the test."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -57,3 +58,11 @@ def test_every_complaint_counts_exactly_once(spark, request, data):
         counted[row.product_category] += row.complaint_count
     complaints = load_reviews(spark, folder).where(IS_COMPLAINT)
     assert_rows(counted.items(), complaints.groupBy("product_category").count())
+
+
+def test_there_is_no_limit_on_the_number_of_themes(spark):
+    defects = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)][:300]
+    rows = [review(review_body="fine")] * 10
+    rows += [review(product_category=word, star_rating=1, review_body=word) for word in defects] * 3
+    themes = complaint_themes(clean_frame(spark, rows)).select("product_category", "topic")
+    assert_rows(themes, zip(defects, defects))
