@@ -33,6 +33,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         'ARRAY<STRUCT<{LINE_SCHEMA}, line_hash VARIANT>>',
         {_STRICT_JSON}
     )"""
+    # A nested object with a repeated name is no variant, and the parser then keeps a field's
+    # earlier value. Read as plain text, every value parses, which tells what the last one was.
+    as_text = f"""IF(
+        locate('{{', line_text, 2) > 0,
+        from_json(line_text, '{LINE_SCHEMA.replace("VARIANT", "STRING")}'),
+        NULL
+    )"""
     is_object = """size(parsed) = 2 AND get(parsed, 0) IS NOT NULL
         AND try_cast(get(parsed, 1).line_hash AS BIGINT) = xxhash64(line_text)"""
     day = f"(millis - pmod(millis, {_MILLISECONDS_PER_DAY})) DIV {_MILLISECONDS_PER_DAY}"
@@ -44,16 +51,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         WHEN star_rating IS NULL THEN 'bad_rating'
         WHEN review_date IS NULL THEN 'bad_date'
     END"""
+    # Decimals are cut as text, since 4.99999999999999999999 would become 5 as a double.
+    whole_part = f"substring_index({_field('rating', 'DECIMAL', read_as='STRING')}, '.', 1)"
     deciding = f"""struct(
         {is_object} AS is_object,
         {_field("asin", "STRING")} AS product_id,
-        {_field("rating", "DOUBLE", "BIGINT", "DECIMAL")} AS rating,
+        coalesce(double({whole_part}), {_field("rating", "DOUBLE", "BIGINT")}) AS rating,
         {_field("timestamp", "BIGINT")} AS millis
     )"""
     verified = _field("verified_purchase", "BOOLEAN")
     return (
         # Filters are not pushed through a generator, so these two steps run once per line.
-        lines.select("line_text", *named(parsed=f"explode(array({parsed}))"))
+        lines.selectExpr("line_text", f"inline(array(({parsed} AS parsed, {as_text} AS texts)))")
         .selectExpr("*", f"inline(array({deciding}))")
         .select(
             "line_text",
@@ -78,9 +87,11 @@ def json_reviews(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("reason IS NULL").drop("line_text", "reason")
 
 
-def _field(name: str, *types: str) -> str:
-    """A field as the first of `types`, provided that its JSON value has one of them."""
+def _field(name: str, *types: str, read_as: str | None = None) -> str:
+    """A field as `read_as` or the first of `types`, provided that its value has one of `types`."""
     value = f"get(parsed, 0).{name}"
     allowed = ", ".join(f"'{kind}'" for kind in types)
     kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"IF({kind} IN ({allowed}), CAST({value} AS {types[0]}), NULL)"
+    is_stale = f"left(texts.{name}, 1) IN ('{{', '[') AND texts.{name} <> string({value})"
+    usable = f"{kind} IN ({allowed}) AND ({is_stale}) IS NOT TRUE"
+    return f"IF({usable}, CAST({value} AS {read_as or types[0]}), NULL)"

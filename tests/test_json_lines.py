@@ -48,6 +48,12 @@ CASES = [
     (with_field('"asin": null'), "reason", "no_product"),
     (with_field('"rating": "5"'), "reason", "bad_rating"),
     (with_field('"rating": 2.9'), "star_rating", 2),
+    (with_field('"rating": 4.99999999999999999999'), "star_rating", 4),
+    (with_field('"rating": 0.00000000000000000009'), "star_rating", 1),
+    (with_field('"rating": {"a": 1, "a": 2}'), "reason", "bad_rating"),
+    (with_field('"text": "a", "text": {"a": 1, "a": 2}'), "review_body", None),
+    (with_field('"text": {"a": 1, "a": 2}, "text": "a"'), "review_body", "a"),
+    (with_field('"text": "{braces} are text"'), "review_body", "{braces} are text"),
     (with_field('"rating": -3'), "star_rating", 1),
     (with_field('"rating": 1e400'), "star_rating", 5),
     (with_field('"timestamp": 1.0'), "reason", "bad_date"),
