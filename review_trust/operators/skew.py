@@ -1,5 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_trust.functions.columns import named
 from review_trust.runtime.scratch import checkpoint
 
 # A key is hot once a sample suggests that it has rows for two salts.
@@ -18,6 +19,10 @@ MAX_SALTS = 10_000
 # joined without salt.
 MAX_HOT_KEYS = 10_000
 
+_INEXACT_TYPES = r"\b(float|double|map|variant)\b"
+# Working columns, under names that no table of a caller can be expected to have.
+_KEY_HASH, _SALTS, _SALT = (f"_{stem}_{uuid.uuid4().hex[:8]}" for stem in ("hash", "salts", "salt"))
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -35,10 +40,10 @@ class HotKeys:
         if facts.rdd.getNumPartitions() <= 1:
             # What fits in one partition cannot overload a task.
             return cls(tuple(keys), None)
-        sizes = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*_hashed(keys)).count()
+        sizes = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(_hashed(keys)).count()
         salts = f"least(count DIV {int(ROWS_PER_SALT * SAMPLE_FRACTION)}, {MAX_SALTS})"
         hot = sizes.where(f"{salts} > 1").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        found = [row.asDict() for row in hot.select("_key_hash", *named(_salts=salts)).collect()]
+        found = [row.asDict() for row in hot.selectExpr(_KEY_HASH, f"{salts} {_SALTS}").collect()]
         table = facts.sparkSession.createDataFrame(pa.Table.from_pylist(found)) if found else None
         return cls(tuple(keys), table)
 
@@ -47,28 +52,32 @@ class HotKeys:
         """Take key sizes from a table with one row per key, whose column `count` holds them."""
         salts = f"int(least({count} DIV {ROWS_PER_SALT}, {MAX_SALTS}))"
         hot = counts.where(f"{count} >= {2 * ROWS_PER_SALT}").orderBy(F.desc(count))
-        table = checkpoint(hot.limit(MAX_HOT_KEYS).select(*_hashed(keys), *named(_salts=salts)))
-        return cls(tuple(keys), None if table.isEmpty() else table)
+        if not hot.select(count).take(1):
+            return cls(tuple(keys), None)
+        listed = hot.limit(MAX_HOT_KEYS).select(_hashed(keys), F.expr(salts).alias(_SALTS))
+        return cls(tuple(keys), checkpoint(listed))
 
     @property
     def join_columns(self) -> list[str]:
         """The columns by which salted rows are partitioned and joined."""
-        return list(self.keys) if self.salt_counts is None else [*self.keys, "_salt"]
+        return list(self.keys) if self.salt_counts is None else [*self.keys, _SALT]
 
     def salt(self, facts: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its salts.
 
         The salt depends on a row's content and partition, not its position, so exact copies
         spread out too and a retried task deals the same way again. Floating-point columns are
-        left out, because a recomputed sum can differ in its last digit.
+        left out, because a recomputed sum can differ in its last digit, and so are the types
+        that Spark cannot hash.
         """
-        exact = [f"`{name}`" for name, kind in facts.dtypes if kind not in ("float", "double")]
-        salt = f"pmod(xxhash64({', '.join(['spark_partition_id()', *exact])}), _salts)"
-        return self._with_salt(facts, f"IF(_salts IS NULL, 0, {salt})")
+        exact = (name for name, kind in facts.dtypes if not re.search(_INEXACT_TYPES, kind))
+        content = ["spark_partition_id()", *(f"`{name.replace('`', '``')}`" for name in exact)]
+        salt = f"pmod(xxhash64({', '.join(content)}), {_SALTS})"
+        return self._with_salt(facts, f"IF({_SALTS} IS NULL, 0, {salt})")
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once per salt."""
-        return self._with_salt(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return self._with_salt(dimension, f"explode(sequence(0, coalesce({_SALTS}, 1) - 1))")
 
     def lookup(
         self, facts: DataFrame, dimension: DataFrame, how: str = "left", match_nulls: bool = False
@@ -76,18 +85,18 @@ class HotKeys:
         """Join `facts` to a `dimension` that has one row per key."""
         facts, dimension, on = self.salt(facts), self.replicate(dimension), self.join_columns
         if not match_nulls:
-            return facts.join(dimension, on, how).drop("_salt")
+            return facts.join(dimension, on, how).drop(_SALT)
         twins = {name: f"_twin_{name}" for name in on}
         condition = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
         joined = facts.join(dimension.withColumnsRenamed(twins), condition, how)
-        return joined.drop("_salt", *twins.values())
+        return joined.drop(_SALT, *twins.values())
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         if self.salt_counts is None:
             return rows
-        keyed = rows.select("*", *_hashed(self.keys))
-        marked = keyed.join(F.broadcast(self.salt_counts), "_key_hash", "left")
-        return marked.select(*rows.columns, *named(_salt=salt))
+        keyed = rows.select("*", _hashed(self.keys))
+        marked = keyed.join(F.broadcast(self.salt_counts), _KEY_HASH, "left")
+        return marked.withColumn(_SALT, F.expr(salt)).drop(_KEY_HASH, _SALTS)
 
 
 def lookup(
@@ -104,5 +113,5 @@ def lookup(
     return HotKeys.find(facts, keys).lookup(facts, dimension, how, match_nulls)
 
 
-def _hashed(keys: Sequence[str]) -> list[Column]:
-    return named(_key_hash=f"xxhash64({', '.join(keys)})")
+def _hashed(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias(_KEY_HASH)

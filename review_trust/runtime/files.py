@@ -1,5 +1,8 @@
 """Marker files and listings on any file system that the session can reach."""
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,6 +12,16 @@ def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
+def plain_path(uri: str) -> str:
+    """A URI, as Spark lists files, in the form that Hadoop and this module take."""
+    return unquote(uri)
+
+
+def literal_path(uri: str) -> str:
+    """A URI in the form that Spark's readers take without seeing a glob pattern in it."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", plain_path(uri))
+
+
 def file_system(spark: SparkSession, path: str) -> JavaObject:
     """The Hadoop file system that holds `path`."""
     return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,6 +32,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system(spark, path).exists(hadoop_path(spark, path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at `path`."""
+    return file_system(spark, path).isDirectory(hadoop_path(spark, path))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    return file_system(spark, path).getContentSummary(hadoop_path(spark, path)).getLength()
+
+
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether a file that is not empty is at `path`."""
     system, location = file_system(spark, path), hadoop_path(spark, path)

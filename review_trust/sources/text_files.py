@@ -1,90 +1,160 @@
 """Text files with a header line. Files are named by URI, as Spark lists them.
 
-As everywhere in Spark, files whose names start with `_` or `.` are not seen.
+Spark's readers pass over names that start with `_` or `.`, and fail on those with a colon. Such
+files are listed here so that they can be reported. Delivered under their `landing_name`, they
+are read like any other and get their own name back.
 """
 
+import logging
 import re
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote, urlsplit
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from review_trust.functions.columns import named
+from review_trust.runtime import files, task_files
+from review_trust.runtime.scratch import spill
 from review_trust.runtime.shipping import ship_package
 
+ESCAPE_PREFIX = "escaped~"
+SPLIT_BYTES = 64 << 20
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files in a folder, or in the folders that match a glob pattern."""
-    return sorted(spark.read.format("binaryFile").load(folder).inputFiles())
+_log = logging.getLogger(__name__)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers cannot take a file with this name, or at this URI."""
+    name = name.rpartition("/")[2]
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name
+
+
+def landing_name(name: str) -> str:
+    """The name under which to deliver a file, so that it is read and known by `name`."""
+    if not is_hidden(name) and not name.startswith(ESCAPE_PREFIX):
+        return name
+    return ESCAPE_PREFIX + re.sub(r"[%:]|_\Z", lambda found: f"%{ord(found[0]):02X}", name)
+
+
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The URI and size of each file in a folder, or in the folders that match a glob pattern."""
+    system = files.file_system(spark, folder)
+    if not (matches := system.globStatus(files.hadoop_path(spark, folder))):
+        raise FileNotFoundError(f"There is nothing at {folder}")
+    entries = (entry for match in matches for entry in system.listStatus(match.getPath()))
+    found = (entry for entry in entries if entry.isFile())
+    return dict(sorted((file.getPath().toUri().toString(), file.getLen()) for file in found))
 
 
 def file_table(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """One row per file, with its `uri` and plain `file_name`."""
     listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listed.select("uri", *named(file_name=_decoded("substring_index(uri, '/', -1)")))
+    return listed.select("uri", *named(file_name=_plain_name("substring_index(uri, '/', -1)")))
 
 
-def read_lines(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, uris: Sequence[str], any_line_end: bool = False) -> DataFrame:
     """Every `line` with its file's `uri` and `file_name`, and whether it `is_header`.
 
-    Only a line feed ends a line. Large files are read in splits, and the text stays in the JVM.
+    Only a line feed ends a line, or with `any_line_end` also CR and CRLF. Large files are read in
+    splits. The text stays in the JVM, and a plan that ignores `is_header` runs no Python at all.
     """
     ship_package(spark)
-    # The reader would take these characters in a name for a glob pattern.
-    paths = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", unquote(uri)) for uri in uris]
     opening_split = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0)")
     is_first = F.arrow_udf(_first_of_each_run, BooleanType()).asNondeterministic()
     return (
         spark.read.schema("line string")
-        .text(paths, lineSep="\n")
+        .text(list(map(files.literal_path, uris)), lineSep=None if any_line_end else "\n")
         .select(
             "line",
-            *named(uri="_metadata.file_path", file_name=_decoded("_metadata.file_name")),
+            *named(uri="_metadata.file_path", file_name=_plain_name("_metadata.file_name")),
             is_first(opening_split).alias("is_header"),
         )
     )
 
 
-def files_with_header(spark: SparkSession, uris: Sequence[str], header: str) -> list[str]:
+def files_with_header(
+    spark: SparkSession, uris: Sequence[str], header: str, any_line_end: bool = False
+) -> list[str]:
     """Those of the files whose first line is exactly `header`.
 
-    Executors read just the first bytes of each file. Files that Python cannot reach there are
-    scanned with Spark's own reader instead.
+    With `any_line_end`, a byte-order mark may precede it. Executors read just the first bytes of
+    each file. Files that Python cannot reach there are scanned with Spark's own reader instead.
     """
 
     def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = [_starts_with(uri, header) for uri in batch["uri"].to_pylist()]
+            fits = [_starts_with(uri, header, any_line_end) for uri in batch["uri"].to_pylist()]
             yield batch.append_column("fits", pa.array(fits, pa.bool_()))
 
     ship_package(spark)
     listed = file_table(spark, uris).select("uri")
     fits = dict(listed.mapInArrow(peek, "uri string, fits boolean").collect())
     if unreachable := [uri for uri in uris if fits[uri] is None]:
-        fits |= _scan_for_header(spark, unreachable, header)
+        _log.warning("PyArrow cannot open %d files; Spark scans them in full", len(unreachable))
+        fits |= _scan_for_header(spark, unreachable, header, any_line_end)
     return [uri for uri in uris if fits[uri]]
 
 
-def _starts_with(uri: str, header: str) -> bool | None:
-    """Whether a file opens with the header line; None if it cannot be opened from Python."""
+def count_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """Rows of `file_name` and `count` that add up to the lines after each file's first.
+
+    Executors count line feeds in the raw bytes, split by split, so a file's name and content do
+    not matter. Files that Python cannot reach there go through Spark's own reader instead.
+    """
+
+    def line_feeds(*splits: pa.Array) -> pa.Array:
+        counts = map(_line_feeds, *(column.to_pylist() for column in splits))
+        return pa.array(list(counts), pa.int64())
+
+    ship_package(spark)
+    # A line feed in a file's last byte starts no further line.
+    splits = [
+        {"uri": uri, "start": start, "length": min(SPLIT_BYTES, size - 1 - start)}
+        for uri, size in sizes.items()
+        for start in range(0, size - 1, SPLIT_BYTES)
+    ]
+    schema = pa.schema({"uri": pa.string(), "start": pa.int64(), "length": pa.int64()})
+    listed = spark.createDataFrame(pa.Table.from_pylist(splits, schema))
+    counts = spill(listed.select("uri", F.arrow_udf(line_feeds, "long")(*listed).alias("count")))
+    unreachable = {row.uri for row in counts.where("count IS NULL").collect()}
+    scanned = read_lines(spark, sorted(unreachable)).where("NOT is_header")
+    counted = counts.where(~F.col("uri").isin(unreachable))
+    names = named(file_name=_plain_name("substring_index(uri, '/', -1)"))
+    return counted.select(*names, "count").union(scanned.groupBy("file_name").count())
+
+
+def _line_feeds(uri: str, start: int, length: int) -> int | None:
+    content = _read(uri, start, length)
+    return None if content is None else content.count(b"\n")
+
+
+def _starts_with(uri: str, header: str, any_line_end: bool = False) -> bool | None:
     expected = header.encode()
-    address = re.sub(r"\As3[an]:", "s3:", quote(uri, safe="%/:@"))
+    if (start := _read(uri, 0, len(BOM_UTF8 + expected) + 1)) is None:
+        return None
+    if any_line_end:
+        start = start.removeprefix(BOM_UTF8).replace(b"\r", b"\n")
+    return start.partition(b"\n")[0] == expected
+
+
+def _read(uri: str, start: int, length: int) -> bytes | None:
+    """Part of a file; None if it cannot be opened from Python."""
     try:
-        system, path = pyarrow.fs.FileSystem.from_uri(address)
-        with system.open_input_stream(path) as stream:
-            start = stream.read(len(expected) + 1)
+        with task_files.open_file(files.plain_path(uri)) as stream:
+            return stream.read_at(length, start)
     except (OSError, pa.ArrowException):
         return None
-    return start.partition(b"\n")[0] == expected
 
 
-def _scan_for_header(spark: SparkSession, uris: Sequence[str], header: str) -> dict[str, bool]:
-    lines = read_lines(spark, uris)
+def _scan_for_header(
+    spark: SparkSession, uris: Sequence[str], header: str, any_line_end: bool = False
+) -> dict[str, bool]:
+    lines = read_lines(spark, uris, any_line_end)
     matches = lines.where(lines.is_header & (lines.line == header)).select("uri")
     fitting = {urlsplit(row.uri) for row in matches.collect()}
     return {uri: urlsplit(uri) in fitting for uri in uris}
@@ -99,6 +169,13 @@ def _first_of_each_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array((ids[1:] != ids[:-1]) & (ids[1:] != 0))
 
 
+def _plain_name(last_part_of_uri: str) -> str:
+    """Undo the encoding of a URI, and then that of `landing_name`."""
+    name = _decoded(last_part_of_uri)
+    restored = _decoded(f"substring({name}, {len(ESCAPE_PREFIX) + 1})")
+    return f"IF(startswith({last_part_of_uri}, '{ESCAPE_PREFIX}'), {restored}, {name})"
+
+
 def _decoded(name: str) -> str:
-    """Undo the percent-encoding of a URI, in which a plus sign stands for itself."""
+    """Undo a percent-encoding in which a plus sign stands for itself."""
     return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"

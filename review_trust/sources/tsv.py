@@ -7,8 +7,9 @@ doubled quotes, and drop lines of control characters.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from review_trust.functions.columns import named
 from review_trust.runtime.scratch import spill
 from review_trust.schema import REVIEW_COLUMNS
-from review_trust.sources.text_files import file_table, files_with_header, list_files, read_lines
+from review_trust.sources.text_files import (
+    count_lines,
+    file_table,
+    files_with_header,
+    is_hidden,
+    list_files,
+    read_lines,
+)
 
 SUFFIX = ".tsv"
 HEADER = "\t".join(REVIEW_COLUMNS)
@@ -37,31 +45,54 @@ _IS_BLANK = r"(ascii(line) <= ascii(' ') AND line RLIKE r'\A[ \t]*\z')"
 _log = logging.getLogger(__name__)
 
 
-def accepted_files(spark: SparkSession, uris: Sequence[str]) -> list[str]:
-    """The `*.tsv` files with the expected header. Those with another one are logged."""
-    candidates = [uri for uri in uris if uri.endswith(SUFFIX)]
-    accepted = files_with_header(spark, candidates, HEADER)
+def accepted_files(
+    spark: SparkSession, uris: Iterable[str], any_line_end: bool = False
+) -> list[str]:
+    """The `*.tsv` files with the expected header. All other `*.tsv` files are logged.
+
+    With `any_line_end`, CR and CRLF end a line too, and a byte-order mark is not text.
+    """
+    candidates = readable_files(uris)
+    accepted = files_with_header(spark, candidates, HEADER, any_line_end)
     for uri in sorted(set(candidates) - set(accepted)):
         _log.warning("Refused %s: its header is not the expected 15 columns", unquote(uri))
     return accepted
 
 
-def read_review_folder(spark: SparkSession, folder: str, quoting: bool = True) -> DataFrame:
+def readable_files(uris: Iterable[str]) -> list[str]:
+    """The `*.tsv` files whose names Spark's readers take. The others are logged."""
+    candidates = [uri for uri in uris if uri.endswith(SUFFIX)]
+    for uri in filter(is_hidden, candidates):
+        _log.warning("Refused %s: Spark hides this name; see `landing_name`", unquote(uri))
+    return [uri for uri in candidates if not is_hidden(uri)]
+
+
+def read_review_folder(
+    spark: SparkSession, folder: str, quoting: bool = True, any_line_end: bool = False
+) -> DataFrame:
     """Load the `*.tsv` files of a folder, refusing and logging those with another header."""
-    return read_review_files(spark, accepted_files(spark, list_files(spark, folder)), quoting)
+    uris = accepted_files(spark, list_files(spark, folder), any_line_end)
+    return read_review_files(spark, uris, quoting, any_line_end)
 
 
-def read_review_files(spark: SparkSession, uris: Sequence[str], quoting: bool = True) -> DataFrame:
+def read_review_files(
+    spark: SparkSession,
+    uris: Sequence[str],
+    quoting: bool = True,
+    any_line_end: bool = False,
+    with_headers: bool = False,
+) -> DataFrame:
     """Load accepted files as `file_name` and 15 text columns.
 
     Blank lines are skipped, empty and missing fields are null, and surplus fields are dropped.
-    Without `quoting`, every double quote is plain text.
+    Without `quoting`, every double quote is plain text. `with_headers` gives each file's header
+    as one more row, which keeps the whole scan in the JVM.
     """
     fields = _FIELDS if quoting else _PLAIN_FIELDS
     columns = {name: f"nullif(get(fields, {at}), '')" for at, name in enumerate(REVIEW_COLUMNS)}
     return (
-        read_lines(spark, uris)
-        .where(f"NOT is_header AND NOT {_IS_BLANK}")
+        read_lines(spark, uris, any_line_end)
+        .where(f"NOT {_IS_BLANK}" if with_headers else f"NOT is_header AND NOT {_IS_BLANK}")
         # Filters are not pushed through a generator, so each line is split only once.
         .select("file_name", *named(fields=f"explode(array({fields}))"))
         .select("file_name", *named(**columns))
@@ -77,24 +108,32 @@ class FolderAudit:
 
 
 def audit_folder(spark: SparkSession, folder: str) -> FolderAudit:
-    """Classify every file of a folder and every line of the accepted ones, in one scan."""
-    uris = list_files(spark, folder)
-    accepted = accepted_files(spark, uris)
-    unread = sorted(set(uris) - set(accepted))
-    unread_lines = read_lines(spark, unread).where("NOT is_header").select("file_name")
-    lines = spill(_classify(spark, accepted).unionByName(unread_lines, allowMissingColumns=True))
-
-    why_unread = f"IF(endswith(file_name, '{SUFFIX}'), 'bad_header', 'ignored')"
+    """Classify every file of a folder and every line of the accepted ones, in one scan.
+
+    A file's status is `ignored` unless its name ends in `.tsv`, and otherwise `hidden` (from
+    Spark's readers, by its name), `bad_header` or `accepted`.
+    """
+    sizes = list_files(spark, folder)
+    accepted = accepted_files(spark, sizes)
+    unread = {uri: sizes[uri] for uri in sorted(sizes.keys() - accepted)}
+    lines = spill(_classify(spark, accepted))
+    counts = lines.groupBy("file_name", "line_class").count()
+    counts = counts.unionByName(count_lines(spark, unread), allowMissingColumns=True)
+
+    def with_status(uris: Iterable[str], status: str) -> DataFrame:
+        unless_ignored = f"IF(endswith(file_name, '{SUFFIX}'), '{status}', 'ignored')"
+        return file_table(spark, list(uris)).select("file_name", *named(file_status=unless_ignored))
+
     statuses = (
-        file_table(spark, accepted)
-        .selectExpr("file_name", "'accepted' AS file_status")
-        .union(file_table(spark, unread).selectExpr("file_name", why_unread))
+        with_status(accepted, "accepted")
+        .union(with_status(filter(is_hidden, unread), "hidden"))
+        .union(with_status(filterfalse(is_hidden, unread), "bad_header"))
         .distinct()
     )
     class_total = "IF(file_status = 'accepted', sum(IF(line_class = '{}', count, 0)), NULL)"
     per_class = {f"{name}_lines": class_total.format(name) for name in LINE_CLASSES}
     files = (
-        statuses.join(lines.groupBy("file_name", "line_class").count(), "file_name", "left")
+        statuses.join(counts, "file_name", "left")
         .groupBy("file_name", "file_status")
         .agg(*named(line_count="coalesce(sum(count), 0)", **per_class))
     )

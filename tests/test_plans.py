@@ -7,7 +7,7 @@ import pytest
 from review_trust.operators.cleaning import clean_reviews
 from review_trust.queries import available_queries
 from review_trust.sources.inputs import raw_reviews
-from review_trust.sources.tsv import read_review_folder
+from review_trust.sources.tsv import read_review_files, read_review_folder
 from tests.support.tables import tsv_line, write_tsv
 
 
@@ -53,3 +53,9 @@ def test_overall_figures_reach_rows_without_a_cross_join(plan_of, name):
 def test_filters_do_not_make_a_line_be_split_again(spark, tmp_path, plan_of):
     write_tsv(tmp_path / "a.tsv", [tsv_line()])
     assert plan_of(clean_reviews(read_review_folder(spark, str(tmp_path)))).count("split(") == 1
+
+
+def test_files_are_cleaned_without_python_when_their_headers_may_stay(spark, tmp_path, plan_of):
+    write_tsv(tmp_path / "a.tsv", [tsv_line()])
+    raw = read_review_files(spark, [(tmp_path / "a.tsv").as_uri()], with_headers=True)
+    assert "Python" not in plan_of(clean_reviews(raw))

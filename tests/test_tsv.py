@@ -152,3 +152,44 @@ def test_the_audit_classes_and_quarantines_lines(spark, mixed_folder, tmp_path):
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert_rows(tsv.read_review_folder(spark, str(tmp_path)), [])
     assert_rows(tsv.audit_folder(spark, str(tmp_path)).files, [])
+
+
+AWKWARD_NAMES = ["_b.tsv", ".c.tsv", "export 10:30 +5%.tsv"]
+
+
+def test_files_that_spark_would_hide_are_reported(spark, tmp_path, caplog):
+    for name in ["a.tsv", *AWKWARD_NAMES, "old.tsv.gz", "_SUCCESS"]:
+        write_tsv(tmp_path / name, [tsv_line()] * 2)
+    assert tsv.read_review_folder(spark, str(tmp_path)).count() == 2
+    assert all(name in caplog.text for name in AWKWARD_NAMES)
+    statuses = {"a.tsv": "accepted", "old.tsv.gz": "ignored", "_SUCCESS": "ignored"}
+    statuses |= dict.fromkeys(AWKWARD_NAMES, "hidden")
+    expected = [(name, status, 2) for name, status in statuses.items()]
+    audit = tsv.audit_folder(spark, str(tmp_path)).files
+    assert_rows(audit.select("file_name", "file_status", "line_count"), expected)
+
+
+def test_under_their_landing_names_such_files_are_read_and_named_as_they_were(spark, tmp_path):
+    names = ["a.tsv", *AWKWARD_NAMES, f"{text_files.ESCAPE_PREFIX}%41.tsv"]
+    for name in names:
+        write_tsv(tmp_path / text_files.landing_name(name), [tsv_line()])
+    assert_rows(tsv.read_review_folder(spark, str(tmp_path)).select("file_name"), zip(names))
+
+
+def test_lines_are_counted_across_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "SPLIT_BYTES", 3)
+    contents = {"closed": b"h\n\na\nb\n", "open": b"h\n\na\nb", "header": b"h\n", "none": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    counts = text_files.count_lines(spark, text_files.list_files(spark, str(tmp_path)))
+    assert_rows(counts.groupBy("file_name").sum(), [("closed", 3), ("open", 3), ("header", 0)])
+
+
+def test_other_line_ends_and_byte_order_marks_are_accepted_on_request(spark, tmp_path):
+    lines, expected = [tsv_line(), "", "short"], []
+    styles = [("\r\n", "utf-8"), ("\r", "utf-8-sig"), ("\n", "utf-8-sig")]
+    for number, (end, encoding) in enumerate(styles):
+        (tmp_path / f"{number}.tsv").write_bytes(end.join([tsv.HEADER, *lines]).encode(encoding))
+        expected += plain_rows(f"{number}.tsv", lines)
+    assert_rows(tsv.read_review_folder(spark, str(tmp_path)), [])
+    assert_rows(tsv.read_review_folder(spark, str(tmp_path), any_line_end=True), expected)
