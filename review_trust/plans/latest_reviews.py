@@ -4,31 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.functions.columns import fingerprint, named
 from review_trust.runtime.scratch import spill, temporary_spills
-from review_trust.sources.appends import AppendTable, checked_load_id
+from review_trust.schema import VERSION_ORDER
+from review_trust.sources.appends import AppendTable
 from review_trust.sources.stores import compacted
-from review_trust.sources.upserts import DEFAULT_BUCKETS, KeyedTable
-
-# Versions of a review are compared on these columns in turn; null is lowest.
-VERSION_ORDER = (
-    "arrived_at",
-    "total_votes",
-    "helpful_votes",
-    "star_rating",
-    "review_date",
-    "product_id",
-    "review_body",
-)
+from review_trust.sources.upserts import KeyedTable
 
 
 class LatestReviews:
     """The newest version of each review. Loads may come in any order and any number of times.
 
-    A review stays in the partitions of the load that first brought it. New reviews therefore
-    rewrite nothing, and revisions rewrite only the partitions that they fall in.
+    A load writes only its new and revised reviews; nothing that is stored is rewritten for it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = KeyedTable(spark, f"{folder}/reviews", ["review_id"], buckets, ["first_load"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/reviews", ["review_id"])
         self.without_id = AppendTable(spark, f"{folder}/without_id")
 
     def merge(self, load_id: str, standardized: DataFrame) -> None:
@@ -48,38 +37,34 @@ class LatestReviews:
             .select("review_id", "newest.*")
             .select("*", *named(version_key=fingerprint(order)))
         )
-        this_load = f"'{checked_load_id(load_id)}'"
-        stored = self.table.read_for_update()
-        if stored is None:
-            self.table.upsert(newest.select("*", *named(first_load=this_load)))
+        if not self.table.exists():
+            self.table.upsert(newest)
             return
-        known = named(known_at="arrived_at", known_key="version_key", known_load="first_load")
         with temporary_spills(self.table.spark):
+            # Stored on their own, a load's ids measure small enough to be sent to the table.
+            ids = spill(newest.select("review_id"))
+            known = self.table.read(matching=ids).select(
+                "review_id", *named(known_at="arrived_at", known_key="version_key")
+            )
             candidates = spill(
-                newest.join(stored.select("review_id", *known), "review_id", "left")
+                newest.join(known, "review_id", "left")
                 .where("known_key IS NULL OR known_key <> version_key AND known_at <= arrived_at")
-                .select(
-                    *newest.columns,
-                    *named(
-                        first_load=f"coalesce(known_load, {this_load})",
-                        tied="known_at = arrived_at",
-                    ),
-                )
+                .select(*newest.columns, *named(tied="known_at = arrived_at"))
             )
-            winners = _without_lost_ties(candidates, stored, version)
-            self.table.upsert(winners.drop("tied"), is_stored=True)
+            winners = self._without_lost_ties(candidates, version)
+            if not winners.isEmpty():
+                self.table.upsert(winners.drop("tied"))
 
     def read(self) -> DataFrame:
         """One row per review id."""
-        return self.table.read().drop("version_key", "first_load")
-
+        return self.table.read().drop("version_key")
 
-def _without_lost_ties(candidates: DataFrame, stored: DataFrame, version: str) -> DataFrame:
-    """Drop the candidates that arrived together with the stored version but rank below it."""
-    tied = candidates.where("tied").select("review_id", *named(offered=version))
-    if tied.isEmpty():
-        return candidates
-    # Stored on their own, the few ties measure small enough to be broadcast to the table.
-    rivals = spill(tied).join(stored.select("review_id", *named(held=version)), "review_id")
-    losers = spill(rivals.where("offered < held").select("review_id"))
-    return candidates.join(losers, "review_id", "left_anti")
+    def _without_lost_ties(self, candidates: DataFrame, version: str) -> DataFrame:
+        """Drop the candidates that arrived together with the stored version but rank below it."""
+        tied = candidates.where("tied").select("review_id", *named(offered=version))
+        if tied.isEmpty():
+            return candidates
+        stored = self.table.read(matching=spill(tied.select("review_id")))
+        rivals = tied.join(stored.select("review_id", *named(held=version)), "review_id")
+        losers = spill(rivals.where("offered < held").select("review_id"))
+        return candidates.join(losers, "review_id", "left_anti")

@@ -1,68 +1,105 @@
-"""Scores a large set of reviews in saved chunks, so that a stopped run can be continued."""
+"""Scores a large set of reviews in saved units, so that a stopped run can be continued."""
 
 import logging
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from review_trust.functions.columns import named
+from review_trust.operators.cleaning import usable_reviews
 from review_trust.operators.sentiment import Scorer
 from review_trust.runtime import files
-from review_trust.sources.appends import MARK_SUCCESS, AppendTable
+from review_trust.runtime.scratch import temporary_spills
+from review_trust.sources.appends import AppendTable
+from review_trust.sources.commits import CommitLog
 
-# Each task deals its rows over this many chunks, which keeps the number of files in check.
-_CHUNKS_PER_TASK = 4
+UNIT_ROWS = 100_000_000
 
 _log = logging.getLogger(__name__)
 
 
 class ResumableScoring:
-    """The first run freezes the input as chunks; every run scores the chunks not yet saved.
+    """The first run lists the input's files; every run scores the units that are not yet saved.
 
-    Progress is tracked by chunk and not by review id, so repeated rows and rows without an id
-    need no special care, and the input is read only once.
+    A unit is a stretch of at most `unit_rows` input rows, scored straight from their files. No
+    text is copied, and a stop at any point repeats at most one unit. Progress is tracked by
+    position and not by review id, so repeated rows and rows without an id need no special care.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, unit_rows: int = UNIT_ROWS):
+        if unit_rows < 1:
+            raise ValueError("unit_rows must be at least 1")
         self._spark = spark
-        self._worklist = f"{folder}/worklist"
+        self._unit_rows = unit_rows
+        self._manifest = CommitLog(spark, f"{folder}/manifest")
         self._scores = AppendTable(spark, f"{folder}/scores")
 
     def run(
-        self, reviews: DataFrame, scorer: Scorer, chunks: int, max_chunks: int | None = None
+        self,
+        raw_path: str,
+        scorer: Scorer,
+        prepare: Callable[[DataFrame], DataFrame] = usable_reviews,
+        max_units: int | None = None,
     ) -> int:
-        """Score what is left, or only `max_chunks` of it, and return how many chunks remain.
+        """Score what is left, or only `max_units` of it, and return how many units remain.
 
-        `reviews` and `chunks` matter only until the input is frozen.
+        `prepare` turns rows of the Parquet files at `raw_path` into reviews, each row on its own.
+        Files that land after the first run are not part of the work, and a listed file that has
+        changed since fails the run.
         """
-        if chunks < 1 or (max_chunks is not None and max_chunks < 1):
-            raise ValueError("chunks and max_chunks must be at least 1")
-        if not files.exists(self._spark, f"{self._worklist}/_SUCCESS"):
-            self._freeze(reviews, chunks)
-        folders = files.matching(self._spark, f"{self._worklist}/chunk=*")
-        if not folders:
-            self._scores.add("empty", scorer.score(reviews.limit(0)).drop("review_body"))
+        manifest = self._manifest.latest()
+        if not manifest["version"]:
+            manifest = self._manifest.commit(manifest, **self._listed(raw_path))
         saved = set(self._scores.loads())
-        pending = [folder for folder in folders if _chunk_id(folder) not in saved]
-        due = pending[:max_chunks]
-        for folder in due:
-            scored = scorer.score(self._spark.read.parquet(folder))
-            self._scores.add(_chunk_id(folder), scored.drop("review_body"))
-        _log.info("Saved %d chunks; %d remain", len(due), len(pending) - len(due))
+        pending = [unit for unit in range(manifest["units"]) if str(unit) not in saved]
+        due = pending[:max_units]
+        for unit in due:
+            with temporary_spills(self._spark):
+                scored = scorer.score(prepare(self._rows_of(manifest, unit)))
+                self._scores.add(unit, scored.drop("review_body", "review_headline"))
+        _log.info("Saved %d units; %d remain", len(due), len(pending) - len(due))
         return len(pending) - len(due)
 
     def read(self) -> DataFrame:
-        """The reviews of the completely saved chunks, with their score in place of their text."""
+        """The reviews of the completely saved units, with their score in place of their text."""
         return self._scores.read()
 
-    def _freeze(self, reviews: DataFrame, chunks: int) -> None:
-        deal = f"pmod(xxhash64(review_body), {_CHUNKS_PER_TASK})"
-        chunk = f"(spark_partition_id() * {_CHUNKS_PER_TASK} + {deal}) % {chunks:d}"
-        (
-            reviews.select("*", *named(chunk=chunk))
-            .write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
-            .parquet(self._worklist, mode="overwrite", partitionBy="chunk")
-        )
+    def _listed(self, raw_path: str) -> dict:
+        """The input's files with their row counts, which Parquet tells without reading any text."""
+        raw = self._spark.read.parquet(raw_path)
+        counts = sorted(raw.groupBy("_metadata.file_path", "_metadata.file_size").count().collect())
+        total = sum(rows for _, _, rows in counts)
+        # Even a small input is saved halfway.
+        units = max(2, math.ceil(total / self._unit_rows))
+        schema = raw.schema.jsonValue()
+        return {"path": raw_path, "schema": schema, "files": counts, "rows": total, "units": units}
 
+    def _rows_of(self, manifest: dict, unit: int) -> DataFrame:
+        start, end = (manifest["rows"] * at // manifest["units"] for at in (unit, unit + 1))
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
+        if files.is_folder(self._spark, manifest["path"]):
+            reader = reader.option("basePath", manifest["path"])
+        whole, partial = [], []
+        for uri, low, high, rows in self._overlaps(manifest["files"], start, end):
+            if high - low == rows:
+                whole.append(files.literal_path(uri))
+            else:
+                within = F.col("_metadata.row_index").between(low, high - 1)
+                partial.append(reader.parquet(files.literal_path(uri)).where(within))
+        if whole or not partial:
+            partial.append(reader.parquet(*whole))
+        return reduce(DataFrame.unionByName, partial)
 
-def _chunk_id(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    def _overlaps(self, listed: list, start: int, end: int) -> Iterator[tuple[str, int, int, int]]:
+        """Per file in a stretch of all rows: its URI, the range of its rows, and their count."""
+        first = 0
+        for uri, size, rows in listed:
+            low, high = max(start - first, 0), min(end - first, rows)
+            if low < high:
+                if files.size(self._spark, files.plain_path(uri)) != size:
+                    raise RuntimeError(f"{uri} has changed since the scoring began")
+                yield uri, low, high, rows
+            first += rows

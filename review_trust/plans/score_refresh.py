@@ -6,91 +6,93 @@ from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
 from review_trust.operators.sentiment import Scorer
 from review_trust.operators.skew import lookup
-from review_trust.operators.trust import (
-    PRODUCT_AND_PARENT,
-    TOTALS,
-    company_scores,
-    product_scores,
-    review_totals,
-)
+from review_trust.operators.trust import PRODUCT_AND_PARENT, TOTALS, merge_totals, review_totals
 from review_trust.runtime import files
+from review_trust.runtime.scratch import spill, temporary_spills
 from review_trust.sources.appends import AppendTable
-from review_trust.sources.upserts import DEFAULT_BUCKETS, KeyedTable, same_key
+from review_trust.sources.upserts import KeyedTable
+
+_SCORE_KEYS = ("score_kind", "scored_id")
 
 
 class ScoreRefresh:
     """Stored scores that equal a full rebuild after every load.
 
-    A load's totals are saved first, then added to the running totals, and then the scores that
-    they affect are merged. Every step can be repeated, so a stopped load is simply run again.
+    Each score is stored with the sums behind it, and a load adds to these the difference that it
+    makes. Only the totals of the load's own products are joined and aggregated for that.
+
+    A load's totals are saved first, and both tables commit its id along with their rows, so a
+    stopped load is simply run again.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        scorer: Scorer,
-        weights: Weights = STANDARD_WEIGHTS,
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, folder: str, scorer: Scorer, weights: Weights = STANDARD_WEIGHTS
     ):
         self._spark = spark
         self._scorer = scorer
         self._weights = weights
-        self._merged_folder = f"{folder}/merged_loads"
+        self._begun = f"{folder}/last_begun_load"
         self._loads = AppendTable(spark, f"{folder}/load_totals")
-        self._totals = KeyedTable(spark, f"{folder}/totals", PRODUCT_AND_PARENT, buckets)
-        self._scores = KeyedTable(spark, f"{folder}/scores", ["score_kind", "scored_id"], buckets)
+        self._totals = KeyedTable(spark, f"{folder}/totals", PRODUCT_AND_PARENT)
+        self._scores = KeyedTable(spark, f"{folder}/scores", _SCORE_KEYS)
 
     def add(self, load_id: str, reviews: DataFrame) -> None:
         """Take in a load of clean reviews. An id that was taken in before is not counted again."""
         # A load that was interrupted must be finished before another one touches the totals.
-        self._merge_saved_loads()
+        if files.has_content(self._spark, self._begun):
+            self._merge(files.read_file(self._spark, self._begun).decode())
         if not self._loads.has(load_id):
+            files.write_file(self._spark, self._begun, load_id.encode())
             self._loads.add(load_id, review_totals(self._scorer.score(reviews), PRODUCT_AND_PARENT))
-            self._merge_saved_loads()
+            self._merge(load_id)
 
     def read(self) -> DataFrame:
         """One row per `score_kind` and `scored_id`, with its `review_count` and `final_score`."""
-        return self._scores.read()
-
-    def _merge_saved_loads(self) -> None:
-        markers = files.matching(self._spark, f"{self._merged_folder}/*")
-        for load_id in set(self._loads.loads()) - {path.rpartition("/")[2] for path in markers}:
-            self._add_to_totals(load_id)
-            self._scores.upsert(self._scores_affected_by(load_id))
-            files.write_file(self._spark, f"{self._merged_folder}/{load_id}")
-
-    def _add_to_totals(self, load_id: str) -> None:
-        """Each total remembers the last load in it, which keeps a retry from adding it twice."""
-        grown = self._loads.read([load_id])
-        stored = self._totals.read_for_update()
-        if stored is not None:
-            sums = {name: f"new.{name} + coalesce(old.{name}, 0)" for name in TOTALS}
-            grown = (
-                grown.alias("new")
-                .join(stored.alias("old"), same_key(PRODUCT_AND_PARENT), "left")
-                .where(f"old.last_load IS DISTINCT FROM '{load_id}'")
-                .select(*(f"new.{key}" for key in PRODUCT_AND_PARENT), *named(**sums))
-            )
-        self._totals.upsert(grown.select("*", *named(last_load=f"'{load_id}'")))
-
-    def _scores_affected_by(self, load_id: str) -> DataFrame:
-        """The load's products, and every company under which one of them has any review."""
-        totals = self._totals.read()
-        products = product_scores(
-            totals, self._weights, changed=f"bool_or(last_load = '{load_id}')"
-        )
-        means = products.select("product_id", "average_product_rating", "changed")
-        rated = lookup(totals, means, ["product_id"])
-        companies = company_scores(rated, self._weights, changed="bool_or(changed)")
-        return _changed_scores(products, "product", "product_id").unionByName(
-            _changed_scores(companies, "company", "product_parent")
-        )
-
-
-def _changed_scores(scores: DataFrame, kind: str, key: str) -> DataFrame:
-    return scores.where("changed").select(
-        *named(score_kind=f"'{kind}'", scored_id=key),
-        "review_count",
-        *named(final_score=f"final_{kind}_score"),
+        return self._scores.read().select(*_SCORE_KEYS, "review_count", "final_score")
+
+    def _merge(self, load_id: str) -> None:
+        if self._totals.last_mark() == load_id or not self._loads.has(load_id):
+            return
+        with temporary_spills(self._spark):
+            cells = spill(self._totals_with(self._loads.read([load_id])))
+            # The differences need the totals as they were, so the scores are committed first.
+            if self._scores.last_mark() != load_id:
+                self._scores.upsert(self._scores_with(_differences(cells)), load_id)
+            grown = cells.where("new_review_count > 0").select(*PRODUCT_AND_PARENT, *TOTALS)
+            self._totals.upsert(grown, load_id)
+
+    def _totals_with(self, load: DataFrame) -> DataFrame:
+        """All totals of the load's products once it is added, and its part in them as `new_*`."""
+        rows = load.select("*", *named(**{f"new_{name}": name for name in TOTALS}))
+        if self._totals.exists():
+            stored = self._totals.read(matching=load.select("product_id"))
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        names = [*TOTALS, *(f"new_{name}" for name in TOTALS)]
+        sums = named(**{name: f"coalesce(sum({name}), 0)" for name in names})
+        return rows.groupBy(*PRODUCT_AND_PARENT).agg(*sums)
+
+    def _scores_with(self, differences: DataFrame) -> DataFrame:
+        if self._scores.exists():
+            differences = spill(differences)
+            stored = self._scores.read(matching=differences.select(*_SCORE_KEYS))
+            differences = differences.unionByName(stored.drop("final_score"))
+        score = self._weights.blend("rating_sum / review_count", "sentiment_sum / review_count")
+        return merge_totals(differences, _SCORE_KEYS).select("*", *named(final_score=score))
+
+
+def _differences(cells: DataFrame) -> DataFrame:
+    """What a load adds to the sums of its products, and of all companies that have one of them.
+
+    To a company each review brings its product's mean rating, so a new mean revalues the
+    earlier reviews too.
+    """
+    earlier = "try_divide(sum(rating_sum - new_rating_sum), sum(review_count - new_review_count))"
+    means = cells.groupBy("product_id").agg(
+        *named(mean="sum(rating_sum) / sum(review_count)", old_mean=f"coalesce({earlier}, 0)")
     )
+    both = f"""stack(2,
+        'product', product_id, new_review_count, double(new_rating_sum), new_sentiment_sum,
+        'company', product_parent, new_review_count,
+            review_count * mean - (review_count - new_review_count) * old_mean, new_sentiment_sum
+    ) AS ({", ".join([*_SCORE_KEYS, *TOTALS])})"""
+    return merge_totals(lookup(cells, means, ["product_id"]).selectExpr(both), _SCORE_KEYS)

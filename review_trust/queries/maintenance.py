@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from review_trust.operators.cleaning import clean_reviews
+from review_trust.operators.cleaning import clean_reviews, usable_reviews
 from review_trust.plans.monthly_archive import MonthlyArchive
-from review_trust.plans.resumable_scoring import ResumableScoring
+from review_trust.plans.resumable_scoring import UNIT_ROWS, ResumableScoring
 from review_trust.plans.score_refresh import ScoreRefresh
 from review_trust.queries.common import (
     CUTOFF,
@@ -35,22 +35,18 @@ def incremental_trust_refresh(
 
 
 def resumable_sentiment_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    chunks: int = 2,
-    chunks_per_run: int = 1,
+    spark: SparkSession, data_dir: str, folder: str | None = None, unit_rows: int = UNIT_ROWS
 ) -> DataFrame:
-    """Every clean review's sentiment, from runs that each stop after `chunks_per_run` chunks."""
-    folder = folder or new_folder(spark, "scoring")
-    reviews = load_reviews(spark, data_dir).select(
-        "review_id", "product_id", "review_date", "review_body"
-    )
-    scorer = load_scorer(spark, data_dir)
-    while True:
-        scoring = ResumableScoring(spark, folder)
-        if scoring.run(reviews, scorer, chunks, chunks_per_run) == 0:
-            return scoring.read()
+    """Every clean review's sentiment, from a run that stops after one unit and one that goes on."""
+    folder, scorer = folder or new_folder(spark, "scoring"), load_scorer(spark, data_dir)
+
+    def prepare(raw: DataFrame) -> DataFrame:
+        return usable_reviews(raw).select("review_id", "product_id", "review_date", "review_body")
+
+    for max_units in (1, None):
+        scoring = ResumableScoring(spark, folder, unit_rows)
+        scoring.run(f"{data_dir}/raw_reviews.parquet", scorer, prepare, max_units)
+    return scoring.read()
 
 
 def late_review_backfill(

@@ -36,6 +36,17 @@ MASTER_COLUMNS = (
     "final_company_score",
 )
 
+# Versions of a review are compared on these columns in turn; null is lowest.
+VERSION_ORDER = (
+    "arrived_at",
+    "total_votes",
+    "helpful_votes",
+    "star_rating",
+    "review_date",
+    "product_id",
+    "review_body",
+)
+
 VOTE_COLUMNS = ("helpful_votes", "total_votes")
 STARS = (1, 2, 3, 4, 5)
 

@@ -1,95 +1,106 @@
-"""A partitioned Parquet folder with one row per key, updated by dynamic partition overwrite."""
+"""A Parquet table with one row per key, to which an update appends only the changed rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from review_trust.functions.columns import named
 from review_trust.runtime import files
-from review_trust.runtime.scratch import spill, temporary_spills
-
-DEFAULT_BUCKETS = 8
-
-
-def same_key(keys: Sequence[str]) -> Column:
-    """The null-safe join condition between tables that are aliased `old` and `new`."""
-    return F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+from review_trust.sources.commits import CommitLog
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose upserts rewrite only the partitions that hold changed keys.
+    """Each upsert is an immutable part, and a read takes every key from the last part that has it.
 
-    The partition, `shard`, is a hash bucket of the key within the `grouped_by` columns, which
-    must never change for a key. Partitions are copied to a backup beside the table before they
-    are overwritten. If a job stops in between, the next writer restores them from there, and
-    the upsert can be repeated. There must be one writer at a time.
+    Readers see the last committed upsert, also while another is under way or after one failed.
+    Beyond `max_parts`, the newest parts are merged, and an older part joins them only once they
+    have grown to its size, so a row is rewritten about log(table size / batch size) times. Null
+    keys match. There must be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
-    buckets: int = DEFAULT_BUCKETS
-    grouped_by: Sequence[str] = ()
-
-    def read(self) -> DataFrame:
-        """The current rows. Fails rather than show partitions that are half overwritten."""
-        if files.has_content(self.spark, self._beside("overwriting")):
-            raise RuntimeError(f"{self.folder} is being updated, or its writer must be restarted")
-        stored = self._stored()
-        if stored is None:
-            return self.spark.read.parquet(self._beside("columns"))
-        return stored.drop("shard")
-
-    def read_for_update(self) -> DataFrame | None:
-        """Undo any interrupted upsert; return the rows with their `shard`, or None if empty."""
-        if files.has_content(self.spark, self._beside("overwriting")):
-            self._overwrite_shards(self.spark.read.parquet(self._beside("backup")))
-        return self._stored()
-
-    def upsert(self, changes: DataFrame, is_stored: bool = False) -> None:
-        """Insert or replace the rows of `changes`, which has one row per key. Null keys match.
-
-        `changes` is needed several times, so it is stored first unless it `is_stored` already.
-        """
-        bucket = f"string(pmod(xxhash64({', '.join(self.keys)}), {self.buckets:d}))"
-        parts = ", ".join([*self.grouped_by, bucket, f"'of-{self.buckets:d}'"])
-        rows = changes.select("*", *named(shard=f"concat_ws('-', {parts})"))
-        stored = self.read_for_update()
-        if stored is not None:
-            with temporary_spills(self.spark):
-                self._merge(stored, rows if is_stored else spill(rows))
-            return
-        self._overwrite_shards(rows)
-        if not self._shards():
-            # A partitioned table without rows has no files to tell its columns.
-            changes.limit(0).write.parquet(self._beside("columns"), mode="overwrite")
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> None:
-        touched = [row.shard for row in changes.select("shard").distinct().collect()]
-        if not touched:
-            return
-        stored.where(stored.shard.isin(touched)).write.parquet(self._beside("backup"), "overwrite")
-        files.write_file(self.spark, self._beside("overwriting"), b"yes")
-        backup = self.spark.read.schema(stored.schema).parquet(self._beside("backup"))
-        kept = backup.alias("old").join(changes.alias("new"), same_key(self.keys), "left_anti")
-        self._overwrite_shards(changes.unionByName(kept))
-
-    def _overwrite_shards(self, rows: DataFrame) -> None:
-        writer = rows.hint("rebalance", "shard").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy="shard")
-        files.write_file(self.spark, self._beside("overwriting"))
-
-    def _stored(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.folder) if self._shards() else None
-
-    def _shards(self) -> list[str]:
-        shards = files.matching(self.spark, f"{self.folder}/shard=*")
-        if not all(shard.endswith(f"-of-{self.buckets}") for shard in shards):
-            raise ValueError(f"{self.folder} was not created with {self.buckets} buckets")
-        return shards
-
-    def _beside(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}_upsert/{name}"
+    max_parts: int = 16
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """An existing table, with the keys that it was created with."""
+        return cls(spark, folder, CommitLog(spark, folder).latest().get("keys", ()))
+
+    def exists(self) -> bool:
+        """Whether any upsert has been committed."""
+        return bool(self._state()["parts"])
+
+    def last_mark(self) -> str | int | None:
+        """The `mark` of the last committed upsert, by which a restarted job knows where it was."""
+        return self._state().get("mark")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of `matching` in its key columns."""
+        state = self._state()
+        if not state["parts"]:
+            raise FileNotFoundError(f"{self.folder} holds no table yet")
+        return self._resolved(state, state["parts"], matching)
+
+    def upsert(self, changes: DataFrame, mark: str | int | None = None) -> None:
+        """Insert or replace the rows of `changes`, which has one row per key."""
+        state = self._state()
+        if state["parts"]:
+            changes = changes.select(StructType.fromJson(state["schema"]).names[:-1])
+        state = self._commit(state, state["parts"], changes, mark=mark)
+        if len(parts := state["parts"]) > self.max_parts:
+            first = len(parts) - 2
+            while first and parts[first - 1]["bytes"] <= sum(p["bytes"] for p in parts[first:]):
+                first -= 1
+            self._commit(state, parts[:first], self._resolved(state, parts[first:]))
+
+    def compact(self) -> None:
+        """Store the current rows as a single part, which reads as a plain scan."""
+        self._commit(self._state(), [], self.read())
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.folder)
+
+    def _state(self) -> dict:
+        state = {"keys": list(self.keys), "parts": []} | self._log.latest()
+        if state["keys"] != list(self.keys):
+            raise ValueError(f"{self.folder} is keyed by {state['keys']}, not {self.keys}")
+        return state
+
+    def _commit(self, state: dict, older: list[dict], rows: DataFrame, **changes) -> dict:
+        name, stamped = self._log.new_part(), rows.withColumn("_version", F.lit(state["version"]))
+        stamped.write.parquet(self._log.path(name))
+        part = {"name": name, "bytes": files.size(self.spark, self._log.path(name))}
+        schema = stamped.schema.jsonValue()
+        return self._log.commit(state, parts=[*older, part], schema=schema, **changes)
+
+    def _resolved(
+        self, state: dict, parts: list[dict], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The oldest part, which holds most rows, is only filtered by the keys of the others."""
+
+        def rows_of(some: list[dict]) -> DataFrame:
+            names = [part["name"] for part in some]
+            rows = self._log.read(names, StructType.fromJson(state["schema"]))
+            return rows if matching is None else _filtered(rows, matching, "left_semi")
+
+        oldest = rows_of(parts[:1]).drop("_version")
+        if len(parts) == 1:
+            return oldest
+        later, values = rows_of(parts[1:]), set(oldest.columns) - set(self.keys)
+        latest = later.groupBy(*self.keys).agg(
+            F.max("_version"), *(F.max_by(name, "_version").alias(name) for name in values)
+        )
+        unchanged = _filtered(oldest, later.select(*self.keys), "left_anti")
+        return unchanged.union(latest.select(oldest.columns))
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = F.expr(" AND ".join(f"stored.{key} <=> given.{key}" for key in keys.columns))
+    return rows.alias("stored").join(keys.alias("given"), same, how)

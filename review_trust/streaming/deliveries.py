@@ -1,10 +1,14 @@
 """Reading deliveries as a stream, and the schedule on which a streaming job runs."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from review_trust.runtime import files
+from review_trust.runtime.scratch import temporary_spills
 from review_trust.schema import DELIVERY_SCHEMA
 
 # By default Spark ignores a new file that is dated a week before the newest one it has seen.
@@ -25,15 +29,46 @@ class Schedule:
     """Where a job keeps its progress, and how it is triggered.
 
     With an `interval`, such as "1 minute", it keeps running. Without one it works off what has
-    landed and stops. The folder belongs to one output: batches are numbered in it, so a new
-    folder needs a new output too.
+    landed and stops. A job's progress and its output belong together, since batches are numbered
+    in the one and recognised by the other. A job that is given only one of a pair is refused.
     """
 
     checkpoint_folder: str
     interval: str | None = None
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start `writer`, with its progress in the subfolder `name`."""
+    def append_files(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
+        """Append a stream to a Parquet folder, with its progress in the subfolder `name`."""
+        writer = rows.writeStream.format("parquet").option("path", folder)
+        return self._start(name, writer, rows.sparkSession, folder)
+
+    def for_each_batch(
+        self, name: str, rows: DataFrame, folder: str, store: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Give each batch's new or changed rows and its id to `store`, which writes to `folder`."""
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_spills(batch.sparkSession):
+                store(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy)
+        return self._start(name, writer, rows.sparkSession, folder)
+
+    def _start(
+        self, name: str, writer: DataStreamWriter, spark: SparkSession, output: str
+    ) -> StreamingQuery:
+        progress = f"{self.checkpoint_folder}/{name}"
+        _pair(spark, progress, output)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        location = f"{self.checkpoint_folder}/{name}"
-        return writer.option("checkpointLocation", location).trigger(**trigger).start()
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def _pair(spark: SparkSession, progress: str, output: str) -> None:
+    """Give both folders the same id on first use, and insist on it from then on."""
+    marks = [f"{folder}/_stream_id" for folder in (progress, output)]
+    own, other = (files.has_content(spark, m) and files.read_file(spark, m) for m in marks)
+    if not other and not files.matching(spark, f"{progress}/offsets/*"):
+        stream_id = uuid.uuid4().hex.encode()
+        for mark in marks:
+            files.write_file(spark, mark, stream_id)
+    elif own != other:
+        raise ValueError(f"The progress in {progress} does not belong to the table in {output}")

@@ -8,6 +8,7 @@ from review_trust.functions.columns import named
 from review_trust.schema import REVIEW_COLUMNS
 from review_trust.sources import tsv
 from review_trust.sources.appends import AppendTable
+from review_trust.sources.text_files import list_files
 from review_trust.streaming.deliveries import ANY_FILE_AGE, Schedule
 
 RAW_TABLE_SCHEMA = ", ".join(
@@ -22,16 +23,19 @@ def ingest_new_files(
     schedule: Schedule,
     run_number: int,
     files_per_batch: int = 10_000,
+    any_line_end: bool = False,
 ) -> StreamingQuery:
     """Load each accepted `*.tsv` file once, marking its rows with `run_number`.
 
     The stream carries only file names, and its checkpoint is the lasting record of which were
-    seen. The files are then checked and read in splits like any other batch.
+    seen. The files are then checked and read in splits like any other batch. Those that the
+    stream cannot see because of their names are logged when it starts.
     """
+    tsv.readable_files(list_files(spark, landing_folder))
 
     def load(landed: DataFrame, batch_id: int) -> None:
-        accepted = tsv.accepted_files(spark, [row.file_path for row in landed.collect()])
-        rows = tsv.read_review_files(spark, accepted)
+        uris = tsv.accepted_files(spark, [row.file_path for row in landed.collect()], any_line_end)
+        rows = tsv.read_review_files(spark, uris, any_line_end=any_line_end)
         raw_table.add(batch_id, rows.withColumn("run_number", F.lit(run_number)))
 
     landed = (
@@ -41,7 +45,7 @@ def ingest_new_files(
         .load(landing_folder, pathGlobFilter=f"*{tsv.SUFFIX}")
         .select("_metadata.file_path")
     )
-    return schedule.start("file_ingest", landed.writeStream.foreachBatch(load))
+    return schedule.for_each_batch("file_ingest", landed, raw_table.folder, load)
 
 
 def loaded_files(raw_rows: DataFrame) -> DataFrame:

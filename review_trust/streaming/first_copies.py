@@ -23,8 +23,7 @@ def pass_first_copies(
     ship_package(deliveries.sparkSession)
     marked = deliveries.select(*REVIEW_COLUMNS, *named(copy_key=fingerprint(REVIEW_COLUMNS)))
     firsts = marked.mapInArrow(_drop_nearby_copies, marked.schema).dropDuplicates(["copy_key"])
-    writer = firsts.drop("copy_key").writeStream.format("parquet").option("path", output_folder)
-    return schedule.start("first_copies", writer)
+    return schedule.append_files("first_copies", firsts.drop("copy_key"), output_folder)
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
-"""Tables of running figures. Spark's state holds the sums; changed rows are upserted per batch.
+"""Tables of running figures, into which each batch upserts the rows that it changes.
 
-A batch is aggregated inside each task before it is shuffled to the state, so a hot key costs
-no more than any other. Upserted rows hold totals, not increments, so a replay is harmless.
+A batch is aggregated inside each task before it is shuffled, so a hot key costs no more than any
+other. A replayed batch is harmless: it either upserts the same totals or is recognised by its id.
 """
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,8 @@ from review_trust.operators.cleaning import (
     usable_reviews,
 )
 from review_trust.operators.sentiment import Scorer
-from review_trust.operators.trust import score_products
-from review_trust.runtime.scratch import spill, temporary_spills
+from review_trust.operators.trust import product_scores, review_totals
+from review_trust.runtime.scratch import spill
 from review_trust.sources.upserts import KeyedTable
 from review_trust.streaming.deliveries import Schedule
 
@@ -26,6 +26,21 @@ PRODUCT_KEYS = ("product_id",)
 CATEGORY_MONTH_KEYS = ("product_category", "month_start")
 STAGE_COUNT_KEYS = ("arrival_date",)
 
+_PRODUCT_COLUMNS = (
+    "product_id",
+    "review_count",
+    "last_review_date",
+    "average_product_rating",
+    "bert_sentiment_score",
+    "final_product_score",
+)
+_STORED_TOTALS = {
+    "review_count": "review_count",
+    "rating_sum": "bigint(round(review_count * average_product_rating))",
+    "sentiment_sum": "review_count * bert_sentiment_score",
+    "latest": "last_review_date",
+}
+
 
 def track_product_trust(
     deliveries: DataFrame,
@@ -35,10 +50,26 @@ def track_product_trust(
     weights: Weights = STANDARD_WEIGHTS,
     rules: CleaningRules = STANDARD_RULES,
 ) -> StreamingQuery:
-    """Keep each product's review count, latest review date and trust score up to date."""
-    scored = scorer.score(usable_reviews(deliveries, rules))
-    scores = score_products(scored, weights, last_review_date="max(review_date)")
-    return _keep_current("product_trust", scores, PRODUCT_KEYS, table, schedule)
+    """Keep each product's review count, latest review date and trust score up to date.
+
+    The table is its own state: a batch's totals are added to the stored rows of its products.
+    """
+    _require_keys(table, PRODUCT_KEYS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.last_mark() == batch_id:
+            return
+        totals = review_totals(scorer.score(batch), PRODUCT_KEYS, latest="max(review_date)")
+        if table.exists():
+            totals = spill(totals)
+            stored = table.read(matching=totals.select(*PRODUCT_KEYS))
+            totals = totals.unionByName(stored.select(*PRODUCT_KEYS, *named(**_STORED_TOTALS)))
+        scores = product_scores(totals, weights, last_review_date="max(latest)")
+        table.upsert(scores.select(*_PRODUCT_COLUMNS), batch_id)
+
+    needed = ("product_id", "star_rating", "review_date", "review_body")
+    reviews = usable_reviews(deliveries, rules).select(*needed)
+    return schedule.for_each_batch("product_trust", reviews, table.folder, store)
 
 
 def track_category_months(
@@ -63,10 +94,9 @@ def track_category_months(
             avg_rating=f"avg(star_rating) FILTER (WHERE NOT {late})",
         )
     )
-    side_output = reviews.where(late).writeStream.format("parquet").option("path", late_folder)
     return [
         _keep_current("category_months", months, CATEGORY_MONTH_KEYS, table, schedule),
-        schedule.start("late_reviews", side_output),
+        schedule.append_files("late_reviews", reviews.where(late), late_folder),
     ]
 
 
@@ -84,12 +114,11 @@ def track_stage_counts(
 def _keep_current(
     name: str, figures: DataFrame, keys: tuple[str, ...], table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
-    if tuple(table.keys) != keys:
-        raise ValueError(f"The table for {name} must be keyed by {keys}, not {table.keys}")
+    """Spark's state holds the sums, and hands over the rows that a batch has changed."""
+    _require_keys(table, keys)
+    return schedule.for_each_batch(name, figures, table.folder, table.upsert)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution off, which the upsert relies on.
-        with temporary_spills(table.spark):
-            table.upsert(spill(changed, into=table.spark), is_stored=True)
 
-    return schedule.start(name, figures.writeStream.outputMode("update").foreachBatch(store))
+def _require_keys(table: KeyedTable, keys: tuple[str, ...]) -> None:
+    if tuple(table.keys) != keys:
+        raise ValueError(f"The table must be keyed by {keys}, not {table.keys}")

@@ -25,15 +25,18 @@ def score_deliveries(
     deliveries: DataFrame,
     fences: Fences,
     scorer: Scorer,
-    output_folder: str,
+    table: AppendTable,
     schedule: Schedule,
     rules: CleaningRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Append the clean reviews, capped at `fences` fitted beforehand, with their sentiment."""
-    scored = scorer.score(clean_reviews(deliveries, rules, fences))
-    rows = scored.select(*_IDENTITY, "star_rating", *VOTE_COLUMNS, "bert_sentiment_score")
-    writer = rows.writeStream.format("parquet").option("path", output_folder)
-    return schedule.start("scoring", writer)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch_id, scorer.score(batch).drop("review_body"))
+
+    clean = clean_reviews(deliveries, rules, fences)
+    needed = clean.select(*_IDENTITY, "star_rating", *VOTE_COLUMNS, "review_body")
+    return schedule.for_each_batch("scoring", needed, table.folder, store)
 
 
 def raise_trust_alerts(
@@ -68,4 +71,4 @@ def raise_trust_alerts(
         alerts.add(batch_id, raised.select(*_IDENTITY, "review_score", "published_score"))
 
     needed = suspects.select(*_IDENTITY, "star_rating", "review_body")
-    return schedule.start("alerts", needed.writeStream.foreachBatch(check))
+    return schedule.for_each_batch("alerts", needed, alerts.folder, check)

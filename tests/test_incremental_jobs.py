@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from review_trust.operators.cleaning import standardize
@@ -14,7 +15,7 @@ from review_trust.sources.upserts import KeyedTable
 from tests.support.compare import assert_rows, data_files
 from tests.support.faults import stopping
 from tests.support.models import token_scorer
-from tests.support.tables import clean_frame, raw_frame, review
+from tests.support.tables import clean_frame, raw_frame, raw_table, review
 
 EARLY, LATE = datetime(2014, 1, 1), datetime(2015, 1, 1)
 DELIVERIES = {
@@ -36,7 +37,7 @@ DELIVERIES = {
 
 @pytest.mark.parametrize("order", [("one", "two"), ("two", "one")])
 def test_the_latest_version_wins_in_any_order_and_a_repeat_changes_nothing(spark, tmp_path, order):
-    table = LatestReviews(spark, str(tmp_path), buckets=2)
+    table = LatestReviews(spark, str(tmp_path))
     for load_id in order:
         table.merge(load_id, standardize(raw_frame(spark, DELIVERIES[load_id])))
     before = data_files(tmp_path)
@@ -50,7 +51,7 @@ def test_the_latest_version_wins_in_any_order_and_a_repeat_changes_nothing(spark
 
 @pytest.mark.parametrize("stop_at_upsert", [1, 2])
 def test_a_stopped_refresh_counts_and_scores_each_load_once(spark, tmp_path, stop_at_upsert, model):
-    refresh = ScoreRefresh(spark, str(tmp_path), ModelScorer(model), buckets=1)
+    refresh = ScoreRefresh(spark, str(tmp_path), ModelScorer(model))
     first = clean_frame(spark, [review(product_parent="A", star_rating=5, review_body="x")])
     second = clean_frame(spark, [review(product_parent=None, star_rating=1, review_body="y")])
     refresh.add("first", first)
@@ -65,25 +66,49 @@ def test_a_stopped_refresh_counts_and_scores_each_load_once(spark, tmp_path, sto
     assert model.texts == ["x", "y"]
 
 
-def test_scoring_resumes_from_what_is_stored_without_repeating_saved_work(spark, tmp_path, model):
-    texts = [f"good {number}" for number in range(30)]
+def test_a_refresh_writes_only_the_scores_that_its_load_changes(spark, tmp_path):
+    refresh = ScoreRefresh(spark, str(tmp_path), token_scorer())
+    history = [review(product_id=f"P{n}", product_parent=f"A{n}") for n in range(50)]
+    refresh.add("history", clean_frame(spark, history))
+    before = data_files(tmp_path / "scores")
+    refresh.add("news", clean_frame(spark, history[:1]))
+    written = data_files(tmp_path / "scores").items() - before.items()
+    assert sum(pq.read_metadata(path).num_rows for path, _ in written) == 2
+
+
+def test_scoring_resumes_without_copying_text_or_repeating_saved_work(spark, tmp_path, model):
+    texts = [f"good {number:02}" for number in range(30)]
     rows = [review(review_id=None, review_body=text) for text in [*texts, None, None]]
-    reviews = clean_frame(spark, rows).select("review_id", "review_body")
+    raw, folder = tmp_path / "raw" / "day=1", tmp_path / "work"
+    raw.mkdir(parents=True)
+    for name, part in {"a": rows[:3], "b [1]": rows[3:25], "c": rows[25:]}.items():
+        pq.write_table(raw_table(part), raw / f"{name}.parquet")
 
-    def run(source, **limit) -> int:
-        return ResumableScoring(spark, str(tmp_path)).run(source, ModelScorer(model), 3, **limit)
+    def run(**limit) -> int:
+        scoring = ResumableScoring(spark, str(folder), unit_rows=8)
+        return scoring.run(str(raw.parent), ModelScorer(model), **limit)
 
-    assert run(reviews, max_chunks=1) == 2
-    saved = ResumableScoring(spark, str(tmp_path)).read().count()
-    half_written = tmp_path / "scores" / "load=1"
+    assert run(max_units=1) == 3
+    half_written = folder / "scores" / "load=1"
     half_written.mkdir()
     (half_written / "part-0.parquet").write_text("a made-up torn file")
-    assert 0 < ResumableScoring(spark, str(tmp_path)).read().count() == saved < len(rows)
-
-    assert run(reviews.limit(0)) == run(reviews) == 0
-    assert model.texts == sorted(texts)
-    expected = token_scorer().score(reviews).drop("review_body")
-    assert_rows(ResumableScoring(spark, str(tmp_path)).read(), expected)
+    assert ResumableScoring(spark, str(folder)).read().count() == 8 and model.texts == texts[:8]
+
+    pq.write_table(raw_table(rows), raw / "0 landed later.parquet")
+    assert run() == run() == 0
+    assert model.texts == texts
+    stored = ResumableScoring(spark, str(folder)).read().where("day = 1").drop("day")
+    assert_rows(stored, token_scorer().score(clean_frame(spark, rows)).select(stored.columns))
+    assert not any("review_body" in pq.read_schema(path).names for path in data_files(folder))
+
+
+def test_scoring_refuses_to_resume_on_a_changed_file(spark, tmp_path):
+    raw, scoring = tmp_path / "raw.parquet", ResumableScoring(spark, str(tmp_path / "work"))
+    pq.write_table(raw_table([review()] * 2), raw)
+    scoring.run(str(raw), token_scorer(), max_units=0)
+    pq.write_table(raw_table([review(review_body="rewritten since")] * 2), raw)
+    with pytest.raises(RuntimeError, match="has changed"):
+        scoring.run(str(raw), token_scorer())
 
 
 def test_a_backfill_leaves_stored_files_alone_and_can_be_repeated(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 
 from review_trust.functions.dates import arrived_late
 from review_trust.operators import cleaning
+from review_trust.operators.token_scoring import token_weight_scorer
 from review_trust.operators.trust import score_products
 from review_trust.schema import REVIEW_COLUMNS
 from review_trust.sources.appends import AppendTable
@@ -19,7 +20,7 @@ from review_trust.streaming.first_copies import pass_first_copies
 from tests.support.compare import assert_rows
 from tests.support.faults import stopping
 from tests.support.models import token_scorer
-from tests.support.tables import raw_table, review, tsv_line, write_tsv
+from tests.support.tables import raw_table, review, tsv_line, weight_table, write_tsv
 
 
 @pytest.fixture
@@ -52,14 +53,17 @@ def run_with_restart(spark, odd_dir, tmp_path):
     return run
 
 
-def test_scored_reviews(spark, raw, run_with_restart, output):
-    fences = cleaning.vote_fences(raw)
+@pytest.fixture(params=[[], ["q" * 600]], ids=["model in the tasks", "model joined"])
+def scorer(request, spark):
+    return token_weight_scorer(spark.createDataFrame(weight_table(*request.param)))
+
+
+def test_scored_reviews(spark, raw, run_with_restart, output, scorer):
+    fences, table = cleaning.vote_fences(raw), AppendTable(spark, output)
     run_with_restart(
-        lambda rows, schedule: scoring.score_deliveries(
-            rows, fences, token_scorer(), output, schedule
-        )
+        lambda rows, schedule: scoring.score_deliveries(rows, fences, scorer, table, schedule)
     )
-    stored = spark.read.parquet(output)
+    stored = table.read()
     assert_rows(stored, token_scorer().score(cleaning.clean_reviews(raw)).select(stored.columns))
 
 
@@ -68,19 +72,17 @@ def test_first_copies(spark, raw, run_with_restart, output):
     assert_rows(spark.read.parquet(output), set(raw.select(*REVIEW_COLUMNS).collect()))
 
 
-def test_product_trust(spark, raw, run_with_restart, output):
-    table = KeyedTable(spark, output, running_totals.PRODUCT_KEYS, buckets=2)
+def test_product_trust(spark, raw, run_with_restart, output, scorer):
+    table = KeyedTable(spark, output, running_totals.PRODUCT_KEYS)
     run_with_restart(
-        lambda rows, schedule: running_totals.track_product_trust(
-            rows, token_scorer(), table, schedule
-        )
+        lambda rows, schedule: running_totals.track_product_trust(rows, scorer, table, schedule)
     )
     scored = token_scorer().score(cleaning.usable_reviews(raw))
     assert_rows(table.read(), score_products(scored, last_review_date="max(review_date)"))
 
 
 def test_stage_counts(spark, raw, run_with_restart, output):
-    table = KeyedTable(spark, output, running_totals.STAGE_COUNT_KEYS, buckets=1)
+    table = KeyedTable(spark, output, running_totals.STAGE_COUNT_KEYS)
     run_with_restart(
         lambda rows, schedule: running_totals.track_stage_counts(rows, table, schedule)
     )
@@ -88,7 +90,7 @@ def test_stage_counts(spark, raw, run_with_restart, output):
 
 
 def test_category_months_and_late_reviews(spark, raw, run_with_restart, output, tmp_path):
-    table = KeyedTable(spark, output, running_totals.CATEGORY_MONTH_KEYS, buckets=1)
+    table = KeyedTable(spark, output, running_totals.CATEGORY_MONTH_KEYS)
     late_folder = str(tmp_path / "late")
     run_with_restart(
         lambda rows, schedule: running_totals.track_category_months(
@@ -182,3 +184,18 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, output):
         ("dated long ago.tsv", 4, 1, 0),
     ]
     assert_rows(file_ingest.loaded_files(table.read()), expected)
+
+
+def test_progress_and_table_only_work_as_the_pair_they_began_as(spark, tmp_path, caplog):
+    def run(progress: str, table: str) -> None:
+        raw = AppendTable(spark, f"{tmp_path}/{table}")
+        schedule = Schedule(f"{tmp_path}/{progress}")
+        file_ingest.ingest_new_files(spark, f"{tmp_path}/in", raw, schedule, 1).awaitTermination()
+
+    write_tsv(tmp_path / "in" / "a.tsv", [tsv_line()])
+    write_tsv(tmp_path / "in" / "_b.tsv", [tsv_line()])
+    run("progress", "table")
+    assert "_b.tsv" in caplog.text
+    for pair in [("new progress", "table"), ("progress", "new table")]:
+        with pytest.raises(ValueError, match="does not belong"):
+            run(*pair)

@@ -2,9 +2,11 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from review_trust.sources.appends import AppendTable
+from review_trust.sources.commits import CommitLog
 from review_trust.sources.stores import CatalogStore, FolderStore, replace_together
 from review_trust.sources.upserts import KeyedTable
 from tests.support.compare import assert_rows, data_files
@@ -60,35 +62,54 @@ def test_a_load_is_appended_once_and_shows_only_when_complete(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], buckets=4)
+    table = KeyedTable(spark, str(tmp_path / "table"), ["key"], max_parts=3)
     table.upsert(spark.createDataFrame(FIRST, SCHEMA))
     return table
 
 
-def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, keyed, tmp_path):
-    before, changes = data_files(tmp_path / "table"), [(None, 7), ("new", 8)]
-    keyed.upsert(spark.createDataFrame(changes, SCHEMA))
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(200_000).selectExpr("id", "0 AS value"))
+    before = data_files(tmp_path)
+    table.upsert(spark.range(0, 200_000, 4000).selectExpr("1 AS value", "id"))
+    after = data_files(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 50
+    assert_rows(table.read().groupBy("value").count(), [(0, 199_950), (1, 50)])
+
+
+def test_readers_see_the_last_commit_during_and_after_an_upsert_that_stops(spark, keyed):
+    changes, earlier = [(None, 7), ("k1", None), ("new", 8)], keyed.read()
+    with stopping(CommitLog, "commit"):
+        keyed.upsert(spark.createDataFrame(changes, SCHEMA), mark="second")
+    assert_rows(keyed.read(), FIRST)
+    assert keyed.last_mark() is None
+    keyed.upsert(spark.createDataFrame(changes, SCHEMA), mark="second")
     assert_rows(keyed.read(), dict(FIRST + changes).items())
-    assert len(before.items() & data_files(tmp_path / "table").items()) >= 2
-
-
-def test_an_upsert_that_stops_with_its_shards_destroyed_loses_nothing(spark, keyed, tmp_path):
-    changes = [(key, 0) for key, _ in FIRST[:20]]
-    with stopping(KeyedTable, "_overwrite_shards"):
-        keyed.upsert(spark.createDataFrame(changes, SCHEMA))
-    for path in data_files(tmp_path / "table"):
-        path.unlink()
-    with pytest.raises(RuntimeError, match="being updated"):
-        keyed.read()
-    keyed.upsert(spark.createDataFrame(changes, SCHEMA))
-    assert_rows(keyed.read(), dict(FIRST + changes).items())
-
-
-def test_another_bucket_count_is_refused(spark, keyed):
-    with pytest.raises(ValueError, match="buckets"):
-        KeyedTable(spark, keyed.folder, ["key"], buckets=14).upsert(
-            spark.createDataFrame(FIRST, SCHEMA)
-        )
+    assert_rows(earlier, FIRST)
+    assert keyed.last_mark() == "second"
+
+
+def test_merging_parts_changes_no_row_and_spares_a_larger_older_part(spark, keyed):
+    log, expected = CommitLog(spark, keyed.folder), dict(FIRST)
+    [oldest] = log.latest()["parts"]
+    for number, key in enumerate(["k1", "k2", "k1", "new", "k2"]):
+        keyed.upsert(spark.sql(f"SELECT '{key}' AS key, {-number} AS value"), mark=number)
+        expected[key] = -number
+    assert len(log.latest()["parts"]) <= 3 and log.latest()["parts"][0] == oldest
+    assert_rows(keyed.read(), expected.items())
+    wanted = spark.sql("VALUES ('k1'), (NULL), ('absent') AS keys(key)")
+    assert_rows(keyed.read(matching=wanted), [("k1", -2), (None, -1)])
+    keyed.compact()
+    assert len(log.latest()["parts"]) == 1 and keyed.last_mark() == 4
+    assert_rows(keyed.read(), expected.items())
+
+
+def test_other_keys_and_a_second_writer_are_refused(spark, keyed):
+    with pytest.raises(ValueError, match="keyed by"):
+        KeyedTable(spark, keyed.folder, ["value"]).read()
+    with pytest.raises(RuntimeError, match="Another writer"):
+        CommitLog(spark, keyed.folder).commit({"version": 0})
 
 
 def test_a_table_can_start_empty(spark, tmp_path):
