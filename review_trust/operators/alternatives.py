@@ -1,6 +1,7 @@
 """Product scores under other views of which reviews count, and how much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from review_trust.functions.columns import double, named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights, on_scale
@@ -68,11 +69,13 @@ def by_recency(
 ) -> DataFrame:
     """Per product its score when a review's weight halves with each half-life of age.
 
-    Age is counted from the product's own latest review, so a stray date affects no other product.
+    Age is counted from the product's own latest review. No review counts as written after its
+    `arrived_at`, so a stray date in the far future cannot make all the others look old.
     """
-    age = "datediff(max(review_date) OVER (PARTITION BY product_id), review_date)"
+    dated = scored.select("*", *named(day="least(review_date, CAST(arrived_at AS DATE))"))
+    age = "datediff(max(day) OVER (PARTITION BY product_id), day)"
     return (
-        review_totals(scored, ["product_id", "review_date"])
+        review_totals(dated, ["product_id", "day"])
         .select("*", *named(weight=f"pow(0.5D, {age} / {double(half_life_days)})"))
         .groupBy("product_id")
         .agg(
@@ -87,6 +90,29 @@ def by_recency(
     )
 
 
+def by_marketplace(
+    scored: DataFrame, weights: Weights = STANDARD_WEIGHTS, home: str = "US"
+) -> DataFrame:
+    """Per product and marketplace its score there, beside those at `home` and in all of them."""
+    product = "PARTITION BY product_id"
+    means = named(
+        avg_rating="rating_sum / review_count", avg_sentiment="sentiment_sum / review_count"
+    )
+    score = F.expr(weights.blend("avg_rating", "avg_sentiment"))
+    at_home = F.max(F.when(F.col("marketplace") == home, score))
+    return (
+        review_totals(scored, ["product_id", "marketplace"])
+        .select("*", *means)
+        .select(
+            "*",
+            score.alias("marketplace_score"),
+            at_home.over(Window.partitionBy("product_id")).alias(f"{home.lower()}_score"),
+            *named(overall_score=weights.of_totals(product)),
+        )
+        .drop("rating_sum", "sentiment_sum")
+    )
+
+
 def by_source(
     first: DataFrame, second: DataFrame, weights: Weights = STANDARD_WEIGHTS
 ) -> DataFrame:

@@ -20,6 +20,7 @@ OTHER_MARKETPLACE = "OTHER"
 UNKNOWN_CATEGORY = "unknown"
 
 _ID_COLUMNS = ("customer_id", "review_id", "product_id", "product_parent")
+_IS_COMPLETE = "review_date IS NOT NULL AND star_rating IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,14 @@ def home_reviews(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataF
 
 def usable_reviews(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The clean reviews with their votes uncapped. Needs no extra pass, so it suits streams."""
-    return home_reviews(raw, rules).where("review_date IS NOT NULL AND star_rating IS NOT NULL")
+    return home_reviews(raw, rules).where(_IS_COMPLETE)
+
+
+def worldwide_reviews(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Like `usable_reviews`, but from all marketplaces, each under its name as delivered."""
+    typed = standardize(raw.withColumn("_delivered", F.col("marketplace")), rules)
+    renamed = typed.withColumn("marketplace", F.col("_delivered")).drop("_delivered")
+    return renamed.where(_IS_COMPLETE)
 
 
 def vote_fences(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Fences:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.operators import alternatives, customers
-from review_trust.operators.cleaning import clean_reviews
+from review_trust.operators.cleaning import clean_reviews, worldwide_reviews
 from review_trust.operators.families import family_scores
 from review_trust.operators.stated_ratings import with_product_rating
+from review_trust.operators.versions import by_latest_version
 from review_trust.queries.common import load_reviews, load_scored, load_scorer
 from review_trust.sources.inputs import raw_reviews
 
@@ -31,6 +32,17 @@ def recency_weighted_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.by_recency(load_scored(spark, data_dir))
 
 
+def latest_version_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores from each review's latest version, next to those that count every repeat."""
+    return by_latest_version(load_reviews(spark, data_dir), load_scorer(spark, data_dir))
+
+
+def marketplace_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product scores per marketplace, which show what keeping only US reviews leaves out."""
+    reviews = worldwide_reviews(raw_reviews(spark, data_dir))
+    return alternatives.by_marketplace(load_scorer(spark, data_dir).score(reviews))
+
+
 def review_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean review's stars beside the mean rating of its product."""
     reviews = load_reviews(spark, data_dir).select("review_id", "product_id", "star_rating")
