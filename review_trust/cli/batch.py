@@ -6,32 +6,51 @@ from pyspark.sql import SparkSession
 
 from review_trust.cli.options import (
     add_command,
-    bucket_options,
+    chosen_model,
+    chosen_model_settings,
+    chosen_rules,
     chosen_scorer,
     chosen_store,
     chosen_weights,
+    cleaning_options,
+    line_end_option,
     model_options,
     store_options,
     weight_options,
 )
 from review_trust.operators.cleaning import clean_reviews, standardize, usable_reviews, vote_fences
+from review_trust.operators.reports import TOP_BY_TRUST, TOP_BY_VOLUME
+from review_trust.plans.erasure import erase_customers
 from review_trust.plans.file_audit import audit_and_quarantine
 from review_trust.plans.latest_reviews import LatestReviews
 from review_trust.plans.monthly_archive import MonthlyArchive
-from review_trust.plans.publish import MASTER_TABLE
-from review_trust.plans.resumable_scoring import ResumableScoring
+from review_trust.plans.publish import MASTER_TABLE, publish_all
+from review_trust.plans.resumable_scoring import UNIT_ROWS, ResumableScoring
 from review_trust.plans.score_refresh import ScoreRefresh
-from review_trust.plans.trust_job import run_trust_job
+from review_trust.plans.trust_job import JobSettings, run_trust_job
 from review_trust.queries import available_queries
 from review_trust.runtime.scratch import temporary_spills
+from review_trust.sources.stores import Releases
+from review_trust.sources.upserts import KeyedTable
 
 
 def add_commands(commands) -> None:
     """Offer the commands of this module."""
-    parser = add_command(commands, run, store_options, model_options, weight_options)
+    scoring_options = [model_options, weight_options, cleaning_options]
+    parser = add_command(commands, run, *scoring_options, line_end_option)
+    store_options(parser, releases=True)
     parser.add_argument("landing", help="the folder of *.tsv review files")
     parser.add_argument("--reports", required=True, help="folder for the data of the five reports")
     parser.add_argument("--master-table", default=MASTER_TABLE)
+    parser.add_argument("--top-by-volume", type=int, default=TOP_BY_VOLUME, metavar="CATEGORIES")
+    parser.add_argument("--top-by-trust", type=int, default=TOP_BY_TRUST, metavar="CATEGORIES")
+
+    parser = add_command(commands, publish, store_options, *scoring_options)
+    parser.add_argument("raw", help="Parquet files of raw review rows")
+    parser.add_argument("--erasable", action="store_true", help="store what `erase` needs")
+
+    parser = add_command(commands, erase, store_options, weight_options)
+    parser.add_argument("customers", help="Parquet files with the column customer_id")
 
     parser = add_command(commands, audit, store_options)
     parser.add_argument("landing", help="the folder of *.tsv review files")
@@ -44,27 +63,47 @@ def add_commands(commands) -> None:
     parser.add_argument("data_dir", help="holds raw_reviews.parquet and the other input tables")
     parser.add_argument("--output", help="write the whole result to this new folder")
 
-    add_command(commands, merge, _load_options, bucket_options)
-    add_command(commands, refresh, _load_options, bucket_options, model_options, weight_options)
+    add_command(commands, merge, _load_options)
+    add_command(commands, refresh, _load_options, model_options, weight_options)
     parser = add_command(commands, backfill, _load_options)
     parser.add_argument("--fences-from", required=True, help="raw rows to fit the vote fences on")
 
     parser = add_command(commands, score, _table_options, model_options)
-    parser.add_argument("--chunks", type=int, default=100, help="how often the work is saved")
-    parser.add_argument("--max-chunks", type=int, help="stop after this many")
+    parser.add_argument("--unit-rows", type=int, default=UNIT_ROWS, help="rows between two saves")
+    parser.add_argument("--max-units", type=int, help="stop after this many saves")
+
+    parser = add_command(commands, export)
+    parser.add_argument("table", help="a table kept by merge, refresh or a running-totals stream")
+    parser.add_argument("output", help="a new folder")
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Turn a folder of review files into the trust tables and reports."""
-    run_trust_job(
-        spark,
-        options.landing,
-        chosen_store(spark, options),
-        options.reports,
-        chosen_scorer(spark, options),
-        options.master_table,
-        chosen_weights(options),
+    settings = JobSettings(
+        model=chosen_model_settings(options),
+        weights=chosen_weights(options),
+        rules=chosen_rules(options),
+        master_table=options.master_table,
+        any_line_end=options.any_line_end,
+        top_by_volume=options.top_by_volume,
+        top_by_trust=options.top_by_trust,
     )
+    releases = options.releases and Releases(spark, options.releases, options.format)
+    destination, model = releases or chosen_store(spark, options), chosen_model(spark, options)
+    run_trust_job(spark, options.landing, destination, options.reports, model, settings)
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Turn raw rows into the trust tables, using any average_product_rating they carry."""
+    clean = clean_reviews(spark.read.parquet(options.raw), chosen_rules(options))
+    scorer, store = chosen_scorer(spark, options), chosen_store(spark, options)
+    publish_all(clean, scorer, store, chosen_weights(options), erasable=options.erasable)
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase customers' reviews from the published tables and correct the scores."""
+    customers = spark.read.parquet(options.customers)
+    erase_customers(customers, chosen_store(spark, options), chosen_weights(options))
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
@@ -84,14 +123,14 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a load into the table of each review's latest version."""
-    table = LatestReviews(spark, options.output, options.buckets)
+    table = LatestReviews(spark, options.output)
     table.merge(options.load_id, standardize(spark.read.parquet(options.raw)))
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring the stored product and company scores up to date with a load."""
     scorer, weights = chosen_scorer(spark, options), chosen_weights(options)
-    scores = ScoreRefresh(spark, options.output, scorer, weights, options.buckets)
+    scores = ScoreRefresh(spark, options.output, scorer, weights)
     scores.add(options.load_id, usable_reviews(spark.read.parquet(options.raw)))
 
 
@@ -104,8 +143,13 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def score(spark: SparkSession, options: Namespace) -> None:
     """Score the text of all clean reviews, continuing from the work that is saved."""
-    reviews, scorer = usable_reviews(spark.read.parquet(options.raw)), chosen_scorer(spark, options)
-    ResumableScoring(spark, options.output).run(reviews, scorer, options.chunks, options.max_chunks)
+    scoring = ResumableScoring(spark, options.output, options.unit_rows)
+    scoring.run(options.raw, chosen_scorer(spark, options), max_units=options.max_units)
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write the current rows of a keyed table as plain Parquet."""
+    KeyedTable.open(spark, options.table).read().write.parquet(options.output)
 
 
 def _table_options(parser: ArgumentParser) -> None:

@@ -3,14 +3,16 @@
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
+from review_trust.functions.text import MAX_CHARACTERS
+from review_trust.models.base import SentimentModel
 from review_trust.models.pretrained import MULTILINGUAL_MODEL, OnnxModel, TransformersModel
-from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, ModelScorer, Scorer
-from review_trust.operators.token_scoring import fetch_token_weights, token_weight_scorer
+from review_trust.operators.cleaning import STANDARD_RULES, CleaningRules
+from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, Scorer
+from review_trust.plans.trust_job import ModelSettings
 from review_trust.sources.stores import CatalogStore, FolderStore, TableStore
-from review_trust.sources.upserts import DEFAULT_BUCKETS
 
 Command = Callable[[SparkSession, Namespace], None]
 OptionGroup = Callable[[ArgumentParser], None]
@@ -30,9 +32,11 @@ def add_command(commands, command: Command, *option_groups: OptionGroup) -> Argu
     return parser
 
 
-def store_options(parser: ArgumentParser) -> None:
-    """The options that `chosen_store` reads."""
+def store_options(parser: ArgumentParser, releases: bool = False) -> None:
+    """The options that `chosen_store` reads, and with `releases` one to use in their place."""
     target = parser.add_mutually_exclusive_group(required=True)
+    if releases:
+        target.add_argument("--releases", help="publish all tables at once in this folder")
     target.add_argument("--folder", help="write the tables below this folder")
     target.add_argument("--schema", help="or to this [catalog.]schema of a lasting catalog")
     parser.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
@@ -52,21 +56,31 @@ def model_options(parser: ArgumentParser) -> None:
     model.add_argument("--onnx", help="a folder with model.onnx and tokenizer.json")
     model.add_argument("--token-weights", help="a Parquet table of token and w1 to w5")
     parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    parser.add_argument(
+        "--max-characters", type=int, default=MAX_CHARACTERS, help="the length of a model input"
+    )
     parser.add_argument("--whole-text", action="store_true", help="read long reviews to their end")
+    parser.add_argument("--device", help="such as cpu or cuda:0; by default a GPU if there is one")
+    parser.add_argument("--on-error", choices=["neutral", "raise"], default="neutral")
+
+
+def chosen_model(spark: SparkSession, options: Namespace) -> SentimentModel | DataFrame:
+    """The command's text model, or its table of token weights."""
+    if options.token_weights:
+        return spark.read.parquet(options.token_weights)
+    if options.onnx:
+        return OnnxModel.distribute(spark, options.onnx)
+    return TransformersModel(options.model)
+
+
+def chosen_model_settings(options: Namespace) -> ModelSettings:
+    """How the command runs its model."""
+    return ModelSettings(**{name: getattr(options, name) for name in vars(ModelSettings())})
 
 
 def chosen_scorer(spark: SparkSession, options: Namespace) -> Scorer:
     """What the command scores text with."""
-    if options.token_weights:
-        weights = spark.read.parquet(options.token_weights)
-        if not options.whole_text:
-            return token_weight_scorer(weights, batch_size=options.batch_size)
-        model = fetch_token_weights(weights)
-    elif options.onnx:
-        model = OnnxModel.distribute(spark, options.onnx)
-    else:
-        model = TransformersModel(options.model)
-    return ModelScorer(model, options.batch_size, whole_text=options.whole_text)
+    return chosen_model_settings(options).scorer(chosen_model(spark, options))
 
 
 def weight_options(parser: ArgumentParser) -> None:
@@ -80,8 +94,20 @@ def chosen_weights(options: Namespace) -> Weights:
     return Weights(options.rating_weight, options.sentiment_weight)
 
 
-def bucket_options(parser: ArgumentParser) -> None:
-    """The option of commands that keep a keyed table."""
+def cleaning_options(parser: ArgumentParser) -> None:
+    """The options that `chosen_rules` reads."""
+    parser.add_argument("--marketplace", default=STANDARD_RULES.marketplace, help="the one to keep")
+    parser.add_argument("--date-pattern", default=STANDARD_RULES.date_pattern)
+    parser.add_argument("--iqr-multiplier", type=float, default=STANDARD_RULES.iqr_multiplier)
+
+
+def chosen_rules(options: Namespace) -> CleaningRules:
+    """How the command cleans reviews."""
+    return CleaningRules(options.marketplace, options.date_pattern, options.iqr_multiplier)
+
+
+def line_end_option(parser: ArgumentParser) -> None:
+    """The option of commands that load review files."""
     parser.add_argument(
-        "--buckets", type=int, default=DEFAULT_BUCKETS, help="fixed once the table exists"
+        "--any-line-end", action="store_true", help="also accept CR, CRLF and byte-order marks"
     )

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from review_trust.cli.options import (
     add_command,
-    bucket_options,
     chosen_scorer,
     chosen_weights,
+    line_end_option,
     model_options,
     weight_options,
 )
@@ -23,31 +23,38 @@ from review_trust.streaming.first_copies import pass_first_copies
 
 def add_commands(commands) -> None:
     """Offer the commands of this module."""
-    parser = add_command(commands, ingest, _stream_options)
+    parser = add_command(commands, ingest, _stream_options, line_end_option)
     parser.add_argument("--run-number", type=int, required=True, help="stored with the new rows")
     parser = add_command(commands, stream_scores, _stream_options, model_options)
     parser.add_argument("--fences-from", required=True, help="raw rows to fit the vote fences on")
     parser = add_command(commands, stream_alerts, _stream_options, model_options, weight_options)
     parser.add_argument("--published", required=True, help="the Parquet table of product scores")
-    parser = add_command(commands, stream_months, _stream_options, bucket_options)
+    parser = add_command(commands, stream_months, _stream_options)
     parser.add_argument("--late", required=True, help="the folder for late reviews")
-    trust_options = [_stream_options, bucket_options, model_options, weight_options]
-    add_command(commands, stream_trust, *trust_options)
-    add_command(commands, stream_stages, _stream_options, bucket_options)
+    add_command(commands, stream_trust, _stream_options, model_options, weight_options)
+    add_command(commands, stream_stages, _stream_options)
     add_command(commands, stream_distinct, _stream_options)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the review files that have newly landed to the raw table."""
-    table, number = AppendTable(spark, options.output), options.run_number
-    _wait(file_ingest.ingest_new_files(spark, options.landing, table, _schedule(options), number))
+    job = file_ingest.ingest_new_files(
+        spark,
+        options.landing,
+        AppendTable(spark, options.output),
+        _schedule(options),
+        options.run_number,
+        any_line_end=options.any_line_end,
+    )
+    _wait(job)
 
 
 def stream_scores(spark: SparkSession, options: Namespace) -> None:
     """Clean and score delivered reviews and append them to a table."""
     rows, scorer = read_deliveries(spark, options.landing), chosen_scorer(spark, options)
     fences = vote_fences(spark.read.parquet(options.fences_from))
-    _wait(scoring.score_deliveries(rows, fences, scorer, options.output, _schedule(options)))
+    table = AppendTable(spark, options.output)
+    _wait(scoring.score_deliveries(rows, fences, scorer, table, _schedule(options)))
 
 
 def stream_alerts(spark: SparkSession, options: Namespace) -> None:
@@ -65,7 +72,7 @@ def stream_alerts(spark: SparkSession, options: Namespace) -> None:
 
 def stream_months(spark: SparkSession, options: Namespace) -> None:
     """Keep volume and rating per category and month current, setting late reviews aside."""
-    table = KeyedTable(spark, options.output, running_totals.CATEGORY_MONTH_KEYS, options.buckets)
+    table = KeyedTable(spark, options.output, running_totals.CATEGORY_MONTH_KEYS)
     rows = read_deliveries(spark, options.landing)
     _wait(*running_totals.track_category_months(rows, table, options.late, _schedule(options)))
 
@@ -75,7 +82,7 @@ def stream_trust(spark: SparkSession, options: Namespace) -> None:
     job = running_totals.track_product_trust(
         read_deliveries(spark, options.landing),
         chosen_scorer(spark, options),
-        KeyedTable(spark, options.output, running_totals.PRODUCT_KEYS, options.buckets),
+        KeyedTable(spark, options.output, running_totals.PRODUCT_KEYS),
         _schedule(options),
         chosen_weights(options),
     )
@@ -84,7 +91,7 @@ def stream_trust(spark: SparkSession, options: Namespace) -> None:
 
 def stream_stages(spark: SparkSession, options: Namespace) -> None:
     """Keep the daily counts of rows that reach each cleaning stage current."""
-    table = KeyedTable(spark, options.output, running_totals.STAGE_COUNT_KEYS, options.buckets)
+    table = KeyedTable(spark, options.output, running_totals.STAGE_COUNT_KEYS)
     rows = read_deliveries(spark, options.landing)
     _wait(running_totals.track_stage_counts(rows, table, _schedule(options)))
 

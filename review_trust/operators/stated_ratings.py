@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
 from review_trust.operators.skew import HotKeys, lookup
-from review_trust.runtime.scratch import spill
 from review_trust.schema import MASTER_COLUMNS, require_columns
 
 _MEANS = ("average_product_rating", "bert_sentiment_score")
@@ -34,9 +33,12 @@ class ScoreTables:
 
 
 def score_stated_ratings(scored: DataFrame, weights: Weights = STANDARD_WEIGHTS) -> ScoreTables:
-    """Blend the mean stated rating with the mean sentiment, per product and per company."""
+    """Blend the mean stated rating with the mean sentiment, per product and per company.
+
+    Null ratings are left out of the means. `scored` is read several times, so it should be stored.
+    """
     columns = [name for name in MASTER_COLUMNS if not name.startswith("final_")]
-    reviews = spill(require_columns(scored, columns).select(*columns))
+    reviews = require_columns(scored, columns).select(*columns)
 
     def scores_by(key: str, score: str) -> DataFrame:
         means = reviews.groupBy(key).agg(*named(**{name: f"avg({name})" for name in _MEANS}))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
-from review_trust.operators.skew import lookup
+from review_trust.operators.skew import HotKeys, lookup
 from review_trust.runtime.scratch import checkpoint, spill
 from review_trust.schema import MASTER_COLUMNS
 
@@ -140,17 +140,20 @@ class TrustScores:
         return lookup(self.rated, companies, keys)
 
 
-def keep_scored(scored: DataFrame) -> DataFrame:
+def keep_scored(scored: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Run the model now and store, without the text, what master rows need of each review."""
-    labels = [*PRODUCT_AND_PARENT, "product_title", "product_category"]
-    return spill(scored.select(*labels, "star_rating", "bert_sentiment_score"))
+    inputs = (name for name in MASTER_COLUMNS if not name.startswith("final_"))
+    needed = {*inputs, "star_rating", *also}
+    return spill(scored.select(*(name for name in scored.columns if name in needed)))
 
 
-def master_rows(scored: DataFrame, cells: DataFrame) -> DataFrame:
-    """Put the scores of `TrustScores.cells` on every review that `keep_scored` stored.
+def master_rows(scored: DataFrame, trust: TrustScores) -> DataFrame:
+    """Put both scores on every review that `keep_scored` stored and `trust` was totalled from.
 
-    Both scores were paired up on the totals, so the reviews pass through one join, not two.
+    The scores are paired up on the totals, so the reviews pass through one join, not two. The
+    totals also tell exactly which keys of that join are hot.
     """
-    keys = [name for name in cells.columns if name in scored.columns]
+    keys = [name for name in trust.totals.columns if name not in TOTALS]
     reviews = scored.select(*(name for name in scored.columns if name in (*MASTER_COLUMNS, *keys)))
-    return lookup(reviews, cells, keys, match_nulls=True).select(*MASTER_COLUMNS)
+    hot = HotKeys.from_counts(trust.totals, keys, "review_count")
+    return hot.lookup(reviews, trust.cells, match_nulls=True).select(*MASTER_COLUMNS)

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
 from review_trust.operators.sentiment import Scorer
+from review_trust.operators.stated_ratings import ScoreTables, score_stated_ratings
 from review_trust.operators.trust import TrustScores, keep_scored, master_rows, score_products
 from review_trust.runtime.scratch import temporary_spills
 from review_trust.schema import REVIEW_COLUMNS
-from review_trust.sources.stores import TableStore, replace_together
+from review_trust.sources.stores import Releases, TableStore, replace_together
 
 REVIEW_TABLE = "review_master"
 PRODUCT_TABLE = "product_scores"
 COMPANY_TABLE = "parent_scores"
 MASTER_TABLE = "master_trust_score"
+SENTIMENT_TABLE = "review_sentiments"
 
 _MEANS = ("average_product_rating", "bert_sentiment_score")
 _PRODUCT_COLUMNS = ("product_id", *_MEANS, "final_product_score")
@@ -32,11 +34,15 @@ _HEADLINE_SCORES = {
 
 @dataclass(frozen=True)
 class Publication:
-    """What reports need of a run: two of its stored tables, and its master rows in counted form."""
+    """What reports need of a run: two of its stored tables, and its master rows in counted form.
+
+    `failed_texts` counts the reviews that score neutral because the model failed on them.
+    """
 
     reviews: DataFrame
     master: DataFrame
     cells: DataFrame
+    failed_texts: int
 
 
 def publish_reviews(
@@ -67,7 +73,16 @@ def publish_master(
     """Replace only the master table."""
     with temporary_spills(scored.sparkSession):
         kept = keep_scored(scored)
-        return store.replace(MASTER_TABLE, master_rows(kept, TrustScores.of(kept, weights).cells))
+        return store.replace(MASTER_TABLE, master_rows(kept, TrustScores.of(kept, weights)))
+
+
+def publish_scores(
+    scored: DataFrame, store: TableStore, weights: Weights = STANDARD_WEIGHTS
+) -> DataFrame:
+    """Replace the three tables of `score_tables`, and return the master table."""
+    with temporary_spills(scored.sparkSession):
+        tables, _ = score_tables(keep_scored(scored), weights)
+        return replace_together(store, tables)[MASTER_TABLE]
 
 
 def publish_all(
@@ -76,22 +91,55 @@ def publish_all(
     store: TableStore,
     weights: Weights = STANDARD_WEIGHTS,
     master_table: str = MASTER_TABLE,
+    erasable: bool = False,
 ) -> Publication:
-    """Replace all four tables. The input is read once and each text is scored once.
+    """Replace all four tables in place. None is touched before every text has its score.
 
-    The scores are computed from the stored reviews, so the four tables always agree. Each table
-    is replaced on its own; after a failure, run the job again.
+    `clean` is read twice, and each text is scored once. A failure while the tables are being
+    written calls for another run; `publish_release` rules that out. An `erasable` publication
+    also stores each review's customer and sentiment, for `erase_customers`.
     """
-    reviews = publish_reviews(clean, store)
-    with temporary_spills(clean.sparkSession):
-        kept = keep_scored(scorer.score(reviews))
+    reviews = {REVIEW_TABLE: clean.select(*REVIEW_COLUMNS)}
+    return _score_and_publish(clean, scorer, store, weights, master_table, reviews, erasable)
+
+
+def publish_release(
+    clean: DataFrame,
+    scorer: Scorer,
+    releases: Releases,
+    weights: Weights = STANDARD_WEIGHTS,
+    master_table: str = MASTER_TABLE,
+) -> Publication:
+    """Write all four tables as a new release, and then switch readers to it in one step.
+
+    `clean` is read once, since the scores are computed from the stored reviews.
+    """
+    with releases.draft() as store:
+        stated = [name for name in clean.columns if name == "average_product_rating"]
+        reviews = store.replace(REVIEW_TABLE, clean.select(*REVIEW_COLUMNS, *stated))
+        return _score_and_publish(reviews, scorer, store, weights, master_table, {}, False)
+
+
+def score_tables(
+    kept: DataFrame, weights: Weights, master_table: str = MASTER_TABLE
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """The product, company and master tables of what `keep_scored` stored, by name.
+
+    An `average_product_rating` that the reviews carry is used as it is. Otherwise it is derived
+    from their stars, and the `TrustScores.cells` that this takes are returned too.
+    """
+    if "average_product_rating" in kept.columns:
+        scores, cells = score_stated_ratings(kept, weights), None
+    else:
         trust = TrustScores.of(kept, weights, detail=["product_category"])
-        tables = {
-            PRODUCT_TABLE: trust.products.select(*_PRODUCT_COLUMNS),
-            COMPANY_TABLE: trust.companies.select(*_COMPANY_COLUMNS),
-            master_table: master_rows(kept, trust.cells),
-        }
-        return Publication(reviews, replace_together(store, tables)[master_table], trust.cells)
+        scores = ScoreTables(trust.products, trust.companies, master_rows(kept, trust))
+        cells = trust.cells
+    tables = {
+        PRODUCT_TABLE: scores.products.select(*_PRODUCT_COLUMNS),
+        COMPANY_TABLE: scores.companies.select(*_COMPANY_COLUMNS),
+        master_table: scores.master,
+    }
+    return tables, cells
 
 
 def describe_published(store: TableStore) -> DataFrame:
@@ -114,3 +162,28 @@ def describe_published(store: TableStore) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, (describe(*entry) for entry in _HEADLINE_SCORES.items()))
+
+
+def _score_and_publish(
+    clean: DataFrame,
+    scorer: Scorer,
+    store: TableStore,
+    weights: Weights,
+    master_table: str,
+    other_tables: dict[str, DataFrame],
+    erasable: bool,
+) -> Publication:
+    with temporary_spills(clean.sparkSession):
+        also = ["score_status", "customer_id"] if erasable else ["score_status"]
+        kept = keep_scored(scorer.score_with_status(clean), also)
+        counts = (f"count_if(score_status = '{status}')" for status in ("scored", "failed"))
+        scored_texts, failed_texts = kept.selectExpr(*counts).first()
+        if failed_texts and not scored_texts:
+            raise ValueError(f"The model failed on all {failed_texts} texts")
+        tables, cells = score_tables(kept, weights, master_table)
+        sentiments = {SENTIMENT_TABLE: kept} if erasable else {}
+        stored = replace_together(store, other_tables | tables | sentiments)
+    master = stored[master_table]
+    if cells is None:
+        cells = master.select("*", *named(review_count="1L"))
+    return Publication(stored.get(REVIEW_TABLE, clean), master, cells, failed_texts)

@@ -25,17 +25,22 @@ _LAYOUTS = {
 
 
 def export_reports(
-    reviews: DataFrame, cells: DataFrame, stage_counts: DataFrame, store: TableStore
+    reviews: DataFrame,
+    cells: DataFrame,
+    stage_counts: DataFrame,
+    store: TableStore,
+    top_by_volume: int = reports.TOP_BY_VOLUME,
+    top_by_trust: int = reports.TOP_BY_TRUST,
 ) -> dict[str, DataFrame]:
     """Replace one data set per report and return them as stored.
 
     `cells` are the `TrustScores.cells` of the clean `reviews`, with the category as a detail.
     """
     contents = {
-        "top_categories": reports.busiest_categories(cells, weight="review_count"),
+        "top_categories": reports.busiest_categories(cells, top_by_volume, weight="review_count"),
         "rating_distribution": reports.rating_shares(reviews),
         "trust_score_histograms": reports.score_histograms(cells),
-        "top_trusted_categories": reports.most_trusted_categories(cells),
+        "top_trusted_categories": reports.most_trusted_categories(cells, top_by_trust),
         "stage_row_counts": stage_counts,
     }
     return replace_together(store, contents)

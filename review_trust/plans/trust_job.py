@@ -1,62 +1,125 @@
 """The whole job, from a folder of review files to published tables and reports."""
 
 import logging
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
+from review_trust.functions.text import MAX_CHARACTERS
+from review_trust.models.base import SentimentModel
 from review_trust.operators import cleaning
 from review_trust.operators.cleaning import STANDARD_RULES, CleaningRules
-from review_trust.operators.sentiment import Scorer
-from review_trust.plans.publish import MASTER_TABLE, publish_all
+from review_trust.operators.reports import TOP_BY_TRUST, TOP_BY_VOLUME
+from review_trust.operators.sentiment import DEFAULT_BATCH_SIZE, ModelScorer, Scorer
+from review_trust.operators.token_scoring import token_weight_scorer
+from review_trust.plans.publish import MASTER_TABLE, publish_all, publish_release
 from review_trust.plans.report_export import export_reports
 from review_trust.runtime.scratch import spill, temporary_spills
-from review_trust.sources.stores import FolderStore, TableStore
-from review_trust.sources.tsv import read_review_folder
+from review_trust.sources import tsv
+from review_trust.sources.stores import FolderStore, Releases, TableStore
+from review_trust.sources.text_files import list_files
 
+TRIAL_TEXT = "It works as described."
 # Neither the stage counts nor the fences depend on these, so the first pass blanks them.
 _BULKY_COLUMNS = ("customer_id", "review_id", "product_title", "review_headline", "review_body")
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """How a text model is run. `device` is for the pretrained ones; see `ModelScorer` for more."""
+
+    max_characters: int = MAX_CHARACTERS
+    whole_text: bool = False
+    device: str | None = None
+    batch_size: int = DEFAULT_BATCH_SIZE
+    on_error: Literal["neutral", "raise"] = "neutral"
+
+    def scorer(self, model: SentimentModel | DataFrame) -> Scorer:
+        """A scorer for a model or for a table of token weights."""
+        options = {name: value for name, value in vars(self).items() if name != "device"}
+        if isinstance(model, DataFrame):
+            return token_weight_scorer(model, **options)
+        if self.device and hasattr(model, "device"):
+            model = replace(model, device=self.device)
+        return ModelScorer(model, **options)
+
+
+@dataclass(frozen=True)
+class JobSettings:
+    """What a run leaves to the caller.
+
+    Attributes:
+        any_line_end: Whether files may end lines with CR or CRLF and have a byte-order mark.
+        top_by_volume: How many categories the report of the most reviewed ones lists.
+        top_by_trust: How many the report of the most trusted ones lists.
+    """
+
+    model: ModelSettings = ModelSettings()
+    weights: Weights = STANDARD_WEIGHTS
+    rules: CleaningRules = STANDARD_RULES
+    master_table: str = MASTER_TABLE
+    any_line_end: bool = False
+    top_by_volume: int = TOP_BY_VOLUME
+    top_by_trust: int = TOP_BY_TRUST
+
+
 def run_trust_job(
     spark: SparkSession,
     input_folder: str,
-    store: TableStore,
+    destination: Releases | TableStore,
     report_folder: str,
-    scorer: Scorer,
-    master_table: str = MASTER_TABLE,
-    weights: Weights = STANDARD_WEIGHTS,
-    rules: CleaningRules = STANDARD_RULES,
+    model: SentimentModel | DataFrame,
+    settings: JobSettings = JobSettings(),
 ) -> DataFrame:
-    """Clean and score the review files, replace tables and reports, and return the master table.
+    """Clean and score the review files, publish tables and reports, and return the master table.
 
-    The files are read twice: once for the stage counts and vote fences, which need all rows
-    before any can be cleaned, and once to store the clean reviews. Running the job again
-    gives the same tables. A failure is logged and raised.
+    `model` is a text model or a table of token weights. A destination of `Releases` switches to
+    the four new tables at once, so that no failure can harm the previous ones. Reports are
+    replaced only once the tables are published. Running the job again gives the same tables.
+    Row counts and model failures are logged; an error is logged and raised.
     """
     try:
-        _try_model(spark, scorer)
         with temporary_spills(spark):
-            raw = read_review_folder(spark, input_folder)
+            scorer, rules = _tried(spark, settings.model.scorer(model)), settings.rules
+            uris = tsv.accepted_files(spark, list_files(spark, input_folder), settings.any_line_end)
+            # Cleaning drops a header like any other foreign row, so none has to be looked for.
+            raw = tsv.read_review_files(
+                spark, uris, any_line_end=settings.any_line_end, with_headers=True
+            )
+            # Stage counts and fences need all rows before any can be cleaned: a first pass.
             outline = spill(raw.withColumns(dict.fromkeys(_BULKY_COLUMNS, F.lit(""))))
             clean = cleaning.clean_reviews(raw, rules, cleaning.vote_fences(outline, rules))
-            published = publish_all(clean, scorer, store, weights, master_table)
+            publish = publish_release if isinstance(destination, Releases) else publish_all
+            published = publish(clean, scorer, destination, settings.weights, settings.master_table)
+
+            counts = cleaning.stage_counts(outline, rules, master_count=published.master.count())
+            headers = F.when(F.col("stage").isin("raw", "standardized"), len(uris)).otherwise(0)
             reports = export_reports(
                 published.reviews,
                 published.cells,
-                cleaning.stage_counts(outline, rules, master_count=published.master.count()),
+                counts.withColumn("row_count", F.col("row_count") - headers),
                 FolderStore(spark, report_folder),
+                settings.top_by_volume,
+                settings.top_by_trust,
             )
         _log.info("Rows after each stage: %s", dict(reports["stage_row_counts"].collect()))
+        level = logging.WARNING if published.failed_texts else logging.INFO
+        _log.log(level, "Texts on which the model failed: %d", published.failed_texts)
         return published.master
     except Exception:
         _log.exception("The trust job on %s failed", input_folder)
         raise
 
 
-def _try_model(spark: SparkSession, scorer: Scorer) -> None:
-    """Load the model on an executor, so that a broken one fails before any table is replaced."""
-    scorer.score(spark.sql("SELECT '' AS review_body")).collect()
+def _tried(spark: SparkSession, scorer: Scorer) -> Scorer:
+    """Score one text on an executor, so that a broken model fails before any work is done."""
+    trial = spark.range(1, numPartitions=1).select(F.lit(TRIAL_TEXT).alias("review_body"))
+    [outcome] = scorer.score_with_status(trial).collect()
+    if outcome.score_status != "scored":
+        raise ValueError(f"The model cannot score a plain text: {outcome.score_error}")
+    return scorer

@@ -1,13 +1,16 @@
 """Where a job publishes its tables: a folder or a catalog schema, in any format Spark can write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from review_trust.sources.commits import CommitLog
+
 
 class TableStore(Protocol):
     """A set of tables addressed by plain names."""
@@ -74,6 +77,30 @@ class CatalogStore:
         return self.spark.table(f"{self.namespace}.{name}")
 
 
+@dataclass(frozen=True)
+class Releases:
+    """Whole sets of tables in `folder`, of which readers see the last one that was completed."""
+
+    spark: SparkSession
+    folder: str
+    format: str = "parquet"
+
+    @contextmanager
+    def draft(self) -> Iterator[TableStore]:
+        """An empty store that becomes the current release if the block ends without an error."""
+        log = CommitLog(self.spark, self.folder)
+        previous, part = log.latest(), log.new_part()
+        yield FolderStore(self.spark, log.path(part), self.format)
+        log.commit(previous, part=part)
+
+    def current(self) -> TableStore:
+        """The tables of the current release. They stay as they are when another is published."""
+        log = CommitLog(self.spark, self.folder)
+        if not (part := log.latest().get("part")):
+            raise FileNotFoundError(f"{self.folder} holds no release yet")
+        return FolderStore(self.spark, log.path(part), self.format)
+
+
 def compacted(rows: DataFrame) -> DataFrame:
     """Gather the few rows that a filter leaves, which would otherwise make a tiny file per task."""
     return rows.hint("rebalance")

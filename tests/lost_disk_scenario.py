@@ -22,7 +22,7 @@ def test_lost_shuffle_files_are_rebuilt_without_scoring_again(
     spark, odd_dir, everything_is_hot, model
 ):
     kept = keep_scored(ModelScorer(model, partitions=3).score(load_reviews(spark, odd_dir)))
-    master = master_rows(kept, TrustScores.of(kept).cells)
+    master = master_rows(kept, TrustScores.of(kept))
     master.collect()
     scored_texts = model.texts
     lost = shuffle_files(spark)

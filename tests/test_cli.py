@@ -1,4 +1,4 @@
-"""Every command reaches its job and leaves a table that plain Spark can read."""
+"""Every command reaches its job and leaves a table that plain Spark can read or `export` write."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,24 +25,26 @@ def folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "table", "row_count"),
+    ("commands", "table", "row_count"),
     [
         ("query yearly_review_trend ./ --output ./out", "out", 2),
         ("audit ./landing --folder ./out", "out/malformed_lines", 1),
-        ("ingest ./landing ./out --progress ./progress --run-number 1", "out", 2),
-        (f"merge {LOAD}", "out/reviews", 3),
-        (f"refresh {LOAD} {MODEL} --buckets 1", "out/scores", 2),
+        ("ingest ./landing ./out --progress ./progress --run-number 1 --any-line-end", "out", 2),
+        (f"publish ./raw_reviews.parquet --folder ./ {MODEL} --erasable", "review_sentiments", 3),
+        (f"merge {LOAD}; export ./out/reviews ./plain", "plain", 3),
+        (f"refresh {LOAD} {MODEL}; export ./out/scores ./plain", "plain", 2),
         (f"backfill {LOAD} --fences-from ./raw_reviews.parquet", "out", 3),
         (f"score ./raw_reviews.parquet ./out {MODEL} --whole-text", "out/scores", 3),
         (f"stream-scores {STREAM} {MODEL} --fences-from ./raw_reviews.parquet", "out", 3),
         (f"stream-alerts {STREAM} {MODEL} --published ./published", "out", 1),
         (f"stream-months {STREAM} --late ./late", "late", 1),
-        (f"stream-trust {STREAM} {MODEL}", "out", 1),
-        (f"stream-stages {STREAM}", "out", 1),
+        (f"stream-trust {STREAM} {MODEL}; export ./out ./plain", "plain", 1),
+        (f"stream-stages {STREAM}; export ./out ./plain", "plain", 1),
         (f"stream-distinct {STREAM}", "out", 3),
     ],
     ids=lambda value: str(value).split()[0],
 )
-def test_command(spark, folder, command, table, row_count):
-    run_command(spark, folder, command)
+def test_command(spark, folder, commands, table, row_count):
+    for command in commands.split(";"):
+        run_command(spark, folder, command)
     assert spark.read.parquet(str(folder / table)).count() == row_count

@@ -1,19 +1,23 @@
 """The whole job, from review files to tables and reports."""
 
 import logging
+from dataclasses import dataclass
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
-from review_trust.operators.sentiment import ModelScorer
-from review_trust.plans.trust_job import run_trust_job
-from review_trust.sources.stores import FolderStore
+from review_trust.models.pretrained import TransformersModel
+from review_trust.plans.trust_job import JobSettings, ModelSettings, run_trust_job
+from review_trust.sources import tsv
+from review_trust.sources.stores import FolderStore, Releases
 from tests.support.commands import run_command
-from tests.support.compare import assert_rows
-from tests.support.models import Unloadable, token_scorer
+from tests.support.compare import assert_rows, data_files
+from tests.support.faults import stopping
+from tests.support.models import FixedAnswer, Unloadable, token_model
 from tests.support.tables import tsv_line, weight_table, write_tsv
 
+TABLES = {"review_master", "product_scores", "parent_scores", "master_trust_score"}
 REPORTS = {
     "top_categories",
     "rating_distribution",
@@ -23,6 +27,26 @@ REPORTS = {
 }
 
 
+@dataclass
+class FailsOn:
+    """The token model, but for one text."""
+
+    text: str
+
+    def load(self):
+        predict = token_model().load()
+        return lambda texts: 1 / 0 if self.text in texts else predict(texts)
+
+
+@pytest.fixture
+def run_job(spark, tmp_path):
+    def run(destination, model, settings=JobSettings()):
+        folders = str(tmp_path / "in"), str(tmp_path / "out" / "reports")
+        return run_trust_job(spark, folders[0], destination, folders[1], model, settings)
+
+    return run
+
+
 def test_running_the_job_twice_leaves_one_set_of_tables_and_reports(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "review_trust")
     lines = [tsv_line(review_body=None), tsv_line(marketplace="UK"), tsv_line(product_id=None)]
@@ -45,17 +69,75 @@ def test_running_the_job_twice_leaves_one_set_of_tables_and_reports(spark, tmp_p
     assert "{'raw': 4, 'standardized': 3, 'clean': 2, 'master': 2}" in caplog.text
 
 
-def test_an_error_is_reported_and_fails_the_run(spark, tmp_path, caplog):
-    store = FolderStore(spark, str(tmp_path))
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        run_trust_job(spark, str(tmp_path / "absent"), store, str(tmp_path), token_scorer())
-    assert "absent failed" in caplog.text
+def test_every_setting_of_the_command_takes_effect(spark, tmp_path):
+    abroad = {"marketplace": "UK", "review_date": "01.06.2014"}
+    lines = [
+        *(tsv_line(**abroad, review_body="superbly", helpful_votes=votes) for votes in (0, 2, 2)),
+        tsv_line(**abroad, product_category="Toys", review_body="", helpful_votes=50),
+        tsv_line(**abroad, product_category="Pets", review_body=""),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.tsv").write_bytes("\r\n".join([tsv.HEADER, *lines]).encode("utf-8-sig"))
+    pq.write_table(weight_table(), tmp_path / "weights.parquet")
+    run_command(
+        spark,
+        tmp_path,
+        """run ./in --releases ./out --reports ./reports --token-weights ./weights.parquet
+        --any-line-end --max-characters 6 --device cpu --batch-size 2 --on-error raise
+        --marketplace UK --date-pattern dd.MM.yyyy --iqr-multiplier 2
+        --top-by-volume 1 --top-by-trust 2""",
+    )
+
+    release = Releases(spark, str(tmp_path / "out")).current()
+    sentiments = release.read("master_trust_score").select("bert_sentiment_score")
+    assert_rows(sentiments, zip([5.0, 5.0, 5.0, 3.0, 3.0]))
+    assert release.read("review_master").selectExpr("max(helpful_votes)").first()[0] == 6
+    reports = FolderStore(spark, str(tmp_path / "reports"))
+    assert reports.read("top_categories").count() == 1
+    assert reports.read("top_trusted_categories").count() == 2
+
 
+def test_the_device_reaches_a_pretrained_model():
+    assert ModelSettings(device="cuda:1").scorer(TransformersModel()).model.device == "cuda:1"
 
-def test_a_model_that_cannot_be_loaded_fails_before_any_table_is_replaced(spark, tmp_path):
+
+def test_an_error_is_reported_and_fails_the_run(spark, tmp_path, run_job, caplog):
+    with pytest.raises(FileNotFoundError):
+        run_job(FolderStore(spark, str(tmp_path)), token_model())
+    assert "in failed" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("model", "error", "message"),
+    [
+        (Unloadable(), PythonException, "no weights here"),
+        (FixedAnswer([0, 0, 0]), ValueError, "five numbers per text"),
+        (FailsOn("good"), ValueError, "failed on all 1 texts"),
+    ],
+)
+def test_a_broken_model_changes_no_table(spark, tmp_path, run_job, model, error, message):
     write_tsv(tmp_path / "in" / "a.tsv", [tsv_line()])
-    output = tmp_path / "out"
-    store, scorer = FolderStore(spark, str(output)), ModelScorer(Unloadable())
-    with pytest.raises(PythonException, match="no weights here"):
-        run_trust_job(spark, str(tmp_path / "in"), store, str(output), scorer)
-    assert not output.exists()
+    with pytest.raises(error, match=message):
+        run_job(FolderStore(spark, str(tmp_path / "out")), model)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_failed_run_leaves_the_previous_release_and_its_reports(spark, tmp_path, run_job, caplog):
+    releases = Releases(spark, str(tmp_path / "out" / "releases"))
+
+    def row_counts() -> set[int]:
+        return {releases.current().read(name).count() for name in TABLES}
+
+    write_tsv(tmp_path / "in" / "a.tsv", [tsv_line()])
+    run_job(releases, token_model())
+    reports = data_files(tmp_path / "out" / "reports")
+    another = tsv_line(product_id="P2", product_parent="B", review_body="x")
+    write_tsv(tmp_path / "in" / "b.tsv", [another])
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        run_job(releases, FailsOn("x"), JobSettings(ModelSettings(on_error="raise")))
+    with stopping(FolderStore, "replace", call=4):
+        run_job(releases, token_model())
+    assert row_counts() == {1} and data_files(tmp_path / "out" / "reports") == reports
+
+    run_job(releases, FailsOn("x"))
+    assert row_counts() == {2} and "Texts on which the model failed: 1" in caplog.text

@@ -90,7 +90,7 @@ def test_product_and_company_scores(trust):
 
 
 def test_master_rows_keep_their_own_sentiment_and_null_parents_get_no_company(scored, trust):
-    master = master_rows(scored, trust.cells)
+    master = master_rows(scored, trust)
     expected = [
         ("K1", 4.5, KETTLE, 3.525),
         ("K1", 3.5, KETTLE, 3.525),
@@ -111,7 +111,7 @@ def test_reports_are_the_same_from_totals_and_from_master_rows(scored, trust):
         ("company", 5, 1),
         ("company", 11, 4),
     ]
-    for rows, weight in [(trust.cells, "review_count"), (master_rows(scored, trust.cells), "1")]:
+    for rows, weight in [(trust.cells, "review_count"), (master_rows(scored, trust), "1")]:
         assert_rows(reports.most_trusted_categories(rows, 3, weight), categories)
         assert_rows(
             reports.score_histograms(rows, weight=weight).drop("lower_edge", "upper_edge"), bins
@@ -131,7 +131,7 @@ def test_weights_are_used_as_given(scored):
 
 def test_derived_product_ratings_give_the_same_master_rows(scored, trust):
     assert_rows(
-        score_stated_ratings(with_product_rating(scored)).master, master_rows(scored, trust.cells)
+        score_stated_ratings(with_product_rating(scored)).master, master_rows(scored, trust)
     )
 
 
