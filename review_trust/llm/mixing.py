@@ -145,7 +145,7 @@ def with_tokens_and_topic(documents: DataFrame, n_topics: int) -> DataFrame:
 
 def _profiles(n_topics: int, texts: Sequence[bytes]) -> list[tuple[int, int | None]]:
     words = Words([text.lower().translate(None, b".,;:!?") for text in texts])
-    owners, word_ids, frequencies = words.uses(MIN_KEYWORD_BYTES)
+    owners, word_ids, frequencies = words.uses(words.owners, MIN_KEYWORD_BYTES)
     best = np.zeros(len(texts), np.int64)
     np.maximum.at(best, owners, frequencies.clip(max=2**22) << WORD_ID_BITS | word_ids)
     topics = [key % 2**WORD_ID_BITS % n_topics if key else None for key in best.tolist()]

@@ -12,7 +12,7 @@ SIGNALS = (
     "log_word_bytes",
     "log_line_words",
     "repeated_line_share",
-    "vocabulary_shortfall",
+    "repeated_word_share",
     "commonest_word_share",
     "echoed_word_share",
     "capitalised_word_share",
@@ -26,6 +26,9 @@ SIGNALS = (
 
 # Shares count this many more words and bytes, so that one oddity does not mark a short text.
 _EXTRA_WORDS, _EXTRA_BYTES = 8, 40
+# Repeats count within passages of this length, since over a book nearly every word recurs. Beyond
+# it, length is no signal either: a text is no worse for being longer than all the trusted ones.
+_PASSAGE_WORDS = 128
 _PUNCTUATION, _SYMBOLS = ".,;:'\"()-", "#$%&*+/<=>@[\\]^_`{|}~"
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, _PUNCTUATION, "!?", _SYMBOLS)
 _IN_CLASS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_CLASSES])
@@ -38,23 +41,20 @@ def text_signals(texts: Sequence[bytes]) -> np.ndarray:
     n_words, n_bytes = words.counts, np.array([len(text) for text in texts])
     n_lines, repeated_bytes = np.array([_line_figures(text) for text in texts]).T
     byte_counts = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]
-    owners, _, frequencies = words.uses()
-    commonest = np.ones(len(texts), np.int64)
-    np.maximum.at(commonest, owners, frequencies)
     follows = words.owners[1:] == words.owners[:-1]
     initials = words.data[words.starts]
 
-    def word_share(text_numbers: np.ndarray) -> np.ndarray:
-        return np.bincount(text_numbers, minlength=len(texts)) / (n_words + _EXTRA_WORDS)
+    def word_share(text_numbers: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(text_numbers, counts, len(texts)) / (n_words + _EXTRA_WORDS)
 
-    n_distinct = np.bincount(owners, minlength=len(texts))
+    passage_owners, repeats, commonest_repeats = _repeats_per_passage(words)
     columns = [
-        np.log1p(n_words),
+        np.log1p(np.minimum(n_words, _PASSAGE_WORDS)),
         np.log((n_bytes + _EXTRA_BYTES) / (n_words + _EXTRA_WORDS)),
         np.log1p(n_words / np.maximum(n_lines, 1)),
         repeated_bytes / (n_bytes + _EXTRA_BYTES),
-        1 - np.log(n_distinct + _EXTRA_WORDS) / np.log(n_words + _EXTRA_WORDS),
-        (commonest - 1) / (n_words + _EXTRA_WORDS),
+        word_share(passage_owners, repeats),
+        word_share(passage_owners, commonest_repeats),
         word_share(words.owners[1:][follows & (words.ids[1:] == words.ids[:-1])]),
         word_share(words.owners[1:][follows & _IS_CAPITAL[initials[1:]]]),
         word_share(words.owners[_IS_NO_LETTER[initials]]),
@@ -63,6 +63,15 @@ def text_signals(texts: Sequence[bytes]) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
+def _repeats_per_passage(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's text, and how often any of its words recurs and how often its commonest."""
+    opens = (np.arange(len(words.owners)) - words.firsts[words.owners]) % _PASSAGE_WORDS == 0
+    passages, _, frequencies = words.uses(opens.cumsum() - 1)
+    starts, repeats = np.flatnonzero(np.diff(passages, prepend=-1)), frequencies - 1
+    figures = (reduction.reduceat(repeats, starts) for reduction in (np.add, np.maximum))
+    return words.owners[opens], *figures
+
+
 def _line_figures(text: bytes) -> tuple[int, int]:
     lines = list(filter(None, text.split(b"\n")))
     return len(lines), sum(map(len, lines)) - sum(map(len, set(lines)))

@@ -13,20 +13,15 @@ import hashlib
 import io
 import json
 import math
-import re
-import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +35,12 @@ from review_trust.operators.skew import HotKeys
 from review_trust.runtime import files
 from review_trust.runtime.scratch import spill
 from review_trust.runtime.shipping import ship_package
+from review_trust.runtime.task_files import create_file, open_file
 
 INDEX_SUFFIX = ".idx"
 BATCH_BYTES = 8 << 20
 
+_DRAFTS = "_drafts"
 _GZIP = zlib.MAX_WBITS | 16
 _INDEX = (
     "archive string, offset long, length long, record_type string, record_id string, uri string"
@@ -157,7 +154,7 @@ def _write_partition(
         return
     path = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz"
     stream = zlib.compressobj(level, wbits=_GZIP)
-    with _create(path) as archive:
+    with create_file(path, f"{folder}/{_DRAFTS}") as archive:
         for row in chain([first], rows):
             archive.write(stream.compress(warc_format.page_record(*row)))
         archive.write(stream.flush())
@@ -169,7 +166,11 @@ def _normalise(folder: str, level: int, source: str) -> tuple[str, int, str | No
     name = f"{hashlib.sha256(source.encode()).hexdigest()[:16]}-{source.rpartition('/')[2]}"
     target, n_records, offset, damage = f"{folder}/{name}", 0, 0, None
     # The index is completed last, so it never points into an archive that is not there.
-    with _open(source) as raw, _create(target + INDEX_SUFFIX) as index, _create(target) as archive:
+    with (
+        open_file(source) as raw,
+        create_file(target + INDEX_SUFFIX, f"{folder}/{_DRAFTS}") as index,
+        create_file(target, f"{folder}/{_DRAFTS}") as archive,
+    ):
         try:
             for fields, member in _members(gzip.GzipFile(fileobj=raw, mode="rb"), level):
                 entry = {"archive": name, "offset": offset, "length": len(member)}
@@ -192,7 +193,7 @@ def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], byt
 def _fetch(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for path, places in groupby(_rows(batches), itemgetter(0)):
-        with _open(path) as raw:
+        with open_file(path) as raw:
             archive = io.BufferedReader(raw, warc_format.READ_BYTES)
             for _, offset, length in places:
                 archive.seek(offset)
@@ -206,22 +207,3 @@ def _fetch(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                     records, size = [], 0
     if records:
         yield pa.record_batch(list(zip(*records)), schema)
-
-
-def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    uri = re.sub(r"\As3[an]:", "s3:", f"file:{path}" if path.startswith("/") else path)
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe="/:@"))
-
-
-def _open(path: str) -> pa.NativeFile:
-    system, location = _locate(path)
-    return system.open_input_file(location)
-
-
-@contextmanager
-def _create(path: str) -> Iterator[pa.NativeFile]:
-    system, location = _locate(path)
-    draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, None, warc_format.READ_BYTES) as stream:
-        yield stream
-    system.move(draft, location)

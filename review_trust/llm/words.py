@@ -50,9 +50,11 @@ class Words:
         mixed = (_rotated(head * _P1, 31) + tail + lengths.view(np.uint64)) * _P2
         return (mixed >> (64 - WORD_ID_BITS)).view(np.int64)
 
-    def uses(self, min_bytes: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, word id and frequency of each distinct word of each text."""
-        chosen = (self.owners << WORD_ID_BITS | self.ids)[self.ends - self.starts >= min_bytes]
+    def uses(
+        self, groups: np.ndarray, min_bytes: int = 1
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group, word id and frequency of each distinct word per group, given each word's group."""
+        chosen = (groups << WORD_ID_BITS | self.ids)[self.ends - self.starts >= min_bytes]
         keys, frequencies = np.unique(chosen, return_counts=True)
         return keys >> WORD_ID_BITS, keys & (2**WORD_ID_BITS - 1), frequencies
 
