@@ -6,7 +6,7 @@ Estimation and PU Learning: A Modern Approach" (2021).
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -16,104 +16,78 @@ WEIGHT_DECAY = 1e-4
 # A prior of exactly 0 or 1 would leave one of the classes without any weight in the risk.
 PRIOR_RANGE = (0.001, 0.999)
 
-# The loss's slope for each positive and each unlabelled row, given their margins.
-_Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
-class DeviationModel:
-    """A logistic model over how far each signal lies below or above the positives' usual range.
-
-    Weights are never positive: being unlike the trusted rows cannot make a row more trusted. The
-    constraint keeps the model from chasing chance differences between two small samples.
-    """
-
-    low: np.ndarray
-    high: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray
-    bias: float = 0.0
-
-    @classmethod
-    def around(cls, positives: np.ndarray) -> "DeviationModel":
-        """An untrained model whose usual range is that of `positives`."""
-        low, high = np.quantile(positives, [0.02, 0.98], axis=0)
-        return cls(low, high, high - low + 0.02, np.zeros(2 * len(low)))
+class Examples:
+    """Rows of `inputs`, and how many positive and unlabelled examples each stands for."""
 
-    def deviations(self, signals: np.ndarray) -> np.ndarray:
-        """The model's inputs, damped so that no single wild signal dominates."""
-        beyond = [(self.low - signals) / self.scale, (signals - self.high) / self.scale]
-        return np.log1p(np.concatenate(beyond, axis=-1).clip(min=0))
+    inputs: np.ndarray
+    positives: np.ndarray
+    unlabelled: np.ndarray
 
-    def margins(self, signals: np.ndarray) -> np.ndarray:
-        """The log odds of being positive, for one row of signals or a matrix of them."""
-        return self.deviations(signals) @ self.weights + self.bias
+    @property
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's share of all positive and of all unlabelled examples."""
+        return self.positives / self.positives.sum(), self.unlabelled / self.unlabelled.sum()
 
-    def scores(self, signals: np.ndarray) -> np.ndarray:
-        """The margins on a scale of 0 to 1."""
-        return _sigmoid(self.margins(signals))
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """A model whose inputs are grounds for doubt, so that no weight is above zero.
 
-def fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> DeviationModel:
-    """Tell the two samples apart by logistic loss. That ranks rows rightly without any prior."""
+    The constraint keeps it from chasing chance differences between a few positives and the rest.
+    """
 
-    def slopes(positive: np.ndarray, other: np.ndarray):
-        return -_sigmoid(-positive) / len(positive), _sigmoid(other) / len(other)
+    weights: np.ndarray
+    bias: float
 
-    return _minimise(DeviationModel.around(positives), positives, unlabelled, slopes)
+    def scores(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row, from 0 to 1, how likely it is to be positive."""
+        return 0.5 + 0.5 * np.tanh((inputs @ self.weights + self.bias) / 2)
 
 
-def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
-    """The share of positives among unlabelled rows, from their counts per rank bin, best first.
+def estimate_prior(examples: Examples) -> float:
+    """The share of positives among the unlabelled examples.
 
-    Above any rank, the share of unlabelled rows is at least the prior times that of positives,
-    and equal to it where no negatives reach. The rank is taken at which that ratio, with an
-    allowance for its sampling error, is lowest.
+    A model that merely tells labelled from unlabelled examples ranks them rightly without any
+    prior. Above any rank, the share of unlabelled examples is at least the prior times that of
+    positives, and equal to it where no negatives reach. The rank is taken at which that ratio,
+    with an allowance for its sampling error, is lowest.
     """
-    n_positive, n_unlabelled = positive_counts.sum(), unlabelled_counts.sum()
-    above = np.cumsum(positive_counts) / n_positive
-    others_above = np.cumsum(unlabelled_counts)[above > 0] / n_unlabelled
-    above = above[above > 0]
-    allowance = n_positive**-0.5 + n_unlabelled**-0.5
+    positive, unlabelled = examples.shares
+    ranker = _minimise(examples.inputs, lambda score: unlabelled * score - positive * (1 - score))
+    _, ranks = np.unique(-ranker.scores(examples.inputs).round(3), return_inverse=True)
+    above, others_above = (np.bincount(ranks, shares).cumsum() for shares in examples.shares)
+    above, others_above = above[above > 0], others_above[above > 0]
+    allowance = examples.positives.sum() ** -0.5 + examples.unlabelled.sum() ** -0.5
     best = np.argmin((others_above + allowance) / above)
     return float(np.clip(others_above[best] / above[best], *PRIOR_RANGE))
 
 
-def fit_non_negative_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> DeviationModel:
+def fit_non_negative_risk(examples: Examples, prior: float) -> LogisticModel:
     """Minimise `prior * R_p(+) + max(0, R_u(-) - prior * R_p(-))` under the sigmoid loss.
 
     The second term estimates the risk on negatives without seeing any. It can only fall below
     zero by overfitting, and a step that finds it there climbs back instead of descending.
     """
+    positive, unlabelled = examples.shares
+    negative = unlabelled - prior * positive
 
-    def slopes(positive: np.ndarray, other: np.ndarray):
-        accepted, others_accepted = _sigmoid(positive), _sigmoid(other)
-        on_positives = prior * accepted * (1 - accepted) / len(positive)
-        on_others = others_accepted * (1 - others_accepted) / len(other)
-        if others_accepted.mean() < prior * accepted.mean():
-            return on_positives, -on_others
-        return -2 * on_positives, on_others
+    def slopes(score: np.ndarray) -> np.ndarray:
+        weights = negative - prior * positive if negative @ score >= 0 else -negative
+        return weights * score * (1 - score)
 
-    return _minimise(DeviationModel.around(positives), positives, unlabelled, slopes)
+    return _minimise(examples.inputs, slopes)
 
 
-def _minimise(
-    model: DeviationModel, positives: np.ndarray, unlabelled: np.ndarray, slopes: _Slopes
-) -> DeviationModel:
-    """Full-batch Adam, with the weights held at or below zero."""
-    inputs = [np.insert(model.deviations(rows), 0, 1, axis=1) for rows in (positives, unlabelled)]
-    values, mean, square = (np.zeros(len(model.weights) + 1) for _ in range(3))
+def _minimise(inputs: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> LogisticModel:
+    """Full-batch Adam. Given all scores, `slopes` tells how the risk grows with each margin."""
+    values, mean, square = (np.zeros(1 + inputs.shape[1]) for _ in range(3))
     for step in range(1, STEPS + 1):
-        gradient = sum(map(np.matmul, slopes(*(rows @ values for rows in inputs)), inputs))
-        gradient[1:] += WEIGHT_DECAY * values[1:]
+        slope = slopes(LogisticModel(values[1:], values[0]).scores(inputs))
+        gradient = np.append(slope.sum(), slope @ inputs + WEIGHT_DECAY * values[1:])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         size = np.sqrt(square / (1 - 0.99**step)) + 1e-8
         values -= LEARNING_RATE * mean / (1 - 0.9**step) / size
         values[1:] = values[1:].clip(max=0)
-    return replace(model, weights=values[1:], bias=values[0])
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+    return LogisticModel(values[1:], values[0])

@@ -1,45 +1,66 @@
 """A quality classifier learnt from trusted documents and unlabelled web text, without negatives.
 
 Nobody labels junk, but a corpus is a mixture of text like the trusted documents and the rest.
-Given the share of the former, the error on the rest can be estimated and minimised. That share is
-measured over the whole corpus; only the few weights are fitted on a bounded sample.
+Given the share of the former, the error on the rest can be estimated and minimised.
+
+The model's inputs are how far a text's signals lie outside the range that trusted texts span.
+Documents that deviate alike are summed into one cell, of which there is a fixed number. So the
+share and the risk are those of the whole corpus, yet training reads it only once.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
 from review_trust.llm import pu_learning
 from review_trust.llm.frames import per_block, spare_name, utf8
-from review_trust.llm.pu_learning import DeviationModel
+from review_trust.llm.pu_learning import Examples, LogisticModel
 from review_trust.llm.text_signals import SIGNALS, text_signals
 from review_trust.runtime.scratch import spill
 
-RANK_BINS = 1000
+_N_INPUTS = 2 * len(SIGNALS)
+# A cell is a text's two largest deviations, each in one of these bands: under 200,000 in all.
+_BANDS = np.array([0, 0.05, 0.1, 0.2, 0.3, 0.4, 0.6, 0.8, 1, 1.3, 1.6, 2, 2.5, 3, 4])
+# Deviations are summed as whole numbers, so that the order of summing cannot change the model.
+_UNITS = 1 << 16
+
+
+@dataclass(frozen=True)
+class UsualRange:
+    """Per signal, the values between which nearly all trusted texts lie."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    def deviations(self, signals: np.ndarray) -> np.ndarray:
+        """How far each signal lies below and above, damped so that no wild one dominates."""
+        beyond = np.hstack([self.low - signals, signals - self.high]).clip(min=0)
+        return np.log1p(beyond / np.tile(self.high - self.low + 0.02, 2))
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A trained model and the estimated share of good documents, or neither if none is trusted."""
+    """A model and the estimated share of good documents, `prior`; none without trusted texts."""
 
-    model: DeviationModel | None = None
+    usual: UsualRange | None = None
+    model: LogisticModel | None = None
     prior: float | None = None
 
     @classmethod
     def train(
-        cls, documents: DataFrame, trusted: DataFrame, sample_rows: int = 50_000, seed: int = 0
+        cls, documents: DataFrame, trusted: DataFrame, sample_rows: int = 50_000
     ) -> "QualityClassifier":
         """Learn from the texts of `documents`; the `doc_id` values of `trusted` are the positives.
 
-        All documents, trusted or not, are the unlabelled mixture. The weights are fitted on up to
-        `sample_rows` positives and as many unlabelled rows, drawn evenly by a seeded hash. Texts
-        without words teach nothing, and null, repeated or unknown trusted ids have no effect.
+        All documents, trusted or not, are the unlabelled mixture. Only the usual range comes from
+        a sample: up to `sample_rows` positives, drawn evenly by a hash. Texts without words teach
+        nothing, and null, repeated or unknown trusted ids have no effect.
         """
-        return cls._fit(_measure(documents, trusted), sample_rows, seed)
+        return _fit(_measure(documents, trusted), sample_rows)
 
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
         """Add a score from 0 to 1 that depends on a row's whole text and on nothing else.
@@ -48,7 +69,7 @@ class QualityClassifier:
         to reject any other text, and scores it 1. Nothing is shuffled.
         """
         spark = documents.sparkSession
-        judge = per_block(spark, lambda texts: self._scores(text_signals(texts)).tolist(), "double")
+        judge = per_block(spark, lambda texts: self.scores(text_signals(texts)).tolist(), "double")
         return documents.withColumn(column, judge(utf8()))
 
     def keep(self, documents: DataFrame, min_score: float) -> DataFrame:
@@ -56,41 +77,26 @@ class QualityClassifier:
         score = spare_name(documents, "score")
         return self.score(documents, score).where(F.col(score) >= min_score).drop(score)
 
-    @classmethod
-    def _fit(cls, measured: DataFrame, sample_rows: int, seed: int) -> "QualityClassifier":
-        worded = measured.where("signals[0] > 0")
-        positives = _sample(worded.where("is_trusted"), sample_rows, seed)
-        if not len(positives):
-            return cls()
-        unlabelled = _sample(worded, sample_rows, seed + 1)
-        # Half the sample is enough to rank by, and leaves the estimate more rows that are unseen.
-        ranker = cls(pu_learning.fit_ranker(positives[::2], unlabelled[::2]))
-        rank = F.floor(ranker._score_of_signals() * RANK_BINS).alias("rank")
-        bins = worded.select(rank, "is_trusted").groupBy("rank")
-        counts = bins.agg(*named(positives="count_if(is_trusted)", rows="count(*)")).collect()
-        prior = pu_learning.estimate_prior(*np.array(sorted(counts, reverse=True)).T[1:])
-        return cls(pu_learning.fit_non_negative_risk(positives, unlabelled, prior), prior)
-
-    def _scores(self, signals: np.ndarray) -> np.ndarray:
-        return np.where(signals[:, 0] > 0, self.model.scores(signals) if self.model else 1.0, 0.0)
-
-    def _score_of_signals(self) -> Column:
-        def scores(signals: pa.Array) -> pa.Array:
-            return pa.array(self._scores(_matrix(signals)))
-
-        return F.arrow_udf(scores, "double")("signals")
+    def scores(self, signals: np.ndarray) -> np.ndarray:
+        """The score for each row of `text_signals`."""
+        worded = self.model.scores(self.usual.deviations(signals)) if self.model else 1.0
+        return np.where(signals[:, 0] > 0, worded, 0.0)
 
 
 def quality_scores(
-    documents: DataFrame, trusted: DataFrame, sample_rows: int = 50_000, seed: int = 0
+    documents: DataFrame, trusted: DataFrame, sample_rows: int = 50_000
 ) -> DataFrame:
     """`doc_id` and `score` of every row: `train` and then `score`, but reading the texts once.
 
     Null ids and repeated rows are scored like any other, and an empty table gives no rows.
     """
     measured = _measure(documents, trusted)
-    classifier = QualityClassifier._fit(measured, sample_rows, seed)
-    return measured.select("doc_id", classifier._score_of_signals().alias("score"))
+    classifier = _fit(measured, sample_rows)
+
+    def scores(signals: pa.Array) -> pa.Array:
+        return pa.array(classifier.scores(_matrix(signals)))
+
+    return measured.select("doc_id", F.arrow_udf(scores, "double")("signals").alias("score"))
 
 
 def _measure(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -102,13 +108,47 @@ def _measure(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     return spill(measured.join(spill(marks), "doc_id", "left").fillna(False, ["is_trusted"]))
 
 
-def _sample(measured: DataFrame, size: int, seed: int) -> np.ndarray:
+def _fit(measured: DataFrame, sample_rows: int) -> QualityClassifier:
+    worded = measured.where("signals[0] > 0")
+    sample = _sample(worded.where("is_trusted"), sample_rows)
+    if not len(sample):
+        return QualityClassifier()
+    usual = UsualRange(*np.quantile(sample, [0.02, 0.98], axis=0))
+    examples = _summed_into_cells(worded, usual)
+    prior = pu_learning.estimate_prior(examples)
+    return QualityClassifier(usual, pu_learning.fit_non_negative_risk(examples, prior), prior)
+
+
+def _sample(measured: DataFrame, size: int) -> np.ndarray:
     """The signals of the `size` rows that hash lowest. Tasks pass on little more than those."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", "signals") / 2.0**64 + 0.5
+    draw = F.xxhash64("doc_id", "signals") / 2.0**64 + 0.5
     likely = measured.where(draw * measured.count() <= 1.2 * size + 100)
     chosen = likely.orderBy(draw).limit(size).select("signals")
     return _matrix(chosen.toArrow()["signals"].combine_chunks())
 
 
+def _summed_into_cells(measured: DataFrame, usual: UsualRange) -> Examples:
+    """Per cell, the mean deviations of its documents and how many they are."""
+
+    def place(signals: pa.Array) -> pa.Array:
+        deviations = usual.deviations(_matrix(signals))
+        columns = [_cells(deviations), *(deviations.T * _UNITS).astype(np.int64)]
+        return pa.StructArray.from_arrays(columns, ["cell", *inputs])
+
+    inputs = [f"input_{number}" for number in range(_N_INPUTS)]
+    placed = F.arrow_udf(place, ", ".join(f"{name} long" for name in ["cell", *inputs]))("signals")
+    rows = measured.select("is_trusted", placed.alias("placed")).select("is_trusted", "placed.*")
+    counts = named(positives="count_if(is_trusted)", documents="count(*)")
+    cells = rows.groupBy("cell").agg(*counts, *map(F.sum, inputs)).toArrow().sort_by("cell")
+    _, positives, documents, *sums = (column.to_numpy() for column in cells.columns)
+    return Examples(np.column_stack(sums) / (_UNITS * documents[:, None]), positives, documents)
+
+
+def _cells(deviations: np.ndarray) -> np.ndarray:
+    largest = np.argsort(deviations, axis=1, kind="stable")[:, -2:]
+    bands = np.searchsorted(_BANDS, np.take_along_axis(deviations, largest, axis=1))
+    return (bands * _N_INPUTS + largest) @ [1, (len(_BANDS) + 1) * _N_INPUTS]
+
+
 def _matrix(signals: pa.Array) -> np.ndarray:
     return signals.flatten().to_numpy().reshape(-1, len(SIGNALS))

@@ -34,18 +34,20 @@ def test_signals_of_a_text_do_not_depend_on_its_neighbours():
 
 def test_the_prior_is_read_off_the_ranks_that_no_negative_reaches():
     positives, negatives = np.array([5000, 4000, 900, 100]), np.array([0, 0, 2000, 8000])
-    assert pu_learning.estimate_prior(positives, 3 * positives + negatives) == pytest.approx(0.75)
+    examples = pu_learning.Examples(np.arange(4.0)[:, None], positives, 3 * positives + negatives)
+    assert pu_learning.estimate_prior(examples) == pytest.approx(0.75)
 
 
 @pytest.mark.parametrize("prior", [0.2, 0.9])
 def test_the_risk_on_negatives_is_not_driven_below_zero(prior):
     chance = np.random.default_rng(0)
-    positives, unlabelled = chance.normal(size=(150, 30)), chance.normal(size=(1000, 30))
-    is_negative = np.arange(1000) >= 1000 * prior
-    unlabelled[is_negative, :2] += 9
-    model = pu_learning.fit_non_negative_risk(positives, unlabelled, prior)
-    assert model.scores(unlabelled).mean() - prior * model.scores(positives).mean() > -0.005
-    assert ((model.scores(unlabelled) < 0.5) == is_negative).mean() > 0.97
+    inputs, is_labelled = chance.exponential(0.1, (1150, 30)), np.arange(1150) < 150
+    is_negative = np.arange(1150) >= 150 + 1000 * prior
+    inputs[is_negative, :2] += 2
+    examples = pu_learning.Examples(inputs, is_labelled, ~is_labelled)
+    scores = pu_learning.fit_non_negative_risk(examples, prior).scores(inputs)
+    assert scores[~is_labelled].mean() - prior * scores[is_labelled].mean() > -0.005
+    assert ((scores < 0.5) == is_negative).mean() > 0.97
 
 
 def test_junk_is_rejected_although_none_was_labelled(spark):
