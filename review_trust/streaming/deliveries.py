@@ -16,11 +16,20 @@ ANY_FILE_AGE = "36500d"
 
 
 def read_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The raw rows of the Parquet files that land in `folder`."""
+    """The raw rows of the Parquet files that land in `folder`.
+
+    A file whose path has brackets, braces or wildcards fails the stream, because Spark would
+    silently read the other files of its batch twice.
+    """
+    is_plain = """assert_true(
+        NOT _metadata.file_path RLIKE '%5[BCD]|%7[BD]|%3F|[*]',
+        'A delivery cannot be named like a glob pattern: ' || _metadata.file_path
+    ) IS NULL"""
     return (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .parquet(folder)
+        .where(f"_metadata.row_index > 0 OR {is_plain}")
     )
 
 

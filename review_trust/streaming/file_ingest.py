@@ -34,7 +34,9 @@ def ingest_new_files(
     tsv.readable_files(list_files(spark, landing_folder))
 
     def load(landed: DataFrame, batch_id: int) -> None:
-        uris = tsv.accepted_files(spark, [row.file_path for row in landed.collect()], any_line_end)
+        # Spark repeats a batch's files for each name in it that looks like a glob pattern.
+        distinct = sorted({row.file_path for row in landed.collect()})
+        uris = tsv.accepted_files(spark, distinct, any_line_end)
         rows = tsv.read_review_files(spark, uris, any_line_end=any_line_end)
         raw_table.add(batch_id, rows.withColumn("run_number", F.lit(run_number)))
 

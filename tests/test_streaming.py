@@ -126,6 +126,14 @@ def test_a_job_with_an_interval_keeps_running_and_picks_up_new_files(spark, tmp_
     assert spark.read.parquet(output).count() == 1
 
 
+def test_a_delivery_named_like_a_pattern_fails_instead_of_doubling_rows(spark, tmp_path, output):
+    (tmp_path / "landing").mkdir()
+    pq.write_table(raw_table([review()]), tmp_path / "landing" / "copy [1].parquet")
+    rows = read_deliveries(spark, str(tmp_path / "landing"))
+    with pytest.raises(Exception, match="named like a glob pattern"):
+        pass_first_copies(rows, output, Schedule(str(tmp_path / "progress"))).awaitTermination()
+
+
 def test_a_table_with_other_keys_is_refused(spark, tmp_path, output):
     with pytest.raises(ValueError, match="keyed by"):
         running_totals.track_stage_counts(
@@ -166,6 +174,7 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, output):
         ).awaitTermination()
 
     write_tsv(landing / "first [a].tsv", [tsv_line(), tsv_line()])
+    write_tsv(landing / "beside it.tsv", [tsv_line()])
     write_tsv(landing / "refused.tsv", [tsv_line()], header="other")
     write_tsv(landing / "partial.tsv.tmp", [tsv_line()])
     run(1)
@@ -180,6 +189,7 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, output):
     run(5)
     expected = [
         ("first [a].tsv", 1, 2, 1),
+        ("beside it.tsv", 1, 1, 1),
         ("second.tsv", 2, 2, 2),
         ("dated long ago.tsv", 4, 1, 0),
     ]
