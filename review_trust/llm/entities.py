@@ -1,6 +1,8 @@
 """What counts as personal data in a text: patterns, and the names and alphabets behind them."""
 
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 # Common given names by script and gender, without those that are also everyday words.
 GIVEN_NAMES = {
@@ -45,17 +47,24 @@ ALPHABETS = {
 
 @dataclass(frozen=True)
 class Kind:
-    """A type of entity. Of a mention, what `prefix` and `suffix` match is format and stays."""
+    """A type of entity. Of a mention, what `prefix` and `suffix` match is format and stays.
+
+    A kind that can start with a small letter has a `cue`: a part of each of its mentions that
+    starts with something rarer, so that a search for it can pass over plain words.
+    """
 
     name: str
     pattern: str
     prefix: str = ""
     suffix: str = ""
+    cue: str | None = None
 
 
 def any_of(*word_lists: str) -> str:
-    """A pattern for any word of these lists."""
-    return "(?:" + "|".join(word for words in word_lists for word in words.split()) + ")"
+    """A pattern for any word of these lists, which tries only those with the right initial."""
+    by_initial = groupby(sorted(" ".join(word_lists).split()), itemgetter(0))
+    branches = (f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in by_initial)
+    return f"(?:{'|'.join(branches)})"
 
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -71,14 +80,21 @@ KINDS = (
         "email",
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
         suffix=r"\.\p{L}+",
+        cue=r"@[\p{L}\p{N}-]{1,63}+\.",
     ),
     Kind(
         "secret",
         _SECRET_NAME + r"(?:= ?[\"']?|: ?[\"']|: ?(?=\p{Alpha}{0,64}\d))"
         r"\p{Alnum}[\p{Graph}&&[^\"',;<>]]{4,2048}\p{Alnum}",
         prefix=_SECRET_NAME + "[=:]",
+        cue=f"[=:](?<={_SECRET_NAME}.)",
+    ),
+    Kind(
+        "access_key",
+        _KEY_PREFIX + r"[\p{Alnum}-]{15,254}\p{Alnum}",
+        prefix=_KEY_PREFIX,
+        cue=f"(?=A){_KEY_PREFIX}|[_-](?<={_KEY_PREFIX})",
     ),
-    Kind("access_key", _KEY_PREFIX + r"[\p{Alnum}-]{15,254}\p{Alnum}", prefix=_KEY_PREFIX),
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", prefix="[A-Z]{2}"),
     Kind(
         "card",
@@ -87,7 +103,7 @@ KINDS = (
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}"),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
+    Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}", cue=r"(?::\p{XDigit}{1,4}+){7}"),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"

@@ -22,7 +22,10 @@ ATTEMPTS_PER_PASS = 8
 MAX_ATTEMPTS = 200
 
 _ANY_KIND = "|".join(kind.pattern for kind in KINDS)
-_ANY_MENTION = f"{WORD_START}(?:{_ANY_KIND}|(?=[^a-z]){INTRODUCED_SURNAME}){WORD_END}"
+_AT_WORD_START = "|".join([*(kind.pattern for kind in KINDS if not kind.cue), INTRODUCED_SURNAME])
+_CUES = "|".join(kind.cue for kind in KINDS if kind.cue)
+# Found in every text with a mention, at the price of one look at most characters.
+_ANY_CUE = rf"(?=[^a-z .,])(?![ß-ÿ])(?:{_CUES}|{WORD_START}(?:{_AT_WORD_START}){WORD_END})"
 
 
 def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
@@ -40,11 +43,13 @@ def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
 
     Texts without entities, null and empty ones included, stay as they are and list nothing. Long
     texts are read whole. Every row is returned, also repeated ones and those without id, and an
-    empty table gives no rows. The texts cross the network at most once.
+    empty table gives no rows. Only texts with a sign of an entity cross the network, once.
     """
     if not key:
         raise ValueError("Surrogates need a secret key")
-    mentions = spill(_described(_mentions(documents), key))
+    has_cue = F.coalesce(F.col("text").rlike(_ANY_CUE), F.lit(False))
+    suspects = documents.where(has_cue)
+    mentions = spill(_described(_mentions(suspects), key))
     entities = spill(mentions.groupBy("entity", "kind", "scope", "shape").count())
     assigned = assign_surrogates(entities.drop("count"), key)
     matched = HotKeys.from_counts(entities, ["entity"], "count").lookup(mentions, assigned, "inner")
@@ -55,13 +60,15 @@ def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
     in_order = "sort_array(collect_set((position, kind, value)))"
     listed = F.expr(f"transform({in_order}, s -> named_struct('kind', s.kind, 'value', s.value))")
     lists = spill(rewritten.groupBy(F.col("row").alias(row)).agg(listed.alias(found)))
-    joined = documents.withColumn(row, row_key()).join(lists, row, "left")
+    # The lists grow with the corpus, so they are joined the same way at every size.
+    joined = suspects.withColumn(row, row_key()).join(lists.hint("merge"), row, "left")
     text = values.interleaved(F.split("text", _pattern_for_text()), F.col(found)["value"])
     outcome = {
         "text": F.when(F.isnull(found), F.col("text")).otherwise(text),
         "surrogates": F.coalesce(found, F.array()),
     }
-    return joined.withColumns(outcome).drop(row, found)
+    untouched = documents.where(~has_cue).withColumn("surrogates", F.array())
+    return joined.withColumns(outcome).drop(row, found).union(untouched)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -102,8 +109,7 @@ def _pattern_for_text() -> Column:
 
 def _mentions(documents: DataFrame) -> DataFrame:
     found = F.regexp_extract_all("text", _pattern_for_text(), 0)
-    suspects = documents.where(F.col("text").rlike(_ANY_MENTION))
-    keyed = suspects.select(row_key().alias("row"), "text")
+    keyed = documents.select(row_key().alias("row"), "text")
     return keyed.select("row", F.posexplode(found).alias("position", "mention"))
 
 
