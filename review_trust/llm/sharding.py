@@ -47,8 +47,8 @@ def shuffle_into_shards(
     """
     if shards < 1 or bucket_bytes < 1 or not 1 <= bucket_rows <= MAX_BUCKET_ROWS:
         raise ValueError(f"Sizes must be positive, and bucket_rows at most {MAX_BUCKET_ROWS}")
-    draw, bucket, rank, layout = (
-        spare_name(documents, stem) for stem in ("draw", "bucket", "rank", "layout")
+    draw, bucket, task, rank, layout = (
+        spare_name(documents, stem) for stem in ("draw", "bucket", "task", "rank", "layout")
     )
     records = documents.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", "text"))
     sizes = spill(records.select(draw, record_size().alias("size")))
@@ -64,17 +64,24 @@ def shuffle_into_shards(
         records = spill(records.withColumn(draw, numbered))
         counts = spill(records.groupBy(scatter.alias("bucket")).count())
 
-    layouts = _with_starts(counts, n_buckets).select(
-        F.col("bucket").alias(bucket),
-        F.struct("start", fisher_yates(F.col("count"), F.lit(seed), F.col("bucket"))).alias(layout),
-    )
-    arrival = F.row_number().over(Window.partitionBy(bucket).orderBy(draw, "doc_id"))
-    scattered = records.withColumn(bucket, scatter).withColumn(rank, arrival)
+    # A task takes one full bucket, or several consecutive ones of a small corpus.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_buckets, max(partitions, math.ceil(needed)))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        owner = F.expr(f"int({bucket} * {n_tasks} DIV {n_buckets})")
+        return rows.withColumn(task, owner).repartitionById(n_tasks, task)
+
+    places = fisher_yates(F.col("count"), F.lit(seed), F.col(bucket))
+    layouts = dealt(_with_starts(counts, n_buckets).withColumnRenamed("bucket", bucket))
+    layouts = layouts.select(task, bucket, F.struct("start", places).alias(layout))
+    arrival = F.row_number().over(Window.partitionBy(task, bucket).orderBy(draw, "doc_id"))
+    scattered = dealt(records.withColumn(bucket, scatter)).withColumn(rank, arrival)
     # The hint rules out a broadcast: Spark cannot see that the layouts grow with the rows.
-    placed = scattered.join(layouts.hint("merge"), bucket)
+    placed = scattered.join(layouts.hint("merge"), [task, bucket], "left")
     position = F.col(layout)["start"] + F.element_at(F.col(layout)["places"], F.col(rank))
     sharded = placed.withColumns(_shard_and_slot(position, n_rows, shards))
-    return sharded.drop(draw, bucket, rank, layout).sortWithinPartitions("shard", "slot")
+    return sharded.drop(draw, bucket, task, rank, layout).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
@@ -112,9 +119,8 @@ def _with_starts(counts: DataFrame, n_buckets: int) -> DataFrame:
     blocks = counts.groupBy("block").agg(*named(total="sum(count)"))
     blocks = blocks.select("block", *named(base=f"sum(total) OVER (ORDER BY block {before})"))
     within = f"sum(count) OVER (PARTITION BY block ORDER BY bucket {before})"
-    # These rows are small, but each costs a whole permutation, so they must not be coalesced.
-    spread = counts.repartition(math.isqrt(n_buckets), "block").join(blocks, "block")
-    return spread.select("*", *named(start=f"coalesce(base, 0) + coalesce({within}, 0)"))
+    start = named(start=f"coalesce(base, 0) + coalesce({within}, 0)")
+    return counts.join(blocks, "block").select("bucket", "count", *start)
 
 
 def _shard_and_slot(position: Column, n_rows: int, shards: int) -> dict[str, Column]:
