@@ -5,15 +5,18 @@ A stage takes the session, the documents that the stage before it kept, and the
 unchanged whatever their names. Every stage reads whole texts, and gives no rows for no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_trust.llm import queries
 from review_trust.llm.decontamination import drop_contaminated
 from review_trust.llm.quality import QualityClassifier
-from review_trust.llm.sharding import shuffle_into_shards
+from review_trust.llm.sharding import shuffle_into_shards, write_shards
 from review_trust.llm.simhash import drop_near_duplicates
-from review_trust.runtime.scratch import spill
+from review_trust.runtime.scratch import spill, temporary_spills
+from review_trust.runtime.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +65,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result in the shared folder."""
+    """Apply all stages to the folder's `documents`, storing what each hands on as Parquet."""
     docs = queries.table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = spill(stage(spark, docs, sf_dir))
-    return docs
+    return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the shards of a data folder's documents, and remove what was stored in between."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    spark = build_session(options.local_cores)
+    with temporary_spills(spark):
+        write_shards(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
