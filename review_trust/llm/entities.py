@@ -1,5 +1,7 @@
 """What counts as personal data in a text: patterns, and the names and alphabets behind them."""
 
+import re
+import string
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -74,6 +76,7 @@ _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)"
 _CAPITALISED = r"(?:O'|Mc)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN_NAME = any_of(*GIVEN_NAMES.values())
 
+GIVEN_NAME = Kind("given_name", rf"(?=\p{{Lu}}){_GIVEN_NAME}")
 # Tried in this order at each start of a word. Every repeat is bounded, so time stays linear.
 KINDS = (
     Kind(
@@ -110,7 +113,7 @@ KINDS = (
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
         prefix=r"\+?1(?=(?:\D*\d){10}\z)|\+\d{1,3}(?=\D)|\+\d\d",
     ),
-    Kind("given_name", rf"(?=\p{{Lu}}){_GIVEN_NAME}"),
+    GIVEN_NAME,
 )
 SURNAME = Kind("surname", _CAPITALISED, suffix=rf"(?<=..){any_of(SURNAME_ENDINGS)}")
 
@@ -119,3 +122,15 @@ INTRODUCED_SURNAME = (
     rf"(?:{_GIVEN_NAME}|{any_of(TITLES)}\.?) "
     rf"(?!(?:{_GIVEN_NAME}|{any_of(TITLES)}){WORD_END})({_CAPITALISED})"
 )
+
+# Characters at which no cue starts. Spelled out, they are tested by a single table lookup.
+_PLAIN = string.ascii_lowercase + " \n.,;!?'\"#$%&)*/<>|" + "".join(map(chr, range(0xDF, 0x100)))
+_MARKS = "|".join(kind.cue for kind in KINDS if kind.cue)
+_NUMBERS = "|".join(kind.pattern for kind in KINDS if not kind.cue and kind is not GIVEN_NAME)
+_CUE = (
+    rf"(?=[@=:_A-])(?:{_MARKS})"
+    rf"|(?=..?\d){WORD_START}(?:{_NUMBERS})"
+    rf"|(?=.[^A-Z]){any_of(*GIVEN_NAMES.values(), TITLES)}{WORD_END}"
+)
+# Matches every text with a mention and few others, passing over plain characters run by run.
+MAY_HAVE_MENTION = rf"(?s)\A(?:(?>[{re.escape(_PLAIN)}]+)|(?!{_CUE}).)*+."

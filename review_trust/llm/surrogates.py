@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
 from review_trust.llm import surrogate_values as values
-from review_trust.llm.entities import INTRODUCED_SURNAME, KINDS, SURNAME, WORD_END, WORD_START
+from review_trust.llm.entities import (
+    INTRODUCED_SURNAME,
+    KINDS,
+    MAY_HAVE_MENTION,
+    SURNAME,
+    WORD_END,
+    WORD_START,
+)
 from review_trust.llm.frames import row_key, spare_name
 from review_trust.operators.skew import HotKeys
 from review_trust.runtime.scratch import spill
@@ -22,10 +29,6 @@ ATTEMPTS_PER_PASS = 8
 MAX_ATTEMPTS = 200
 
 _ANY_KIND = "|".join(kind.pattern for kind in KINDS)
-_AT_WORD_START = "|".join([*(kind.pattern for kind in KINDS if not kind.cue), INTRODUCED_SURNAME])
-_CUES = "|".join(kind.cue for kind in KINDS if kind.cue)
-# Found in every text with a mention, at the price of one look at most characters.
-_ANY_CUE = rf"(?=[^a-z .,])(?![ß-ÿ])(?:{_CUES}|{WORD_START}(?:{_AT_WORD_START}){WORD_END})"
 
 
 def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
@@ -47,7 +50,7 @@ def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("Surrogates need a secret key")
-    has_cue = F.coalesce(F.col("text").rlike(_ANY_CUE), F.lit(False))
+    has_cue = F.coalesce(F.col("text").rlike(MAY_HAVE_MENTION), F.lit(False))
     suspects = documents.where(has_cue)
     mentions = spill(_described(_mentions(suspects), key))
     entities = spill(mentions.groupBy("entity", "kind", "scope", "shape").count())
