@@ -1,9 +1,11 @@
 """The automaton's findings against a comparison of every window at every word."""
 
+import hashlib
 import re
 
 import pytest
 
+from review_trust.llm import queries
 from review_trust.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashes_kept, frame, prose, with_clashes
 from tests.support.compare import assert_rows
@@ -35,12 +37,16 @@ def words_of(text: str | None) -> list[re.Match]:
     return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
-def plain_findings(text: str | None) -> tuple:
+def plain_windows(items: list[tuple]) -> dict[tuple, set]:
     windows = {}
-    for item_id, *fields in ITEMS:
+    for item_id, *fields in items:
         for item in ([word[0] for word in words_of(field)] for field in fields):
             for start in range(max(len(item) - 9, 1) if item else 0):
                 windows.setdefault(tuple(item[start : start + 10]), set()).add(item_id)
+    return windows
+
+
+def plain_findings(text: str | None, windows: dict = plain_windows(ITEMS)) -> tuple:
     found, hit, items = words_of(text), set(), set()
     words = [word[0] for word in found]
     for size in set(map(len, windows)):
@@ -86,3 +92,13 @@ def test_only_rows_without_a_hit_stay(spark, benchmark):
 def test_an_empty_benchmark_hits_nothing(spark, benchmark):
     kept = drop_contaminated(frame(spark, ROWS), benchmark.limit(0), fields=["question"])
     assert_rows(kept, ROWS)
+
+
+def test_the_query_digests_the_findings_in_the_sample_tables(spark, sample_dir):
+    windows, expected = plain_windows(queries.table(spark, sample_dir, "benchmark").collect()), []
+    for row in queries.table(spark, sample_dir, "documents").collect():
+        n_words, n_hit, items, _ = plain_findings(row.text, windows)
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((row.doc_id, n_words, n_hit, len(items), digest, n_hit > 0))
+    assert any(row[-1] for row in expected)
+    assert_rows(queries.benchmark_contamination(spark, sample_dir).drop("hit_offsets"), expected)

@@ -1,5 +1,6 @@
 """The two-pass shuffle against the same steps in plain Python."""
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from review_trust.llm import sharding
+from review_trust.llm import queries, sharding
 from review_trust.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, frame, with_clashes
 from tests.support.compare import assert_rows
@@ -78,3 +79,12 @@ def test_fewer_rows_than_shards_are_written_and_read_back(spark, tmp_path):
     assert_even_and_gapless(stored.collect(), 40)
     assert_rows(stored.select(sharded.columns), sharded)
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3 and "Python" not in plan
+
+
+def test_the_query_reads_back_every_text_that_it_wrote(spark, odd_corpus_dir):
+    documents = queries.table(spark, odd_corpus_dir, "documents").collect()
+    texts = {row.doc_id: (row.text or "").encode() for row in documents}
+    rows = queries.shuffled_shards(spark, odd_corpus_dir).collect()
+    assert_even_and_gapless(rows, queries.SHARDS)
+    expected = [(key, len(text) + 16, zlib.crc32(text), "rows") for key, text in texts.items()]
+    assert_rows([row[:4] for row in rows], expected)

@@ -6,7 +6,7 @@ import xxhash
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from review_trust.llm import gray_index
+from review_trust.llm import gray_index, queries
 from review_trust.llm.gray_index import GrayIndex, gray_rank
 from review_trust.llm.simhash import (
     drop_near_duplicates,
@@ -110,3 +110,10 @@ def test_exactly_one_row_of_each_group_stays(spark, expected_groups):
     kept = drop_near_duplicates(with_clashes(frame(spark, ROWS))).collect()
     assert_clashes_kept(kept)
     assert_rows([row[:1] for row in kept], zip(map(smallest_id, expected_groups)))
+
+
+def test_the_query_gives_fingerprints_as_unsigned_hexadecimal(spark, odd_corpus_dir):
+    documents = queries.table(spark, odd_corpus_dir, "documents").collect()
+    prints = {row.doc_id: plain_simhash((row.text or "").encode()) % 2**64 for row in documents}
+    found = queries.simhash_groups(spark, odd_corpus_dir).select("doc_id", "fingerprint")
+    assert_rows(found, [(doc_id, f"{value:016x}") for doc_id, value in prints.items()])
