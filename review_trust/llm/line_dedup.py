@@ -145,18 +145,7 @@ class LineIndex:
         n_common, shards = self._state["n_common"] + gain, self._state["shards"]
         while n_common > shards * KEYS_PER_SHARD:
             shards *= 2
-
-        updated = self._read("filters", [])
-        if self._state["steps"] and shards == self._state["shards"]:
-            changes = crossings.select(*_address(shards), is_common.alias("joins"))
-            paired = self._filters().groupBy("shard").cogroup(changes.groupBy("shard"))
-            updated = spill(paired.applyInArrow(_updated_filter, _SCHEMAS["filters"]))
-        # A shard that is new or has overflowed is built from the exact counts.
-        common = counts.select(self.counts().columns).where(is_common)
-        common = common.union(self.counts().where(is_common).join(counts, "key", "left_anti"))
-        homeless = common.select(*_address(shards)).join(updated, "shard", "left_anti")
-        built = homeless.groupBy("shard").applyInArrow(_new_filter, _SCHEMAS["filters"])
-        filters = self._write(part, "filters", updated.union(built))
+        filters = self._write(part, "filters", self._changed_filters(counts, crossings, shards))
         self._state = self._log.commit(
             self._state,
             steps=[*self._state["steps"], part],
@@ -175,10 +164,16 @@ class LineIndex:
         moves = moves.groupBy("key").agg(
             *named(delta="count(gained) - count(lost)", gained="max(gained)", lost="max(lost)")
         )
-        before = self._latest(self._read("counts").join(moves, "key", "left_semi"))
-        orphaned = before.join(moves, "key").where("lost = owner").select("key")
-        staying = holdings.join(touched, "doc_id", "left_anti")
-        heirs = staying.groupBy("key").agg(*named(heir="max(doc_id)")).join(orphaned, "key")
+        if not self._state["steps"]:
+            return moves.select("key", *named(n_documents="delta", owner="gained", n_before="0L"))
+
+        moves = spill(moves)
+        before = spill(self._latest(self._read("counts").join(moves, "key", "left_semi")))
+        # Only a line that has lost its owner needs a look at its other holders.
+        orphaned = spill(before.join(moves, "key").where("lost = owner")[["key", "n_documents"]])
+        hot = HotKeys.from_counts(orphaned, ["key"], "n_documents")
+        holders = hot.lookup(holdings, orphaned, "left_semi").join(touched, "doc_id", "left_anti")
+        heirs = holders.groupBy("key").agg(*named(heir="max(doc_id)"))
         after = named(
             n_documents="coalesce(n_documents, 0) + delta",
             owner="greatest(gained, IF(lost = owner, heir, owner))",
@@ -186,6 +181,22 @@ class LineIndex:
         )
         return moves.join(before, "key", "left").join(heirs, "key", "left").select("key", *after)
 
+    def _changed_filters(self, counts: DataFrame, crossings: DataFrame, shards: int) -> DataFrame:
+        """The filters once the keys of `crossings` have joined or left them."""
+        is_common, updated = self._is_common("n_documents"), self._read("filters", [])
+        if self._state["steps"] and shards == self._state["shards"]:
+            changes = crossings.select(*_address(shards), is_common.alias("joins"))
+            paired = self._filters().groupBy("shard").cogroup(changes.groupBy("shard"))
+            updated = spill(paired.applyInArrow(_updated_filter, _SCHEMAS["filters"]))
+            if updated.count() == shards:
+                return updated
+        # A shard that is new or has overflowed is built from the exact counts.
+        unchanged = self.counts().where(is_common).join(counts, "key", "left_anti")
+        common = counts.where(is_common).select("key").union(unchanged.select("key"))
+        homeless = common.select(*_address(shards)).join(updated, "shard", "left_anti")
+        built = homeless.groupBy("shard").applyInArrow(_new_filter, _SCHEMAS["filters"])
+        return updated.union(built)
+
     def _pass_filters(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter cannot rule out."""
         shards = self._state["shards"]
@@ -210,8 +221,10 @@ class LineIndex:
         return F.col(count) >= self._rule.min_documents
 
     def _holdings(self) -> DataFrame:
-        current = self._read("documents").groupBy("doc_id").agg(*named(step="max(step)"))
-        return self._read("holdings").join(current, ["doc_id", "step"])
+        """Which document holds which line now: the rows that no later change has replaced."""
+        later = self._read("documents", self._state["steps"][1:]).toDF("changed_id", "changed_in")
+        replaced = F.expr("doc_id = changed_id AND step < changed_in")
+        return self._read("holdings").join(later, replaced, "left_anti")
 
     def _latest(self, counts: DataFrame) -> DataFrame:
         if len(self._state["steps"]) > 1:
