@@ -66,11 +66,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return judged.withColumns(outcome).drop(address, decision)
 
 
-def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
+def token_counts(addresses: DataFrame) -> DataFrame:
+    """Per `token`, the `n_addresses` among the `address` values (host and path) that contain it."""
+    return _with_tokens(addresses).groupBy("token").agg(*named(n_addresses="count(*)"))
+
+
+def index_rules(rules: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per rule: `rule`, `verdict`, `regex`, and the `token` that it is filed under.
 
-    That is its whole token which the fewest of the `address` values (host and path) contain;
-    `n_addresses` says how many do.
+    That is its whole token with the lowest `n_addresses` in `token_counts`.
     """
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     # A path is a prefix, so its end is open like a wildcard. The slash closes the host.
@@ -86,7 +90,6 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
         regex.alias("regex"),
         F.explode(F.array_append(tokens, _ANY_URL)).alias("token"),
     )
-    counts = spill(_with_tokens(addresses).groupBy("token").agg(*named(n_addresses="count(*)")))
     hot = HotKeys.from_counts(options.groupBy("token").count(), ["token"], "count")
     counted = hot.lookup(options, counts).fillna(0, ["n_addresses"])
     rarest = named(rarest="min_by((token, n_addresses), (n_addresses, -length(token), token))")
@@ -96,10 +99,10 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def _decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The deciding rule of each address that any rule fits."""
-    index = spill(index_rules(rules, addresses))
-    hot = HotKeys.from_counts(
-        index.select("token", "n_addresses").distinct(), ["token"], "n_addresses"
-    )
+    counts = spill(token_counts(addresses))
+    index = spill(index_rules(rules, counts).where("n_addresses > 0"))
+    # Tokens such as "com" are in most URLs, whether or not any rule is filed under them.
+    hot = HotKeys.from_counts(counts, ["token"], "n_addresses")
     candidates = hot.salt(_with_tokens(addresses)).join(hot.replicate(index), hot.join_columns)
     fitting = candidates.where(F.regexp_like("address", "regex"))
     best = "min_by((rule, verdict), (-length(rule), verdict <> 'block', rule))"

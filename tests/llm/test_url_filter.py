@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from review_trust.llm.url_filter import index_rules, judge_urls, rule_table
+from review_trust.llm.url_filter import index_rules, judge_urls, rule_table, token_counts
 from tests.llm.corpus import assert_clashes_kept, frame, with_clashes
 from tests.support.compare import assert_rows
 
@@ -70,7 +70,8 @@ def test_verdicts_match_trying_every_rule(spark, everything_is_hot):
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     addresses = ["a.com/en/", "example.com/en/", "b.com/", "a.org/"]
     rules = [("block", "example.com", "/en/"), ("block", "org", "/ad"), ("block", "*", "/*.exe")]
-    index = index_rules(rule_table(spark, rules), frame(spark, zip(addresses), "address string"))
+    counts = token_counts(frame(spark, zip(addresses), "address string"))
+    index = index_rules(rule_table(spark, rules), counts)
     expected = [("example.com/en/", "example", 1), ("org/ad", "org", 1), ("*/*.exe", "", 4)]
     assert_rows(index.select("rule", "token", "n_addresses"), expected)
     assert "Python" not in index._jdf.queryExecution().executedPlan().toString()
