@@ -100,10 +100,11 @@ def index_rules(rules: DataFrame, counts: DataFrame) -> DataFrame:
 def _decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The deciding rule of each address that any rule fits."""
     counts = spill(token_counts(addresses))
-    index = spill(index_rules(rules, counts).where("n_addresses > 0"))
     # Tokens such as "com" are in most URLs, whether or not any rule is filed under them.
     hot = HotKeys.from_counts(counts, ["token"], "n_addresses")
-    candidates = hot.salt(_with_tokens(addresses)).join(hot.replicate(index), hot.join_columns)
+    # Stored with its salts, the index has a known size, and Spark broadcasts a small one.
+    index = spill(hot.replicate(index_rules(rules, counts).where("n_addresses > 0")))
+    candidates = hot.salt(_with_tokens(addresses)).join(index, hot.join_columns)
     fitting = candidates.where(F.regexp_like("address", "regex"))
     best = "min_by((rule, verdict), (-length(rule), verdict <> 'block', rule))"
     return fitting.groupBy("address", "count").agg(*named(decision=best))
