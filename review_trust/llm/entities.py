@@ -2,9 +2,10 @@
 
 import re
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
-from operator import itemgetter
 
 # Common given names by script and gender, without those that are also everyday words.
 GIVEN_NAMES = {
@@ -22,11 +23,19 @@ GIVEN_NAMES = {
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Ιωάννα Μαρία",
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
+    ("Arabic", "female"): "خديجة زينب عائشة فاطمة ليلى مريم",
+    ("Arabic", "male"): "أحمد إبراهيم إسماعيل محمد مصطفى يوسف",
+    ("Hebrew", "female"): "אביגיל אסתר לאה רבקה רחל",
+    ("Hebrew", "male"): "אברהם אהרון יוסף יעקב משה",
 }
 
 # Forms of address, after which a capitalised word is a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra г-н г-жа"
 
+# Small words between the parts of a name, and the articles that can follow them. They stay.
+PARTICLES = "bin da de del della di dos du ibn ter van von"
+PARTICLE_ARTICLES = "den der la las los"
+
 # Surname endings that show gender. A surrogate keeps them.
 SURNAME_ENDINGS = (
     "ová ova ov eva ev ska ski ская ский ова ов ева ев ина ин οπούλου όπουλος άκης άκη ίδης ίδου"
@@ -63,25 +72,40 @@ class Kind:
 
 
 def any_of(*word_lists: str) -> str:
-    """A pattern for any word of these lists, which tries only those with the right initial."""
-    by_initial = groupby(sorted(" ".join(word_lists).split()), itemgetter(0))
-    branches = (f"{first}(?:{'|'.join(word[1:] for word in words)})" for first, words in by_initial)
-    return f"(?:{'|'.join(branches)})"
+    """A pattern for any word of these lists, nested as a trie so that their length costs little."""
+
+    def branches(words: list[str]) -> str:
+        if len(words) == 1:
+            return re.escape(words[0])
+        options = (
+            re.escape(first) + branches([word[1:] for word in alike])
+            for first, alike in groupby(words, lambda word: word[:1])
+        )
+        return f"(?:{'|'.join(options)})"
 
+    words = sorted(set(" ".join(word_lists).split()))
+    return branches(words) if words else "(?!)"
 
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+
+# Thai, kana, Han and Hangul, which put no space between a word and a number or an address.
+_UNSPACED = r"ก-๎ぁ-ヿ㐀-鿿가-힣"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+WORD_START, WORD_END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-)"
 _CAPITALISED = r"(?:O'|Mc)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-_GIVEN_NAME = any_of(*GIVEN_NAMES.values())
+_INITIAL_OR_PARTICLE = (
+    rf"(?:(?:\p{{Lu}}\.){{1,3}}|{any_of(PARTICLES)}(?: {any_of(PARTICLE_ARTICLES)})?)"
+)
 
-GIVEN_NAME = Kind("given_name", rf"(?=\p{{Lu}}){_GIVEN_NAME}")
 # Tried in this order at each start of a word. Every repeat is bounded, so time stays linear.
 KINDS = (
     Kind(
         "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+        rf"(?:{_IN_WORD}[._%+\-{_IN_WORD}]{{0,127}}+|[{_UNSPACED}]{{1,16}}+)@"
+        rf"(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}"
+        rf"(?:[\p{{L}}&&{_IN_WORD}]{{2,24}}+|\p{{L}}{{2,24}}+)",
         suffix=r"\.\p{L}+",
         cue=r"@[\p{L}\p{N}-]{1,63}+\.",
     ),
@@ -113,24 +137,73 @@ KINDS = (
         r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
         prefix=r"\+?1(?=(?:\D*\d){10}\z)|\+\d{1,3}(?=\D)|\+\d\d",
     ),
-    GIVEN_NAME,
 )
-SURNAME = Kind("surname", _CAPITALISED, suffix=rf"(?<=..){any_of(SURNAME_ENDINGS)}")
+SURNAME = Kind("surname", _CAPITALISED, suffix=rf"(?<=..)(?iu:{any_of(SURNAME_ENDINGS)})")
 
-# A capitalised word after a given name or a title, which is neither itself; group 1 is the word.
-INTRODUCED_SURNAME = (
-    rf"(?:{_GIVEN_NAME}|{any_of(TITLES)}\.?) "
-    rf"(?!(?:{_GIVEN_NAME}|{any_of(TITLES)}){WORD_END})({_CAPITALISED})"
-)
-
-# Characters at which no cue starts. Spelled out, they are tested by a single table lookup.
+# Characters at which no cue of `KINDS` starts. Spelled out, they are tested by one table lookup.
 _PLAIN = string.ascii_lowercase + " \n.,;!?'\"#$%&)*/<>|" + "".join(map(chr, range(0xDF, 0x100)))
-_MARKS = "|".join(kind.cue for kind in KINDS if kind.cue)
-_NUMBERS = "|".join(kind.pattern for kind in KINDS if not kind.cue and kind is not GIVEN_NAME)
-_CUE = (
-    rf"(?=[@=:_A-])(?:{_MARKS})"
-    rf"|(?=..?\d){WORD_START}(?:{_NUMBERS})"
-    rf"|(?=.[^A-Z]){any_of(*GIVEN_NAMES.values(), TITLES)}{WORD_END}"
-)
-# Matches every text with a mention and few others, passing over plain characters run by run.
-MAY_HAVE_MENTION = rf"(?s)\A(?:(?>[{re.escape(_PLAIN)}]+)|(?!{_CUE}).)*+."
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The words by which people's names are found, as lists with spaces between the words.
+
+    A given name is replaced by another of its own list, so there is one per script and gender.
+    """
+
+    given_names: Mapping[tuple[str, str], str]
+    titles: str
+
+    def __post_init__(self):
+        names = " ".join(self.given_names.values()).split()
+        if any(len(listed.split()) < 2 for listed in self.given_names.values()):
+            raise ValueError("A list needs at least two given names, to stand in for each other")
+        if len(set(names)) < len(names):
+            raise ValueError("A given name can be listed only once")
+        if not all(name.isalpha() and name == name.capitalize() for name in names):
+            raise ValueError("A given name is one word of letters, with no capital but its first")
+
+    @cached_property
+    def kinds(self) -> tuple[Kind, ...]:
+        """All kinds that can be told without their context."""
+        given = self._past_plain + any_of(*self.given_names.values())
+        return *KINDS, Kind("given_name", given)
+
+    @cached_property
+    def introduction(self) -> str:
+        """A given name or title, and in group 1 up to three capitalised words that are neither.
+
+        Initials and particles may stand before each of those words.
+        """
+        given, title = any_of(*self.given_names.values()), any_of(self.titles)
+        unlisted = f"(?!{self._listed}{WORD_END}){_CAPITALISED}{WORD_END}"
+        part = f"(?: {_INITIAL_OR_PARTICLE}){{0,3}} {unlisted}"
+        return rf"{self._past_plain}{WORD_START}(?:{given}|{title}\.?)((?:{part}){{1,3}})"
+
+    @cached_property
+    def may_have_mention(self) -> str:
+        """Matches every text with a mention and few others, passing over plain runs at once."""
+        marks = "|".join(kind.cue for kind in KINDS if kind.cue)
+        numbers = "|".join(kind.pattern for kind in KINDS if not kind.cue)
+        cue = (
+            rf"(?=[@=:_A-])(?:{marks})"
+            rf"|(?=..?\d){WORD_START}(?:{numbers})"
+            rf"|{self._listed}{WORD_END}"
+        )
+        return rf"(?s)\A(?:(?>{self._plain}+)|(?!{cue}).)*+."
+
+    @cached_property
+    def _listed(self) -> str:
+        return any_of(*self.given_names.values(), self.titles)
+
+    @cached_property
+    def _plain(self) -> str:
+        initials = {word[0] for word in " ".join([*self.given_names.values(), self.titles]).split()}
+        return f"[{re.escape(''.join(c for c in _PLAIN if c not in initials))}]"
+
+    @property
+    def _past_plain(self) -> str:
+        return f"(?!{self._plain})"
+
+
+COMMON_NAMES = Lexicon(GIVEN_NAMES, TITLES)

@@ -10,7 +10,7 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from review_trust.llm.entities import ALPHABETS, GIVEN_NAMES
+from review_trust.llm.entities import ALPHABETS, Lexicon
 
 SYMBOL = r"[\p{L}\p{N}]"
 NO_SYMBOL = r"[^\p{L}\p{N}]"
@@ -34,7 +34,7 @@ def keyed_digest(key: bytes, message: Column) -> Column:
     return digest
 
 
-def shape_of(key: bytes, kind: Column, body: Column) -> Column:
+def shape_of(key: bytes, lexicon: Lexicon, kind: Column, body: Column) -> Column:
     """What `draw` may know of a value. For a given name, that is its successor under `key`."""
     latin, *others = ALPHABETS
     foreign = "".join(rf"\p{{Is{script}}}" for script in others)
@@ -43,7 +43,7 @@ def shape_of(key: bytes, kind: Column, body: Column) -> Column:
         shape = F.regexp_replace(shape, rf"\p{{Is{script}}}", ALPHABETS[script][0][0])
     is_hex = (kind == "ipv6") | (kind == "secret") & body.rlike(r"\A\d*+[a-f][\da-f]*+\z")
     return (
-        F.when(kind == "given_name", _literal_map(_name_cycles(key))[body])
+        F.when(kind == "given_name", _name_cycles(key, lexicon)[body])
         .when(kind == "ipv4", "")
         .when(is_hex, F.repeat(F.lit("x"), F.length(body)))
         .otherwise(F.regexp_replace(shape, r"\d", "9"))
@@ -97,13 +97,13 @@ def interleaved(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
-def _name_cycles(key: bytes) -> dict[str, str]:
+def _name_cycles(key: bytes, lexicon: Lexicon) -> Column:
     """Each given name's successor in a keyed order of the names of its script and gender."""
-    successors = {}
-    for names in GIVEN_NAMES.values():
+    pairs = []
+    for names in lexicon.given_names.values():
         order = sorted(names.lower().split(), key=lambda n: hmac.digest(key, n.encode(), "sha256"))
-        successors |= zip(order, order[1:] + order[:1])
-    return successors
+        pairs += map(":".join, zip(order, order[1:] + order[:1]))
+    return F.str_to_map(F.lit(",".join(pairs)))
 
 
 def _literal_map(entries: dict) -> Column:

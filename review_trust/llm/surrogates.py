@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
 from review_trust.llm import surrogate_values as values
-from review_trust.llm.entities import (
-    INTRODUCED_SURNAME,
-    KINDS,
-    MAY_HAVE_MENTION,
-    SURNAME,
-    WORD_END,
-    WORD_START,
-)
+from review_trust.llm.entities import COMMON_NAMES, SURNAME, WORD_END, WORD_START, Lexicon
 from review_trust.llm.frames import row_key, spare_name
 from review_trust.operators.skew import HotKeys
 from review_trust.runtime.scratch import spill
@@ -28,15 +21,16 @@ from review_trust.runtime.scratch import spill
 ATTEMPTS_PER_PASS = 8
 MAX_ATTEMPTS = 200
 
-_ANY_KIND = "|".join(kind.pattern for kind in KINDS)
 
-
-def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
+def replace_with_surrogates(
+    documents: DataFrame, key: bytes, lexicon: Lexicon = COMMON_NAMES
+) -> DataFrame:
     """Rewrite `text`, and list its `surrogates` in order as structs of `kind` and `value`.
 
     Finds e-mail addresses, secrets, access keys, IBANs, card, social security and phone numbers,
-    IP addresses, listed given names, and surnames. A word is a surname throughout a document in
-    which it once follows a given name or a title.
+    IP addresses, the given names of `lexicon`, and surnames. Up to three capitalised words after a
+    given name or a title count as surnames, also beyond initials and particles such as "van", and
+    then do so throughout that document, in capitals too.
 
     A surrogate keeps its mention's separators, capitals, digit places and script, and what tells
     its type: a country code, top-level domain, card network or key prefix. Check digits are valid.
@@ -50,9 +44,10 @@ def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("Surrogates need a secret key")
-    has_cue = F.coalesce(F.col("text").rlike(MAY_HAVE_MENTION), F.lit(False))
+    has_cue = F.coalesce(F.col("text").rlike(lexicon.may_have_mention), F.lit(False))
     suspects = documents.where(has_cue)
-    mentions = spill(_described(_mentions(suspects), key))
+    pattern = _pattern_for_text(lexicon)
+    mentions = spill(_described(_mentions(suspects, pattern), key, lexicon))
     entities = spill(mentions.groupBy("entity", "kind", "scope", "shape").count())
     assigned = assign_surrogates(entities.drop("count"), key)
     matched = HotKeys.from_counts(entities, ["entity"], "count").lookup(mentions, assigned, "inner")
@@ -65,7 +60,7 @@ def replace_with_surrogates(documents: DataFrame, key: bytes) -> DataFrame:
     lists = spill(rewritten.groupBy(F.col("row").alias(row)).agg(listed.alias(found)))
     # The lists grow with the corpus, so they are joined the same way at every size.
     joined = suspects.withColumn(row, row_key()).join(lists.hint("merge"), row, "left")
-    text = values.interleaved(F.split("text", _pattern_for_text()), F.col(found)["value"])
+    text = values.interleaved(F.split("text", pattern), F.col(found)["value"])
     outcome = {
         "text": F.when(F.isnull(found), F.col("text")).otherwise(text),
         "surrogates": F.coalesce(found, F.array()),
@@ -101,22 +96,24 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError("The corpus leaves no free values for some entities")
 
 
-def _pattern_for_text() -> Column:
+def _pattern_for_text(lexicon: Lexicon) -> Column:
     """The pattern of all mentions in `text`, which includes the surnames that it introduces."""
-    introduced = F.lit(f"{WORD_START}(?=[^a-z]){INTRODUCED_SURNAME}{WORD_END}")
-    surnames = F.array_distinct(F.regexp_extract_all("text", introduced, 1))
+    introduced = F.array_join(F.regexp_extract_all("text", F.lit(lexicon.introduction), 1), "")
+    surnames = F.regexp_extract_all(introduced, F.lit(SURNAME.pattern), 0)
+    spellings = F.array_union(surnames, F.transform(surnames, lambda name: F.upper(name)))
+    any_kind = F.lit("|".join(kind.pattern for kind in lexicon.kinds))
     # In descending order, a double name is tried before its first half.
-    options = F.concat_ws("|", F.lit(_ANY_KIND), F.sort_array(surnames, asc=False))
+    options = F.concat_ws("|", any_kind, F.sort_array(spellings, asc=False))
     return F.concat(F.lit(f"{WORD_START}(?:"), options, F.lit(f"){WORD_END}"))
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all("text", _pattern_for_text(), 0)
+def _mentions(documents: DataFrame, pattern: Column) -> DataFrame:
+    found = F.regexp_extract_all("text", pattern, 0)
     keyed = documents.select(row_key().alias("row"), "text")
     return keyed.select("row", F.posexplode(found).alias("position", "mention"))
 
 
-def _described(mentions: DataFrame, key: bytes) -> DataFrame:
+def _described(mentions: DataFrame, key: bytes, lexicon: Lexicon) -> DataFrame:
     """Split each mention into the format that stays and the digest of the entity it names."""
     mention, kind = F.col("mention"), F.col("kind")
 
@@ -125,7 +122,7 @@ def _described(mentions: DataFrame, key: bytes) -> DataFrame:
         suffix = F.regexp_extract(mention, rf"(?:{of.suffix})\z", 0).alias("suffix")
         return F.struct(F.lit(of.name).alias("kind"), prefix, suffix)
 
-    cases = (F.when(mention.rlike(rf"\A(?:{of.pattern})\z"), parts(of)) for of in KINDS)
+    cases = (F.when(mention.rlike(rf"\A(?:{of.pattern})\z"), parts(of)) for of in lexicon.kinds)
     split = mentions.withColumn("parts", F.coalesce(*cases, parts(SURNAME))).select("*", "parts.*")
     inner = "substring(mention, length(prefix) + 1, length(mention) - length(prefix || suffix))"
     split = split.withColumn("inner", F.expr(inner))
@@ -143,7 +140,7 @@ def _described(mentions: DataFrame, key: bytes) -> DataFrame:
         F.regexp_replace(
             F.regexp_replace(capitals, r"[\p{L}&&[^A]]", "a"), r"\p{N}", "9"
         ).alias("format"),
-        values.shape_of(key, kind, F.col("body")).alias("shape"),
+        values.shape_of(key, lexicon, kind, F.col("body")).alias("shape"),
         _identity(key).alias("entity"),
     )
 
