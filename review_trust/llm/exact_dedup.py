@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
-from review_trust.llm.frames import per_document, utf8
+from review_trust.llm.frames import one_row_per_key, per_document, row_key, utf8
 from review_trust.operators.skew import HotKeys
 from review_trust.runtime.scratch import spill
 
@@ -26,6 +26,7 @@ _WHITESPACE = b" \t\n\v\f\r"
 _FIRST_HALF, _SECOND_HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WINDOW_BYTES = 16
 _WINDOWS_AT_ONCE = 1 << 20
+_PREFERENCE = "-n_chars, doc_id IS NULL, doc_id"
 
 
 @dataclass(frozen=True)
@@ -75,21 +76,12 @@ def exact_duplicates(
     null id loses every tie. Repeated rows each count, and share their id's `kept`. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    width = verified_width(documents, chunker, identifier_bytes)
-    describe = per_document(
-        documents.sparkSession,
-        partial(_describe, chunker, width),
-        "text_sha256 string, recipe binary",
-    )
-    described = documents.select(
-        "doc_id", *named(n_chars="coalesce(length(text), 0)"), describe(utf8()).alias("content")
-    )
-    recipes = spill(described.select("doc_id", "n_chars", "content.*"))
+    recipes = _recipes(documents, chunker, identifier_bytes)
     groups = recipes.groupBy("recipe").agg(
-        *named(best_id="min_by(doc_id, (-n_chars, doc_id IS NULL, doc_id))", copies="count(*)")
+        *named(best_id=f"min_by(doc_id, ({_PREFERENCE}))", copies="count(*)")
     )
     groups = spill(groups.where("copies > 1"))
-    matched = HotKeys.from_counts(groups, ["recipe"], "copies").lookup(recipes, groups)
+    matched = HotKeys.from_counts(groups, ["recipe"], "copies").lookup(recipes.drop("key"), groups)
     verdict = named(
         keep_id="IF(copies IS NULL, doc_id, best_id)",
         group_size="coalesce(copies, 1)",
@@ -98,6 +90,15 @@ def exact_duplicates(
     return matched.select("doc_id", *verdict, "text_sha256", "recipe")
 
 
+def drop_exact_duplicates(
+    documents: DataFrame, chunker: Chunker = Chunker(), identifier_bytes: int = 12
+) -> DataFrame:
+    """Exactly one unchanged row of each group of `exact_duplicates`, even where rows repeat."""
+    groups = _recipes(documents, chunker, identifier_bytes).groupBy("recipe")
+    winners = groups.agg(*named(key=f"min_by(key, ({_PREFERENCE}, key))"))
+    return one_row_per_key(documents, spill(winners.select("key")))
+
+
 def verified_width(documents: DataFrame, chunker: Chunker, width: int) -> int:
     """The first of `width`, twice that and so on, at which no two chunks share an identifier.
 
@@ -116,6 +117,23 @@ def verified_width(documents: DataFrame, chunker: Chunker, width: int) -> int:
         width *= 2
 
 
+def _recipes(documents: DataFrame, chunker: Chunker, identifier_bytes: int) -> DataFrame:
+    """Each row's `doc_id`, `key`, `n_chars`, `text_sha256` and `recipe` of verified identifiers."""
+    width = verified_width(documents, chunker, identifier_bytes)
+    describe = per_document(
+        documents.sparkSession,
+        partial(_describe, chunker, width),
+        "text_sha256 string, recipe binary",
+    )
+    described = documents.select(
+        "doc_id",
+        row_key().alias("key"),
+        *named(n_chars="coalesce(length(text), 0)"),
+        describe(utf8()).alias("content"),
+    )
+    return spill(described.select("doc_id", "key", "n_chars", "content.*"))
+
+
 def _identifier(chunk: bytes, width: int) -> bytes:
     return hashlib.blake2b(chunk, digest_size=width).digest()
 

@@ -32,6 +32,14 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def one_row_per_key(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One unchanged row of `documents` for each `row_key` in the column `key` of `chosen`."""
+    key = spare_name(documents, "key")
+    # Repeats are dropped first, within each task, so that no key reaches the join in bulk.
+    distinct = documents.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(chosen.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of `struct` as a column, in place of any column of that name."""
     holder = spare_name(rows, "fields")

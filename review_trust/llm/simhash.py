@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_trust.functions.columns import named
-from review_trust.llm.frames import per_block, row_key, spare_name, utf8
+from review_trust.llm.frames import one_row_per_key, per_block, row_key, utf8
 from review_trust.llm.gray_index import GrayIndex
 from review_trust.llm.words import Words
 from review_trust.operators.components import connected_components
@@ -74,9 +74,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group of `near_duplicates`: one with the smallest id."""
     _, groups = _grouped(documents, shingle_words, max_distance, node_size)
-    key = spare_name(documents, "key")
-    distinct = documents.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(groups.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+    return one_row_per_key(documents, groups)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, node_size: int) -> DataFrame:

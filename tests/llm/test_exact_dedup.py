@@ -9,8 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from review_trust.llm import exact_dedup
-from review_trust.llm.exact_dedup import Chunker, exact_duplicates, verified_width
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, frame, prose, with_clashes
+from review_trust.llm.exact_dedup import (
+    Chunker,
+    drop_exact_duplicates,
+    exact_duplicates,
+    verified_width,
+)
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_clashes_kept, frame, prose, with_clashes
 from tests.support.compare import assert_rows
 
 SMALL_CHUNKS = Chunker(min_bytes=8, mean_gap=16, max_bytes=64)
@@ -66,6 +71,16 @@ def test_groups_match_a_plain_comparison(spark, everything_is_hot):
     assert_rows(exact_duplicates(documents).drop("recipe"), plain_duplicates(ROWS))
 
 
+def test_exactly_one_row_of_each_group_stays(spark):
+    rows = [*ROWS, (50, "two spellings"), (50, "two   spellings")]
+    kept = drop_exact_duplicates(with_clashes(frame(spark, rows), "recipe")).collect()
+    assert_clashes_kept(kept)
+    winners = {digest: keep for _, keep, _, _, digest in plain_duplicates(rows)}
+    assert_rows([row[:1] for row in kept], zip(winners.values()))
+    assert {(50, "two   spellings")} <= {row[:2] for row in kept} <= set(rows)
+    assert drop_exact_duplicates(frame(spark, [])).isEmpty()
+
+
 def test_identifiers_that_collide_are_noticed_and_merge_nothing(spark):
     rows = [(n, f"text {n % 400}") for n in range(500)]
     documents = frame(spark, rows)
