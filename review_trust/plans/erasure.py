@@ -30,12 +30,16 @@ def erase_customers(
     The score tables are rebuilt from the stored sentiments, so no text is scored again. Tables are
     overwritten in place, which leaves no copy of an erased review in a Parquet store. The rows
     that remain are stored first, and a run that was stopped is completed from them by the next.
-    A list without any published customer changes nothing.
+    Complete it before publishing anew. A list without any published customer changes nothing.
+
+    Fails before any change if the sentiments are not those of the published reviews, as happens
+    when a later publication was not `erasable`.
     """
     with temporary_spills(customers.sparkSession):
         if _is_under_way(store):
             _publish_remaining(store, weights)
-        ids = spill(customers.select("customer_id").distinct())
+        _require_same_reviews(store.read(REVIEW_TABLE), store.read(SENTIMENT_TABLE))
+        ids = spill(customers.select(*named(customer_id="string(customer_id)")).distinct())
         if lookup(store.read(SENTIMENT_TABLE), ids, ["customer_id"], "left_semi").isEmpty():
             return
 
@@ -76,6 +80,14 @@ def reconciled_scores(store: TableStore) -> DataFrame:
     )
 
 
+def _require_same_reviews(reviews: DataFrame, sentiments: DataFrame) -> None:
+    """Compare the columns that both tables have, by a checksum that needs no shuffle of rows."""
+    shared = ", ".join(name for name in reviews.columns if name in sentiments.columns)
+    figures = "count(*)", f"sum(CAST(xxhash64({shared}) AS DECIMAL(28, 0)))"
+    if reviews.selectExpr(*figures).first() != sentiments.selectExpr(*figures).first():
+        raise ValueError(f"{SENTIMENT_TABLE} is left from other reviews; publish them as erasable")
+
+
 def _is_under_way(store: TableStore) -> bool:
     try:
         return not store.read(_UNDER_WAY).isEmpty()

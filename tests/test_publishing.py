@@ -57,3 +57,22 @@ def test_erasure_leaves_no_trace_and_scores_no_text(spark, tmp_path, model, is_s
     assert "private" not in contents and "leaver" not in contents and model.texts == scored_texts
     run_command(spark, tmp_path, "erase ./leavers --folder ./tables")
     assert data_files(folder) == stored
+
+
+def test_erasure_refuses_sentiments_left_from_an_earlier_publication(spark, tmp_path):
+    store, scorer = FolderStore(spark, str(tmp_path)), ModelScorer(LiteralModel())
+    for customer, erasable in (("earlier", True), ("later", False)):
+        clean = clean_frame(spark, [review(customer_id=customer, review_body="1")])
+        publish.publish_all(clean, scorer, store, erasable=erasable)
+    stored = data_files(tmp_path)
+    with pytest.raises(ValueError, match="erasable"):
+        erasure.erase_customers(spark.sql("SELECT 'later' AS customer_id"), store)
+    assert data_files(tmp_path) == stored
+
+
+def test_a_numeric_id_erases_only_the_customer_who_is_spelled_so(spark, tmp_path):
+    rows = [review(customer_id=customer, review_body="1") for customer in ("7", "007", "seven")]
+    store = FolderStore(spark, str(tmp_path))
+    publish.publish_all(clean_frame(spark, rows), ModelScorer(LiteralModel()), store, erasable=True)
+    erasure.erase_customers(spark.sql("SELECT 7 AS customer_id"), store)
+    assert_rows(store.read(publish.REVIEW_TABLE).select("customer_id"), [("007",), ("seven",)])
