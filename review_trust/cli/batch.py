@@ -30,6 +30,7 @@ from review_trust.plans.score_refresh import ScoreRefresh
 from review_trust.plans.trust_job import JobSettings, run_trust_job
 from review_trust.queries import available_queries
 from review_trust.runtime.scratch import temporary_spills
+from review_trust.sources.appends import AppendTable
 from review_trust.sources.stores import Releases
 from review_trust.sources.upserts import KeyedTable
 
@@ -72,6 +73,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--unit-rows", type=int, default=UNIT_ROWS, help="rows between two saves")
     parser.add_argument("--max-units", type=int, help="stop after this many saves")
 
+    add_command(commands, compact).add_argument("table", help="the folder of the table")
     parser = add_command(commands, export)
     parser.add_argument("table", help="a table kept by merge, refresh or a running-totals stream")
     parser.add_argument("output", help="a new folder")
@@ -147,6 +149,12 @@ def score(spark: SparkSession, options: Namespace) -> None:
     scoring.run(options.raw, chosen_scorer(spark, options), max_units=options.max_units)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the many small parts of a keyed or appended table, so that it reads quickly."""
+    keyed = KeyedTable.open(spark, options.table)
+    (keyed if keyed.exists() else AppendTable(spark, options.table)).compact()
+
+
 def export(spark: SparkSession, options: Namespace) -> None:
     """Write the current rows of a keyed table as plain Parquet."""
     KeyedTable.open(spark, options.table).read().write.parquet(options.output)

@@ -3,10 +3,13 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from review_trust.runtime import files
+from review_trust.sources.commits import CommitLog
+from review_trust.sources.stores import compacted
 
 # Makes Spark leave its completion marker even on clusters that turn the marker off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -21,7 +24,10 @@ def checked_load_id(load_id: str | int) -> str:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """Each load is a subfolder, and counts once Spark has marked its write as complete."""
+    """Each load is a subfolder, and counts once Spark has marked its write as complete.
+
+    A stream adds a load per batch, so `compact` its table now and then to keep reads quick.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,8 +39,8 @@ class AppendTable:
 
     def loads(self) -> list[str]:
         """The ids of the complete loads."""
-        markers = files.matching(self.spark, f"{self.folder}/load=*/_SUCCESS")
-        return [marker.split("/")[-2].removeprefix("load=") for marker in markers]
+        merged = self._state()["merged"]
+        return sorted([*merged, *self._loads_besides(merged)])
 
     def add(self, load_id: str | int, rows: DataFrame) -> None:
         """Store a load unless it is complete, replacing what an interrupted attempt left."""
@@ -43,7 +49,38 @@ class AppendTable:
 
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given loads, or of all complete ones. Without any, it needs `schema`."""
-        paths = [self._path(load_id) for load_id in load_ids or self.loads()]
+        if load_ids is not None:
+            return self._rows_in([*map(self._path, load_ids)])
+        state = self._state()
+        later = self._loads_besides(state["merged"])
+        return self._rows_in([*map(self._log.path, state["parts"]), *map(self._path, later)])
+
+    def compact(self) -> None:
+        """Copy the loads since the last call into a few large files, which `read` opens instead.
+
+        A row is copied once. The loads stay as they are, so that writers and readers can go on
+        meanwhile and the folder remains plain Parquet.
+        """
+        state = self._state()
+        if later := self._loads_besides(state["merged"]):
+            part = self._log.new_part()
+            compacted(self.read(later)).write.parquet(self._log.path(part))
+            self._log.commit(state, parts=[*state["parts"], part], merged=state["merged"] + later)
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        # The underscore hides the copies from those who read the whole folder.
+        return CommitLog(self.spark, f"{self.folder}/_compacted")
+
+    def _state(self) -> dict:
+        return {"parts": [], "merged": []} | self._log.latest()
+
+    def _loads_besides(self, merged: list[str]) -> list[str]:
+        folders = files.matching(self.spark, f"{self.folder}/load=*")
+        others = {folder.rpartition("=")[2] for folder in folders}.difference(merged)
+        return sorted(filter(self.has, others))
+
+    def _rows_in(self, paths: list[str]) -> DataFrame:
         if self.schema:
             return self.spark.read.schema(self.schema).parquet(*paths)
         if not paths:

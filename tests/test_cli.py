@@ -32,9 +32,11 @@ def folder(spark, tmp_path):
         ("ingest ./landing ./out --progress ./progress --run-number 1 --any-line-end", "out", 2),
         (f"publish ./raw_reviews.parquet --folder ./ {MODEL} --erasable", "review_sentiments", 3),
         (f"merge {LOAD}; export ./out/reviews ./plain", "plain", 3),
+        (f"merge {LOAD}; compact ./out/reviews; export ./out/reviews ./plain", "plain", 3),
         (f"refresh {LOAD} {MODEL}; export ./out/scores ./plain", "plain", 2),
         (f"backfill {LOAD} --fences-from ./raw_reviews.parquet", "out", 3),
         (f"score ./raw_reviews.parquet ./out {MODEL} --whole-text", "out/scores", 3),
+        (f"score ./raw_reviews.parquet ./out {MODEL}; compact ./out/scores", "out/scores", 3),
         (f"stream-scores {STREAM} {MODEL} --fences-from ./raw_reviews.parquet", "out", 3),
         (f"stream-alerts {STREAM} {MODEL} --published ./published", "out", 1),
         (f"stream-months {STREAM} --late ./late", "late", 1),

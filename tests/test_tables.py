@@ -60,6 +60,33 @@ def test_a_load_is_appended_once_and_shows_only_when_complete(spark, tmp_path):
     assert_rows(table.read(), [(0,), (20,)])
 
 
+def test_compacted_loads_read_the_same_from_fewer_files(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long")
+    for load in range(4):
+        table.add(load, spark.range(load * 8, load * 8 + 8))
+    (tmp_path / "load=3" / "_SUCCESS").unlink()
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read(), zip(range(24)))
+
+    table.add(0, spark.range(99))
+    table.add(3, spark.range(24, 30))
+    with stopping(CommitLog, "commit"):
+        table.compact()
+    assert_rows(table.read(), zip(range(30)))
+    for _ in range(2):
+        table.compact()
+    assert len(table.read().inputFiles()) == 2 and table.loads() == list("0123")
+    for rows in (table.read(), spark.read.parquet(str(tmp_path)).select("id")):
+        assert_rows(rows, zip(range(30)))
+
+
+def test_asking_for_no_loads_gives_no_rows(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long")
+    table.add("a", spark.range(1))
+    assert_rows(table.read([]), [])
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), ["key"], max_parts=3)
