@@ -10,9 +10,10 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +21,14 @@ from review_trust.functions.columns import named
 from review_trust.llm.frames import one_row_per_key, per_document, row_key, utf8
 from review_trust.operators.skew import HotKeys
 from review_trust.runtime.scratch import spill
+from review_trust.runtime.shipping import ship_package
 
 _WHITESPACE = b" \t\n\v\f\r"
 # Odd multipliers that hash the two halves of the sliding window.
 _FIRST_HALF, _SECOND_HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _WINDOW_BYTES = 16
 _WINDOWS_AT_ONCE = 1 << 20
+_CHUNKS_AT_ONCE = 512
 _PREFERENCE = "-n_chars, doc_id IS NULL, doc_id"
 
 
@@ -105,13 +108,11 @@ def verified_width(documents: DataFrame, chunker: Chunker, width: int) -> int:
     Chunks are made distinct by their bytes, first within each task, so a chunk that most
     documents hold is no heavier than any other.
     """
+    ship_package(documents.sparkSession)
+    texts = documents.select(utf8().alias("text"))
     while True:
-        identify = per_document(
-            documents.sparkSession,
-            partial(_identified_chunks, chunker, width),
-            "array<struct<identifier binary, chunk binary>>",
-        )
-        chunks = documents.select(identify(utf8()).alias("chunks")).select(F.inline("chunks"))
+        identify = partial(_identified_chunks, chunker, width)
+        chunks = texts.mapInArrow(identify, "identifier binary, chunk binary")
         if chunks.distinct().groupBy("identifier").count().where("count > 1").isEmpty():
             return width
         width *= 2
@@ -138,9 +139,15 @@ def _identifier(chunk: bytes, width: int) -> bytes:
     return hashlib.blake2b(chunk, digest_size=width).digest()
 
 
-def _identified_chunks(chunker: Chunker, width: int, text: bytes) -> list[tuple[bytes, bytes]]:
-    chunks = chunker.split(text.translate(None, _WHITESPACE))
-    return [(_identifier(chunk, width), chunk) for chunk in dict.fromkeys(chunks)]
+def _identified_chunks(
+    chunker: Chunker, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hand the chunks on a few at a time, so that no second copy of a whole batch is held."""
+    texts = (text.as_py() for batch in batches for text in batch["text"])
+    chunks = (chunk for text in texts for chunk in chunker.split(text.translate(None, _WHITESPACE)))
+    for some in batched(chunks, _CHUNKS_AT_ONCE):
+        identifiers = [_identifier(chunk, width) for chunk in some]
+        yield pa.record_batch({"identifier": identifiers, "chunk": list(some)})
 
 
 def _describe(chunker: Chunker, width: int, text: bytes) -> tuple[str, bytes]:
