@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from review_trust.functions.columns import double, named
 from review_trust.functions.scores import comparable
 from review_trust.operators.ordering import top_rows
-from review_trust.operators.trust import TOTALS, merge_totals, review_totals
+from review_trust.operators.trust import TOTALS, review_totals
 from review_trust.schema import STARS
 
 TOP_BY_VOLUME = 10
@@ -109,9 +109,9 @@ def sentiment_by(scored: DataFrame, **keys: str) -> DataFrame:
 def dashboard_cube(scored: DataFrame) -> DataFrame:
     """Volume, customers and means for every filter on category, year and verified purchase.
 
-    A null dimension means "all". A plain cube with a distinct count would shuffle eight copies
-    of every customer's totals. Here the totals, of which a customer has at most one per cell,
-    are partitioned by customer first, and the copies are made and merged in place.
+    A null dimension means "all". A plain cube with a distinct count would hold eight copies of
+    every customer's totals. Here each customer is counted in just one cell of every filter, so
+    the counts add up like the totals do, and only the cells are copied.
     """
     dimensions = ["product_category", "review_year", "verified"]
     described = scored.select(
@@ -120,19 +120,14 @@ def dashboard_cube(scored: DataFrame) -> DataFrame:
     shown = {
         name: f"IF(getbit(subset, {at}) = 1, {name}, NULL)" for at, name in enumerate(dimensions)
     }
-    copies = (
-        review_totals(described, [*dimensions, "customer_id"])
-        .repartition("customer_id")
-        .select("*", *named(subset=f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
-        .select(*named(**shown), "customer_id", *TOTALS)
-    )
     return (
-        merge_totals(copies, [*dimensions, "customer_id"])
-        .groupBy(*dimensions)
+        _cells_with_customers(review_totals(described, [*dimensions, "customer_id"]), dimensions)
+        .selectExpr("*", "posexplode(customers) AS (subset, customer_count)")
+        .groupBy(*named(**shown))
         .agg(
             *named(
                 review_count="sum(review_count)",
-                customer_count="count(customer_id)",
+                customer_count="sum(customer_count)",
                 avg_rating="sum(rating_sum) / sum(review_count)",
                 avg_sentiment="sum(sentiment_sum) / sum(review_count)",
             )
@@ -168,3 +163,29 @@ def free_product_effect(reviews: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _cells_with_customers(totals: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add totals per customer up to the cells of three dimensions.
+
+    `customers` has a count for each subset of the dimensions, in the order of their bit masks:
+    the customers for whom this is their first of the cells that agree on that subset. Every
+    subset leads some rotation of the dimensions, so three sorts put all such cells side by side.
+    """
+    counts = {}
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        keys, change = ["customer_id", *order], f"first_change_{turn}"
+        window = f"OVER (PARTITION BY customer_id ORDER BY {', '.join(order)})"
+        cases = " ".join(
+            f"WHEN {key} IS DISTINCT FROM lag({key}) {window} THEN {at}"
+            for at, key in enumerate(keys)
+        )
+        totals = totals.selectExpr("*", f"CASE {cases} END AS {change}")
+        for size in range(len(keys)):
+            subset = sum(1 << dimensions.index(name) for name in order[:size])
+            counted = ", ".join(keys[: size + 1])
+            counts[subset] = f"count({counted}) FILTER (WHERE {change} <= {size})"
+    customers = f"array({', '.join(counts[subset] for subset in range(2 ** len(dimensions)))})"
+    sums = {name: f"sum({name})" for name in TOTALS}
+    return totals.groupBy(*dimensions).agg(*named(**sums, customers=customers))
