@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from review_trust.functions.columns import named
 from review_trust.functions.scores import STANDARD_WEIGHTS, Weights
-from review_trust.operators.skew import lookup
+from review_trust.operators.key_lists import KeyList
 from review_trust.plans.publish import (
     COMPANY_TABLE,
     MASTER_TABLE,
@@ -14,7 +14,7 @@ from review_trust.plans.publish import (
     SENTIMENT_TABLE,
     score_tables,
 )
-from review_trust.runtime.scratch import spill, temporary_spills
+from review_trust.runtime.scratch import temporary_spills
 from review_trust.sources.stores import TableStore, replace_together
 
 # Has a row while the remaining reviews are stored in full but not yet published.
@@ -39,15 +39,11 @@ def erase_customers(
         if _is_under_way(store):
             _publish_remaining(store, weights)
         _require_same_reviews(store.read(REVIEW_TABLE), store.read(SENTIMENT_TABLE))
-        ids = spill(customers.select(*named(customer_id="string(customer_id)")).distinct())
-        if lookup(store.read(SENTIMENT_TABLE), ids, ["customer_id"], "left_semi").isEmpty():
+        ids = KeyList.of(customers.select(*named(customer_id="string(customer_id)")), "customer_id")
+        if ids.listed(store.read(SENTIMENT_TABLE)).isEmpty():
             return
-
-        def without_them(name: str) -> DataFrame:
-            rows = store.read(name)
-            return lookup(rows, ids, ["customer_id"], "left_anti").select(rows.columns)
-
-        replace_together(store, {kept: without_them(name) for name, kept in _REMAINING.items()})
+        remaining = {kept: ids.unlisted(store.read(name)) for name, kept in _REMAINING.items()}
+        replace_together(store, remaining)
         store.replace(_UNDER_WAY, customers.sparkSession.range(1, numPartitions=1))
         _publish_remaining(store, weights)
 

@@ -10,6 +10,7 @@ from review_trust.sources.stores import FolderStore
 from tests.support.commands import run_command
 from tests.support.compare import assert_rows, data_files
 from tests.support.faults import stopping
+from tests.support.metrics import measured
 from tests.support.models import LiteralModel
 from tests.support.tables import clean_frame, review
 
@@ -76,3 +77,23 @@ def test_a_numeric_id_erases_only_the_customer_who_is_spelled_so(spark, tmp_path
     publish.publish_all(clean_frame(spark, rows), ModelScorer(LiteralModel()), store, erasable=True)
     erasure.erase_customers(spark.sql("SELECT 7 AS customer_id"), store)
     assert_rows(store.read(publish.REVIEW_TABLE).select("customer_id"), [("007",), ("seven",)])
+
+
+def test_erasure_does_not_shuffle_the_texts_that_stay(spark, tmp_path, configure):
+    shuffled = []
+
+    class MeasuringStore(FolderStore):
+        def replace(self, name, rows, partition_by=()):
+            if "review_body" in rows.columns:
+                shuffled.extend(measured(rows, "Exchange", "shuffleRecordsWritten"))
+            return super().replace(name, rows, partition_by)
+
+    rows = [review(customer_id=customer, review_body="1") for customer in range(500)]
+    store = FolderStore(spark, str(tmp_path))
+    publish.publish_all(clean_frame(spark, rows), ModelScorer(LiteralModel()), store, erasable=True)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    leavers = spark.range(10).toDF("customer_id")
+    erasure.erase_customers(leavers, MeasuringStore(spark, str(tmp_path)))
+    assert max(shuffled) == 10
+    staying = [(str(customer),) for customer in range(10, 500)]
+    assert_rows(store.read(publish.REVIEW_TABLE).select("customer_id"), staying)
